@@ -1,0 +1,136 @@
+"""The command line: one subcommand per job, for a scheduler or a terminal."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farehouse import commands
+from farehouse.operators.conform import MissingColumnsError
+from farehouse.operators.gates import GateError
+from farehouse.operators.rules import STANDARD_POLICY, Rule
+from farehouse.operators.zones import RepeatedZoneError
+
+log = logging.getLogger(__name__)
+
+_REFUSALS = (GateError, MissingColumnsError, RepeatedZoneError, FileNotFoundError)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command. The exit status is 1 if the data was refused."""
+    options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("farehouse").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName(f"farehouse {options.command}").getOrCreate()
+    try:
+        result = options.run(commands.Request(spark, options))
+    except _REFUSALS as refusal:
+        log.error("%s", refusal)
+        return 1
+    if result is not None and options.output:
+        result.write.parquet(options.output)
+    elif result is not None:
+        result.show(options.rows, truncate=False)
+    return 0
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Each is described by its function's docstring."""
+    parser = argparse.ArgumentParser(prog="farehouse", description="Load and analyse taxi trips.")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def command(
+        run: Callable[[commands.Request], DataFrame | None],
+        *argument_groups: Callable[[argparse.ArgumentParser], None],
+    ) -> argparse.ArgumentParser:
+        name = run.__name__.replace("_", "-")
+        subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        for add_arguments in argument_groups:
+            add_arguments(subparser)
+        return subparser
+
+    command(commands.manifest, _landing, _result)
+    command(commands.load, _loading, _result).add_argument(
+        "--gold-history", action="store_true", help="build Gold from all stored months"
+    )
+    for monthly in (commands.load_month, commands.backfill):
+        command(monthly, _loading).add_argument("month", type=_month, help="as yyyy-mm")
+    command(commands.merge, _loading, _result).add_argument(
+        "batch_id", help="names the batch's part of the quarantine; reuse it for a rerun"
+    )
+    command(commands.load_new, _loading, _result)
+    stream = command(commands.stream, _loading)
+    stream.add_argument("job", choices=commands.STREAMS)
+    stream.add_argument("--every", help="keep running and poll this often, such as '5 minutes'")
+    command(commands.replay, _lake, _required_zones, _policy, _result)
+    command(commands.restate, _lake, _required_zones, _result)
+    command(commands.compact, _lake, _result).add_argument(
+        "--target-mb", type=int, default=128, help="target file size (default: %(default)s)"
+    )
+    command(commands.gold, _lake)
+    command(commands.star, _lake, _required_zones, _result)
+    report = command(commands.report, _lake, _result)
+    report.add_argument("name", choices=[*commands.TRIP_REPORTS, *commands.LAKE_REPORTS])
+    report.add_argument("--months", nargs="+", help="read only these Silver months, as yyyy-mm")
+    command(commands.sql, _lake, _result).add_argument("query")
+    return parser
+
+
+def _landing(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("landing", help="a folder of trip Parquet files, or one such file")
+
+
+def _lake(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("lake", help="the output folder")
+
+
+def _loading(parser: argparse.ArgumentParser) -> None:
+    _landing(parser)
+    _lake(parser)
+    parser.add_argument("--zones", help="the zone CSV (default: the one in the landing folder)")
+    _policy(parser)
+
+
+def _required_zones(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--zones", required=True, help="the zone CSV")
+
+
+def _policy(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--rule",
+        type=_rule,
+        action="append",
+        default=[],
+        metavar="NAME=CONDITION",
+        help="add a rule, or change a standard rule together with its gate",
+    )
+    parser.add_argument(
+        "--skip-rule",
+        choices=[rule.name for rule in STANDARD_POLICY.rules],
+        action="append",
+        default=[],
+        metavar="NAME",
+        help="switch a rule off and leave its gate on; one of %(choices)s",
+    )
+
+
+def _result(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="write the whole result to this new Parquet folder")
+    parser.add_argument("--rows", type=int, default=50, help="rows to print (default: %(default)s)")
+
+
+def _month(text: str) -> date:
+    try:
+        return date.fromisoformat(f"{text}-01")
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a month like 2024-04") from None
+
+
+def _rule(text: str) -> Rule:
+    name, _, demand = text.partition("=")
+    if not (name.isidentifier() and demand):
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=CONDITION")
+    return Rule(name, demand)

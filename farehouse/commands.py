@@ -1,0 +1,213 @@
+"""What each command does. A returned DataFrame is printed or written by the command line."""
+
+from argparse import Namespace
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farehouse.models.fares import monthly_tariffs
+from farehouse.models.zone_clusters import cluster_zones
+from farehouse.operators.rules import IN_DELIVERY_MONTH, STANDARD_POLICY, Policy
+from farehouse.operators.zones import ZoneLookup
+from farehouse.plans import load as loads
+from farehouse.plans.compaction import compact_silver
+from farehouse.plans.gold import rebuild_gold, refresh_gold
+from farehouse.plans.ledger import Ledger
+from farehouse.plans.merge import merge_batch
+from farehouse.plans.replay import replay_quarantine
+from farehouse.plans.star import StarSchema
+from farehouse.plans.zones import restate_boroughs
+from farehouse.quality import layers, reconcile, rejects, repeats
+from farehouse.reports import marts, network, revenue, routes, traffic
+from farehouse.reports.star import fact_trip
+from farehouse.sources.lake import Lake
+from farehouse.sources.landing import Landing
+from farehouse.sources.zone_csv import read_zones
+from farehouse.streaming import counters, dedup, monitor
+from farehouse.streaming.feed import TripFeed
+from farehouse.streaming.silver import ingest_silver
+
+TRIP_REPORTS = {
+    "daily-metrics": marts.daily_metrics,
+    "tip-rates": marts.tip_rates,
+    "payment-share": marts.payment_share,
+    "top-routes": routes.top_routes,
+    "top-route-changes": routes.top_route_changes,
+    "route-counts": routes.ranked_routes,
+    "route-percentiles": routes.route_percentiles,
+    "fare-outliers": routes.fare_outliers,
+    "revenue-subtotals": revenue.revenue_subtotals,
+    "revenue-trend": revenue.revenue_trend,
+    "net-flow": traffic.hourly_net_flow,
+    "peak-concurrency": traffic.peak_concurrency,
+    "flow-rank": network.flow_rank,
+    "fastest-paths": network.fastest_paths,
+    "catchments": network.catchments,
+    "tariffs": monthly_tariffs,
+    "zone-clusters": cluster_zones,
+    "amended-totals": repeats.amended_totals,
+    "stricter-rules": rejects.stricter_rules_impact,
+}
+"""Reports on stored Silver."""
+
+LAKE_REPORTS = {
+    "layers": layers.layer_row_counts,
+    "files": layers.file_row_counts,
+    "rule-audit": lambda lake: rejects.rule_audit(lake.quarantine.read()),
+    "invalid-fares": lambda lake: rejects.invalid_fares(lake.quarantine.read()),
+    "reversals": lambda lake: repeats.fare_reversals(lake.quarantine.read(), lake.silver.read()),
+    "reconcile": lambda lake: reconcile.reconcile_daily_metrics(
+        lake.daily_metrics.read(), lake.silver.read()
+    ),
+}
+"""Reports on other layers, or on several."""
+
+STREAMS = {
+    "silver": lambda r: ingest_silver(r.feed, r.lake, r.zones, r.policy, refresh_gold),
+    "revenue": lambda r: counters.DAILY_REVENUE.follow(r.feed, r.lake, r.policy),
+    "demand": lambda r: counters.ZONE_PICKUPS.follow(r.feed, r.lake, r.policy),
+    "rejects": lambda r: monitor.route_rejects(r.feed, r.lake, r.monitored_policy),
+    "outcomes": lambda r: monitor.count_outcomes(r.feed, r.lake, r.monitored_policy),
+    "dedup": lambda r: dedup.deduplicate_feed(r.feed, r.lake, policy=r.policy),
+}
+"""Streaming jobs, each started from a `Request`."""
+
+
+@dataclass
+class Request:
+    """The objects that a command's arguments name, opened when first used."""
+
+    spark: SparkSession
+    options: Namespace
+
+    @cached_property
+    def lake(self) -> Lake:
+        """The output folder."""
+        return Lake(self.spark, self.options.lake)
+
+    @cached_property
+    def landing(self) -> Landing:
+        """The input folder."""
+        return Landing(self.spark, self.options.landing)
+
+    @cached_property
+    def feed(self) -> TripFeed:
+        """The input folder as a stream."""
+        return TripFeed(self.landing, poll_interval=self.options.every)
+
+    @cached_property
+    def zones(self) -> ZoneLookup:
+        """The given zone lookup, or else the input folder's."""
+        return ZoneLookup(read_zones(self.spark, self.options.zones or self.landing.zone_csv))
+
+    @cached_property
+    def policy(self) -> Policy:
+        """The standard policy with the requested changes."""
+        policy = STANDARD_POLICY
+        for rule in self.options.rule:
+            is_known = any(known.name == rule.name for known in policy.rules)
+            policy = policy.amended(rule.name, rule.demand) if is_known else policy.with_rule(rule)
+        for name in set(self.options.skip_rule):
+            policy = policy.without_rule(name)
+        return policy
+
+    @cached_property
+    def monitored_policy(self) -> Policy:
+        """`policy`, also rejecting rows outside their delivery's month."""
+        return self.policy.with_rule(IN_DELIVERY_MONTH)
+
+
+def manifest(request: Request) -> DataFrame:
+    """Count the rows, files and bytes waiting in a landing folder."""
+    return request.landing.manifest()
+
+
+def load(request: Request) -> DataFrame:
+    """Load all waiting files as one batch, replacing every month that it has trips for."""
+    loaded = loads.load_batch(
+        request.lake,
+        request.landing.read(),
+        request.zones,
+        request.policy,
+        gold_history=request.options.gold_history,
+    )
+    return loaded.files
+
+
+def load_month(request: Request) -> None:
+    """Replace one month with its delivery, quarantining the strays, and refresh Gold."""
+    month = request.options.month
+    raw = request.landing.read_month(month)
+    batch = loads.load_month(request.lake, raw, request.zones, month, request.policy)
+    refresh_gold(request.lake, batch)
+
+
+def backfill(request: Request) -> None:
+    """Rebuild one month from all deliveries, and refresh Gold."""
+    raw, month = request.landing.read(), request.options.month
+    batch = loads.backfill_month(request.lake, raw, request.zones, month, request.policy)
+    refresh_gold(request.lake, batch)
+
+
+def merge(request: Request) -> DataFrame:
+    """Merge all waiting files into Silver by key, and refresh Gold."""
+    raw, batch_id = request.landing.read(), request.options.batch_id
+    merged = merge_batch(request.lake, raw, request.zones, batch_id, request.policy)
+    refresh_gold(request.lake, merged.batch)
+    return merged.monthly_counts()
+
+
+def load_new(request: Request) -> DataFrame:
+    """Merge the deliveries that the ledger does not list yet, and refresh Gold."""
+    ledger = Ledger(request.lake)
+    ledger.load_new(request.landing, request.zones, request.policy, refresh=refresh_gold)
+    return ledger.read().drop("files").orderBy("run_no", "file_month")
+
+
+def stream(request: Request) -> None:
+    """Run a streaming job on the files that it has not seen yet."""
+    STREAMS[request.options.job](request).awaitTermination()
+
+
+def replay(request: Request) -> DataFrame:
+    """Move the quarantined rows that the given rules accept into Silver, and refresh Gold."""
+    merged = replay_quarantine(request.lake, request.zones, request.policy, refresh_gold)
+    return merged.monthly_counts()
+
+
+def restate(request: Request) -> DataFrame:
+    """Apply a revised zone lookup to stored Silver and the tip mart."""
+    return restate_boroughs(request.lake, read_zones(request.spark, request.options.zones))
+
+
+def compact(request: Request) -> DataFrame:
+    """Rewrite the Silver months that have too many files."""
+    return compact_silver(request.lake, request.options.target_mb * 1024 * 1024)
+
+
+def gold(request: Request) -> None:
+    """Rebuild both marts from all of stored Silver."""
+    rebuild_gold(request.lake)
+
+
+def star(request: Request) -> DataFrame:
+    """Publish the star schema of stored Silver, and report the traffic between boroughs."""
+    request.lake.recover()
+    schema = StarSchema(request.lake)
+    schema.publish(fact_trip(request.lake.silver.read()), request.zones.zones)
+    return schema.borough_flows()
+
+
+def report(request: Request) -> DataFrame:
+    """Run a report on the stored layers."""
+    name = request.options.name
+    if name in LAKE_REPORTS:
+        return LAKE_REPORTS[name](request.lake)
+    return TRIP_REPORTS[name](request.lake.silver.read(request.options.months))
+
+
+def sql(request: Request) -> DataFrame:
+    """Run Spark SQL on the views quarantine, silver, daily_metrics and tip_rates."""
+    request.lake.register_views()
+    return request.spark.sql(request.options.query)

@@ -96,28 +96,37 @@ class AnomalyModel:
         The score is the largest distance of any signal from its median, in robust standard
         deviations. `main_signal` names it and its side, such as `fare_high`.
         """
-        scored, findings = trips, []
+        scored = trips
         for place, signal in enumerate(self.signals):
-            peers, usual = f"_{signal.name}_peers", f"_{signal.name}_usual"
-            ranges = self.peer_ranges.where(F.col("signal") == place).select(
-                F.col("peers").alias(peers), F.col("usual").alias(usual)
-            )
-            scored = scored.join(ranges, signal.peer_group() == F.col(peers), "left")
-            overall = F.lit(self.overall_ranges.get(place)).cast("array<bigint>")
-            findings.append(_finding(signal, F.coalesce(usual, overall)))
-        return scored.withColumn("_worst", F.array_max(F.array(findings))).select(
+            scored = self._with_deviation(scored, place, signal)
+        deviations = {signal.name: F.col(f"_{signal.name}") for signal in self.signals}
+        score = F.col("anomaly_score")
+        labels = [
+            F.when(deviation * sign == score, f"{name}_{side}")
+            for name, deviation in deviations.items()
+            for sign, side in ((1, "high"), (-1, "low"))
+        ]
+        largest = F.greatest(F.lit(0.0), *map(F.abs, deviations.values()))
+        return scored.withColumn("anomaly_score", largest).select(
             *trips.columns,
-            F.col("_worst.score").alias("anomaly_score"),
-            F.col("_worst.label").alias("main_signal"),
-            (F.col("_worst.score") >= threshold).alias("is_suspicious"),
+            score,
+            F.when(score > 0, F.coalesce(*labels)).alias("main_signal"),
+            (score >= threshold).alias("is_suspicious"),
         )
 
-
-def _finding(signal: Signal, usual: Column) -> Column:
-    low, median, high = usual[0], usual[1], usual[2]
-    offset = signal.steps() - median
-    # Each side has a spread of its own, since most signals are skewed.
-    spread = F.when(offset > 0, high - median).otherwise(median - low) / _TAIL_DEVIATIONS
-    score = F.abs(offset) / F.greatest(spread, F.lit(signal.min_spread / _STEP))
-    label = F.when(offset > 0, f"{signal.name}_high").when(offset < 0, f"{signal.name}_low")
-    return F.struct(F.zeroifnull(score).alias("score"), label.alias("label"))
+    def _with_deviation(self, trips: DataFrame, place: int, signal: Signal) -> DataFrame:
+        """Add `_<signal>`: how many spreads a trip lies above its peers' median, or null."""
+        ranges = self.peer_ranges.where(F.col("signal") == place).select("peers", "usual")
+        usual = F.coalesce("usual", F.lit(self.overall_ranges.get(place)).cast("array<bigint>"))
+        low, median, high = (F.col("usual")[index] for index in range(3))
+        offset = F.col("offset")
+        # Each side has a spread of its own, since most signals are skewed.
+        spread = F.when(offset > 0, high - median).otherwise(median - low) / _TAIL_DEVIATIONS
+        least_spread = F.lit(signal.min_spread / _STEP)
+        return (
+            trips.join(ranges, signal.peer_group() == F.col("peers"), "left")
+            .withColumn("usual", usual)
+            .withColumn("offset", signal.steps() - median)
+            .withColumn(f"_{signal.name}", offset / F.greatest(spread, least_spread))
+            .drop("peers", "usual", "offset")
+        )

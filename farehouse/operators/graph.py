@@ -21,33 +21,23 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     With probability `damping` the walker follows an edge chosen by `weight`. Otherwise, and always
     at a dead end, it jumps to any node. The errors of all scores add up to at most `tolerance`.
     """
-    if not 0 < damping < 1:
-        raise ValueError("damping must lie strictly between 0 and 1")
-    # One pass shrinks the distance to the answer by at least this factor.
+    if not (0 < damping < 1 and 0 < tolerance < 1):
+        raise ValueError("damping and tolerance must lie strictly between 0 and 1")
+    # A pass shrinks the distance to the answer by at least this factor. That bounds the number of
+    # passes, and turns the change in the last one into a bound on the remaining error.
     shrink = damping**_WALK_STEPS_PER_PASS
     with scratch_root(edges.sparkSession).temporary_child("page-rank") as folder:
         moves = stash(_walker_moves(stash(edges, folder), damping), folder)
-        from_hub = moves.where(F.col("source").isNull())
-        state = from_hub.select(F.col("target").alias("node"), F.col("chance").alias("mass"))
-        while True:
-            walked = state
-            for _ in range(_WALK_STEPS_PER_PASS):
-                walked = (
-                    moves.join(walked, F.col("source").eqNullSafe(F.col("node")))
-                    .groupBy(F.col("target").alias("node"))
-                    .agg(F.sum(F.col("mass") * F.col("chance")).alias("mass"))
-                )
-            earlier = state.withColumnRenamed("mass", "earlier")
-            both = union_all([walked, earlier]).groupBy("node")
-            state = stash(both.agg(*(F.sum(c).alias(c) for c in ("mass", "earlier"))), folder)
-            change, on_nodes = state.agg(
-                F.sum(F.abs(F.col("mass") - F.col("earlier"))),
-                F.sum(F.when(F.col("node").isNotNull(), F.col("mass"))),
+        state = moves.where("source IS NULL").selectExpr("target AS node", "chance AS mass")
+        for _ in range(math.ceil(math.log(tolerance * damping**2 / 8, shrink))):
+            state = stash(_walk(state.select("node", "mass"), moves), folder)
+            change, on_nodes = state.selectExpr(
+                "sum(abs(mass - earlier))", "sum(mass) FILTER (WHERE node IS NOT NULL)"
             ).first()
-            state = state.drop("earlier")
             if on_nodes is None or 2 * change * shrink / (1 - shrink) <= tolerance * on_nodes:
-                score = (F.col("mass") / F.lit(on_nodes)).alias("score")
-                return stash(state.where(F.col("node").isNotNull()).select("node", score))
+                break
+        score = (F.col("mass") / F.lit(on_nodes)).alias("score")
+        return stash(state.where("node IS NOT NULL").select("node", score))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -113,9 +103,24 @@ def _look_ahead(state: DataFrame) -> DataFrame:
     return state.join(state.toDF("ahead", "far_ahead", "least_ahead"), "ahead")
 
 
+def _walk(start: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each node's `mass` after one pass of steps, beside its `earlier` one."""
+    leaves_node = F.col("source").eqNullSafe(F.col("node"))
+    arrives_at = F.col("target").alias("node")
+    inflow = F.sum(F.col("mass") * F.col("chance")).alias("mass")
+    walked = start
+    for _ in range(_WALK_STEPS_PER_PASS):
+        walked = moves.join(walked, leaves_node).groupBy(arrives_at).agg(inflow)
+    both = union_all([walked, start.withColumnRenamed("mass", "earlier")])
+    return both.groupBy("node").agg(F.sum("mass").alias("mass"), F.sum("earlier").alias("earlier"))
+
+
 def _walker_moves(edges: DataFrame, damping: float) -> DataFrame:
-    """The `chance` of each move. Jumps pass through a hub, the null node, instead of linking
-    every pair of nodes; that delays the walker without changing where it spends its time."""
+    """The `chance` of each move.
+
+    Jumps pass through a hub, the null node, instead of linking every pair of nodes. That delays
+    the walker without changing its shares of the real nodes.
+    """
     ends = union_all(
         [edges.select("source", "weight"), edges.select(F.col("target").alias("source"))]
     )

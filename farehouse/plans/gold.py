@@ -1,13 +1,16 @@
 """Keep the two Gold marts in step with stored Silver."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
-from farehouse.plans.merge import Merge
+from farehouse.plans.intake import Batch
 from farehouse.reports.marts import daily_metrics, tip_rates_from_totals, tip_totals
 from farehouse.schema import BOROUGH
 from farehouse.sources.lake import Lake
 from farehouse.sources.tables import PartitionedTable
 
+MartRefresh = Callable[[Lake, Batch], None]
+"""Brings a mart up to date once a batch is in Silver. Running it twice must do no harm."""
+
 _TIP_TOTAL_COLUMNS = {
     BOROUGH: "string",
     "pickup_hour": "int",
@@ -35,8 +38,14 @@ def rebuild_tip_rates(lake: Lake, months: Collection[str] | None = None) -> None
     _publish_tip_rates(lake, recount=covered, cover=covered)
 
 
-def refresh_daily_metrics(lake: Lake, merge: Merge) -> None:
-    """Recompute the pickup dates that a merged batch has trips on, and keep the other days.
+def refresh_gold(lake: Lake, batch: Batch) -> None:
+    """Bring both marts up to date once a batch is in Silver, reading only its months."""
+    refresh_daily_metrics(lake, batch)
+    refresh_tip_rates(lake, batch)
+
+
+def refresh_daily_metrics(lake: Lake, batch: Batch) -> None:
+    """Recompute the pickup dates that a stored batch touches, and keep the other days.
 
     Only the batch's Silver months are read. A mart that does not exist yet is built in full.
     """
@@ -44,13 +53,13 @@ def refresh_daily_metrics(lake: Lake, merge: Merge) -> None:
     if not lake.daily_metrics.exists():
         rebuild_daily_metrics(lake)
         return
-    touched = merge.batch.has_date()
-    trips = lake.silver.read(merge.batch.months).where(touched)
+    touched = batch.touches_date()
+    trips = lake.silver.read(batch.months).where(touched)
     kept = lake.daily_metrics.read().where(~touched)
     lake.daily_metrics.rewrite(kept.unionByName(daily_metrics(trips)))
 
 
-def refresh_tip_rates(lake: Lake, merge: Merge) -> None:
+def refresh_tip_rates(lake: Lake, batch: Batch) -> None:
     """Bring the tip mart up to all of Silver, reading only the months that changed.
 
     A rate spans all months, so its sums are stored per month and added up again.
@@ -58,7 +67,7 @@ def refresh_tip_rates(lake: Lake, merge: Merge) -> None:
     lake.recover()
     stored = set(lake.silver.partitions())
     uncounted = stored - set(_tip_totals(lake).partitions())
-    _publish_tip_rates(lake, recount=uncounted | set(merge.batch.months), cover=stored)
+    _publish_tip_rates(lake, recount=uncounted | set(batch.months), cover=stored)
 
 
 def _publish_tip_rates(lake: Lake, recount: Collection[str], cover: Collection[str]) -> None:

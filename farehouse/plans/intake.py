@@ -19,12 +19,16 @@ from farehouse.sources.lake import Lake
 
 @dataclass(frozen=True)
 class Batch:
-    """Silver rows that have passed the gates, with the counts of the raw rows behind them."""
+    """Silver rows that have passed the gates, with the counts of the raw rows behind them.
+
+    `replaced_months` is set once they have been stored in place of whole months.
+    """
 
     trips: DataFrame
     pickup_dates: Sequence[str]
     valid_rows_by_month: Mapping[str, int]
     rejected_rows: int
+    replaced_months: bool = False
 
     @property
     def months(self) -> list[str]:
@@ -41,8 +45,10 @@ class Batch:
         """All raw rows."""
         return self.valid_rows + self.rejected_rows
 
-    def has_date(self) -> Column:
-        """True where `pickup_date` is one that the batch has trips on."""
+    def touches_date(self) -> Column:
+        """True where storing the batch may have changed the trips of `pickup_date`."""
+        if self.replaced_months:
+            return month_label("pickup_date").isin(self.months)
         return F.col("pickup_date").isin(list(self.pickup_dates))
 
 
@@ -88,7 +94,7 @@ def admit(
     return Batch(
         trips,
         pickup_dates=sorted(day.date for day in days),
-        valid_rows_by_month=dict(rows_by_month),
+        valid_rows_by_month=dict(sorted(rows_by_month.items())),
         rejected_rows=sum(group.rows for group in tally if group.is_rejected),
     )
 

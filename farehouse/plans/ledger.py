@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farehouse.operators.frames import small_frame
 from farehouse.operators.rules import STANDARD_POLICY, Policy
 from farehouse.operators.zones import ZoneLookup
+from farehouse.plans.gold import MartRefresh
 from farehouse.plans.merge import Merge, apply_merge, plan_merge, take_in
 from farehouse.schema import BATCH_ID
 from farehouse.sources.lake import Lake
@@ -53,16 +54,18 @@ class Ledger:
         landing: Landing,
         zones: ZoneLookup,
         policy: Policy = STANDARD_POLICY,
+        *,
         run_no: int | None = None,
+        refresh: MartRefresh | None = None,
     ) -> list[str]:
-        """Merge the unrecorded deliveries, oldest first; return the Silver months they touch.
+        """Merge the unrecorded deliveries, oldest first, and return their names.
 
         Recorded files are never opened again. Files that join a recorded delivery later are
         loaded as a further entry. `run_no` defaults to one more than the last recorded.
         """
         if run_no is None:
             run_no = self.read().agg(F.zeroifnull(F.max("run_no"))).first()[0] + 1
-        touched: set[str] = set()
+        loaded = []
         for batch_id, delivery, is_drafted in self._outstanding(landing):
             log.info("run %d loads %s", run_no, batch_id)
             batch = take_in(self._lake, landing.read([delivery]), zones, batch_id, policy)
@@ -70,10 +73,12 @@ class Ledger:
             if not is_drafted:
                 self._drafts.put_partition(batch_id, self._draft(delivery, merge))
             apply_merge(self._lake, merge)
+            if refresh:
+                refresh(self._lake, batch)
             draft = self._drafts.read([batch_id])
             self._entries.put_partition(batch_id, draft.withColumn("run_no", F.lit(run_no)))
-            touched.update(batch.months)
-        return sorted(touched)
+            loaded.append(delivery.name)
+        return loaded
 
     def _outstanding(self, landing: Landing) -> Iterator[tuple[str, Delivery, bool]]:
         """Each unrecorded delivery with its batch id and whether a stopped run drafted it."""
@@ -81,7 +86,7 @@ class Ledger:
         for row in drafts.join(self.read(), BATCH_ID, "left_anti").collect():
             yield row[BATCH_ID], Delivery(row.delivery, row.file_month, tuple(row.files)), True
         taken = {row[BATCH_ID] for row in drafts.select(BATCH_ID).collect()}
-        known_files = drafts.select(F.explode("files").alias("file_path"))
+        known_files = drafts.select(F.explode("files").alias("file_name"))
         for delivery in landing.deliveries(excluding=known_files):
             stem = re.sub(r"[^A-Za-z0-9_-]", "_", delivery.name)
             batch_id = next(f"{stem}.{n}" for n in count(1) if f"{stem}.{n}" not in taken)

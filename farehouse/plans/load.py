@@ -2,7 +2,7 @@
 
 import logging
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,18 +56,24 @@ def load_folder(
 
 
 def load_batch(
-    lake: Lake, raw: DataFrame, zones: ZoneLookup, policy: Policy = STANDARD_POLICY
+    lake: Lake,
+    raw: DataFrame,
+    zones: ZoneLookup,
+    policy: Policy = STANDARD_POLICY,
+    *,
+    gold_history: bool = False,
 ) -> LoadReport:
     """Take a batch through every layer: quarantine, gates, Silver and both Gold marts.
 
     The batch replaces each Silver month that it has a trip for, even a single stray one; see
-    `load_month` and `merge_batch` for safer ways. The quarantine and Gold then describe this
-    batch alone. A failed gate raises after the quarantine is written and before anything else is.
+    `load_month` and `merge_batch` for safer ways. The quarantine then holds this batch alone, and
+    so does Gold unless `gold_history` asks for all stored months. A failed gate raises after the
+    quarantine is written and before anything else is.
     """
     raw = prepare(lake, raw)
     replace_quarantine(lake, raw, policy)
     batch = _replace_months(lake, raw, zones, policy)
-    rebuild_gold(lake, batch.months)
+    rebuild_gold(lake, None if gold_history else batch.months)
     silver_rows = lake.silver.read(batch.months).count()
     report = LoadReport(
         bronze_rows=batch.bronze_rows,
@@ -124,4 +130,4 @@ def replace_quarantine(lake: Lake, raw: DataFrame, policy: Policy = STANDARD_POL
 def _replace_months(lake: Lake, raw: DataFrame, zones: ZoneLookup, policy: Policy) -> Batch:
     batch = admit(raw, zones, policy)
     lake.silver.replace_partitions(batch.trips)
-    return batch
+    return replace(batch, replaced_months=True)

@@ -1,8 +1,7 @@
 """Merge a batch into stored Silver by key, taking in late and corrected trips.
 
 The key includes the pickup time, so a trip never changes month and only the batch's months are
-read. Of those, only months in which a stored trip is replaced are rewritten; the others just get
-a new file.
+read. New trips are appended, and a month is rewritten only if one of its stored trips is replaced.
 """
 
 from collections.abc import Mapping
@@ -24,6 +23,7 @@ from farehouse.sources.lake import Lake
 ACTION = "merge_action"
 INSERTED = "inserted"
 REPLACED = "replaced"
+KEPT = "kept"
 
 _COUNT_COLUMNS = {
     MONTH: "string",
@@ -130,16 +130,21 @@ def plan_merge(lake: Lake, batch: Batch, on_match: OnMatch = OnMatch.REPLACE) ->
 
 def apply_merge(lake: Lake, merge: Merge) -> None:
     """Make the planned changes. After a stop, plan again before applying again."""
-    corrected_months = sorted(merge.replaced_by_month)
-    in_corrected_month = F.col(MONTH).isin(corrected_months)
-    rows = merge.changes.drop(ACTION)
-    if corrected_months:
-        stored = lake.silver.read_all_columns(corrected_months)
-        outdated = merge.changes.where(F.col(ACTION) == REPLACED).select(KEY)
-        kept = stored.join(broadcast_if_small(outdated, merge.replaced_rows), KEY, "left_anti")
-        lake.silver.rewrite(union_all([rows.where(in_corrected_month), kept]))
-    if set(merge.inserted_by_month) - set(corrected_months):
-        lake.silver.append(rows.where(~in_corrected_month))
+    if merge.replaced_rows:
+        corrections = merge.changes.where(F.col(ACTION) == REPLACED).drop(ACTION)
+        outdated = broadcast_if_small(corrections.select(KEY), merge.replaced_rows)
+        stored = lake.silver.read_all_columns(merge.replaced_by_month)
+        lake.silver.rewrite(union_all([corrections, stored.join(outdated, KEY, "left_anti")]))
+    if merge.inserted_rows:
+        lake.silver.append(merge.changes.where(F.col(ACTION) == INSERTED).drop(ACTION))
+
+
+def silver_with_actions(lake: Lake, merge: Merge) -> DataFrame:
+    """Stored Silver with what the last merge did to each trip. Only its months are joined."""
+    touched = merge.batch.months
+    marked = lake.silver.read(touched).join(merge.changes.select(KEY, ACTION), KEY, "left")
+    untouched = lake.silver.read(set(lake.silver.partitions()).difference(touched))
+    return union_all([marked, untouched]).fillna(KEPT, ACTION)
 
 
 def _standing() -> Column:

@@ -1,28 +1,40 @@
 """After a rule change, release the quarantined rows that now pass."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.cleaning import rejected_rows
 from farehouse.operators.rules import Policy
 from farehouse.operators.zones import ZoneLookup
+from farehouse.plans.gold import MartRefresh
 from farehouse.plans.intake import admit
 from farehouse.plans.merge import Merge, OnMatch, apply_merge, plan_merge
-from farehouse.schema import BATCH_ID
+from farehouse.schema import BATCH_ID, VERDICT_COLUMNS
 from farehouse.sources.lake import Lake
 
 
-def replay_quarantine(lake: Lake, zones: ZoneLookup, policy: Policy) -> Merge:
+def replay_quarantine(
+    lake: Lake, zones: ZoneLookup, policy: Policy, refresh: MartRefresh | None = None
+) -> Merge:
     """Move the quarantined rows that `policy` accepts into Silver, without reading raw files.
 
     They are deduplicated and gated like any batch, and never replace a stored trip. They leave
     the quarantine last, so a stopped replay loses nothing. In the result, the batch's valid rows
-    are the released ones.
+    are the released ones. Strays of a guarded load are released too, unless a rule holds them.
     """
     lake.recover()
-    held = lake.quarantine.read_all_columns().drop("error_reason")
-    merge = plan_merge(lake, admit(held.drop(BATCH_ID), zones, policy), OnMatch.KEEP)
+    held = lake.quarantine.read_all_columns()
+    reports = held.drop(BATCH_ID, *VERDICT_COLUMNS)
+    merge = plan_merge(lake, admit(reports, zones, policy), OnMatch.KEEP)
     apply_merge(lake, merge)
+    if refresh:
+        refresh(lake, merge.batch)
+    _remove_released(lake, held, policy)
+    return merge
+
 
+def _remove_released(lake: Lake, held: DataFrame, policy: Policy) -> None:
+    """Rewrite the quarantined batches that lose rows, with the remaining rows' present reasons."""
     affected = (
         held.groupBy(BATCH_ID)
         .agg(F.count_if(policy.rejects()).alias("staying"), F.count("*").alias("held"))
@@ -34,4 +46,3 @@ def replay_quarantine(lake: Lake, zones: ZoneLookup, policy: Policy) -> Merge:
     for part in affected:
         if not part.staying:
             lake.quarantine.put_partition(part[BATCH_ID], rejected_rows(held.limit(0), policy))
-    return merge

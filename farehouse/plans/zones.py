@@ -12,6 +12,7 @@ from farehouse.plans.gold import rebuild_tip_rates
 from farehouse.quality.zones import lookup_problems
 from farehouse.schema import BOROUGH, MONTH, ZONE_COLUMNS
 from farehouse.sources.lake import Lake
+from farehouse.sources.scratch import stash
 from farehouse.sources.zone_csv import BAD_LINE_STATUSES, parse_zone_lines
 
 log = logging.getLogger(__name__)
@@ -23,7 +24,7 @@ def ingest_zone_lines(lake: Lake, lines: DataFrame) -> DataFrame:
     Good lines are stored as `silver/zones`, and bad ones with their text as
     `quarantine/zone_lines`.
     """
-    parsed = parse_zone_lines(lines)
+    parsed = stash(parse_zone_lines(lines))
     bad_lines = parsed.where(F.col("status").isin(*BAD_LINE_STATUSES))
     lake.save("quarantine/zone_lines", bad_lines.select("line_no", "status", "line_text"))
     lake.save("silver/zones", parsed.where("status = 'loaded'").select(*ZONE_COLUMNS))

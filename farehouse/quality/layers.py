@@ -18,16 +18,19 @@ def layer_row_counts(lake: Lake) -> DataFrame:
     return labelled("layer", counts)
 
 
+def monthly_gold_trips(lake: Lake) -> DataFrame:
+    """Per pickup month, the `gold_trips` that the daily mart counts."""
+    by_month = lake.daily_metrics.read().groupBy(month_label("pickup_date").alias(MONTH))
+    return by_month.agg(F.sum("total_trips").alias("gold_trips"))
+
+
 def monthly_layer_counts(lake: Lake) -> DataFrame:
-    """Per pickup month, its `quarantine_rows`, `silver_rows` and the daily mart's `gold_trips`."""
-    in_gold = lake.daily_metrics.read().select(
-        month_label("pickup_date").alias(MONTH), F.col("total_trips").alias("gold_trips")
-    )
+    """Per pickup month, its `quarantine_rows`, `silver_rows` and `gold_trips`."""
     return side_by_side(
         MONTH,
         count_by(lake.quarantine.read(), MONTH, "quarantine_rows"),
         count_by(lake.silver.read(), MONTH, "silver_rows"),
-        in_gold,
+        monthly_gold_trips(lake),
     )
 
 
@@ -42,8 +45,8 @@ def file_row_counts(lake: Lake, months: list[str] | None = None) -> DataFrame:
         by_month = table is lake.silver
         rows = lake.silver.read(months) if by_month else table.read()
         folder = F.col(MONTH) if by_month else F.lit("all")
-        located = rows.select(folder.alias("folder"), F.input_file_name().alias("file_path"))
-        listings[layer] = located.groupBy("folder", "file_path").agg(F.count("*").alias("row_count"))
+        by_file = rows.groupBy(folder.alias("folder"), F.input_file_name().alias("file_path"))
+        listings[layer] = by_file.agg(F.count("*").alias("row_count"))
     return labelled("layer", listings).orderBy("layer", "file_path")
 
 

@@ -1,6 +1,6 @@
 """Trips that are reported more than once: re-sent, corrected, late or reversed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import from_hundredths, hundredths
@@ -11,6 +11,8 @@ from farehouse.schema import DROPOFF, DROPOFF_ZONE, KEY, MONTH, PICKUP, PICKUP_Z
 RIDE = (VENDOR, PICKUP, DROPOFF, *ROUTE)
 """What a ride is, whatever was charged for it."""
 
+_WORD_BITS = 64
+
 
 def repeated_keys(valid: DataFrame) -> DataFrame:
     """One row per key that several valid rows share.
@@ -23,7 +25,7 @@ def repeated_keys(valid: DataFrame) -> DataFrame:
     gaps = F.isnull(PICKUP_ZONE).cast("int") * 2 + F.isnull(DROPOFF_ZONE).cast("int")
     findings = {
         "copies": F.count("*"),
-        "deliveries": F.size(F.collect_set("file_month")).cast("bigint"),
+        "deliveries": _delivery_count(valid),
         "variants": F.count_distinct(variant),
         "collision": F.min(gaps) != F.max(gaps),
         "min_fare": F.min("fare_amount"),
@@ -93,3 +95,15 @@ def fare_reversals(rejected: DataFrame, trips: DataFrame) -> DataFrame:
     # Keying the few matches after the join keeps every other trip's key out of the shuffle.
     reversed_key = F.when(F.col("trip.fare_amount").isNotNull(), surrogate_key(of="trip"))
     return matched.select("reversal.*", reversed_key.alias("reversed_key"))
+
+
+def _delivery_count(rows: DataFrame) -> Column:
+    """Aggregate: the distinct deliveries of a group of these rows, kept as one bit per month.
+
+    A second distinct count beside the first would make Spark triple the rows before it shuffles.
+    """
+    month = month_number("file_month")
+    words = rows.select(F.floor(month / _WORD_BITS)).dropna().distinct().collect()
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), month % _WORD_BITS)
+    masks = [F.bit_or(F.when(F.floor(month / _WORD_BITS) == word, bit)) for (word,) in words]
+    return sum((F.zeroifnull(F.bit_count(mask)) for mask in masks), F.lit(0).cast("bigint"))

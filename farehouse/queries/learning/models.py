@@ -46,13 +46,15 @@ def card_tip_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Forecast and actual pickups per zone and hour of `FORECAST_WEEK`; the errors are logged."""
+    """Forecast and actual pickups per zone and hour of `FORECAST_WEEK`; errors are reported."""
     data = Dataset(spark, folder)
     forecast = forecast_week(clean_trips(data.history), data.zones, FORECAST_WEEK)
-    compared = data.new_lake().save(
+    lake = data.new_lake()
+    compared = lake.save(
         "gold/demand_forecast", with_actuals(forecast, clean_trips(data.april), FORECAST_WEEK)
     )
-    log.info("forecast for %s: %s", FORECAST_WEEK, forecast_errors(compared).first().asDict())
+    errors = lake.save("quality/demand_forecast_errors", forecast_errors(compared))
+    log.info("forecast for the week of %s: %s", FORECAST_WEEK, errors.first().asDict())
     return compared
 
 

@@ -8,7 +8,7 @@ from farehouse.operators.rules import PAYMENT, PAYMENT_CODES, STANDARD_POLICY, o
 from farehouse.plans.gold import rebuild_daily_metrics, refresh_daily_metrics
 from farehouse.plans.ledger import Ledger
 from farehouse.plans.load import replace_quarantine
-from farehouse.plans.merge import ACTION, merge_batch
+from farehouse.plans.merge import ACTION, merge_batch, silver_with_actions
 from farehouse.plans.replay import replay_quarantine
 from farehouse.plans.zones import restate_boroughs
 from farehouse.quality.layers import monthly_layer_counts
@@ -25,8 +25,7 @@ def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     lake = data.lake_with_silver(data.history)
     merge = merge_batch(lake, data.april, data.zones, batch_id=APRIL)
-    stored = lake.silver.read().select(KEY, *REQUIRED_COLUMNS, MONTH)
-    return stored.join(merge.changes.select(KEY, ACTION), KEY, "left").fillna("kept", ACTION)
+    return silver_with_actions(lake, merge).select(KEY, *REQUIRED_COLUMNS, MONTH, ACTION)
 
 
 def drifted_delivery_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,9 +62,9 @@ def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     lake = data.lake_with_silver(data.history)
     rebuild_daily_metrics(lake)
-    merge = merge_batch(lake, data.april, data.zones, batch_id=APRIL)
-    refresh_daily_metrics(lake, merge)
-    return lake.daily_metrics.read().withColumn("refreshed", merge.batch.has_date())
+    batch = merge_batch(lake, data.april, data.zones, batch_id=APRIL).batch
+    refresh_daily_metrics(lake, batch)
+    return lake.daily_metrics.read().withColumn("refreshed", batch.touches_date())
 
 
 def gold_silver_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import exact_sum
-from farehouse.functions.clock import month_label
 from farehouse.operators.frames import count_by, side_by_side, small_frame
 from farehouse.operators.gates import GateError
 from farehouse.operators.rules import FARE, OUT_OF_MONTH, STANDARD_POLICY
 from farehouse.plans.load import backfill_month, load_batch, load_folder, load_month, load_silver
-from farehouse.quality.layers import folder_summary, layer_row_counts, monthly_layer_counts
+from farehouse.quality import layers
 from farehouse.queries.dataset import HISTORY, Dataset
 from farehouse.reports.revenue import monthly_totals
 from farehouse.schema import BOROUGH, KEY, MONTH, REQUIRED_COLUMNS, TIME_COLUMNS, TRIP_COLUMNS
@@ -28,7 +27,7 @@ def medallion_full_load(spark: SparkSession, folder: str) -> DataFrame:
     zone_csv, lake = data.new_landing().zone_csv, data.new_lake()
     write_zones(data.table("zones"), zone_csv)
     load_folder(spark, data.location(HISTORY), lake.root, zone_csv)
-    return layer_row_counts(lake)
+    return layers.layer_row_counts(lake)
 
 
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +57,7 @@ def stored_file_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def output_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and files per stored folder after a load, to verify the layout."""
-    return folder_summary(stored_file_rows(spark, folder))
+    return layers.folder_summary(stored_file_rows(spark, folder))
 
 
 def monthly_overwrite_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,8 +66,8 @@ def monthly_overwrite_load(spark: SparkSession, folder: str) -> DataFrame:
     lake = data.new_lake()
     for raw in (data.history, data.april, data.april):
         load_batch(lake, raw, data.zones)
-    in_gold = monthly_layer_counts(lake).select(MONTH, "gold_trips")
-    return monthly_totals(lake.silver.read(), total_revenue="total_amount").join(in_gold, MONTH)
+    stored = monthly_totals(lake.silver.read(), total_revenue="total_amount")
+    return stored.join(layers.monthly_gold_trips(lake), MONTH, "left").fillna(0, "gold_trips")
 
 
 def load_halt_on_failed_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +81,7 @@ def load_halt_on_failed_gate(spark: SparkSession, folder: str) -> DataFrame:
         violations = failure.violations
     else:
         violations = 0
-    stored = monthly_layer_counts(lake).drop(MONTH)
+    stored = layers.monthly_layer_counts(lake).drop(MONTH)
     return stored.agg(
         F.lit(violations > 0).alias("halted"),
         F.lit(violations).cast("bigint").alias("violations"),

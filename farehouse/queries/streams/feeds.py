@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.operators.cleaning import with_time_columns
 from farehouse.operators.frames import count_by, side_by_side
 from farehouse.plans.gold import refresh_tip_rates
 from farehouse.queries.dataset import APRIL, HISTORY, Dataset
@@ -32,7 +33,7 @@ def stream_tip_rates(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     lake = data.new_lake()
     for feed in _growing_feeds(data):
-        ingest_silver(feed, lake, data.zones, refreshes=[refresh_tip_rates]).awaitTermination()
+        ingest_silver(feed, lake, data.zones, refresh=refresh_tip_rates).awaitTermination()
     return lake.tip_rates.read()
 
 
@@ -65,7 +66,7 @@ def stream_quarantine_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_bounded_lateness_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """What became of each delivery's rows: passed on once, quarantined, or removed as repeats."""
+    """What became of each pickup month's rows: passed on, quarantined or removed as repeats."""
     data = Dataset(spark, folder)
     lake = data.new_lake()
     for feed in _growing_feeds(data):
@@ -73,18 +74,18 @@ def stream_bounded_lateness_dedup(spark: SparkSession, folder: str) -> DataFrame
 
     reason = F.col("error_reason")
     quarantined = (
-        lake.quarantine.read(columns=TRIP_COLUMNS)
-        .groupBy("file_month")
+        lake.quarantine.read()
+        .groupBy(MONTH)
         .agg(
             F.count_if(~reason.isin(dedup.TOO_LATE, dedup.TOO_EARLY)).alias("invalid_rows"),
             F.count_if(reason == dedup.TOO_LATE).alias("too_late_rows"),
             F.count_if(reason == dedup.TOO_EARLY).alias("too_early_rows"),
         )
     )
-    delivered = count_by(data.combined, "file_month", "bronze_rows")
-    passed_on = count_by(dedup.unique_trips(lake).read(), "file_month", "unique_trips")
+    delivered = count_by(with_time_columns(data.combined), MONTH, "bronze_rows")
+    passed_on = count_by(dedup.unique_trips(lake).read(), MONTH, "unique_trips")
     repeats = F.expr("bronze_rows - unique_trips - invalid_rows - too_late_rows - too_early_rows")
-    accounted = side_by_side("file_month", delivered, passed_on, quarantined)
+    accounted = side_by_side(MONTH, delivered, passed_on, quarantined)
     return accounted.withColumn("duplicate_rows", repeats)
 
 

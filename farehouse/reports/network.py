@@ -44,11 +44,12 @@ def catchments(trips: DataFrame) -> DataFrame:
 
     A catchment is named after its smallest zone id.
     """
-    flows = _flows(_legs(trips).where("source != target"))
-    destinations = flows.select(F.col("target").alias("source"), (F.col("weight") * 0).alias("weight"))
+    flows = stash(_flows(_legs(trips).where("source != target")))
+    # A flow of no trips to nowhere keeps the zones from which no trip starts.
+    dead_ends = flows.select(F.col("target").alias("source"), F.lit(0).alias("weight"))
     busiest = F.min_by("target", F.struct(-F.col("weight"), "target"))
     zones = stash(
-        union_all([flows, destinations])
+        union_all([flows, dead_ends])
         .groupBy(F.col("source").alias("node"))
         .agg(busiest.alias("main_destination"))
     )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import exact_sum
 from farehouse.functions.clock import day_name, is_weekend, time_of_day
-from farehouse.operators.zones import UNKNOWN_BOROUGH
+from farehouse.operators.frames import broadcast_if_small
+from farehouse.operators.zones import UNKNOWN_BOROUGH, ZoneLookup
 from farehouse.schema import (
     DROPOFF,
     DROPOFF_ZONE,
@@ -70,14 +71,13 @@ def dim_datetime(fact: DataFrame) -> DataFrame:
 
 def borough_flows(fact: DataFrame, zones: DataFrame, calendar: DataFrame) -> DataFrame:
     """Traffic between boroughs on weekdays and weekends, joining each dimension to both ends."""
-    boroughs = zones.select(ZONE_ID, "Borough")
-    pickup_days = calendar.select(F.col("date_id").alias("pickup_date_id"), "is_weekend")
-    dropoff_days = calendar.select(F.col("date_id").alias("dropoff_date_id"))
+    lookup = ZoneLookup(zones)
+    days = broadcast_if_small(calendar, calendar.count())
     return (
-        fact.join(boroughs.toDF(PICKUP_ZONE, "pickup_borough"), PICKUP_ZONE, "left")
-        .join(boroughs.toDF(DROPOFF_ZONE, "dropoff_borough"), DROPOFF_ZONE, "left")
-        .join(pickup_days, "pickup_date_id")
-        .join(dropoff_days, "dropoff_date_id")
+        fact.transform(lookup.attach, PICKUP_ZONE, pickup_borough="Borough")
+        .transform(lookup.attach, DROPOFF_ZONE, dropoff_borough="Borough")
+        .join(days.selectExpr("date_id AS pickup_date_id", "is_weekend"), "pickup_date_id")
+        .join(days.selectExpr("date_id AS dropoff_date_id"), "dropoff_date_id")
         .fillna(UNKNOWN_BOROUGH, ["pickup_borough", "dropoff_borough"])
         .groupBy("pickup_borough", "dropoff_borough", "is_weekend")
         .agg(

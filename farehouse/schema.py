@@ -63,6 +63,9 @@ TIME_COLUMNS: Columns = {
 
 QUARANTINE_COLUMNS: Columns = {**REQUIRED_COLUMNS, **TIME_COLUMNS, "error_reason": "string"}
 
+VERDICT_COLUMNS = ("error_reason", "outcome")
+"""What jobs note on a quarantined row. They are not part of the trip."""
+
 SILVER_COLUMNS: Columns = {**REQUIRED_COLUMNS, **TIME_COLUMNS, KEY: "string", BOROUGH: "string"}
 
 ZONE_COLUMNS: Columns = {

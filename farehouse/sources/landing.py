@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 ZONE_FILE_NAME = "taxi_zone_lookup.csv"
 
+# A file's name within the landing folder, which for a part file includes its own folder.
+_FILE_NAME_PATTERN = r"[^/]+\.parquet(?:/[^/]+)?$"
 # Group 1 is the delivery's name and group 2 its month.
 _DELIVERY_PATTERN = r"([^/]*?(\d{4}-(?:0[1-9]|1[0-2])))(?:[_.-][^/]*)?\.parquet(?:/[^/]+)?$"
 
@@ -50,14 +52,14 @@ class Landing:
         return self.entries.parent / ZONE_FILE_NAME
 
     def files(self) -> DataFrame:
-        """The path, size, delivery and month of every trip file. No file is opened."""
+        """The name, size, delivery and month of every trip file. No file is opened."""
         if self.entries.exists():
             reader = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
             found = reader.load(self.entries.path)
         else:
             found = empty_frame(self.spark, {"path": "string", "length": "bigint"})
         return found.select(
-            F.col("path").alias("file_path"),
+            F.regexp_extract("path", _FILE_NAME_PATTERN, 0).alias("file_name"),
             F.col("length").alias("file_bytes"),
             F.coalesce(_name_part("path", 1), F.lit("undated")).alias("delivery_name"),
             _name_part("path", 2).alias("delivery"),
@@ -71,14 +73,14 @@ class Landing:
         return side_by_side("delivery", self._rows_per_file(), sizes).orderBy("delivery")
 
     def deliveries(self, excluding: DataFrame | None = None) -> list[Delivery]:
-        """The deliveries by ascending month, without the files in `excluding.file_path`."""
+        """The deliveries by ascending month, without the files in `excluding.file_name`."""
         files = self.files()
         if excluding is not None:
-            files = files.join(excluding, "file_path", "left_anti")
+            files = files.join(excluding, "file_name", "left_anti")
         grouped: dict[tuple[str, str], list[str]] = {}
         for file in files.collect():
-            log.info("found %s (%d bytes)", file.file_path, file.file_bytes)
-            grouped.setdefault((file.delivery or "", file.delivery_name), []).append(file.file_path)
+            log.info("found %s (%d bytes)", file.file_name, file.file_bytes)
+            grouped.setdefault((file.delivery or "", file.delivery_name), []).append(file.file_name)
         return [
             Delivery(name, date.fromisoformat(f"{month}-01") if month else None, (*sorted(paths),))
             for (month, name), paths in sorted(grouped.items())
@@ -88,9 +90,14 @@ class Landing:
         """The rows of some or all deliveries, each checked and conformed on its own."""
         chosen = self.deliveries() if deliveries is None else deliveries
         if not chosen:
-            raise FileNotFoundError(f"no trip files match {self.entries}")
+            raise FileNotFoundError(f"no trip files to read in {self.location}")
         return combine_deliveries({each.name: self._read_delivery(each) for each in chosen})
 
+    def read_month(self, month: date) -> DataFrame:
+        """The rows of the files named for a month, and of those named for none."""
+        wanted = (month.replace(day=1), None)
+        return self.read([each for each in self.deliveries() if each.month in wanted])
+
     def receive(self, trips: DataFrame, source: str) -> None:
         """Put rows into the folder as files named `<source>_<file month>_<part>.parquet`.
 
@@ -104,7 +111,8 @@ class Landing:
                 file.move_to(self.location / f"{source}_{month}_{file.name}")
 
     def _read_delivery(self, delivery: Delivery) -> DataFrame:
-        rows = self.spark.read.parquet(*delivery.files, mergeSchema=True)
+        paths = [(self.entries.parent / name).path for name in delivery.files]
+        rows = self.spark.read.parquet(*paths, mergeSchema=True)
         if delivery.month and "file_month" not in map(str.lower, rows.columns):
             return rows.withColumn("file_month", F.lit(delivery.month))
         return rows

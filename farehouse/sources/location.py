@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -15,10 +16,10 @@ class Location(os.PathLike):
     """A file, folder or glob pattern, reached through the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike) -> None:
+        if not os.fspath(path):
+            raise ValueError("a location needs a path")
         self.spark = spark
-        self.path = os.fspath(path).rstrip("/")
-        if not self.path:
-            raise ValueError("a location needs a path below the file system's root")
+        self.path = os.fspath(path).rstrip("/") or "/"
 
     def __fspath__(self) -> str:
         return self.path
@@ -27,17 +28,17 @@ class Location(os.PathLike):
         return self.path
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     @property
     def name(self) -> str:
         """The last part of the path."""
-        return self.path.rpartition("/")[2]
+        return posixpath.basename(self.path)
 
     @property
     def parent(self) -> Location:
         """The folder that holds this location."""
-        return Location(self.spark, self.path.rpartition("/")[0])
+        return Location(self.spark, posixpath.dirname(self.path) or ".")
 
     def exists(self) -> bool:
         """Whether anything is here or matches this pattern."""

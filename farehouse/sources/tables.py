@@ -10,7 +10,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from farehouse.operators.frames import empty_frame
@@ -24,7 +24,7 @@ Layout = Callable[[DataFrame], DataFrame]
 
 _PENDING = "_PENDING"
 _PUBLISHED = "_PUBLISHED"
-_PLAIN_LABEL = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+_PLAIN_LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 
 
 class UnfinishedRewriteError(RuntimeError):
@@ -80,16 +80,15 @@ class StoredTable(ABC):
     def _scan(self, folders: Sequence[Location], columns: Columns) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, columns)
-        return self._reader().schema(ddl(columns)).parquet(*map(str, folders))
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.location.path)
+        return reader.parquet(*map(str, folders))
 
     def _scan_all_columns(self, folders: Sequence[Location]) -> DataFrame:
         filled = [folder for folder in folders if (folder / "*.parquet").exists()]
-        if not filled:
-            return empty_frame(self.spark, self.columns)
-        return self._reader().parquet(*map(str, filled), mergeSchema=True)
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.option("basePath", self.location.path)
+        paths = [folder.path for folder in filled]
+        found = self.spark.read.parquet(*paths, mergeSchema=True).dtypes if paths else []
+        # Reading again with that schema keeps Spark from guessing a type for partition labels.
+        return self._scan(filled, {**dict(found), **self.columns})
 
 
 class Table(StoredTable):
@@ -157,8 +156,7 @@ class PartitionedTable(StoredTable):
 
     def read_all_columns(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Like `read`, with every column that any file has, at the price of reading each footer."""
-        rows = self._scan_all_columns(self._select(partitions))
-        return rows.withColumn(self.partition_by, F.col(self.partition_by).cast("string"))
+        return self._scan_all_columns(self._select(partitions))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""

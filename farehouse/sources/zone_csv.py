@@ -16,20 +16,16 @@ _ID = r"\A[0-9]{1,18}\z"
 
 
 def read_zones(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
-    """Read a lookup that has a header. A wrong header, line or id fails the job that uses it.
+    """Read a lookup's columns by their header names. A bad line or id fails the job that uses it.
 
     A bare empty field is null, and a quoted one is empty text.
     """
-    return spark.read.csv(
-        os.fspath(path),
-        schema=ddl(ZONE_COLUMNS),
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        multiLine=True,
-        escape='"',
-        nullValue="\0",
+    reader = spark.read.options(
+        header=True, mode="FAILFAST", multiLine=True, escape='"', nullValue="\0"
     )
+    header = reader.csv(os.fspath(path)).columns
+    types = {name: "bigint" if name.lower() == ZONE_ID.lower() else "string" for name in header}
+    return reader.csv(os.fspath(path), schema=ddl(types)).select(*ZONE_COLUMNS)
 
 
 def write_zones(zones: DataFrame, path: str | os.PathLike) -> None:
@@ -58,9 +54,10 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
         .when(fields[ZONE_ID] == ZONE_ID, "header")
         .when(~fields[ZONE_ID].rlike(_ID), "bad_id")
     )
+    is_sound = F.col("fault").isNull()
     typed = lines.withColumn("fault", fault).withColumns(
         {
-            name: F.when(F.col("fault").isNull() & (fields[name] != ""), fields[name].try_cast(kind))
+            name: F.when(is_sound & (fields[name] != ""), fields[name].try_cast(kind))
             for name, kind in ZONE_COLUMNS.items()
         }
     )

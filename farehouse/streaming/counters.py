@@ -43,18 +43,18 @@ class LiveSummary:
         afresh. Nothing is added to a running total, so a replay cannot count twice.
         """
         seen = lake.partitioned(f"live/{self.name}_trips", _SEEN_COLUMNS)
+        valid = valid_rows(feed.rows(), policy).dropna(subset=[PICKUP, *self.needs])
 
         def handle(arrived: DataFrame, _: str) -> None:
-            valid = valid_rows(arrived, policy).dropna(subset=[PICKUP, *self.needs])
-            months = pickup_months(valid)
-            trips = valid.select(*trip_identity(), MONTH).distinct().alias("trip")
+            months = pickup_months(arrived)
+            trips = arrived.distinct().alias("trip")
             known = seen.read(months).alias("known")
             same = [F.col(f"trip.{c}").eqNullSafe(F.col(f"known.{c}")) for c in KEY_COLUMNS]
             seen.append(trips.join(known, same, "left_anti"))
             summary = self.summarise(seen.read(months))
             self._table(lake).replace_partitions(summary)
 
-        return feed.start(lake, self.name, handle)
+        return feed.start(lake, self.name, valid.select(*trip_identity(), MONTH), handle)
 
     def read(self, lake: Lake) -> DataFrame:
         """The summary as stored now."""

@@ -43,7 +43,7 @@ def deduplicate_feed(
         remembered = output.read(pickup_months(valid)).select(KEY)
         output.append(deduplicate(valid, settle_ties=True).join(remembered, KEY, "left_anti"))
 
-    return feed.start(lake, "unique_trips", handle)
+    return feed.start(lake, "unique_trips", feed.rows(), handle)
 
 
 def unique_trips(lake: Lake) -> PartitionedTable:

@@ -43,19 +43,14 @@ class TripFeed:
         )
 
     def start(
-        self,
-        lake: Lake,
-        job: str,
-        handle: BatchHandler,
-        aggregate: Callable[[DataFrame], DataFrame] | None = None,
+        self, lake: Lake, job: str, stream: DataFrame, handle: BatchHandler, mode: str = "append"
     ) -> StreamingQuery:
-        """Start or resume the lake's `job`, which passes each micro-batch to `handle`.
+        """Start or resume the lake's `job`, which hands each batch of `stream` to `handle`.
 
-        With `aggregate`, it passes on the complete running aggregate of the feed instead.
+        The stream is `rows` or derived from it, and `mode` is its output mode.
         """
-        stream = aggregate(self.rows()) if aggregate else self.rows()
         writer = (
-            stream.writeStream.outputMode("complete" if aggregate else "append")
+            stream.writeStream.outputMode(mode)
             .option("checkpointLocation", (lake.root / "_checkpoints" / job).path)
             .foreachBatch(lambda rows, number: handle(rows, f"{job}-{number:08d}"))
         )

@@ -25,21 +25,19 @@ def route_rejects(feed: TripFeed, lake: Lake, policy: Policy = MONITORED_POLICY)
         lake.recover()
         lake.quarantine.put_partition(batch_id, rejects)
 
-    return feed.start(lake, "rejects", handle)
+    return feed.start(lake, "rejects", feed.rows(), handle)
 
 
 def count_outcomes(feed: TripFeed, lake: Lake, policy: Policy = MONITORED_POLICY) -> StreamingQuery:
     """Keep `outcome_counts` current. Its state is one counter per delivery and outcome."""
-
-    def running_counts(rows: DataFrame) -> DataFrame:
-        outcome = F.coalesce(policy.first_fault(), F.lit(ACCEPTED)).alias("outcome")
-        by_outcome = with_time_columns(rows).groupBy("file_month", outcome)
-        return by_outcome.agg(F.count("*").alias("row_count"))
+    outcome = F.coalesce(policy.first_fault(), F.lit(ACCEPTED)).alias("outcome")
+    by_outcome = with_time_columns(feed.rows()).groupBy("file_month", outcome)
+    running_counts = by_outcome.agg(F.count("*").alias("row_count"))
 
     def handle(counts: DataFrame, _: str) -> None:
         _counts_table(lake).replace(counts)
 
-    return feed.start(lake, "outcome_counts", handle, aggregate=running_counts)
+    return feed.start(lake, "outcome_counts", running_counts, handle, mode="complete")
 
 
 def outcome_counts(lake: Lake) -> DataFrame:

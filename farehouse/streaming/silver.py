@@ -1,27 +1,24 @@
 """Silver, the quarantine and the Gold marts, kept current from a feed."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.operators.rules import STANDARD_POLICY, Policy
 from farehouse.operators.zones import ZoneLookup
-from farehouse.plans.merge import Merge, OnMatch, merge_batch
+from farehouse.plans.gold import MartRefresh
+from farehouse.plans.merge import OnMatch, merge_batch
 from farehouse.sources.lake import Lake
 from farehouse.streaming.feed import TripFeed
 
-MartRefresh = Callable[[Lake, Merge], None]
-
 
 def ingest_silver(
     feed: TripFeed,
     lake: Lake,
     zones: ZoneLookup,
     policy: Policy = STANDARD_POLICY,
-    refreshes: Sequence[MartRefresh] = (),
+    refresh: MartRefresh | None = None,
 ) -> StreamingQuery:
-    """Quarantine each micro-batch's rejects, merge the rest into Silver and run the `refreshes`.
+    """Quarantine each micro-batch's rejects, merge the rest into Silver and `refresh` a mart.
 
     A trip's latest delivery wins, whenever it arrives, so the result depends on neither order nor
     batching, and no row is too late. A replayed batch beats no stored row and so changes none.
@@ -29,7 +26,7 @@ def ingest_silver(
 
     def handle(arrived: DataFrame, batch_id: str) -> None:
         merge = merge_batch(lake, arrived, zones, batch_id, policy, OnMatch.LATEST_DELIVERY)
-        for refresh in refreshes:
-            refresh(lake, merge)
+        if refresh:
+            refresh(lake, merge.batch)
 
-    return feed.start(lake, "silver", handle)
+    return feed.start(lake, "silver", feed.rows(), handle)
