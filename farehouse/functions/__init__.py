@@ -1 +1,5 @@
-"""Column expressions. All are Spark built-ins, so they stay inside generated code."""
+"""Column expressions. All are Spark built-ins, so they stay inside generated code.
+
+The ones that every job uses are written as SQL text, which reaches the JVM in one call instead of
+several per operator. That keeps the planning of a small batch short.
+"""

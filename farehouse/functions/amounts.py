@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 def hundredths(name: str) -> Column:
     """A column's amount in whole hundredths; null for NaN, infinity or beyond 64 bits."""
-    scaled = F.rint(F.col(name) * 100)
-    return F.when(F.abs(scaled) < 2.0**63, scaled.cast("bigint"))
+    return F.expr(f"try_cast(rint({name} * 100) AS bigint)")
 
 
 def from_hundredths(count: Column) -> Column:
@@ -31,17 +30,18 @@ def wide(integer: Column) -> Column:
     return integer.cast("decimal(38,0)")
 
 
-def rounded_ratio(numerator: Column, divisor: Column) -> Column:
-    """The ratio of two integers to two places, halves away from zero; null for a zero divisor.
+def rounded_ratio(numerator: str, divisor: str, times: int = 1) -> Column:
+    """The ratio of two SQL integers to two places, halves away from zero; null if undefined.
 
     Integer division decides the last digit. Dividing first would round twice, which moves a
     ratio that lies just beside a half.
     """
-    top, bottom = wide(F.abs(numerator)), wide(F.nullifzero(F.abs(divisor)))
-    size = F.call_function("div", top * 200 + bottom, bottom * 2)
-    return from_hundredths(F.when((numerator < 0) != (divisor < 0), -size).otherwise(size))
+    top = f"cast(abs({numerator}) AS decimal(38,0)) * {times}"
+    bottom = f"cast(nullifzero(abs({divisor})) AS decimal(38,0))"
+    size = f"div({top} * 200 + {bottom}, {bottom} * 2)"
+    return F.expr(f"if(({numerator} < 0) = ({divisor} < 0), 1, -1) * {size} / 100")
 
 
-def rounded_percent(part: Column, whole: Column) -> Column:
-    """100 times the ratio of two integers, rounded like `rounded_ratio`."""
-    return rounded_ratio(wide(part) * 100, whole)
+def rounded_percent(part: str, whole: str) -> Column:
+    """100 times the ratio of two SQL integers, rounded like `rounded_ratio`."""
+    return rounded_ratio(part, whole, times=100)

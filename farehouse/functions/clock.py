@@ -4,6 +4,8 @@ Trip times are `timestamp_ntz`. Spark's `timestampdiff`, `date_trunc` and `date_
 through the session zone and shift those in a daylight-saving gap, so none of them is used here.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,17 +36,23 @@ def period_start(time: Column | str, period_seconds: int) -> Column:
 
 def trip_seconds() -> Column:
     """Signed whole seconds from pickup to dropoff."""
-    return clock_seconds(DROPOFF) - clock_seconds(PICKUP)
+    return F.expr(f"unix_timestamp({DROPOFF}) - unix_timestamp({PICKUP})")
+
+
+def month_label(name: str) -> Column:
+    """The month of a date or time column as `yyyy-MM`."""
+    return F.expr(f"substring_index(string(date({name})), '-', 2)")
 
 
-def month_label(day: Column | str) -> Column:
-    """The month of a date or time as `yyyy-MM`."""
-    return F.substring_index(F.to_date(day).cast("string"), "-", 2)
+def month_number(name: str) -> Column:
+    """Consecutive integers for the consecutive months of a date, time or `yyyy-MM` column."""
+    return F.expr(f"year(date({name})) * 12 + month(date({name}))")
 
 
-def month_number(day: Column | str) -> Column:
-    """Consecutive integers for consecutive calendar months."""
-    return F.year(day) * 12 + F.month(day)
+def on_dates(name: str, dates: Collection[str]) -> Column:
+    """Whether a date column is one of some `yyyy-MM-dd` dates, in a form that Parquet can test."""
+    listed = ", ".join(f"DATE '{day}'" for day in dates)
+    return F.expr(f"{name} IN ({listed})" if dates else "false")
 
 
 def time_of_day(name: str) -> Column:

@@ -20,33 +20,59 @@ def surrogate_key(of: str | None = None) -> Column:
 
     After a join, `of` is the alias of the side to key.
     """
-    return F.md5(F.concat_ws("||", *_key_parts(of)))
+    return F.expr(f"md5(concat_ws('||', {', '.join(_key_parts(of))}))")
 
 
 def trip_identity() -> list[Column]:
     """The key columns with their ids moved up into the gaps, under their own names.
 
-    Given a pickup time, these are equal exactly when the keys are, and they still yield the key.
+    Given both times, these are equal exactly when the keys are, and they still yield the key.
     Printing and hashing it costs as much as the shuffle that removes repeats, so grouping by
     these instead leaves that cost to the jobs that publish it.
     """
-    pickup, dropoff, origin, destination, vendor, total = _key_parts()
-    first_id = F.coalesce(origin, destination, vendor)
-    second_id = F.when(origin.isNotNull(), F.coalesce(destination, vendor)).when(
-        destination.isNotNull(), vendor
+    named = zip(_identity_parts(), KEY_COLUMNS, strict=True)
+    return [F.expr(f"{part} AS {name}") for part, name in named]
+
+
+def same_trip(left: str, right: str) -> Column:
+    """The join condition that the rows of two aliased sides have the same key."""
+    pairs = zip(_identity_parts(left), _identity_parts(right), strict=True)
+    return F.expr(" AND ".join(f"{one} <=> {other}" for one, other in pairs))
+
+
+def trip_bucket(buckets: Column | int) -> Column:
+    """A number below `buckets` that all reports of a trip share. The hash skips nulls too."""
+    return F.pmod(F.expr(f"hash({', '.join(_key_parts())})"), buckets)
+
+
+def precedence(latest_delivery_first: bool = False) -> list[str]:
+    """The SQL values by which reports of one trip compete; the least wins, nulls last."""
+    delivery = ["-unix_date(file_month)"] if latest_delivery_first else []
+    return [*delivery, *SURVIVOR_ORDER]
+
+
+def standing(latest_delivery_first: bool = False) -> Column:
+    """A report's `precedence` as one value. Of two reports, the lesser wins."""
+    parts = (
+        f"isnull({value}) AS no_{place}, {value} AS value_{place}"
+        for place, value in enumerate(precedence(latest_delivery_first))
     )
-    third_id = F.when(origin.isNotNull() & destination.isNotNull(), vendor)
-    parts = (pickup, dropoff, first_id, second_id, third_id, total)
-    return [part.alias(name) for part, name in zip(parts, KEY_COLUMNS, strict=True)]
+    return F.expr(f"struct({', '.join(parts)})")
 
 
-def precedence(latest_delivery_first: bool = False) -> list[Column]:
-    """The values by which reports of one trip compete; the least wins, nulls last."""
-    order = [F.col(name) for name in SURVIVOR_ORDER]
-    return [-F.unix_date("file_month"), *order] if latest_delivery_first else order
+def _identity_parts(of: str | None = None) -> list[str]:
+    pickup, dropoff, origin, destination, vendor, total = _key_parts(of)
+    return [
+        pickup,
+        dropoff,
+        f"coalesce({origin}, {destination}, {vendor})",
+        f"nvl2({origin}, coalesce({destination}, {vendor}), nvl2({destination}, {vendor}, NULL))",
+        f"nvl2({origin}, nvl2({destination}, {vendor}, NULL), NULL)",
+        total,
+    ]
 
 
-def _key_parts(of: str | None = None) -> list[Column]:
-    *others, total = (F.col(f"{of}.{name}" if of else name) for name in KEY_COLUMNS)
+def _key_parts(of: str | None = None) -> list[str]:
+    *others, total = (f"{of}.{name}" if of else name for name in KEY_COLUMNS)
     # Adding zero turns -0.0 into 0.0, so that equal amounts always print alike.
-    return [*others, total + 0.0]
+    return [*others, f"{total} + 0D"]

@@ -1,11 +1,13 @@
 """From raw reports to trips: derive, validate, deduplicate and key."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from farehouse.functions.clock import month_label, trip_seconds
-from farehouse.functions.identity import precedence, surrogate_key, trip_identity
+from farehouse.functions.identity import precedence, same_trip, surrogate_key, trip_identity
 from farehouse.operators.rules import STANDARD_POLICY, Policy
 from farehouse.schema import KEY, MONTH, PICKUP, REQUIRED_COLUMNS, TIME_COLUMNS, quoted
 
@@ -38,26 +40,37 @@ def rejected_rows(raw: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame
     return rejected.withColumn("error_reason", policy.error_reason())
 
 
-def deduplicate(
-    valid: DataFrame, *, latest_delivery_first: bool = False, settle_ties: bool = False
+def best_reports(
+    reports: DataFrame,
+    *,
+    latest_delivery_first: bool = False,
+    settle_ties: bool = False,
+    placed_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Keep one whole row per trip, with its time columns and key.
+    """Keep one whole row per trip: the least by `precedence`.
 
     Spark plans the rank filter as a group limit on both sides of the one shuffle, so a report
-    repeated billions of times leaves each map task as a single row. Derived columns are computed
-    after the shuffle instead of travelling through it.
+    repeated billions of times leaves each map task as a single row. Rows that are already
+    partitioned by `placed_by`, with a trip's reports together, are not shuffled at all.
 
     Rows that tie on `precedence` differ only in pass-through columns. `settle_ties` orders by
     those too, so that a rerun stores identical rows; it is optional because it makes the scan
     read every column.
     """
-    reports = valid.drop(*TIME_COLUMNS, KEY)
-    order = precedence(latest_delivery_first)
-    if settle_ties:
-        order += _sortable_extras(reports)
-    rivals = Window.partitionBy(trip_identity()).orderBy([c.asc_nulls_last() for c in order])
+    order = precedence(latest_delivery_first) + (_sortable_extras(reports) if settle_ties else [])
+    rivals = Window.partitionBy(*trip_identity(), *placed_by).orderBy(
+        [F.expr(value).asc_nulls_last() for value in order]
+    )
     ranked = reports.withColumn("_place", F.row_number().over(rivals))
-    return with_key(with_time_columns(ranked.where("_place = 1").drop("_place")))
+    return ranked.where("_place = 1").drop("_place")
+
+
+def deduplicate(valid: DataFrame, **choice) -> DataFrame:
+    """The `best_reports` of valid rows, with their time columns and key.
+
+    Those are computed after the shuffle instead of travelling through it.
+    """
+    return with_key(with_time_columns(best_reports(valid.drop(*TIME_COLUMNS, KEY), **choice)))
 
 
 def clean_trips(raw: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
@@ -65,14 +78,19 @@ def clean_trips(raw: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     return deduplicate(valid_rows(raw, policy))
 
 
+def without_trips(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose key no row of `known` has. Both need the key's columns, but not the key."""
+    return rows.alias("each").join(known.alias("known"), same_trip("each", "known"), "left_anti")
+
+
 def pickup_months(rows: DataFrame) -> list[str]:
     """The pickup months that occur, which are the partitions that a job has to visit."""
     return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())
 
 
-def _sortable_extras(rows: DataFrame) -> list[Column]:
+def _sortable_extras(rows: DataFrame) -> list[str]:
     return [
-        F.col(quoted(field.name))
+        quoted(field.name)
         for field in rows.schema
         if field.name not in REQUIRED_COLUMNS
         and isinstance(field.dataType, AtomicType)

@@ -4,8 +4,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import FractionalType, StructField, StructType
 
 from farehouse.operators.frames import union_all
@@ -64,12 +63,8 @@ def conform(raw: DataFrame, delivery: str = "the delivery") -> DataFrame:
         raise MissingColumnsError(delivery, missing)
     if changes := layout_changes(raw.schema):
         log.warning("layout of %s has drifted: %s", delivery, "; ".join(map(str, changes)))
-    known = [
-        _convert(fields[name], kind).alias(name)
-        for name, kind in TRIP_COLUMNS.items()
-        if name in fields
-    ]
-    return raw.select(*known, *(quoted(name) for name in fields if name not in TRIP_COLUMNS))
+    known = [_converted(fields[n], n, kind) for n, kind in TRIP_COLUMNS.items() if n in fields]
+    return raw.selectExpr(*known, *(quoted(name) for name in fields if name not in TRIP_COLUMNS))
 
 
 def with_types(rows: DataFrame, types: Columns) -> DataFrame:
@@ -78,8 +73,8 @@ def with_types(rows: DataFrame, types: Columns) -> DataFrame:
     converted = []
     for field in rows.schema:
         name, kind = wanted.get(field.name.lower(), (field.name, field.dataType.simpleString()))
-        converted.append(_convert(field, kind).alias(name))
-    return rows.select(converted)
+        converted.append(_converted(field, name, kind))
+    return rows.selectExpr(*converted)
 
 
 def combine_deliveries(deliveries: Mapping[str, DataFrame]) -> DataFrame:
@@ -94,11 +89,12 @@ def _by_standard_name(schema: StructType) -> dict[str, StructField]:
     return {_STANDARD_NAMES.get(field.name.lower(), field.name): field for field in schema}
 
 
-def _convert(field: StructField, kind: str) -> Column:
-    value = F.col(quoted(field.name))
-    if field.dataType.simpleString() == kind:
-        return value
+def _converted(field: StructField, name: str, kind: str) -> str:
+    """SQL for a field under another name and type. A value that does not fit becomes null."""
+    value = quoted(field.name)
     if kind == "bigint" and isinstance(field.dataType, FractionalType):
         # A plain cast would truncate 1.5 to a valid code and clamp 2^63 into range.
-        return F.when((value % 1 == 0) & (value < 2.0**63), value.try_cast(kind))
-    return value.try_cast(kind)
+        value = f"if({value} % 1 = 0 AND {value} < power(2, 63), {value}, NULL)"
+    if field.dataType.simpleString() != kind:
+        value = f"try_cast({value} AS {kind})"
+    return f"{value} AS {quoted(name)}"

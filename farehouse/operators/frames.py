@@ -7,21 +7,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.schema import Columns, ddl
+from farehouse.schema import Columns, ddl, quoted
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-BROADCAST_ROW_BYTES = 64
+# What a value may take in a broadcast hash table, where join keys are held twice.
+BROADCAST_VALUE_BYTES = 32
 
 
 def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
     """No rows, in a form that the optimizer drops from joins and unions."""
-    nulls = [F.lit(None).cast(kind).alias(name) for name, kind in columns.items()]
-    return spark.range(0).select(nulls).limit(0)
+    nulls = [f"cast(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items()]
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
     """A few rows of job bookkeeping. Going through Arrow starts no Python workers."""
-    values = list(zip(*rows))
+    values = list(zip(*rows, strict=True))
     if not values:
         return empty_frame(spark, columns)
     return spark.createDataFrame(pa.table(dict(zip(columns, values, strict=True))), ddl(columns))
@@ -50,6 +51,6 @@ def count_by(rows: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def broadcast_if_small(frame: DataFrame, rows: int, text_bytes: int = 0) -> DataFrame:
-    """Mark a narrow frame of known size for broadcast; beyond the limit, leave it to shuffle."""
-    fits = rows * BROADCAST_ROW_BYTES + text_bytes <= BROADCAST_LIMIT_BYTES
-    return F.broadcast(frame) if fits else frame
+    """Mark a frame of counted size for broadcast; beyond the limit, leave it to be shuffled."""
+    size = rows * len(frame.columns) * BROADCAST_VALUE_BYTES + text_bytes
+    return F.broadcast(frame) if size <= BROADCAST_LIMIT_BYTES else frame

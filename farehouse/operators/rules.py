@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,7 +25,7 @@ class Rule:
 
     def unmet(self) -> Column:
         """True unless the rule is known to hold."""
-        return ~self.holds().eqNullSafe(True)
+        return F.expr(f"({self.demand}) IS NOT TRUE")
 
 
 @dataclass(frozen=True)
@@ -64,15 +62,19 @@ class Policy:
 
     def verdict(self) -> Column:
         """False if any rule is false, else null if any is null, else true."""
-        return reduce(operator.and_, (rule.holds() for rule in self.rules), F.lit(True))
+        return _all_of(self.rules).holds()
 
     def rejects(self) -> Column:
         """True for a row that goes to the quarantine, and never null."""
-        return ~self.verdict().eqNullSafe(True)
+        return _all_of(self.rules).unmet()
 
     def breaks_a_gate(self) -> Column:
         """True for a row on which some gate is false."""
-        return reduce(operator.or_, (~gate.holds() for gate in self.gates), F.lit(False))
+        return ~_all_of(self.gates).holds()
+
+    def gates_on(self, column: str) -> bool:
+        """Whether some gate may need a column."""
+        return column.lower() in _all_of(self.gates).demand.lower()
 
     def error_reason(self) -> Column:
         """The names of all unmet rules, in order, joined by commas."""
@@ -86,6 +88,10 @@ class Policy:
         return [F.when(rule.unmet(), rule.name) for rule in self.rules]
 
 
+def _all_of(rules: Iterable[Rule]) -> Rule:
+    return Rule("any_fault", " AND ".join(f"({rule.demand})" for rule in rules) or "true")
+
+
 def positive(column: str) -> str:
     """Demand a value above zero."""
     return f"{column} > 0"

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.frames import empty_frame, small_frame
-from farehouse.schema import KEY, MONTH
+from farehouse.operators.layout import FILE_NUMBER, spread_over_files
+from farehouse.schema import MONTH
 from farehouse.sources.lake import Lake
-from farehouse.sources.tables import Layout
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -22,7 +22,10 @@ def compact_silver(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> Da
     needed = F.ceil(F.col("bytes") / target_file_bytes)
     months = _month_sizes(lake).select(MONTH, "files", needed.alias("needed")).collect()
     if targets := {month[MONTH]: month.needed for month in months if month.files > month.needed}:
-        lake.silver.rewrite(lake.silver.read_all_columns(targets), _even_files(targets))
+        lake.silver.rewrite(
+            lake.silver.read_all_columns(targets),
+            layout=lambda trips: spread_over_files(trips, targets).drop(FILE_NUMBER),
+        )
 
     before = small_frame(
         lake.spark,
@@ -39,13 +42,3 @@ def _month_sizes(lake: Lake) -> DataFrame:
     else:
         files = empty_frame(lake.spark, {MONTH: "string", "length": "bigint"})
     return files.groupBy(MONTH).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
-
-
-def _even_files(files_by_month: dict[str, int]) -> Layout:
-    """Give each month its own run of tasks, one per file, and spread its trips over them by key."""
-    runs, tasks = [], 0
-    for month, files in files_by_month.items():
-        runs += [F.lit(month), F.struct(F.lit(tasks).alias("first"), F.lit(files).alias("files"))]
-        tasks += files
-    run = F.create_map(runs)[F.col(MONTH)]
-    return lambda rows: rows.repartitionById(tasks, run["first"] + F.pmod(F.hash(KEY), run["files"]))

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Collection
 
-from farehouse.plans.intake import Batch
+from farehouse.parallel import run_together
+from farehouse.plans.batch import Batch
 from farehouse.reports.marts import daily_metrics, tip_rates_from_totals, tip_totals
 from farehouse.schema import BOROUGH
 from farehouse.sources.lake import Lake
@@ -21,8 +22,12 @@ _TIP_TOTAL_COLUMNS = {
 
 def rebuild_gold(lake: Lake, months: Collection[str] | None = None) -> None:
     """Replace both marts with the figures of some Silver months, by default all of them."""
-    rebuild_daily_metrics(lake, months)
-    rebuild_tip_rates(lake, months)
+    lake.recover()
+    run_together(
+        lake.spark,
+        lambda: rebuild_daily_metrics(lake, months),
+        lambda: rebuild_tip_rates(lake, months),
+    )
 
 
 def rebuild_daily_metrics(lake: Lake, months: Collection[str] | None = None) -> None:
@@ -40,8 +45,12 @@ def rebuild_tip_rates(lake: Lake, months: Collection[str] | None = None) -> None
 
 def refresh_gold(lake: Lake, batch: Batch) -> None:
     """Bring both marts up to date once a batch is in Silver, reading only its months."""
-    refresh_daily_metrics(lake, batch)
-    refresh_tip_rates(lake, batch)
+    lake.recover()
+    run_together(
+        lake.spark,
+        lambda: refresh_daily_metrics(lake, batch),
+        lambda: refresh_tip_rates(lake, batch),
+    )
 
 
 def refresh_daily_metrics(lake: Lake, batch: Batch) -> None:

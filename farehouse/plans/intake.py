@@ -1,55 +1,23 @@
 """The steps that every load shares before it touches Silver: conform, validate and gate."""
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import month_label
-from farehouse.operators.cleaning import deduplicate, valid_rows, with_key, with_time_columns
+from farehouse.functions.identity import trip_bucket
+from farehouse.operators.cleaning import rejected_rows, valid_rows, with_key, with_time_columns
 from farehouse.operators.conform import conform, with_types
 from farehouse.operators.gates import GateError, enforce_gates
 from farehouse.operators.rules import STANDARD_POLICY, Policy
 from farehouse.operators.zones import ZoneLookup
-from farehouse.schema import TRIP_COLUMNS
+from farehouse.parallel import run_together
+from farehouse.plans.batch import Batch, Day
+from farehouse.schema import BOROUGH, TRIP_COLUMNS
 from farehouse.sources.lake import Lake
 
-
-@dataclass(frozen=True)
-class Batch:
-    """Silver rows that have passed the gates, with the counts of the raw rows behind them.
-
-    `replaced_months` is set once they have been stored in place of whole months.
-    """
-
-    trips: DataFrame
-    pickup_dates: Sequence[str]
-    valid_rows_by_month: Mapping[str, int]
-    rejected_rows: int
-    replaced_months: bool = False
-
-    @property
-    def months(self) -> list[str]:
-        """The pickup months that the batch has trips for."""
-        return sorted(self.valid_rows_by_month)
-
-    @property
-    def valid_rows(self) -> int:
-        """The raw rows that met the rules, repeats included."""
-        return sum(self.valid_rows_by_month.values())
-
-    @property
-    def bronze_rows(self) -> int:
-        """All raw rows."""
-        return self.valid_rows + self.rejected_rows
-
-    def touches_date(self) -> Column:
-        """True where storing the batch may have changed the trips of `pickup_date`."""
-        if self.replaced_months:
-            return month_label("pickup_date").isin(self.months)
-        return F.col("pickup_date").isin(list(self.pickup_dates))
+_KEY_BUCKETS = 8
 
 
 def prepare(lake: Lake, raw: DataFrame) -> DataFrame:
@@ -70,43 +38,53 @@ def admit(
     zones: ZoneLookup,
     policy: Policy = STANDARD_POLICY,
     *,
+    quarantine: Callable[[DataFrame], None] | None = None,
     latest_delivery_first: bool = False,
 ) -> Batch:
-    """Make Silver of conformed raw rows, or raise `GateError` if it would break a gate.
+    """Hand the rejects among conformed rows to `quarantine`, then gate the rest.
 
-    One narrow scan counts the rows, finds their dates and tries the gates on every valid row.
-    Silver is a subset of those rows, so when none breaks a gate, Silver cannot. Only otherwise is
-    the batch deduplicated here, to see whether the offenders survive.
+    Raises `GateError` if their Silver would break a gate. Silver is a subset of the valid rows, so
+    when none of those breaks a gate, Silver cannot. Only otherwise is the batch deduplicated here,
+    to see whether the offenders survive.
     """
-    distinct = deduplicate(
-        valid_rows(raw, policy), latest_delivery_first=latest_delivery_first, settle_ties=True
-    )
-    trips = zones.with_pickup_borough(distinct)
-    tally = _tally(raw, zones, policy)
+    steps = [lambda: _tally(raw, zones, policy)]
+    if quarantine:
+        steps.append(lambda: quarantine(rejected_rows(raw, policy)))
+    tally, *_ = run_together(raw.sparkSession, *steps)
+
     days = [group for group in tally if not group.is_rejected]
-    if any(day.suspects for day in days):
-        enforce_gates(trips, policy.gates)
-    rows_by_month = Counter()
-    for day in days:
-        rows_by_month[day.month] += day.rows
-    if None in rows_by_month:
-        raise GateError("null_pickup", rows_by_month[None])
-    return Batch(
-        trips,
-        pickup_dates=sorted(day.date for day in days),
-        valid_rows_by_month=dict(sorted(rows_by_month.items())),
+    if undated := sum(day.rows for day in days if day.date is None):
+        raise GateError("null_pickup", undated)
+    batch = Batch(
+        valid_rows(raw, policy),
+        zones,
+        [Day(day.date, day.month, day.rows, day.copies) for day in sorted(days)],
         rejected_rows=sum(group.rows for group in tally if group.is_rejected),
+        latest_delivery_first=latest_delivery_first,
     )
+    if any(day.suspects for day in days):
+        enforce_gates(batch.trips(), policy.gates)
+    return batch
 
 
 def _tally(raw: DataFrame, zones: ZoneLookup, policy: Policy) -> list[Row]:
-    """One count for all rejects, and one per pickup date for valid rows and gate suspects."""
-    rejected = F.col("is_rejected")
+    """From one narrow scan, a count of the rejects and the counts of each valid pickup date.
+
+    Distinct trips fill hash buckets evenly, while copies of a report all fall into one. The gap
+    between a date's fullest and emptiest bucket thus reveals a hot key without grouping by key.
+    """
+    rows = with_key(with_time_columns(raw))
+    if policy.gates_on(BOROUGH):
+        rows = zones.with_pickup_borough(rows)
+    rows = rows.withColumns({"is_rejected": policy.rejects(), "_bucket": trip_bucket(_KEY_BUCKETS)})
+    buckets = ", ".join(f"count_if(_bucket = {bucket})" for bucket in range(_KEY_BUCKETS))
     return (
-        zones.with_pickup_borough(with_key(with_time_columns(raw)))
-        .withColumn("is_rejected", policy.rejects())
-        .groupBy(rejected, F.when(~rejected, F.col("pickup_date")).alias("date"))
-        .agg(F.count("*").alias("rows"), F.count_if(policy.breaks_a_gate()).alias("suspects"))
-        .withColumns({"month": month_label("date"), "date": F.col("date").cast("string")})
+        rows.groupBy("is_rejected", F.expr("if(is_rejected, NULL, pickup_date) AS date"))
+        .agg(
+            F.expr("count(*) AS rows"),
+            F.expr(f"greatest({buckets}) - least({buckets}) AS copies"),
+            F.count_if(policy.breaks_a_gate()).alias("suspects"),
+        )
+        .withColumns({"month": month_label("date"), "date": F.expr("string(date)")})
         .collect()
     )

@@ -12,10 +12,11 @@ from farehouse.operators.frames import small_frame
 from farehouse.operators.rules import STANDARD_POLICY, Policy
 from farehouse.operators.zones import ZoneLookup
 from farehouse.plans.gold import MartRefresh
-from farehouse.plans.merge import Merge, apply_merge, plan_merge, take_in
+from farehouse.plans.merge import MergePlan, apply_merge, plan_merge, take_in
 from farehouse.schema import BATCH_ID
 from farehouse.sources.lake import Lake
 from farehouse.sources.landing import Delivery, Landing
+from farehouse.sources.tables import PartitionedTable, as_arranged
 
 log = logging.getLogger(__name__)
 
@@ -25,9 +26,9 @@ _DRAFT_COLUMNS = {
     "files": "array<string>",
     "bronze_rows": "bigint",
     "rejected_rows": "bigint",
-    "inserted_rows": "bigint",
     "replaced_rows": "bigint",
 }
+_ENTRY_COLUMNS = {"run_no": "int", **_DRAFT_COLUMNS, "inserted_rows": "bigint"}
 
 
 class Ledger:
@@ -41,9 +42,7 @@ class Ledger:
     def __init__(self, lake: Lake) -> None:
         self._lake = lake
         self._drafts = lake.partitioned("ledger/drafts", _DRAFT_COLUMNS, by=BATCH_ID)
-        self._entries = lake.partitioned(
-            "ledger/deliveries", {"run_no": "int", **_DRAFT_COLUMNS}, by=BATCH_ID
-        )
+        self._entries = lake.partitioned("ledger/deliveries", _ENTRY_COLUMNS, by=BATCH_ID)
 
     def read(self) -> DataFrame:
         """One row per loaded delivery: its run, its files and what became of its rows."""
@@ -66,41 +65,48 @@ class Ledger:
         if run_no is None:
             run_no = self.read().agg(F.zeroifnull(F.max("run_no"))).first()[0] + 1
         loaded = []
-        for batch_id, delivery, is_drafted in self._outstanding(landing):
+        for batch_id, delivery, draft in self._outstanding(landing):
             log.info("run %d loads %s", run_no, batch_id)
             batch = take_in(self._lake, landing.read([delivery]), zones, batch_id, policy)
-            merge = plan_merge(self._lake, batch)
-            if not is_drafted:
-                self._drafts.put_partition(batch_id, self._draft(delivery, merge))
-            apply_merge(self._lake, merge)
+            plan = plan_merge(self._lake, batch)
+            if draft is None:
+                draft = _draft(delivery, plan)
+                _record(self._drafts, batch_id, draft)
+            merge = apply_merge(self._lake, plan)
             if refresh:
                 refresh(self._lake, batch)
-            draft = self._drafts.read([batch_id])
-            self._entries.put_partition(batch_id, draft.withColumn("run_no", F.lit(run_no)))
+            inserted = merge.inserted_rows + merge.replaced_rows - draft["replaced_rows"]
+            _record(self._entries, batch_id, draft | {"run_no": run_no, "inserted_rows": inserted})
             loaded.append(delivery.name)
         return loaded
 
-    def _outstanding(self, landing: Landing) -> Iterator[tuple[str, Delivery, bool]]:
-        """Each unrecorded delivery with its batch id and whether a stopped run drafted it."""
+    def _outstanding(self, landing: Landing) -> Iterator[tuple[str, Delivery, dict | None]]:
+        """Each unrecorded delivery with its batch id and the draft of a stopped run, if any."""
         drafts = self._drafts.read()
         for row in drafts.join(self.read(), BATCH_ID, "left_anti").collect():
-            yield row[BATCH_ID], Delivery(row.delivery, row.file_month, tuple(row.files)), True
+            delivery = Delivery(row.delivery, row.file_month, tuple(row.files))
+            yield row[BATCH_ID], delivery, row.asDict()
         taken = {row[BATCH_ID] for row in drafts.select(BATCH_ID).collect()}
         known_files = drafts.select(F.explode("files").alias("file_name"))
         for delivery in landing.deliveries(excluding=known_files):
             stem = re.sub(r"[^A-Za-z0-9_-]", "_", delivery.name)
             batch_id = next(f"{stem}.{n}" for n in count(1) if f"{stem}.{n}" not in taken)
             taken.add(batch_id)
-            yield batch_id, delivery, False
-
-    def _draft(self, delivery: Delivery, merge: Merge) -> DataFrame:
-        entry = (
-            delivery.name,
-            delivery.month,
-            list(delivery.files),
-            merge.batch.bronze_rows,
-            merge.batch.rejected_rows,
-            merge.inserted_rows,
-            merge.replaced_rows,
-        )
-        return small_frame(self._lake.spark, [entry], _DRAFT_COLUMNS)
+            yield batch_id, delivery, None
+
+
+def _draft(delivery: Delivery, plan: MergePlan) -> dict:
+    return {
+        "delivery": delivery.name,
+        "file_month": delivery.month,
+        "files": list(delivery.files),
+        "bronze_rows": plan.batch.bronze_rows,
+        "rejected_rows": plan.batch.rejected_rows,
+        "replaced_rows": plan.replaced.total(),
+    }
+
+
+def _record(table: PartitionedTable, batch_id: str, entry: dict) -> None:
+    columns = {name: kind for name, kind in table.columns.items() if name != BATCH_ID}
+    row = small_frame(table.spark, [[entry[name] for name in columns]], columns)
+    table.put_partition(batch_id, row, as_arranged)

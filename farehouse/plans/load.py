@@ -2,21 +2,25 @@
 
 import logging
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.operators.cleaning import rejected_rows
 from farehouse.operators.rules import STANDARD_POLICY, Policy, in_month
 from farehouse.operators.zones import ZoneLookup
+from farehouse.parallel import run_together
+from farehouse.plans.batch import Batch
 from farehouse.plans.gold import rebuild_gold
-from farehouse.plans.intake import Batch, admit, prepare
+from farehouse.plans.intake import admit, prepare
 from farehouse.quality.layers import file_row_counts
 from farehouse.schema import BATCH_ID
 from farehouse.sources.lake import Lake
 from farehouse.sources.landing import Landing
+from farehouse.sources.tables import as_arranged
 from farehouse.sources.zone_csv import read_zones
 
 log = logging.getLogger(__name__)
@@ -70,11 +74,13 @@ def load_batch(
     so does Gold unless `gold_history` asks for all stored months. A failed gate raises after the
     quarantine is written and before anything else is.
     """
-    raw = prepare(lake, raw)
-    replace_quarantine(lake, raw, policy)
-    batch = _replace_months(lake, raw, zones, policy)
-    rebuild_gold(lake, None if gold_history else batch.months)
-    silver_rows = lake.silver.read(batch.months).count()
+    batch = admit(prepare(lake, raw), zones, policy, quarantine=partial(replace_quarantine, lake))
+    _replace_months(lake, batch)
+    _, silver_rows = run_together(
+        lake.spark,
+        lambda: rebuild_gold(lake, None if gold_history else batch.months),
+        lambda: lake.silver.read(batch.months).count(),
+    )
     report = LoadReport(
         bronze_rows=batch.bronze_rows,
         rejected_rows=batch.rejected_rows,
@@ -91,7 +97,7 @@ def load_silver(
     lake: Lake, raw: DataFrame, zones: ZoneLookup, policy: Policy = STANDARD_POLICY
 ) -> Batch:
     """The Silver step of `load_batch` alone: gate the batch and replace its months."""
-    return _replace_months(lake, prepare(lake, raw), zones, policy)
+    return _replace_months(lake, admit(prepare(lake, raw), zones, policy))
 
 
 def load_month(
@@ -102,10 +108,23 @@ def load_month(
     Rows picked up outside the month are quarantined as `out_of_month`. The rejects of other
     months' deliveries are kept.
     """
-    raw = prepare(lake, raw)
     guarded = policy.with_rule(in_month(month))
-    lake.quarantine.put_partition(f"month-{month:%Y-%m}", rejected_rows(raw, guarded))
-    return _replace_months(lake, raw, zones, guarded)
+    quarantine = partial(lake.quarantine.put_partition, f"month-{month:%Y-%m}")
+    return _replace_months(lake, admit(prepare(lake, raw), zones, guarded, quarantine=quarantine))
+
+
+def load_months(
+    lake: Lake,
+    deliveries: Mapping[date, DataFrame],
+    zones: ZoneLookup,
+    policy: Policy = STANDARD_POLICY,
+) -> list[Batch]:
+    """`load_month` for several months side by side, since none touches another's partitions."""
+    if len({month.replace(day=1) for month in deliveries}) < len(deliveries):
+        raise ValueError("each delivery must be for a different month")
+    lake.recover()
+    loads = [partial(load_month, lake, deliveries[m], zones, m, policy) for m in deliveries]
+    return run_together(lake.spark, *loads)
 
 
 def backfill_month(
@@ -115,19 +134,18 @@ def backfill_month(
 
     The month's bounds reach the Parquet scan, which skips row groups outside them.
     """
-    return _replace_months(lake, prepare(lake, raw).where(in_month(month).holds()), zones, policy)
+    picked_up_then = prepare(lake, raw).where(in_month(month).holds())
+    return _replace_months(lake, admit(picked_up_then, zones, policy))
 
 
-def replace_quarantine(lake: Lake, raw: DataFrame, policy: Policy = STANDARD_POLICY) -> None:
-    """Make the quarantine hold this batch's rejects and nothing else."""
-    rejects = rejected_rows(raw, policy)
+def replace_quarantine(lake: Lake, rejects: DataFrame) -> None:
+    """Make the quarantine hold these `rejected_rows` and nothing else."""
     lake.quarantine.replace(rejects.withColumn(BATCH_ID, F.lit(_LATEST_BATCH)))
     if not lake.quarantine.exists():
         # An empty file keeps the columns readable for any Parquet client.
         lake.quarantine.put_partition(_LATEST_BATCH, rejects.limit(0))
 
 
-def _replace_months(lake: Lake, raw: DataFrame, zones: ZoneLookup, policy: Policy) -> Batch:
-    batch = admit(raw, zones, policy)
-    lake.silver.replace_partitions(batch.trips)
+def _replace_months(lake: Lake, batch: Batch) -> Batch:
+    lake.silver.replace_partitions(batch.trips(), as_arranged)
     return replace(batch, replaced_months=True)

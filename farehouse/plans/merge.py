@@ -1,24 +1,29 @@
 """Merge a batch into stored Silver by key, taking in late and corrected trips.
 
-The key includes the pickup time, so a trip never changes month and only the batch's months are
-read. New trips are appended, and a month is rewritten only if one of its stored trips is replaced.
+The key includes the pickup time, so only stored trips of the batch's own dates can match. Matching
+reads a few narrow columns of each side. New trips are then appended, and a month is rewritten only
+if one of its stored trips is replaced.
 """
 
-from collections.abc import Mapping
+from collections import Counter
 from dataclasses import dataclass
 from enum import Enum, auto
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.identity import precedence
-from farehouse.operators.cleaning import rejected_rows
+from farehouse.functions.identity import KEY_COLUMNS, same_trip, standing, trip_identity
+from farehouse.operators.cleaning import without_trips
 from farehouse.operators.frames import broadcast_if_small, small_frame, union_all
 from farehouse.operators.rules import STANDARD_POLICY, Policy
 from farehouse.operators.zones import ZoneLookup
-from farehouse.plans.intake import Batch, admit, prepare
-from farehouse.schema import KEY, MONTH, TRIP_COLUMNS
+from farehouse.parallel import run_together
+from farehouse.plans.batch import Batch
+from farehouse.plans.intake import admit, prepare
+from farehouse.schema import MONTH, TRIP_COLUMNS
 from farehouse.sources.lake import Lake
+from farehouse.sources.tables import as_arranged
 
 ACTION = "merge_action"
 INSERTED = "inserted"
@@ -45,32 +50,51 @@ class OnMatch(Enum):
 
 
 @dataclass(frozen=True)
-class Merge:
-    """What a batch changes: the rows to store, each with its `merge_action`, and their counts."""
+class MergePlan:
+    """The stored trips that a batch `matches`, each `replaced` or `kept`, and counts by month."""
 
     batch: Batch
-    changes: DataFrame
-    inserted_by_month: Mapping[str, int]
-    replaced_by_month: Mapping[str, int]
+    matches: DataFrame
+    stored: Counter[str]
+    replaced: Counter[str]
+    kept: Counter[str]
+
+    def trips_to_be(self, action: str) -> DataFrame:
+        """The key columns of the matches with one outcome, for broadcast if they are few."""
+        rows = (self.replaced if action == REPLACED else self.kept).total()
+        trips = self.matches.where(F.col(ACTION) == action).select(*KEY_COLUMNS)
+        return broadcast_if_small(trips, rows)
+
+
+@dataclass(frozen=True)
+class Merge:
+    """A plan that has been carried out, with the trips `inserted` by month."""
+
+    plan: MergePlan
+    inserted: Counter[str]
+
+    @property
+    def batch(self) -> Batch:
+        """What was merged."""
+        return self.plan.batch
 
     @property
     def inserted_rows(self) -> int:
         """The trips that were not stored before."""
-        return sum(self.inserted_by_month.values())
+        return self.inserted.total()
 
     @property
     def replaced_rows(self) -> int:
-        """The stored trips that the batch replaces."""
-        return sum(self.replaced_by_month.values())
+        """The stored trips that the batch replaced."""
+        return self.plan.replaced.total()
 
     def monthly_counts(self) -> DataFrame:
         """Per month of the batch, its `valid_rows`, `inserted_rows` and `replaced_rows`."""
-        inserted, replaced = self.inserted_by_month, self.replaced_by_month
         counts = [
-            (month, rows, inserted.get(month, 0), replaced.get(month, 0))
+            (month, rows, self.inserted[month], self.plan.replaced[month])
             for month, rows in self.batch.valid_rows_by_month.items()
         ]
-        return small_frame(self.changes.sparkSession, counts, _COUNT_COLUMNS)
+        return small_frame(self.plan.matches.sparkSession, counts, _COUNT_COLUMNS)
 
 
 def merge_batch(
@@ -85,9 +109,8 @@ def merge_batch(
 
     No trip is ever deleted, and merging the same batch again changes none.
     """
-    merge = plan_merge(lake, take_in(lake, raw, zones, batch_id, policy, on_match), on_match)
-    apply_merge(lake, merge)
-    return merge
+    batch = take_in(lake, raw, zones, batch_id, policy, on_match)
+    return apply_merge(lake, plan_merge(lake, batch, on_match))
 
 
 def take_in(
@@ -99,56 +122,97 @@ def take_in(
     on_match: OnMatch = OnMatch.REPLACE,
 ) -> Batch:
     """Put a batch's rejects in its own part of the quarantine, and gate the rest."""
-    raw = prepare(lake, raw)
-    lake.quarantine.put_partition(batch_id, rejected_rows(raw, policy))
-    return admit(raw, zones, policy, latest_delivery_first=on_match is OnMatch.LATEST_DELIVERY)
+    return admit(
+        prepare(lake, raw),
+        zones,
+        policy,
+        quarantine=partial(lake.quarantine.put_partition, batch_id),
+        latest_delivery_first=on_match is OnMatch.LATEST_DELIVERY,
+    )
 
 
-def plan_merge(lake: Lake, batch: Batch, on_match: OnMatch = OnMatch.REPLACE) -> Merge:
-    """Work out a batch's changes without making them.
+def plan_merge(lake: Lake, batch: Batch, on_match: OnMatch = OnMatch.REPLACE) -> MergePlan:
+    """Find the stored trips that a batch matches, without changing any.
 
-    They are stored as `silver/last_merge`, so the batch is deduplicated only once, and stay
-    readable until the next merge is planned.
+    They are kept as `silver/last_merge`, and stay readable until the next merge is planned.
     """
-    by_delivery = on_match is OnMatch.LATEST_DELIVERY
-    stored = lake.silver.read(batch.months, columns=TRIP_COLUMNS)
-    rivals = stored.select(KEY, (_standing() if by_delivery else F.lit(True)).alias("_rival"))
-    wins = _standing() < F.col("_rival") if by_delivery else on_match is OnMatch.REPLACE
-    action = F.when(F.col("_rival").isNull(), INSERTED).when(F.lit(wins), REPLACED)
-    judged = batch.trips.join(rivals, KEY, "left").withColumn(ACTION, action)
-    changes = lake.save(
-        "silver/last_merge", judged.select(batch.trips["*"], ACTION).dropna(subset=ACTION)
+    overlap = batch.within(lake.silver.partitions())
+
+    def find_matches() -> tuple[DataFrame, list]:
+        found = _matches(lake, overlap, on_match)
+        if overlap.months:
+            found = lake.save("silver/last_merge", found)
+        return found, found.groupBy(ACTION, MONTH).count().collect()
+
+    (matches, counts), stored = run_together(
+        lake.spark, find_matches, lambda: _stored_rows(lake, overlap.months)
     )
-    counts = changes.groupBy(ACTION, MONTH).count().collect()
-    return Merge(
-        batch,
-        changes,
-        inserted_by_month={month: rows for kind, month, rows in counts if kind == INSERTED},
-        replaced_by_month={month: rows for kind, month, rows in counts if kind == REPLACED},
+    replaced, kept = (
+        Counter({month: rows for action, month, rows in counts if action == wanted})
+        for wanted in (REPLACED, KEPT)
     )
+    return MergePlan(batch, matches, stored, replaced, kept)
 
 
-def apply_merge(lake: Lake, merge: Merge) -> None:
+def apply_merge(lake: Lake, plan: MergePlan) -> Merge:
     """Make the planned changes. After a stop, plan again before applying again."""
-    if merge.replaced_rows:
-        corrections = merge.changes.where(F.col(ACTION) == REPLACED).drop(ACTION)
-        outdated = broadcast_if_small(corrections.select(KEY), merge.replaced_rows)
-        stored = lake.silver.read_all_columns(merge.replaced_by_month)
-        lake.silver.rewrite(union_all([corrections, stored.join(outdated, KEY, "left_anti")]))
-    if merge.inserted_rows:
-        lake.silver.append(merge.changes.where(F.col(ACTION) == INSERTED).drop(ACTION))
+    corrected = set(plan.replaced)
+    extended = set(plan.batch.months) - corrected
+
+    def winners(months: set[str]) -> DataFrame:
+        has_losers = any(plan.kept[month] for month in months)
+        return plan.batch.within(months).trips(plan.trips_to_be(KEPT) if has_losers else None)
+
+    def correct() -> None:
+        spared = without_trips(lake.silver.read_all_columns(corrected), plan.trips_to_be(REPLACED))
+        lake.silver.rewrite(union_all([winners(corrected), spared]))
+
+    def extend() -> None:
+        lake.silver.append(winners(extended), as_arranged)
+
+    steps = [step for step, months in ((correct, corrected), (extend, extended)) if months]
+    run_together(lake.spark, *steps)
+    return Merge(plan, inserted=_stored_rows(lake, plan.batch.months) - plan.stored)
 
 
 def silver_with_actions(lake: Lake, merge: Merge) -> DataFrame:
     """Stored Silver with what the last merge did to each trip. Only its months are joined."""
     touched = merge.batch.months
-    marked = lake.silver.read(touched).join(merge.changes.select(KEY, ACTION), KEY, "left")
+    actions = (
+        union_all([merge.batch.valid.select(*KEY_COLUMNS), merge.plan.matches])
+        .groupBy(trip_identity())
+        .agg(F.bool_or(F.col(ACTION) == REPLACED).alias("is_replaced"))
+    )
+    action = F.when(F.isnull("is_replaced"), INSERTED).when(F.col("is_replaced"), REPLACED)
+    marked = (
+        lake.silver.read(touched)
+        .alias("stored")
+        .join(actions.withColumn(ACTION, action).alias("sent"), same_trip("stored", "sent"), "left")
+        .select("stored.*", ACTION)
+    )
     untouched = lake.silver.read(set(lake.silver.partitions()).difference(touched))
     return union_all([marked, untouched]).fillna(KEPT, ACTION)
 
 
-def _standing() -> Column:
-    """A row's `precedence`, nulls last, as one comparable value."""
-    order = precedence(latest_delivery_first=True)
-    parts = [part for value in order for part in (value.isNull(), value)]
-    return F.struct(*(part.alias(f"part_{place}") for place, part in enumerate(parts)))
+def _matches(lake: Lake, batch: Batch, on_match: OnMatch) -> DataFrame:
+    """The key columns, month and action of each stored trip that the batch reports again.
+
+    A small batch is broadcast, so that frequent merges never shuffle the stored months.
+    """
+    by_delivery = on_match is OnMatch.LATEST_DELIVERY
+    rank = [standing(latest_delivery_first=True).alias("standing")] if by_delivery else []
+    wins = "sent.standing < stored.standing" if by_delivery else str(on_match is OnMatch.REPLACE)
+    stored = lake.silver.read(batch.months, columns=TRIP_COLUMNS).where(batch.touches_date())
+    sent = broadcast_if_small(batch.reports().select(*KEY_COLUMNS, *rank), batch.valid_rows)
+    return (
+        stored.select(*KEY_COLUMNS, MONTH, *rank)
+        .alias("stored")
+        .join(sent.alias("sent"), same_trip("stored", "sent"))
+        .groupBy(*(f"stored.{name}" for name in KEY_COLUMNS), MONTH)
+        .agg(F.expr(f"if(bool_or({wins}), '{REPLACED}', '{KEPT}') AS {ACTION}"))
+    )
+
+
+def _stored_rows(lake: Lake, months: list[str]) -> Counter[str]:
+    """Silver's rows in some months, which Parquet's footers give without reading a column."""
+    return Counter(dict(lake.silver.read(months).groupBy(MONTH).count().collect()))

@@ -25,8 +25,7 @@ def replay_quarantine(
     lake.recover()
     held = lake.quarantine.read_all_columns()
     reports = held.drop(BATCH_ID, *VERDICT_COLUMNS)
-    merge = plan_merge(lake, admit(reports, zones, policy), OnMatch.KEEP)
-    apply_merge(lake, merge)
+    merge = apply_merge(lake, plan_merge(lake, admit(reports, zones, policy), OnMatch.KEEP))
     if refresh:
         refresh(lake, merge.batch)
     _remove_released(lake, held, policy)

@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.operators.cleaning import clean_trips, with_key, with_time_columns
+from farehouse.operators.cleaning import clean_trips, rejected_rows, with_key, with_time_columns
 from farehouse.operators.conform import conform
 from farehouse.operators.frames import union_all
 from farehouse.operators.zones import ZoneLookup
@@ -78,8 +78,8 @@ class Dataset:
     def stored_quarantine(self) -> DataFrame:
         """The rejects of `history`, stored in a new lake and read back."""
         lake = self.new_lake()
-        replace_quarantine(lake, self.history)
-        return lake.quarantine.read_all_columns()
+        replace_quarantine(lake, rejected_rows(self.history))
+        return lake.quarantine.read(columns=TRIP_COLUMNS)
 
 
 def reusable_trips(raw: DataFrame) -> DataFrame:

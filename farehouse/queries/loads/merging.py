@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.operators.cleaning import rejected_rows
 from farehouse.operators.frames import side_by_side
 from farehouse.operators.rules import PAYMENT, PAYMENT_CODES, STANDARD_POLICY, one_of
 from farehouse.plans.gold import rebuild_daily_metrics, refresh_daily_metrics
@@ -80,7 +81,7 @@ def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's released, inserted and stored rows once `NEW_PAYMENT_CODE` is accepted."""
     data = Dataset(spark, folder)
     lake = data.lake_with_silver(data.history)
-    replace_quarantine(lake, data.history)
+    replace_quarantine(lake, rejected_rows(data.history))
     demand = one_of("payment_type", [*PAYMENT_CODES, NEW_PAYMENT_CODE])
     merge = replay_quarantine(lake, data.zones, STANDARD_POLICY.amended(PAYMENT.name, demand))
     moved = merge.monthly_counts().select(

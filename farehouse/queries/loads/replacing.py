@@ -9,7 +9,7 @@ from farehouse.functions.amounts import exact_sum
 from farehouse.operators.frames import count_by, side_by_side, small_frame
 from farehouse.operators.gates import GateError
 from farehouse.operators.rules import FARE, OUT_OF_MONTH, STANDARD_POLICY
-from farehouse.plans.load import backfill_month, load_batch, load_folder, load_month, load_silver
+from farehouse.plans.load import backfill_month, load_batch, load_folder, load_months, load_silver
 from farehouse.quality import layers
 from farehouse.queries.dataset import HISTORY, Dataset
 from farehouse.reports.revenue import monthly_totals
@@ -94,8 +94,8 @@ def late_guarded_load(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     lake = data.new_lake()
     deliveries = sorted(count_by(data.combined, "file_month", "bronze_rows").collect())
-    for month, _ in deliveries:
-        load_month(lake, data.combined.where(F.col("file_month") == month), data.zones, month)
+    rows = {month: data.combined.where(F.col("file_month") == month) for month, _ in deliveries}
+    load_months(lake, rows, data.zones)
 
     delivered = small_frame(spark, deliveries, {"file_month": "date", "bronze_rows": "bigint"})
     is_stray = F.col("error_reason") == OUT_OF_MONTH

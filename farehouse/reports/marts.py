@@ -18,18 +18,15 @@ def daily_metrics(trips: DataFrame) -> DataFrame:
     Fare per mile is a ratio of sums, so zero-mile trips add their fare. It is null for a day
     without distance.
     """
-    fare_per_mile = rounded_ratio(
-        F.sum(hundredths("fare_amount")), F.sum(hundredths("trip_distance"))
-    )
-    return (
-        trips.groupBy("pickup_date")
-        .agg(
-            F.count("*").alias("total_trips"),
-            exact_sum("total_amount").alias("total_revenue"),
-            fare_per_mile.alias("avg_fare_per_mile"),
-        )
-        .orderBy("pickup_date")
+    days = trips.groupBy("pickup_date").agg(
+        F.count("*").alias("total_trips"),
+        exact_sum("total_amount").alias("total_revenue"),
+        F.sum(hundredths("fare_amount")).alias("fare"),
+        F.sum(hundredths("trip_distance")).alias("distance"),
     )
+    fare_per_mile = rounded_ratio("fare", "distance").alias("avg_fare_per_mile")
+    metrics = days.select("pickup_date", "total_trips", "total_revenue", fare_per_mile)
+    return metrics.orderBy("pickup_date")
 
 
 def tip_totals(trips: DataFrame) -> DataFrame:
@@ -44,7 +41,7 @@ def tip_rates_from_totals(totals: DataFrame) -> DataFrame:
     """`tip_rates` from rows that have `tip_cents` and `total_cents`."""
     return (
         totals.groupBy(BOROUGH, "pickup_hour")
-        .agg(rounded_percent(F.sum("tip_cents"), F.sum("total_cents")).alias("tip_rate_pct"))
+        .agg(rounded_percent("sum(tip_cents)", "sum(total_cents)").alias("tip_rate_pct"))
         .orderBy(BOROUGH, "pickup_hour")
     )
 
@@ -61,9 +58,7 @@ def tip_rates(trips: DataFrame) -> DataFrame:
 def payment_share(trips: DataFrame, methods: Mapping[str, int] = PAYMENT_METHODS) -> DataFrame:
     """Each method's percentage of all of a month's trips. Other codes only add to the total."""
     shares = [
-        rounded_percent(F.count_if(F.col("payment_type") == code), F.count("*")).alias(
-            f"{method}_share_pct"
-        )
+        rounded_percent(f"count_if(payment_type = {code})", "count(*)").alias(f"{method}_share_pct")
         for method, code in methods.items()
     ]
     return trips.groupBy(MONTH).agg(F.count("*").alias("total_trips"), *shares).orderBy(MONTH)

@@ -35,7 +35,7 @@ def top_routes(trips: DataFrame, k: int = 10) -> DataFrame:
 
 def top_route_changes(trips: DataFrame, k: int = 10) -> DataFrame:
     """`top_routes`, with each route's rank and trips in the calendar month before, if any."""
-    month = month_number(F.to_date(MONTH))
+    month = month_number(MONTH)
     month_before = Window.partitionBy(*ROUTE).orderBy(month).rangeBetween(-1, -1)
     return (
         ranked_routes(trips)

@@ -7,6 +7,7 @@ that derive from the table itself go through `rewrite`, which keeps a full copy
 
 import logging
 import re
+import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 
@@ -27,6 +28,11 @@ _PUBLISHED = "_PUBLISHED"
 _PLAIN_LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 
 
+def as_arranged(rows: DataFrame) -> DataFrame:
+    """The layout of rows that are in the right tasks already."""
+    return rows
+
+
 class UnfinishedRewriteError(RuntimeError):
     """A stopped rewrite must be completed with `recover` before the table changes again."""
 
@@ -42,6 +48,7 @@ class StoredTable(ABC):
         self.location = location
         self.columns = columns
         self._staging = staging
+        self._own_rewrites: set[str] = set()
 
     def rewrite(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Overwrite stored rows with rows derived from them.
@@ -51,15 +58,21 @@ class StoredTable(ABC):
         """
         self._require_settled()
         with self._staging.temporary_child("rewrite") as staged:
-            rows.write.parquet(staged.path)
-            (staged / _PENDING).touch()
-            self._publish(staged, layout)
+            # The copy is read only once, which does not repay building dictionaries.
+            rows.write.option("parquet.enable.dictionary", False).parquet(staged.path)
+            self._own_rewrites.add(staged.name)
+            try:
+                (staged / _PENDING).touch()
+                self._publish(staged, layout)
+            except BaseException:
+                self._own_rewrites.remove(staged.name)
+                raise
 
     def recover(self) -> None:
         """Complete a rewrite that a stopped job had staged. Its copy is left for inspection."""
-        for marker in self._staging.glob(f"*/{_PENDING}"):
-            log.warning("completing a stopped rewrite of %s from %s", self.location, marker.parent)
-            self._publish(marker.parent, None)
+        for staged in self._stopped_rewrites():
+            log.warning("completing a stopped rewrite of %s from %s", self.location, staged)
+            self._publish(staged, None)
 
     @abstractmethod
     def _layout(self, rows: DataFrame) -> DataFrame:
@@ -73,8 +86,12 @@ class StoredTable(ABC):
         self._overwrite((layout or self._layout)(self.spark.read.parquet(staged.path)))
         (staged / _PENDING).move_to(staged / _PUBLISHED)
 
+    def _stopped_rewrites(self) -> list[Location]:
+        pending = (marker.parent for marker in self._staging.glob(f"*/{_PENDING}"))
+        return [staged for staged in pending if staged.name not in self._own_rewrites]
+
     def _require_settled(self) -> None:
-        if (self._staging / f"*/{_PENDING}").exists():
+        if self._stopped_rewrites():
             raise UnfinishedRewriteError(f"{self.location} has a stopped rewrite to recover")
 
     def _scan(self, folders: Sequence[Location], columns: Columns) -> DataFrame:
@@ -127,8 +144,8 @@ class Table(StoredTable):
 class PartitionedTable(StoredTable):
     """A table with one folder per value of a text column, such as the pickup month.
 
-    Writes are rebalanced on that column: a small partition becomes one file, and adaptive
-    execution splits a large one over as many tasks and files as its size calls for.
+    Unless a write brings its own `layout`, it is rebalanced on that column: a small partition
+    becomes one file, and adaptive execution splits a large one over as many as its size calls for.
     """
 
     def __init__(
@@ -164,23 +181,26 @@ class PartitionedTable(StoredTable):
         writer = self._writer(self._layout(rows)).option("partitionOverwriteMode", "static")
         writer.save(mode="overwrite")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Replace the partitions for which there are rows, and leave the others' files alone."""
         self._require_settled()
-        self._overwrite(self._layout(rows))
+        self._overwrite((layout or self._layout)(rows))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add rows in new files."""
         self._require_settled()
-        self._writer(self._layout(rows)).save(mode="append")
+        # Under the default attempt number, Hadoop's committer would also publish the finished
+        # tasks of an earlier append that was killed, and so store their rows twice.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+        self._writer((layout or self._layout)(rows)).options(**attempt).save(mode="append")
 
-    def put_partition(self, label: str, rows: DataFrame) -> None:
+    def put_partition(self, label: str, rows: DataFrame, layout: Layout | None = None) -> None:
         """Make one partition hold exactly these rows, even if there are none."""
         if not _PLAIN_LABEL.fullmatch(label):
             raise ValueError(f"{label!r} must consist of letters, digits, '_', '.' and '-'")
         self._require_settled()
         folder = self.location / f"{self.partition_by}={label}"
-        arranged = self._layout(rows.withColumn(self.partition_by, F.lit(label)))
+        arranged = (layout or self._layout)(rows.withColumn(self.partition_by, F.lit(label)))
         arranged.drop(self.partition_by).write.parquet(folder.path, mode="overwrite")
 
     def _folders(self) -> dict[str, Location]:

@@ -28,7 +28,7 @@ def test_ratios_match_exact_fractions(spark):
     numerators = [0, 1, -1, 201, -201, 1005, 49_999_999_999, 9 * 10**15, None]
     divisors = [0, 3, 200, -200, 1000, 10**13, None]
     pairs = spark.createDataFrame(itertools.product(numerators, divisors), "n bigint, d bigint")
-    ratios = pairs.select("n", "d", amounts.rounded_ratio(F.col("n"), F.col("d")))
+    ratios = pairs.select("n", "d", amounts.rounded_ratio("n", "d"))
     for numerator, divisor, ratio in ratios.collect():
         if numerator is None or not divisor:
             assert ratio is None
@@ -39,7 +39,7 @@ def test_ratios_match_exact_fractions(spark):
 
 
 def test_percent_of_huge_sums_does_not_overflow(spark):
-    percent = amounts.rounded_percent(F.lit(3 * 10**18), F.lit(9 * 10**18))
+    percent = amounts.rounded_percent(str(3 * 10**18), str(9 * 10**18))
     assert spark.range(1).select(percent).first()[0] == 33.33
 
 

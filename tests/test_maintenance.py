@@ -100,7 +100,7 @@ def test_a_restatement_rewrites_only_months_with_moved_trips(spark, lake, frame,
 @pytest.fixture
 def fragmented(lake, frame, zones):
     rows = frame(*trips(60, trip_note="kept"), trip("2024-02-01"))
-    silver = admit(rows, zones).trips.repartition(6)
+    silver = admit(rows, zones).trips().repartition(6)
     silver.write.partitionBy("pickup_month").parquet(lake.silver.location.path)
     return lake
 
