@@ -7,9 +7,10 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.cleaning import pickup_months
+from farehouse.functions.clock import on_dates
+from farehouse.operators.cleaning import pickup_dates, without_trips
 from farehouse.operators.zones import ZoneLookup
-from farehouse.schema import DROPOFF_ZONE, KEY, MONTH, PICKUP_ZONE
+from farehouse.schema import DROPOFF_ZONE, PICKUP_ZONE
 from farehouse.sources.scratch import stash
 
 AREAS = ("pickup_area", "dropoff_area")
@@ -18,8 +19,7 @@ CELL_WEIGHT = "trips"
 
 def unseen_trips(batch: DataFrame, history: DataFrame) -> DataFrame:
     """The batch's trips that history lacks, and that a model of history has thus not seen."""
-    known = history.where(F.col(MONTH).isin(pickup_months(batch))).select(KEY)
-    return batch.join(known, KEY, "left_anti")
+    return without_trips(batch, history.where(on_dates("pickup_date", pickup_dates(batch))))
 
 
 def category(*values: Column | str) -> Column:

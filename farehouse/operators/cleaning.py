@@ -78,6 +78,11 @@ def clean_trips(raw: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     return deduplicate(valid_rows(raw, policy))
 
 
+def distinct_trips(valid: DataFrame) -> DataFrame:
+    """The `trip_identity` of each trip. Choosing no survivor spares `deduplicate`'s two sorts."""
+    return valid.select(trip_identity()).distinct()
+
+
 def without_trips(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The rows whose key no row of `known` has. Both need the key's columns, but not the key."""
     return rows.alias("each").join(known.alias("known"), same_trip("each", "known"), "left_anti")
@@ -88,6 +93,12 @@ def pickup_months(rows: DataFrame) -> list[str]:
     return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())
 
 
+def pickup_dates(rows: DataFrame) -> dict[str, str]:
+    """The pickup dates that occur, as `yyyy-MM-dd`, each with its month."""
+    dates = rows.select(F.to_date(PICKUP).alias("day")).distinct()
+    return dict(dates.select(F.expr("string(day)"), month_label("day")).collect())
+
+
 def _sortable_extras(rows: DataFrame) -> list[str]:
     return [
         quoted(field.name)

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame
 from farehouse.functions.clock import month_label
 from farehouse.operators.frames import empty_frame
 from farehouse.operators.gates import enforce_foreign_keys, enforce_primary_key
+from farehouse.parallel import run_together
 from farehouse.reports import star
 from farehouse.schema import KEY, MONTH, ROUTE, SILVER_COLUMNS, ZONE_COLUMNS, ZONE_ID
 from farehouse.sources.lake import Lake
 from farehouse.sources.scratch import stash
+from farehouse.sources.tables import as_arranged
 
 
 class StarSchema:
@@ -25,13 +27,22 @@ class StarSchema:
     def publish(self, fact: DataFrame, zones: DataFrame) -> None:
         """Replace all three tables, and raise `GateError` unless every key resolves."""
         fact = self.publish_fact(fact)
-        enforce_foreign_keys(fact, ROUTE, self.publish_zones(fact, zones), ZONE_ID)
-        enforce_foreign_keys(fact, star.FACT_DATES, self.publish_calendar(fact), "date_id")
+
+        def checked_zones() -> None:
+            enforce_foreign_keys(fact, ROUTE, self.publish_zones(fact, zones), ZONE_ID)
+
+        def checked_calendar() -> None:
+            enforce_foreign_keys(fact, star.FACT_DATES, self.publish_calendar(fact), "date_id")
+
+        run_together(fact.sparkSession, checked_zones, checked_calendar)
 
     def publish_fact(self, fact: DataFrame) -> DataFrame:
-        """Check the keys of `fact_trip` rows, then read them again to replace the table."""
+        """Check the keys of `fact_trip` rows, then read them again to replace the table.
+
+        The rows are not shuffled, so the table's files follow those that they come from.
+        """
         enforce_primary_key(fact, KEY)
-        self.fact_trip.replace(fact.withColumn(MONTH, month_label("pickup_date_id")))
+        self.fact_trip.replace(fact.withColumn(MONTH, month_label("pickup_date_id")), as_arranged)
         return self.fact_trip.read().drop(MONTH)
 
     def publish_zones(self, fact: DataFrame, zones: DataFrame) -> DataFrame:

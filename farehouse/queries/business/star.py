@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.operators.cleaning import clean_trips
+from farehouse.operators.cleaning import clean_trips, valid_rows, with_key
 from farehouse.plans.star import StarSchema
 from farehouse.queries.dataset import Dataset
 from farehouse.reports.star import fact_trip
@@ -22,9 +22,10 @@ def dim_zone_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_datetime_build(spark: SparkSession, folder: str) -> DataFrame:
-    """The gapless calendar dimension."""
+    """The gapless calendar dimension. Repeats share their dates, so they need not be removed."""
     data = Dataset(spark, folder)
-    return StarSchema(data.new_lake()).publish_calendar(_fact(data))
+    reports = fact_trip(with_key(valid_rows(data.history)))
+    return StarSchema(data.new_lake()).publish_calendar(reports)
 
 
 def star_borough_flows(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.operators.cleaning import clean_trips
+from farehouse.operators.cleaning import clean_trips, distinct_trips, valid_rows
 from farehouse.queries.dataset import Dataset
 from farehouse.reports import traffic
 
@@ -14,4 +14,4 @@ def zone_hourly_net_flow(spark: SparkSession, folder: str) -> DataFrame:
 
 def peak_concurrent_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's greatest number of trips under way at once."""
-    return traffic.peak_concurrency(clean_trips(Dataset(spark, folder).history))
+    return traffic.peak_concurrency(distinct_trips(valid_rows(Dataset(spark, folder).history)))

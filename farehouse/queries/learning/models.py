@@ -14,6 +14,7 @@ from farehouse.models.features import unseen_trips
 from farehouse.models.tipping import TipModel, card_trips
 from farehouse.models.zone_clusters import cluster_zones
 from farehouse.operators.cleaning import clean_trips
+from farehouse.parallel import run_together
 from farehouse.queries.dataset import Dataset, reusable_trips
 from farehouse.schema import BOROUGH, KEY, REQUIRED_COLUMNS
 
@@ -29,19 +30,13 @@ def fare_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
     """The actual and the expected duration of each new trip of April."""
-    data = Dataset(spark, folder)
-    history = reusable_trips(data.history)
-    new_trips = unseen_trips(reusable_trips(data.april), history)
-    predicted = DurationModel.fit(history, data.zones).predict(new_trips)
+    predicted = _predict_new_trips(Dataset(spark, folder), DurationModel)
     return predicted.select(KEY, F.col("trip_duration_mins").alias("actual_mins"), "predicted_mins")
 
 
 def card_tip_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each new card trip of April got a tip, and how likely that was."""
-    data = Dataset(spark, folder)
-    history = reusable_trips(data.history)
-    new_trips = unseen_trips(card_trips(reusable_trips(data.april)), history)
-    predicted = TipModel.fit(history, data.zones).predict(new_trips)
+    predicted = card_trips(_predict_new_trips(Dataset(spark, folder), TipModel))
     return predicted.select(KEY, "tipped", "tip_probability")
 
 
@@ -71,3 +66,11 @@ def trip_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         KEY, *REQUIRED_COLUMNS, BOROUGH, "anomaly_score", "main_signal", "is_suspicious"
     )
+
+
+def _predict_new_trips(data: Dataset, model: type[DurationModel | TipModel]) -> DataFrame:
+    """Fit a model on history and apply it to the trips of April that history lacks."""
+    history, april = run_together(
+        data.spark, lambda: reusable_trips(data.history), lambda: reusable_trips(data.april)
+    )
+    return model.fit(history, data.zones).predict(unseen_trips(april, history))

@@ -175,11 +175,11 @@ class PartitionedTable(StoredTable):
         """Like `read`, with every column that any file has, at the price of reading each footer."""
         return self._scan_all_columns(self._select(partitions))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Replace the whole table."""
         self._require_settled()
-        writer = self._writer(self._layout(rows)).option("partitionOverwriteMode", "static")
-        writer.save(mode="overwrite")
+        writer = self._writer((layout or self._layout)(rows))
+        writer.option("partitionOverwriteMode", "static").save(mode="overwrite")
 
     def replace_partitions(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Replace the partitions for which there are rows, and leave the others' files alone."""

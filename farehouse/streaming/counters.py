@@ -8,25 +8,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.functions.amounts import exact_sum
-from farehouse.functions.clock import period_start
-from farehouse.functions.identity import KEY_COLUMNS, trip_identity
-from farehouse.operators.cleaning import pickup_months, valid_rows
+from farehouse.functions.clock import on_dates, period_start
+from farehouse.functions.identity import KEY_COLUMNS
+from farehouse.operators import cleaning
 from farehouse.operators.rules import STANDARD_POLICY, Policy
-from farehouse.schema import MONTH, PICKUP, PICKUP_ZONE, REQUIRED_COLUMNS, Columns
+from farehouse.schema import MONTH, PICKUP, PICKUP_ZONE, SILVER_COLUMNS, Columns
 from farehouse.sources.lake import Lake
 from farehouse.sources.tables import PartitionedTable
 from farehouse.streaming.feed import TripFeed
 
 SLOT_MINUTES = 30
 
-_SEEN_COLUMNS = {name: REQUIRED_COLUMNS[name] for name in KEY_COLUMNS}
+_DAY = (MONTH, "pickup_date")
+_SEEN_COLUMNS = {name: SILVER_COLUMNS[name] for name in (*KEY_COLUMNS, *_DAY)}
 
 
 @dataclass(frozen=True)
 class LiveSummary:
     """A stored summary of all distinct trips that a feed has brought.
 
-    `summarise` sees the trips' identity columns and their month, and must group by that month.
+    `summarise` sees the trips' key columns, month and date, and must group by the last two.
     """
 
     name: str
@@ -39,40 +40,51 @@ class LiveSummary:
     ) -> StreamingQuery:
         """Keep the summary current, skipping valid rows that lack a column it `needs`.
 
-        A micro-batch records the trips not seen before, and its months are then summarised
+        A micro-batch records the trips not seen before, and its pickup dates are then summarised
         afresh. Nothing is added to a running total, so a replay cannot count twice.
         """
         seen = lake.partitioned(f"live/{self.name}_trips", _SEEN_COLUMNS)
-        valid = valid_rows(feed.rows(), policy).dropna(subset=[PICKUP, *self.needs])
+        summary = self._table(lake)
+        valid = cleaning.valid_rows(feed.rows(), policy).dropna(subset=[PICKUP, *self.needs])
 
         def handle(arrived: DataFrame, _: str) -> None:
-            months = pickup_months(arrived)
-            trips = arrived.distinct().alias("trip")
-            known = seen.read(months).alias("known")
-            same = [F.col(f"trip.{c}").eqNullSafe(F.col(f"known.{c}")) for c in KEY_COLUMNS]
-            seen.append(trips.join(known, same, "left_anti"))
-            summary = self.summarise(seen.read(months))
-            self._table(lake).replace_partitions(summary)
+            summary.recover()
+            dates = cleaning.pickup_dates(arrived)
+            months, touched = set(dates.values()), on_dates("pickup_date", dates)
+            known = seen.read(months).where(touched)
+            new = cleaning.without_trips(cleaning.distinct_trips(arrived), known)
+            seen.append(cleaning.with_time_columns(new).select(*_SEEN_COLUMNS), _in_date_order)
 
-        return feed.start(lake, self.name, valid.select(*trip_identity(), MONTH), handle)
+            recounted = self.summarise(seen.read(months).where(touched))
+            if months.isdisjoint(summary.partitions()):
+                summary.replace_partitions(recounted)
+            else:
+                summary.rewrite(summary.read(months).where(~touched).unionByName(recounted))
+
+        return feed.start(lake, self.name, valid.select(*KEY_COLUMNS), handle)
 
     def read(self, lake: Lake) -> DataFrame:
         """The summary as stored now."""
-        return self._table(lake).read().drop(MONTH)
+        return self._table(lake).read().select(*self.columns)
 
     def _table(self, lake: Lake) -> PartitionedTable:
-        return lake.partitioned(f"live/{self.name}", self.columns)
+        return lake.partitioned(f"live/{self.name}", {**self.columns, "pickup_date": "date"})
+
+
+def _in_date_order(trips: DataFrame) -> DataFrame:
+    """Lets Parquet's statistics skip the other dates' trips when one date is looked up."""
+    return trips.sortWithinPartitions(*_DAY)
 
 
 def _revenue_by_day(trips: DataFrame) -> DataFrame:
-    return trips.groupBy(MONTH, F.to_date(PICKUP).alias("pickup_date")).agg(
+    return trips.groupBy(*_DAY).agg(
         F.count("*").alias("total_trips"), exact_sum("total_amount").alias("total_revenue")
     )
 
 
 def _pickups_by_slot(trips: DataFrame) -> DataFrame:
     slot = period_start(PICKUP, SLOT_MINUTES * 60).alias("slot_start")
-    return trips.groupBy(MONTH, PICKUP_ZONE, slot).agg(F.count("*").alias("trip_count"))
+    return trips.groupBy(*_DAY, PICKUP_ZONE, slot).agg(F.count("*").alias("trip_count"))
 
 
 DAILY_REVENUE = LiveSummary(

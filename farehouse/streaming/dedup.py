@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.operators.cleaning import deduplicate, pickup_months, rejected_rows, valid_rows
+from farehouse.functions.clock import on_dates
+from farehouse.operators.cleaning import deduplicate, pickup_dates, rejected_rows, valid_rows
 from farehouse.operators.rules import STANDARD_POLICY, Policy, Rule
+from farehouse.parallel import run_together
 from farehouse.schema import KEY, TIME_COLUMNS, TRIP_COLUMNS
 from farehouse.sources.lake import Lake
-from farehouse.sources.tables import PartitionedTable
+from farehouse.sources.tables import PartitionedTable, as_arranged
 from farehouse.streaming.feed import TripFeed
 
 TOO_LATE = "too_late"
@@ -30,18 +32,23 @@ def deduplicate_feed(
     is the delivery month, so a wrong pickup time cannot move it.
 
     A repeat has the same pickup time as its original. A key therefore needs remembering only
-    while deliveries can still bring that pickup: a batch is compared with the few stored months
-    inside its horizon, and older keys are never read again. No state is kept between batches.
+    while deliveries can still bring that pickup: a batch is compared with the stored trips of its
+    own dates, and keys beyond the horizon are never read again. No state is held in memory.
     """
     timely = within_horizon(policy, horizon_days)
     output = unique_trips(lake)
 
     def handle(arrived: DataFrame, batch_id: str) -> None:
         lake.recover()
-        lake.quarantine.put_partition(batch_id, rejected_rows(arrived, timely))
         valid = valid_rows(arrived, timely)
-        remembered = output.read(pickup_months(valid)).select(KEY)
-        output.append(deduplicate(valid, settle_ties=True).join(remembered, KEY, "left_anti"))
+        _, dates = run_together(
+            lake.spark,
+            lambda: lake.quarantine.put_partition(batch_id, rejected_rows(arrived, timely)),
+            lambda: pickup_dates(valid),
+        )
+        remembered = output.read(set(dates.values())).where(on_dates("pickup_date", dates))
+        trips = deduplicate(valid, settle_ties=True)
+        output.append(trips.join(remembered.select(KEY), KEY, "left_anti"), as_arranged)
 
     return feed.start(lake, "unique_trips", feed.rows(), handle)
 
