@@ -10,7 +10,7 @@ from farehouse.operators.conform import conform
 from farehouse.operators.frames import union_all
 from farehouse.operators.zones import ZoneLookup
 from farehouse.plans.load import load_silver, replace_quarantine
-from farehouse.schema import REQUIRED_COLUMNS
+from farehouse.schema import REQUIRED_COLUMNS, TRIP_COLUMNS
 from farehouse.sources.lake import Lake
 from farehouse.sources.landing import Landing
 from farehouse.sources.location import Location
