@@ -55,6 +55,11 @@ def on_dates(name: str, dates: Collection[str]) -> Column:
     return F.expr(f"{name} IN ({listed})" if dates else "false")
 
 
+def in_months(name: str, months: Collection[str]) -> Column:
+    """Whether a date column falls in one of some `yyyy-MM` months."""
+    return on_dates(f"trunc({name}, 'month')", [f"{month}-01" for month in months])
+
+
 def time_of_day(name: str) -> Column:
     """A time column's clock reading as `HH:mm:ss`."""
     return F.substring_index(F.col(name).cast("string"), " ", -1).substr(1, 8)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from farehouse.schema import DROPOFF, PICKUP, ROUTE, VENDOR
 
-KEY_COLUMNS = (PICKUP, DROPOFF, *ROUTE, VENDOR, "total_amount")
+ID_COLUMNS = (*ROUTE, VENDOR)
+KEY_COLUMNS = (PICKUP, DROPOFF, *ID_COLUMNS, "total_amount")
 
 # Among reports of one trip, the least by these columns survives, nulls last.
 SURVIVOR_ORDER = ("fare_amount", "tip_amount", "trip_distance", "payment_type", *ROUTE)
@@ -31,7 +32,8 @@ def trip_identity() -> list[Column]:
     these instead leaves that cost to the jobs that publish it.
     """
     named = zip(_identity_parts(), KEY_COLUMNS, strict=True)
-    return [F.expr(f"{part} AS {name}") for part, name in named]
+    # The times stay plain columns, so that Spark can push a filter on them below a window.
+    return [F.expr(name if part == name else f"{part} AS {name}") for part, name in named]
 
 
 def same_trip(left: str, right: str) -> Column:
@@ -45,6 +47,16 @@ def trip_bucket(buckets: Column | int) -> Column:
     return F.pmod(F.expr(f"hash({', '.join(_key_parts())})"), buckets)
 
 
+def ride_fingerprint() -> Column:
+    """A hash of the key without the total. Different rides very rarely share one."""
+    return F.xxhash64(PICKUP, DROPOFF, *ID_COLUMNS)
+
+
+def lacks_an_id() -> Column:
+    """True for all reports of a trip or for none. Only then can they disagree on the zones."""
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in ID_COLUMNS))
+
+
 def precedence(latest_delivery_first: bool = False) -> list[str]:
     """The SQL values by which reports of one trip compete; the least wins, nulls last."""
     delivery = ["-unix_date(file_month)"] if latest_delivery_first else []

@@ -7,10 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.frames import broadcast_if_small
 from farehouse.operators.percentiles import exact_percentiles
 from farehouse.schema import PICKUP_ZONE, ROUTE
-from farehouse.sources.scratch import stash
+from farehouse.sources.scratch import stash_for_join
 
 SUSPICIOUS_SCORE = 6.0
 
@@ -82,13 +81,13 @@ class AnomalyModel:
             .count()
             .withColumn("peers", F.explode(F.array("peers", F.lit(None))))
         )
-        ranges = stash(
+        ranges = stash_for_join(
             exact_percentiles(histogram, ["signal", "peers"], "steps", (5, 50, 95), weight="count")
             .where(F.col("value_count") >= min_peers)
             .select("signal", "peers", F.array("p5", "p50", "p95").alias("usual"))
         )
         overall = ranges.where(F.col("peers").isNull()).select("signal", "usual").collect()
-        return cls(signals, broadcast_if_small(ranges, ranges.count()), dict(overall))
+        return cls(signals, ranges, dict(overall))
 
     def score(self, trips: DataFrame, threshold: float = SUSPICIOUS_SCORE) -> DataFrame:
         """Add `anomaly_score`, `main_signal` and `is_suspicious`.

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.clock import is_weekend
 from farehouse.models.features import AREAS, CELL_WEIGHT, category, fit_on_cells, with_areas
-from farehouse.operators.frames import broadcast_if_small
 from farehouse.operators.zones import ZoneLookup
 from farehouse.schema import ROUTE
-from farehouse.sources.scratch import stash
+from farehouse.sources.scratch import stash_for_join
 
 LONGEST_MINUTES = 300.0
 UNTRAINED_MINUTES = 15.0
@@ -39,8 +38,8 @@ class DurationModel:
     @classmethod
     def fit(cls, history: DataFrame, zones: ZoneLookup) -> DurationModel:
         """Learn from Silver trips, which are read twice."""
-        usual = stash(history.groupBy(*ROUTE).agg(F.avg(F.ln("trip_distance")).alias("_usual")))
-        route_distances = broadcast_if_small(usual, usual.count())
+        usual = history.groupBy(*ROUTE).agg(F.avg(F.ln("trip_distance")).alias("_usual"))
+        route_distances = stash_for_join(usual)
         cells = (
             _with_features(history.where("trip_duration_mins > 0"), zones, route_distances)
             .groupBy(*_CATEGORIES, F.floor(F.col("log_miles") * _BANDS_PER_LOG_MILE).alias("band"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import on_dates
-from farehouse.operators.cleaning import pickup_dates, without_trips
+from farehouse.operators.cleaning import pickup_dates, unseen_trips, valid_rows
 from farehouse.operators.zones import ZoneLookup
 from farehouse.schema import DROPOFF_ZONE, PICKUP_ZONE
 from farehouse.sources.scratch import stash
@@ -17,9 +17,13 @@ AREAS = ("pickup_area", "dropoff_area")
 CELL_WEIGHT = "trips"
 
 
-def unseen_trips(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """The batch's trips that history lacks, and that a model of history has thus not seen."""
-    return without_trips(batch, history.where(on_dates("pickup_date", pickup_dates(batch))))
+def held_out_trips(raw: DataFrame, history: DataFrame) -> DataFrame:
+    """The trips of a raw batch that history lacks, and that a model of it has thus not seen.
+
+    `history` is Silver or valid rows. Only its rows of the batch's own dates are compared.
+    """
+    valid = valid_rows(raw)
+    return unseen_trips(valid, history.where(on_dates("pickup_date", pickup_dates(valid))))
 
 
 def category(*values: Column | str) -> Column:

@@ -41,9 +41,10 @@ class TipModel:
     def fit(cls, history: DataFrame, zones: ZoneLookup) -> TipModel:
         """Learn from the card trips among Silver trips, which are read once."""
         band = F.floor(F.log1p("miles") * _BANDS_PER_LOG_MILE)
+        label = F.col("tipped").cast("double")
         cells = (
             _with_features(card_trips(history), zones)
-            .groupBy(*_CATEGORIES, band.alias("band"), F.col("tipped").cast("double").alias("label"))
+            .groupBy(*_CATEGORIES, band.alias("band"), label.alias("label"))
             .agg(F.avg("miles").alias("miles"), F.count("*").alias(CELL_WEIGHT))
         )
         estimator = LogisticRegression(

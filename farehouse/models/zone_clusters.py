@@ -1,10 +1,13 @@
 """Kinds of zones, such as commuter, office and nightlife, by the shape of their daily demand."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.parallel import run_together
 from farehouse.schema import PICKUP_ZONE
 from farehouse.sources.scratch import stash
 
@@ -46,10 +49,9 @@ def cluster_zones(
 
 def _best_fit(profiles: DataFrame, clusters: int, restarts: int) -> KMeansModel:
     """K-means can stall in a poor optimum, so keep the tightest of several fits."""
-    fits = [
-        KMeans(k=clusters, seed=seed, featuresCol="profile", predictionCol="cluster").fit(profiles)
-        for seed in range(restarts)
-    ]
+    k_means = partial(KMeans, k=clusters, featuresCol="profile", predictionCol="cluster")
+    attempts = [partial(k_means(seed=seed).fit, profiles) for seed in range(restarts)]
+    fits = run_together(profiles.sparkSession, *attempts)
 
     def shortcomings(fit: KMeansModel) -> tuple[int, float]:
         filled = sum(size > 0 for size in fit.summary.clusterSizes)

@@ -2,15 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from farehouse.functions.clock import month_label, trip_seconds
-from farehouse.functions.identity import precedence, same_trip, surrogate_key, trip_identity
+from farehouse.functions.identity import (
+    KEY_COLUMNS,
+    lacks_an_id,
+    precedence,
+    same_trip,
+    surrogate_key,
+    trip_identity,
+)
+from farehouse.operators.frames import union_all
 from farehouse.operators.rules import STANDARD_POLICY, Policy
 from farehouse.schema import KEY, MONTH, PICKUP, REQUIRED_COLUMNS, TIME_COLUMNS, quoted
 
+_KNOWN = "_known"
+
 
 def with_time_columns(rows: DataFrame) -> DataFrame:
     """Add the pickup's date, month and hour, and the signed, unrounded duration in minutes."""
@@ -43,11 +53,12 @@ def rejected_rows(raw: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame
 def best_reports(
     reports: DataFrame,
     *,
+    first_by: Sequence[str] = (),
     latest_delivery_first: bool = False,
     settle_ties: bool = False,
     placed_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Keep one whole row per trip: the least by `precedence`.
+    """Keep one whole row per trip: the least by `first_by` and then by `precedence`.
 
     Spark plans the rank filter as a group limit on both sides of the one shuffle, so a report
     repeated billions of times leaves each map task as a single row. Rows that are already
@@ -57,7 +68,8 @@ def best_reports(
     those too, so that a rerun stores identical rows; it is optional because it makes the scan
     read every column.
     """
-    order = precedence(latest_delivery_first) + (_sortable_extras(reports) if settle_ties else [])
+    extras = _sortable_extras(reports) if settle_ties else []
+    order = [*first_by, *precedence(latest_delivery_first), *extras]
     rivals = Window.partitionBy(*trip_identity(), *placed_by).orderBy(
         [F.expr(value).asc_nulls_last() for value in order]
     )
@@ -78,9 +90,33 @@ def clean_trips(raw: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     return deduplicate(valid_rows(raw, policy))
 
 
-def distinct_trips(valid: DataFrame) -> DataFrame:
-    """The `trip_identity` of each trip. Choosing no survivor spares `deduplicate`'s two sorts."""
-    return valid.select(trip_identity()).distinct()
+def trips_in_zones(valid: DataFrame, condition: Column) -> DataFrame:
+    """The trips whose zones meet a condition, without shuffling the reports of most others.
+
+    Filtering first could let the wrong report survive where a trip's reports disagree on the
+    zones, so those that might are all deduplicated before they are judged.
+    """
+    return deduplicate(valid.where(condition | lacks_an_id())).where(condition)
+
+
+def unseen_trips(valid: DataFrame, known: DataFrame, **choice) -> DataFrame:
+    """`deduplicate`, leaving out the trips of which `known` has a report.
+
+    Known reports join the contest and always win it, so this takes no shuffle of its own.
+    """
+    rivals = union_all([valid, _marked_as_known(known)])
+    return deduplicate(rivals, first_by=[_KNOWN], **choice).where(F.isnull(_KNOWN)).drop(_KNOWN)
+
+
+def distinct_trips(valid: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The `trip_identity` of each trip, except those of which `known` has a report.
+
+    Choosing no survivor spares the two sorts of `deduplicate`.
+    """
+    if known is None:
+        return valid.select(trip_identity()).distinct()
+    sightings = union_all([valid, _marked_as_known(known)]).groupBy(trip_identity())
+    return sightings.agg(F.bool_or(_KNOWN).alias(_KNOWN)).where(F.isnull(_KNOWN)).drop(_KNOWN)
 
 
 def without_trips(rows: DataFrame, known: DataFrame) -> DataFrame:
@@ -99,6 +135,10 @@ def pickup_dates(rows: DataFrame) -> dict[str, str]:
     return dict(dates.select(F.expr("string(day)"), month_label("day")).collect())
 
 
+def _marked_as_known(reports: DataFrame) -> DataFrame:
+    return reports.select(*KEY_COLUMNS, F.lit(True).alias(_KNOWN))
+
+
 def _sortable_extras(rows: DataFrame) -> list[str]:
     return [
         quoted(field.name)

@@ -13,6 +13,7 @@ from farehouse.schema import REQUIRED_COLUMNS, TRIP_COLUMNS, Columns, quoted
 log = logging.getLogger(__name__)
 
 _STANDARD_NAMES = {name.lower(): name for name in TRIP_COLUMNS}
+_INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
 class MissingColumnsError(ValueError):
@@ -92,7 +93,7 @@ def _by_standard_name(schema: StructType) -> dict[str, StructField]:
 def _converted(field: StructField, name: str, kind: str) -> str:
     """SQL for a field under another name and type. A value that does not fit becomes null."""
     value = quoted(field.name)
-    if kind == "bigint" and isinstance(field.dataType, FractionalType):
+    if kind in _INTEGER_TYPES and isinstance(field.dataType, FractionalType):
         # A plain cast would truncate 1.5 to a valid code and clamp 2^63 into range.
         value = f"if({value} % 1 = 0 AND {value} < power(2, 63), {value}, NULL)"
     if field.dataType.simpleString() != kind:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farehouse.schema import Columns, ddl, quoted
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # What a value may take in a broadcast hash table, where join keys are held twice.
 BROADCAST_VALUE_BYTES = 32
 
@@ -50,7 +50,14 @@ def count_by(rows: DataFrame, key: str, name: str) -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias(name))
 
 
+def fits_broadcast(frame: DataFrame, rows: int, text_bytes: int = 0) -> bool:
+    """Whether a frame of counted size is small enough for every executor to hold."""
+    return rows * len(frame.columns) * BROADCAST_VALUE_BYTES + text_bytes <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(frame: DataFrame, rows: int, text_bytes: int = 0) -> DataFrame:
-    """Mark a frame of counted size for broadcast; beyond the limit, leave it to be shuffled."""
-    size = rows * len(frame.columns) * BROADCAST_VALUE_BYTES + text_bytes
-    return F.broadcast(frame) if size <= BROADCAST_LIMIT_BYTES else frame
+    """Mark a frame of counted size for broadcast, or beyond the limit for a sort-merge join.
+
+    Left alone, Spark would guess from compressed file sizes and might broadcast it all the same.
+    """
+    return frame.hint("broadcast" if fits_broadcast(frame, rows, text_bytes) else "merge")

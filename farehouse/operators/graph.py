@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins over an edge table with `source` and `target` columns.
 
-Each pass writes its state to shared scratch space. Plans stay short, a lost executor costs at
-most one pass, and Spark broadcasts a side only when its stored size allows.
+Each pass takes several steps and then writes its state to shared scratch space. Plans stay short,
+and a lost executor costs at most one pass. The edges are counted, and broadcast only if they fit.
 """
 
 import math
@@ -9,10 +9,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.frames import union_all
-from farehouse.sources.scratch import scratch_root, stash
+from farehouse.operators.frames import broadcast_if_small, union_all
+from farehouse.sources.scratch import scratch_root, stash, stash_for_join
 
 _WALK_STEPS_PER_PASS = 10
+_HOPS_PER_PASS = 4
+_STRIDES_PER_PASS = 4
+_EDGES_PER_TASK = 500_000
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -29,8 +32,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     with scratch_root(edges.sparkSession).temporary_child("page-rank") as folder:
         moves = stash(_walker_moves(stash(edges, folder), damping), folder)
         state = moves.where("source IS NULL").selectExpr("target AS node", "chance AS mass")
+        move_count = moves.count()
         for _ in range(math.ceil(math.log(tolerance * damping**2 / 8, shrink))):
-            state = stash(_walk(state.select("node", "mass"), moves), folder)
+            # Tasks follow the size of the graph, so a small one takes its steps without shuffles.
+            start = state.select("node", "mass").coalesce(math.ceil(move_count / _EDGES_PER_TASK))
+            state = stash(_walk(start, broadcast_if_small(moves, move_count)), folder)
             change, on_nodes = state.selectExpr(
                 "sum(abs(mass - earlier))", "sum(mass) FILTER (WHERE node IS NOT NULL)"
             ).first()
@@ -43,7 +49,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least total `cost` from `source` to `target`, and the fewest `hops` at that cost.
 
-    Edges are distinct, join different nodes and have a positive integer `cost`. Each pass extends
+    Edges are distinct, join different nodes and have a positive integer `cost`. Each step extends
     only the paths that the last one improved, until none does. Unreachable pairs have no row.
     """
     with scratch_root(edges.sparkSession).temporary_child("shortest-paths") as folder:
@@ -51,22 +57,14 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         # Cost and hops share one integer, so that a plain hash aggregation minimises both.
         hop_limit = edges.agg(F.count_distinct("source")).first()[0] + 2
         links = edges.select("source", "target", (F.col("cost") * hop_limit + 1).alias("length"))
-        onward = links.toDF("via", "beyond", "leg")
-        paths = improved = links
-        while not improved.isEmpty():
-            extended = (
-                improved.join(onward, F.col("target") == F.col("via"))
-                .where(F.col("source") != F.col("beyond"))
-                .selectExpr("source", "beyond AS target", "length + leg AS length")
-            )
-            best = (
-                union_all([extended, paths.withColumn("known", F.col("length"))])
-                .groupBy("source", "target")
-                .agg(F.min("length").alias("length"), F.min("known").alias("known"))
-            )
-            state = stash(best, folder)
-            paths = state.drop("known")
-            improved = state.where(~F.col("length").eqNullSafe(F.col("known"))).drop("known")
+        onward = stash_for_join(_onward_legs(links), folder)
+        paths = links.withColumn("improved", F.lit(True))
+        while not paths.where("improved").isEmpty():
+            # A path keeps its source, so with broadcast legs this is the only shuffle of a pass.
+            paths = paths.repartition(edges.sparkSession.sparkContext.defaultParallelism, "source")
+            for _ in range(_HOPS_PER_PASS):
+                paths = _extend(paths, onward)
+            paths = stash(paths, folder)
         return stash(
             paths.select(
                 "source",
@@ -81,26 +79,51 @@ def successor_components(successors: DataFrame) -> DataFrame:
     """Label each `node` of a graph in which every node has one `successor`, possibly itself.
 
     Nodes get the same `component` exactly when they are connected. Following successors always
-    ends in the component's only cycle, whose least node is the label. Each pass doubles the
-    number of steps taken, so a chain of n nodes needs about log2(n) passes.
+    ends in the component's only cycle, whose least node is the label. Each pass multiplies the
+    number of steps taken, so the passes grow only with the logarithm of the longest chain.
     """
     with scratch_root(successors.sparkSession).temporary_child("components") as folder:
         start = successors.select(
             "node", F.col("successor").alias("ahead"), F.col("node").alias("least")
         )
         state = stash(start, folder)
-        for _ in range(math.ceil(math.log2(max(state.count(), 1)))):
-            doubled = _look_ahead(state).select(
-                "node",
-                F.col("far_ahead").alias("ahead"),
-                F.least("least", "least_ahead").alias("least"),
-            )
-            state = stash(doubled, folder)
-        return stash(_look_ahead(state).select("node", F.col("least_ahead").alias("component")))
-
-
-def _look_ahead(state: DataFrame) -> DataFrame:
-    return state.join(state.toDF("ahead", "far_ahead", "least_ahead"), "ahead")
+        nodes, steps = state.count(), 1
+        while steps < nodes:
+            stride = broadcast_if_small(state, nodes)
+            for _ in range(_STRIDES_PER_PASS - 1):
+                state = _look_ahead(state, stride).selectExpr(
+                    "node", "far_ahead AS ahead", "least(least, least_ahead) AS least"
+                )
+            state, steps = stash(state, folder), steps * _STRIDES_PER_PASS
+        on_cycle = _look_ahead(state, broadcast_if_small(state, nodes))
+        return stash(on_cycle.select("node", F.col("least_ahead").alias("component")))
+
+
+def _look_ahead(state: DataFrame, stride: DataFrame) -> DataFrame:
+    return state.join(stride.toDF("ahead", "far_ahead", "least_ahead"), "ahead")
+
+
+def _onward_legs(links: DataFrame) -> DataFrame:
+    """Where a path may go from its `target`: an `improved` one along any link, and all nowhere."""
+    along_links = links.toDF("target", "beyond", "leg").withColumn("improved", F.lit(True))
+    staying = (
+        links.select("target")
+        .distinct()
+        .selectExpr("*", "target AS beyond", "0 AS leg", "explode(array(true, false)) AS improved")
+    )
+    return along_links.unionByName(staying)
+
+
+def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
+    """The best paths that have up to one more link, and whether that `improved` them."""
+    best = F.min(F.col("length") + F.col("leg"))
+    known = F.min(F.when(F.col("leg") == 0, F.col("length")))
+    return (
+        paths.join(onward, ["target", "improved"])
+        .where("source != beyond")
+        .groupBy("source", F.col("beyond").alias("target"))
+        .agg(best.alias("length"), (~best.eqNullSafe(known)).alias("improved"))
+    )
 
 
 def _walk(start: DataFrame, moves: DataFrame) -> DataFrame:

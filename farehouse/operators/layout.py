@@ -1,5 +1,6 @@
 """Spread trips over tasks so that each task writes one well-sized file of one month."""
 
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,9 @@ def spread_over_files(rows: DataFrame, files_by_month: Mapping[str, int]) -> Dat
     """
     runs, tasks = [], 0
     # A lookup in a literal map is linear, so the fullest months go first.
-    for month in sorted(files_by_month, key=files_by_month.get, reverse=True):
-        runs.append(f"DATE '{month}-01', struct({tasks} AS first, {files_by_month[month]} AS files)")
-        tasks += files_by_month[month]
+    for month, files in Counter(files_by_month).most_common():
+        runs.append(f"DATE '{month}-01', struct({tasks} AS first, {files} AS files)")
+        tasks += files
     if not runs:
         return rows.withColumn(FILE_NUMBER, F.lit(0))
     run = F.expr(f"map({', '.join(runs)})[trunc({PICKUP}, 'month')]")

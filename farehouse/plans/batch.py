@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 
-from farehouse.functions.clock import month_label, on_dates
+from farehouse.functions.clock import in_months, on_dates
 from farehouse.operators.cleaning import best_reports, deduplicate, without_trips
 from farehouse.operators.layout import FILE_NUMBER, rows_per_file, spread_over_files
 from farehouse.operators.zones import ZoneLookup
@@ -68,7 +68,7 @@ class Batch:
     def touches_date(self) -> Column:
         """True where storing the batch may have changed the trips of `pickup_date`."""
         if self.replaced_months:
-            return month_label("pickup_date").isin(self.months)
+            return in_months("pickup_date", self.months)
         return _picked_up_on(self.days)
 
     def within(self, months: Collection[str]) -> Batch:

@@ -24,7 +24,7 @@ def compact_silver(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> Da
     if targets := {month[MONTH]: month.needed for month in months if month.files > month.needed}:
         lake.silver.rewrite(
             lake.silver.read_all_columns(targets),
-            layout=lambda trips: spread_over_files(trips, targets).drop(FILE_NUMBER),
+            finish=lambda trips: spread_over_files(trips, targets).drop(FILE_NUMBER),
         )
 
     before = small_frame(

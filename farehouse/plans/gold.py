@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Collection
 
+from farehouse.functions.clock import in_months, month_label
+from farehouse.operators.cleaning import pickup_months
 from farehouse.parallel import run_together
 from farehouse.plans.batch import Batch
 from farehouse.reports.marts import daily_metrics, tip_rates_from_totals, tip_totals
-from farehouse.schema import BOROUGH
+from farehouse.schema import BOROUGH, MONTH
 from farehouse.sources.lake import Lake
 from farehouse.sources.tables import PartitionedTable
 
@@ -56,16 +58,15 @@ def refresh_gold(lake: Lake, batch: Batch) -> None:
 def refresh_daily_metrics(lake: Lake, batch: Batch) -> None:
     """Recompute the pickup dates that a stored batch touches, and keep the other days.
 
-    Only the batch's Silver months are read. A mart that does not exist yet is built in full.
+    Only the batch's Silver months are read, and any stored month that the mart lacks altogether.
     """
     lake.recover()
-    if not lake.daily_metrics.exists():
-        rebuild_daily_metrics(lake)
-        return
-    touched = batch.touches_date()
-    trips = lake.silver.read(batch.months).where(touched)
-    kept = lake.daily_metrics.read().where(~touched)
-    lake.daily_metrics.rewrite(kept.unionByName(daily_metrics(trips)))
+    mart = lake.daily_metrics.read()
+    counted = pickup_months(mart.withColumn(MONTH, month_label("pickup_date")))
+    uncounted = set(lake.silver.partitions()).difference(counted)
+    is_stale = batch.touches_date() | in_months("pickup_date", sorted(uncounted))
+    trips = lake.silver.read(uncounted.union(batch.months)).where(is_stale)
+    lake.daily_metrics.rewrite(mart.where(~is_stale).unionByName(daily_metrics(trips)))
 
 
 def refresh_tip_rates(lake: Lake, batch: Batch) -> None:

@@ -23,14 +23,13 @@ _KEY_BUCKETS = 8
 def prepare(lake: Lake, raw: DataFrame) -> DataFrame:
     """Settle what a stopped job left in the lake, and conform raw rows to it.
 
-    A pass-through column takes the type that Silver already has for it, since files that
-    disagree on a type cannot be read as one table.
+    An added column takes the type that it first came with, since files that disagree on a type
+    cannot be read as one table.
     """
     lake.recover()
     rows = conform(raw)
-    if set(rows.columns) <= set(TRIP_COLUMNS):
-        return rows
-    return with_types(rows, dict(lake.silver.read_all_columns().dtypes))
+    added = {name: kind for name, kind in rows.dtypes if name not in TRIP_COLUMNS}
+    return with_types(rows, lake.adopt_columns(added)) if added else rows
 
 
 def admit(

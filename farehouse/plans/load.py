@@ -5,7 +5,7 @@ import os
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +30,20 @@ _LATEST_BATCH = "latest"
 
 @dataclass(frozen=True)
 class LoadReport:
-    """Where a batch's rows went. `files` lists the rows of each file that the load wrote."""
+    """Where a batch's rows went."""
 
+    lake: Lake
     bronze_rows: int
     rejected_rows: int
     duplicate_rows: int
     silver_rows: int
     months: list[str]
-    files: DataFrame
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """The rows of each file that the load wrote, also kept as `quality/loaded_files`."""
+        written = file_row_counts(self.lake, self.months)
+        return self.lake.save("quality/loaded_files", written)
 
     def __str__(self) -> str:
         return (
@@ -52,11 +58,20 @@ def load_folder(
     output_folder: str | os.PathLike,
     zone_csv: str | os.PathLike | None = None,
     policy: Policy = STANDARD_POLICY,
+    *,
+    gold_history: bool = False,
 ) -> LoadReport:
-    """Run `load_batch` on all trip files of a landing folder, by default with its zone CSV."""
-    landing = Landing(spark, input_folder)
-    zones = ZoneLookup(read_zones(spark, zone_csv or landing.zone_csv))
-    return load_batch(Lake(spark, output_folder), landing.read(), zones, policy)
+    """Run `load_batch` on all trip files of a landing folder, and audit the files it writes.
+
+    The zone CSV defaults to the one beside the trip files.
+    """
+    landing, lake = Landing(spark, input_folder), Lake(spark, output_folder)
+    zones, raw = run_together(
+        spark, lambda: ZoneLookup(read_zones(spark, zone_csv or landing.zone_csv)), landing.read
+    )
+    report = load_batch(lake, raw, zones, policy, gold_history=gold_history)
+    log.info("wrote %d files, listed in quality/loaded_files", report.files.count())
+    return report
 
 
 def load_batch(
@@ -82,12 +97,12 @@ def load_batch(
         lambda: lake.silver.read(batch.months).count(),
     )
     report = LoadReport(
+        lake,
         bronze_rows=batch.bronze_rows,
         rejected_rows=batch.rejected_rows,
         duplicate_rows=batch.valid_rows - silver_rows,
         silver_rows=silver_rows,
         months=batch.months,
-        files=file_row_counts(lake, batch.months),
     )
     log.info("%s", report)
     return report
@@ -122,8 +137,9 @@ def load_months(
     """`load_month` for several months side by side, since none touches another's partitions."""
     if len({month.replace(day=1) for month in deliveries}) < len(deliveries):
         raise ValueError("each delivery must be for a different month")
-    lake.recover()
-    loads = [partial(load_month, lake, deliveries[m], zones, m, policy) for m in deliveries]
+    # Deliveries are prepared in turn, so that they agree on the types of added columns.
+    prepared = {month: prepare(lake, raw) for month, raw in deliveries.items()}
+    loads = [partial(load_month, lake, prepared[m], zones, m, policy) for m in prepared]
     return run_together(lake.spark, *loads)
 
 

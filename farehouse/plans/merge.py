@@ -6,7 +6,7 @@ if one of its stored trips is replaced.
 """
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import Enum, auto
 from functools import partial
 
@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.identity import KEY_COLUMNS, same_trip, standing, trip_identity
 from farehouse.operators.cleaning import without_trips
-from farehouse.operators.frames import broadcast_if_small, small_frame, union_all
+from farehouse.operators.frames import broadcast_if_small, empty_frame, small_frame, union_all
 from farehouse.operators.rules import STANDARD_POLICY, Policy
 from farehouse.operators.zones import ZoneLookup
 from farehouse.parallel import run_together
 from farehouse.plans.batch import Batch
 from farehouse.plans.intake import admit, prepare
-from farehouse.schema import MONTH, TRIP_COLUMNS
+from farehouse.schema import MONTH, SILVER_COLUMNS, TRIP_COLUMNS
 from farehouse.sources.lake import Lake
 from farehouse.sources.tables import as_arranged
 
@@ -30,6 +30,7 @@ INSERTED = "inserted"
 REPLACED = "replaced"
 KEPT = "kept"
 
+_MATCH_COLUMNS = {name: SILVER_COLUMNS[name] for name in (*KEY_COLUMNS, MONTH)} | {ACTION: "string"}
 _COUNT_COLUMNS = {
     MONTH: "string",
     "valid_rows": "bigint",
@@ -55,9 +56,9 @@ class MergePlan:
 
     batch: Batch
     matches: DataFrame
-    stored: Counter[str]
-    replaced: Counter[str]
-    kept: Counter[str]
+    stored: Counter[str] = field(default_factory=Counter)
+    replaced: Counter[str] = field(default_factory=Counter)
+    kept: Counter[str] = field(default_factory=Counter)
 
     def trips_to_be(self, action: str) -> DataFrame:
         """The key columns of the matches with one outcome, for broadcast if they are few."""
@@ -136,17 +137,20 @@ def plan_merge(lake: Lake, batch: Batch, on_match: OnMatch = OnMatch.REPLACE) ->
 
     They are kept as `silver/last_merge`, and stay readable until the next merge is planned.
     """
-    overlap = batch.within(lake.silver.partitions())
-
-    def find_matches() -> tuple[DataFrame, list]:
-        found = _matches(lake, overlap, on_match)
-        if overlap.months:
-            found = lake.save("silver/last_merge", found)
-        return found, found.groupBy(ACTION, MONTH).count().collect()
-
-    (matches, counts), stored = run_together(
-        lake.spark, find_matches, lambda: _stored_rows(lake, overlap.months)
-    )
+    stored = _stored_rows(lake, batch.months)
+    if not stored:
+        return MergePlan(batch, empty_frame(lake.spark, _MATCH_COLUMNS))
+
+    # A delivery has few trips for past months, and its own month has few stored ones. Matching
+    # the two kinds of month apart gives each join a small side.
+    past = {month for month in stored if batch.valid_rows_by_month[month] <= stored[month]}
+    found = [
+        _matches(lake, batch.within(months), sum(stored[month] for month in months), on_match)
+        for months in (past, stored.keys() - past)
+        if months
+    ]
+    matches = lake.save("silver/last_merge", union_all(found))
+    counts = matches.groupBy(ACTION, MONTH).count().collect()
     replaced, kept = (
         Counter({month: rows for action, month, rows in counts if action == wanted})
         for wanted in (REPLACED, KEPT)
@@ -163,9 +167,12 @@ def apply_merge(lake: Lake, plan: MergePlan) -> Merge:
         has_losers = any(plan.kept[month] for month in months)
         return plan.batch.within(months).trips(plan.trips_to_be(KEPT) if has_losers else None)
 
+    def with_winners(stored: DataFrame) -> DataFrame:
+        return union_all([winners(corrected), without_trips(stored, plan.trips_to_be(REPLACED))])
+
     def correct() -> None:
-        spared = without_trips(lake.silver.read_all_columns(corrected), plan.trips_to_be(REPLACED))
-        lake.silver.rewrite(union_all([winners(corrected), spared]))
+        # Only stored trips need a safe copy. The batch's are written once, straight into place.
+        lake.silver.rewrite(lake.silver.read_all_columns(corrected), with_winners)
 
     def extend() -> None:
         lake.silver.append(winners(extended), as_arranged)
@@ -184,29 +191,34 @@ def silver_with_actions(lake: Lake, merge: Merge) -> DataFrame:
         .agg(F.bool_or(F.col(ACTION) == REPLACED).alias("is_replaced"))
     )
     action = F.when(F.isnull("is_replaced"), INSERTED).when(F.col("is_replaced"), REPLACED)
+    sent = broadcast_if_small(actions.withColumn(ACTION, action), merge.batch.valid_rows)
     marked = (
         lake.silver.read(touched)
         .alias("stored")
-        .join(actions.withColumn(ACTION, action).alias("sent"), same_trip("stored", "sent"), "left")
+        .join(sent.alias("sent"), same_trip("stored", "sent"), "left")
         .select("stored.*", ACTION)
     )
     untouched = lake.silver.read(set(lake.silver.partitions()).difference(touched))
     return union_all([marked, untouched]).fillna(KEPT, ACTION)
 
 
-def _matches(lake: Lake, batch: Batch, on_match: OnMatch) -> DataFrame:
+def _matches(lake: Lake, batch: Batch, stored_rows: int, on_match: OnMatch) -> DataFrame:
     """The key columns, month and action of each stored trip that the batch reports again.
 
-    A small batch is broadcast, so that frequent merges never shuffle the stored months.
+    The smaller side is broadcast if it fits, and the other is then never shuffled.
     """
     by_delivery = on_match is OnMatch.LATEST_DELIVERY
     rank = [standing(latest_delivery_first=True).alias("standing")] if by_delivery else []
     wins = "sent.standing < stored.standing" if by_delivery else str(on_match is OnMatch.REPLACE)
-    stored = lake.silver.read(batch.months, columns=TRIP_COLUMNS).where(batch.touches_date())
-    sent = broadcast_if_small(batch.reports().select(*KEY_COLUMNS, *rank), batch.valid_rows)
+    candidates = lake.silver.read(batch.months, columns=TRIP_COLUMNS).where(batch.touches_date())
+    stored = candidates.select(*KEY_COLUMNS, MONTH, *rank)
+    sent = batch.reports().select(*KEY_COLUMNS, *rank)
+    if batch.valid_rows <= stored_rows:
+        sent = broadcast_if_small(sent, batch.valid_rows)
+    else:
+        stored = broadcast_if_small(stored, stored_rows)
     return (
-        stored.select(*KEY_COLUMNS, MONTH, *rank)
-        .alias("stored")
+        stored.alias("stored")
         .join(sent.alias("sent"), same_trip("stored", "sent"))
         .groupBy(*(f"stored.{name}" for name in KEY_COLUMNS), MONTH)
         .agg(F.expr(f"if(bool_or({wins}), '{REPLACED}', '{KEPT}') AS {ACTION}"))

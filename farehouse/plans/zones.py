@@ -13,6 +13,7 @@ from farehouse.quality.zones import lookup_problems
 from farehouse.schema import BOROUGH, MONTH, ZONE_COLUMNS
 from farehouse.sources.lake import Lake
 from farehouse.sources.scratch import stash
+from farehouse.sources.tables import as_arranged
 from farehouse.sources.zone_csv import BAD_LINE_STATUSES, parse_zone_lines
 
 log = logging.getLogger(__name__)
@@ -52,7 +53,8 @@ def restate_boroughs(lake: Lake, revised_zones: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("trips"), F.sum(hundredths("total_amount")).alias("cents")),
     )
     if changed_months := pickup_months(moves.where("old_borough != new_borough")):
-        lake.silver.rewrite(zones.with_pickup_borough(lake.silver.read_all_columns(changed_months)))
+        restated = zones.with_pickup_borough(lake.silver.read_all_columns(changed_months))
+        lake.silver.rewrite(restated, as_arranged)
     rebuild_tip_rates(lake)
     return moves.groupBy("old_borough", "new_borough").agg(
         F.sum("trips").alias("trip_count"), from_hundredths(F.sum("cents")).alias("total_revenue")

@@ -47,7 +47,7 @@ def file_row_counts(lake: Lake, months: list[str] | None = None) -> DataFrame:
         folder = F.col(MONTH) if by_month else F.lit("all")
         by_file = rows.groupBy(folder.alias("folder"), F.input_file_name().alias("file_path"))
         listings[layer] = by_file.agg(F.count("*").alias("row_count"))
-    return labelled("layer", listings).orderBy("layer", "file_path")
+    return labelled("layer", listings)
 
 
 def folder_summary(files: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
 """Trips that are reported more than once: re-sent, corrected, late or reversed."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import from_hundredths, hundredths
 from farehouse.functions.clock import month_label, month_number
-from farehouse.functions.identity import surrogate_key, trip_identity
+from farehouse.functions.identity import ride_fingerprint, surrogate_key, trip_identity
+from farehouse.operators.cleaning import valid_rows
+from farehouse.operators.frames import fits_broadcast, union_all
+from farehouse.operators.rules import STANDARD_POLICY, Policy
 from farehouse.schema import DROPOFF, DROPOFF_ZONE, KEY, MONTH, PICKUP, PICKUP_ZONE, ROUTE, VENDOR
+from farehouse.sources.scratch import stash
 
 RIDE = (VENDOR, PICKUP, DROPOFF, *ROUTE)
 """What a ride is, whatever was charged for it."""
@@ -14,7 +18,7 @@ RIDE = (VENDOR, PICKUP, DROPOFF, *ROUTE)
 _WORD_BITS = 64
 
 
-def repeated_keys(valid: DataFrame) -> DataFrame:
+def repeated_keys(raw: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """One row per key that several valid rows share.
 
     `variants` counts their different fares, tips, distances and payment codes. `collision` means
@@ -25,38 +29,60 @@ def repeated_keys(valid: DataFrame) -> DataFrame:
     gaps = F.isnull(PICKUP_ZONE).cast("int") * 2 + F.isnull(DROPOFF_ZONE).cast("int")
     findings = {
         "copies": F.count("*"),
-        "deliveries": _delivery_count(valid),
+        "deliveries": _delivery_count(raw),
         "variants": F.count_distinct(variant),
         "collision": F.min(gaps) != F.max(gaps),
         "min_fare": F.min("fare_amount"),
         "max_fare": F.max("fare_amount"),
     }
     return (
-        valid.groupBy(trip_identity())
+        valid_rows(raw, policy)
+        .groupBy(trip_identity())
         .agg(*(value.alias(name) for name, value in findings.items()))
         .where("copies > 1")
         .select(surrogate_key().alias(KEY), *findings)
     )
 
 
-def late_arrivals(valid: DataFrame) -> DataFrame:
+def late_arrivals(raw: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Valid rows per delivery and pickup month, split into trips that are new and re-sent.
 
-    `months_late` is negative for rows that come early.
+    `months_late` is negative for rows that come early. One shuffle finds each trip's first
+    delivery and its punctual rows; only the few other rows are also grouped by delivery.
     """
-    sightings = valid.groupBy(*trip_identity(), "file_month").agg(F.count("*").alias("copies"))
-    first_delivery = F.min("file_month").over(Window.partitionBy(*RIDE, "total_amount"))
+    valid = valid_rows(raw, policy)
+    own_month = F.trunc(PICKUP, "month")
+    is_punctual = F.col("file_month") == own_month
+
+    def sighting(delivery: Column, rows: Column | int, new: int) -> Column:
+        counts = (F.lit(rows).alias("rows"), F.lit(new).alias("new"))
+        return F.struct(delivery.alias("file_month"), *counts)
+
+    first_and_punctual = F.array(
+        sighting(F.min("file_month"), rows=0, new=1),
+        sighting(own_month, rows=F.count_if(is_punctual), new=0),
+    )
+    by_trip = valid.groupBy(trip_identity()).agg(first_and_punctual.alias("sightings"))
+    strays = valid.where(~is_punctual).groupBy(*trip_identity(), "file_month")
+    sightings = union_all(
+        [by_trip.select(PICKUP, F.inline("sightings")), strays.agg(F.count("*").alias("rows"))]
+    )
+    new_trips = F.zeroifnull(F.sum("new"))
     return (
-        sightings.withColumn("is_new", F.col("file_month") == first_delivery)
-        .groupBy(
-            "file_month",
-            month_label(PICKUP).alias(MONTH),
-            (month_number("file_month") - month_number(PICKUP)).alias("months_late"),
-        )
+        sightings.groupBy("file_month", own_month.alias("own_month"))
         .agg(
-            F.sum("copies").alias("row_count"),
-            F.count_if("is_new").alias("new_trips"),
-            F.count_if(~F.col("is_new")).alias("resent_trips"),
+            F.sum("rows").alias("row_count"),
+            new_trips.alias("new_trips"),
+            (F.count_if(F.col("rows") > 0) - new_trips).alias("resent_trips"),
+        )
+        .where("row_count > 0")
+        .select(
+            "file_month",
+            month_label("own_month").alias(MONTH),
+            (month_number("file_month") - month_number("own_month")).alias("months_late"),
+            "row_count",
+            "new_trips",
+            "resent_trips",
         )
     )
 
@@ -79,6 +105,19 @@ def amended_totals(trips: DataFrame) -> DataFrame:
     )
 
 
+def near_reversals(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """At least those reports or trips whose ride also has a negative fare among `rejected`.
+
+    While such rides are few enough to broadcast, all other rows are left out without a shuffle.
+    Beyond that every row is kept, and `fare_reversals` finds the same matches among more trips.
+    """
+    negative = rejected.where("fare_amount < 0")
+    rides = stash(negative.select(ride_fingerprint().alias("_ride")).distinct())
+    if not fits_broadcast(rides, rides.count()):
+        return rows
+    return rows.join(F.broadcast(rides), ride_fingerprint() == F.col("_ride"), "left_semi")
+
+
 def fare_reversals(rejected: DataFrame, trips: DataFrame) -> DataFrame:
     """Each distinct negative-fare report, with the key of the Silver trip that it cancels, if any.
 

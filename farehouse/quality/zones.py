@@ -1,10 +1,16 @@
-"""Faults of a zone lookup, and the trips that they touch."""
+"""Faults of a zone lookup, and the trips that they touch.
+
+Trips are counted once per key, so `valid` may be Silver or valid rows that still hold repeats.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.operators.cleaning import trips_in_zones
+from farehouse.operators.frames import count_by
 from farehouse.operators.zones import ZoneLookup
 from farehouse.schema import DROPOFF_ZONE, PICKUP_ZONE, ZONE_ID
+from farehouse.sources.scratch import stash_for_join
 
 
 def lookup_problems(zones: DataFrame) -> DataFrame:
@@ -16,20 +22,24 @@ def lookup_problems(zones: DataFrame) -> DataFrame:
     )
 
 
-def repeated_id_impact(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def repeated_id_impact(valid: DataFrame, zones: DataFrame) -> DataFrame:
     """Per repeated id, its pickups and the `extra_rows` that joining the lookup would invent."""
-    pickups = trips.groupBy(F.col(PICKUP_ZONE).alias(ZONE_ID)).agg(F.count("*").alias("trip_count"))
+    repeated = lookup_problems(zones).where(F.col(ZONE_ID).isNotNull())
+    starts_there = F.col(PICKUP_ZONE) == F.col(ZONE_ID)
+    marked = valid.join(stash_for_join(repeated.select(ZONE_ID)), starts_there, "left")
+    pickups = count_by(trips_in_zones(marked, F.col(ZONE_ID).isNotNull()), ZONE_ID, "trip_count")
     return (
-        lookup_problems(zones)
-        .where(F.col(ZONE_ID).isNotNull())
-        .join(pickups, ZONE_ID, "left")
+        repeated.join(pickups, ZONE_ID, "left")
         .fillna(0, "trip_count")
         .withColumn("extra_rows", F.col("trip_count") * (F.col("listings") - 1))
     )
 
 
-def borough_gaps(trips: DataFrame, zones: ZoneLookup) -> DataFrame:
+def borough_gaps(valid: DataFrame, zones: ZoneLookup) -> DataFrame:
     """Per trip end, the zone ids that get no borough, why, and the trips and dates affected."""
+    located = zones.attach(valid, PICKUP_ZONE, pickup_borough="Borough")
+    located = zones.attach(located, DROPOFF_ZONE, dropoff_borough="Borough")
+    trips = trips_in_zones(located, F.isnull("pickup_borough") | F.isnull("dropoff_borough"))
     ends = trips.select(
         "pickup_date", F.col(PICKUP_ZONE).alias("pickup"), F.col(DROPOFF_ZONE).alias("dropoff")
     ).unpivot("pickup_date", ["pickup", "dropoff"], "trip_end", ZONE_ID)

@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.operators.cleaning import clean_trips, rejected_rows, valid_rows
+from farehouse.operators.cleaning import clean_trips, deduplicate, rejected_rows, valid_rows
 from farehouse.quality import reconcile, repeats, zones
 from farehouse.queries.dataset import Dataset
 
 
 def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that repeat, and whether their rows disagree or merely collide."""
-    return repeats.repeated_keys(valid_rows(Dataset(spark, folder).combined))
+    return repeats.repeated_keys(Dataset(spark, folder).combined)
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     """How late each month's trips arrive, and whether they were sent before."""
-    return repeats.late_arrivals(valid_rows(Dataset(spark, folder).combined))
+    return repeats.late_arrivals(Dataset(spark, folder).combined)
 
 
 def amended_total_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +25,9 @@ def amended_total_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def fare_reversal_matching(spark: SparkSession, folder: str) -> DataFrame:
     """The negative fares, traced to the trips that they cancel."""
     raw = Dataset(spark, folder).combined
-    return repeats.fare_reversals(rejected_rows(raw), clean_trips(raw))
+    rejected = rejected_rows(raw)
+    candidates = deduplicate(repeats.near_reversals(valid_rows(raw), rejected))
+    return repeats.fare_reversals(rejected, candidates)
 
 
 def overwrite_loss_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,10 +39,10 @@ def overwrite_loss_report(spark: SparkSession, folder: str) -> DataFrame:
 def zone_lookup_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """The revised lookup's repeated ids, and the trips that they would multiply."""
     data = Dataset(spark, folder)
-    return zones.repeated_id_impact(clean_trips(data.history), data.table("zones_revised"))
+    return zones.repeated_id_impact(valid_rows(data.history), data.table("zones_revised"))
 
 
 def zone_borough_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The zone ids in use that get no borough from the lookup."""
     data = Dataset(spark, folder)
-    return zones.borough_gaps(clean_trips(data.history), data.zones)
+    return zones.borough_gaps(valid_rows(data.history), data.zones)

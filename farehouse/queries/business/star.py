@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.operators.cleaning import clean_trips, valid_rows, with_key
+from farehouse.functions.identity import lacks_an_id
+from farehouse.operators.cleaning import best_reports, clean_trips, valid_rows, with_key
 from farehouse.plans.star import StarSchema
 from farehouse.queries.dataset import Dataset
 from farehouse.reports.star import fact_trip
@@ -16,9 +17,14 @@ def fact_trip_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_zone_build(spark: SparkSession, folder: str) -> DataFrame:
-    """The zone dimension, in which every zone id of the fact resolves."""
+    """The zone dimension, in which every zone id of the fact resolves.
+
+    Repeats that have all their ids use the same zones, so only the others need removing.
+    """
     data = Dataset(spark, folder)
-    return StarSchema(data.new_lake()).publish_zones(_fact(data), data.table("zones"))
+    valid = valid_rows(data.history)
+    reports = valid.where(~lacks_an_id()).union(best_reports(valid.where(lacks_an_id())))
+    return StarSchema(data.new_lake()).publish_zones(reports, data.table("zones"))
 
 
 def dim_datetime_build(spark: SparkSession, folder: str) -> DataFrame:

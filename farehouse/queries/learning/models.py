@@ -10,11 +10,10 @@ from farehouse.models.anomalies import AnomalyModel
 from farehouse.models.demand import forecast_errors, forecast_week, with_actuals
 from farehouse.models.duration import DurationModel
 from farehouse.models.fares import monthly_tariffs
-from farehouse.models.features import unseen_trips
+from farehouse.models.features import held_out_trips
 from farehouse.models.tipping import TipModel, card_trips
 from farehouse.models.zone_clusters import cluster_zones
-from farehouse.operators.cleaning import clean_trips
-from farehouse.parallel import run_together
+from farehouse.operators.cleaning import clean_trips, valid_rows
 from farehouse.queries.dataset import Dataset, reusable_trips
 from farehouse.schema import BOROUGH, KEY, REQUIRED_COLUMNS
 
@@ -30,14 +29,17 @@ def fare_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
     """The actual and the expected duration of each new trip of April."""
-    predicted = _predict_new_trips(Dataset(spark, folder), DurationModel)
+    data = Dataset(spark, folder)
+    model = DurationModel.fit(reusable_trips(data.history), data.zones)
+    predicted = model.predict(_new_in_april(data))
     return predicted.select(KEY, F.col("trip_duration_mins").alias("actual_mins"), "predicted_mins")
 
 
 def card_tip_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each new card trip of April got a tip, and how likely that was."""
-    predicted = card_trips(_predict_new_trips(Dataset(spark, folder), TipModel))
-    return predicted.select(KEY, "tipped", "tip_probability")
+    data = Dataset(spark, folder)
+    model = TipModel.fit(clean_trips(data.history), data.zones)
+    return model.predict(card_trips(_new_in_april(data))).select(KEY, "tipped", "tip_probability")
 
 
 def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,9 +70,5 @@ def trip_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _predict_new_trips(data: Dataset, model: type[DurationModel | TipModel]) -> DataFrame:
-    """Fit a model on history and apply it to the trips of April that history lacks."""
-    history, april = run_together(
-        data.spark, lambda: reusable_trips(data.history), lambda: reusable_trips(data.april)
-    )
-    return model.fit(history, data.zones).predict(unseen_trips(april, history))
+def _new_in_april(data: Dataset) -> DataFrame:
+    return held_out_trips(data.april, valid_rows(data.history))

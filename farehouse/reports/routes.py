@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import from_hundredths, hundredths
 from farehouse.functions.clock import month_number, trip_seconds
-from farehouse.operators.frames import broadcast_if_small
 from farehouse.operators.percentiles import exact_percentiles
 from farehouse.schema import KEY, MONTH, ROUTE
-from farehouse.sources.scratch import stash
+from farehouse.sources.scratch import stash_for_join
 
 
 def ranked_routes(trips: DataFrame) -> DataFrame:
@@ -73,7 +72,7 @@ def fare_outliers(trips: DataFrame, factor: int = 3, min_trips: int = 5) -> Data
     Routes with fewer than `min_trips` trips have no usual fare and are not judged.
     """
     priced = trips.dropna(subset=ROUTE).withColumn("cents", hundredths("fare_amount"))
-    medians = stash(
+    medians = stash_for_join(
         exact_percentiles(priced, ROUTE, "cents", (50,))
         .where(F.col("value_count") >= min_trips)
         .drop("value_count")
@@ -81,7 +80,7 @@ def fare_outliers(trips: DataFrame, factor: int = 3, min_trips: int = 5) -> Data
     cents, median = F.col("cents"), F.col("p50")
     direction = F.when(cents > median * factor, "high").when(cents * factor < median, "low")
     return (
-        priced.join(broadcast_if_small(medians, medians.count()), list(ROUTE))
+        priced.join(medians, list(ROUTE))
         .where(direction.isNotNull())
         .select(
             KEY,

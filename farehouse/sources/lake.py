@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.operators.frames import empty_frame
 from farehouse.schema import (
     BATCH_ID,
     BOROUGH,
@@ -13,6 +14,7 @@ from farehouse.schema import (
     QUARANTINE_COLUMNS,
     SILVER_COLUMNS,
     TIP_RATES_COLUMNS,
+    TRIP_COLUMNS,
     Columns,
 )
 from farehouse.sources.location import Location
@@ -35,6 +37,7 @@ class Lake:
         self.tip_rates = self.table(
             "gold/tip_rates", TIP_RATES_COLUMNS, sorted_by=[BOROUGH, "pickup_hour"]
         )
+        self._column_record = self.root / "silver/added_columns"
 
     @property
     def layers(self) -> dict[str, Table | PartitionedTable]:
@@ -61,14 +64,35 @@ class Lake:
         return table.read()
 
     def recover(self) -> None:
-        """Complete what a stopped job had staged. Every job that writes starts with this."""
+        """Publish what a stopped job had staged. Every job that writes starts with this."""
         for table in self.layers.values():
             table.recover()
 
+    def added_columns(self) -> Columns:
+        """The columns beyond the standard layout that deliveries have brought.
+
+        They are on record as empty Parquet files, which spares reading every footer of Silver.
+        """
+        if not (self._column_record / "*.parquet").exists():
+            return {}
+        return dict(self.spark.read.parquet(self._column_record.path, mergeSchema=True).dtypes)
+
+    def adopt_columns(self, columns: Columns) -> Columns:
+        """Put columns on record and return `added_columns`. The first spelling and type stay."""
+        known = self.added_columns()
+        taken = {name.lower() for name in known}
+        new = {name: kind for name, kind in columns.items() if name.lower() not in taken}
+        if new:
+            empty_frame(self.spark, new).write.parquet(self._column_record.path, mode="append")
+        return {**known, **new}
+
     def register_views(self) -> None:
         """Offer each layer, as stored now, to `spark.sql` under its name."""
+        delivered = {**TRIP_COLUMNS, **self.added_columns()}
         for name, table in self.layers.items():
-            table.read_all_columns().createOrReplaceTempView(name)
+            holds_trips = isinstance(table, PartitionedTable)
+            rows = table.read(columns=delivered) if holds_trips else table.read()
+            rows.createOrReplaceTempView(name)
 
     def _staging(self, name: str) -> Location:
         return self.root / "_staging" / name

@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.operators.frames import broadcast_if_small
 from farehouse.sources.location import Location
 
 
@@ -25,10 +26,16 @@ def scratch_root(spark: SparkSession) -> Location:
 def stash(rows: DataFrame, within: Location | None = None) -> DataFrame:
     """Compute rows once, into a fresh folder, and return them from there.
 
-    This cuts the lineage and tells the planner the true size, so that a later join broadcasts
-    the rows only if they are small. The folder lies `within` a given one, else in scratch space.
+    This cuts the lineage, and later steps read only the columns that they need. The folder lies
+    `within` a given one, else in scratch space.
     """
     spark = rows.sparkSession
     folder = (within or scratch_root(spark)).fresh_child("stash")
     rows.write.parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def stash_for_join(rows: DataFrame, within: Location | None = None) -> DataFrame:
+    """`stash` the smaller side of a join, count it, and mark it for broadcast if it is small."""
+    stored = stash(rows, within)
+    return broadcast_if_small(stored, stored.count())

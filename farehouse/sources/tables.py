@@ -50,29 +50,35 @@ class StoredTable(ABC):
         self._staging = staging
         self._own_rewrites: set[str] = set()
 
-    def rewrite(self, rows: DataFrame, layout: Layout | None = None) -> None:
+    def rewrite(
+        self, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
         """Overwrite stored rows with rows derived from them.
 
         Spark's overwrite removes old files before the new ones are in place. The rows are
-        therefore staged in full first, and `recover` publishes them again after a stop.
+        therefore staged in full first, and `recover` publishes that copy after a stop.
+
+        `finish` turns the copy into the arranged rows to store. `recover` skips it, so it suits
+        work that a rerun does again, such as a special layout or adding a batch's trips.
         """
         self._require_settled()
         with self._staging.temporary_child("rewrite") as staged:
             # The copy is read only once, which does not repay building dictionaries.
             rows.write.option("parquet.enable.dictionary", False).parquet(staged.path)
+            copy = self.spark.read.schema(rows.schema).parquet(staged.path)
             self._own_rewrites.add(staged.name)
             try:
                 (staged / _PENDING).touch()
-                self._publish(staged, layout)
+                self._publish(staged, (finish or self._layout)(copy))
             except BaseException:
                 self._own_rewrites.remove(staged.name)
                 raise
 
     def recover(self) -> None:
-        """Complete a rewrite that a stopped job had staged. Its copy is left for inspection."""
+        """Publish the rows that a stopped rewrite had staged. The copy is left for inspection."""
         for staged in self._stopped_rewrites():
-            log.warning("completing a stopped rewrite of %s from %s", self.location, staged)
-            self._publish(staged, None)
+            log.warning("recovering %s from %s", self.location, staged)
+            self._publish(staged, self._layout(self.spark.read.parquet(staged.path)))
 
     @abstractmethod
     def _layout(self, rows: DataFrame) -> DataFrame:
@@ -82,8 +88,8 @@ class StoredTable(ABC):
     def _overwrite(self, arranged: DataFrame) -> None:
         """Store arranged rows in place of those that they supersede."""
 
-    def _publish(self, staged: Location, layout: Layout | None) -> None:
-        self._overwrite((layout or self._layout)(self.spark.read.parquet(staged.path)))
+    def _publish(self, staged: Location, arranged: DataFrame) -> None:
+        self._overwrite(arranged)
         (staged / _PENDING).move_to(staged / _PUBLISHED)
 
     def _stopped_rewrites(self) -> list[Location]:

@@ -51,8 +51,7 @@ class LiveSummary:
             summary.recover()
             dates = cleaning.pickup_dates(arrived)
             months, touched = set(dates.values()), on_dates("pickup_date", dates)
-            known = seen.read(months).where(touched)
-            new = cleaning.without_trips(cleaning.distinct_trips(arrived), known)
+            new = cleaning.distinct_trips(arrived, known=seen.read(months).where(touched))
             seen.append(cleaning.with_time_columns(new).select(*_SEEN_COLUMNS), _in_date_order)
 
             recounted = self.summarise(seen.read(months).where(touched))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.functions.clock import on_dates
-from farehouse.operators.cleaning import deduplicate, pickup_dates, rejected_rows, valid_rows
+from farehouse.operators.cleaning import pickup_dates, rejected_rows, unseen_trips, valid_rows
 from farehouse.operators.rules import STANDARD_POLICY, Policy, Rule
 from farehouse.parallel import run_together
 from farehouse.schema import KEY, TIME_COLUMNS, TRIP_COLUMNS
@@ -47,8 +47,7 @@ def deduplicate_feed(
             lambda: pickup_dates(valid),
         )
         remembered = output.read(set(dates.values())).where(on_dates("pickup_date", dates))
-        trips = deduplicate(valid, settle_ties=True)
-        output.append(trips.join(remembered.select(KEY), KEY, "left_anti"), as_arranged)
+        output.append(unseen_trips(valid, remembered, settle_ties=True), as_arranged)
 
     return feed.start(lake, "unique_trips", feed.rows(), handle)
 

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from farehouse.operators.cleaning import clean_trips, valid_rows
+from farehouse.operators.cleaning import clean_trips
 from farehouse.operators.percentiles import exact_percentiles
 from farehouse.quality.profile import distribution_drift, profile_columns
 from farehouse.quality.reconcile import reconcile_daily_metrics
@@ -79,7 +79,7 @@ def test_an_alert_needs_more_than_three_times_the_baseline(frame):
 
 def test_deliveries_of_a_key_are_counted_however_far_apart(frame):
     months = [date(2024 + offset // 12, offset % 12 + 1, 1) for offset in (0, 0, 1, 64, 128, 900)]
-    audit = repeated_keys(valid_rows(frame(*(trip(file_month=month) for month in months))))
+    audit = repeated_keys(frame(*(trip(file_month=month) for month in months)))
     assert values(audit, "copies", "deliveries", "variants", "collision") == [(6, 5, 1, False)]
 
 
