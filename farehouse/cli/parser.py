@@ -1,39 +1,18 @@
-"""The command line: one subcommand per job, for a scheduler or a terminal."""
+"""The arguments of each command."""
 
 import argparse
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from farehouse import commands
-from farehouse.operators.conform import MissingColumnsError
-from farehouse.operators.gates import GateError
+from farehouse.cli import catalog, commands
+from farehouse.cli.request import Request
 from farehouse.operators.rules import STANDARD_POLICY, Rule
-from farehouse.operators.zones import RepeatedZoneError
+from farehouse.streaming.dedup import HORIZON_DAYS
 
-log = logging.getLogger(__name__)
-
-_REFUSALS = (GateError, MissingColumnsError, RepeatedZoneError, FileNotFoundError)
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if the data was refused."""
-    options = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("farehouse").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"farehouse {options.command}").getOrCreate()
-    try:
-        result = options.run(commands.Request(spark, options))
-    except _REFUSALS as refusal:
-        log.error("%s", refusal)
-        return 1
-    if result is not None and options.output:
-        result.write.parquet(options.output)
-    elif result is not None:
-        result.show(options.rows, truncate=False)
-    return 0
+Arguments = Callable[[argparse.ArgumentParser], object]
+"""Adds some arguments to a command."""
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -42,8 +21,7 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(
-        run: Callable[[commands.Request], DataFrame | None],
-        *argument_groups: Callable[[argparse.ArgumentParser], None],
+        run: Callable[[Request], DataFrame | None], *argument_groups: Arguments
     ) -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
         subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -53,6 +31,8 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     command(commands.manifest, _landing, _result)
+    command(commands.inspect, _landing, _one_of(catalog.INSPECTIONS), _policy, _result)
+    command(commands.compare, _loading, _one_of(catalog.COMPARISONS), _months, _result)
     command(commands.load, _loading, _result).add_argument(
         "--gold-history", action="store_true", help="build Gold from all stored months"
     )
@@ -62,19 +42,28 @@ def build_parser() -> argparse.ArgumentParser:
         "batch_id", help="names the batch's part of the quarantine; reuse it for a rerun"
     )
     command(commands.load_new, _loading, _result)
-    stream = command(commands.stream, _loading)
-    stream.add_argument("job", choices=commands.STREAMS)
+    stream = command(commands.stream, _loading, _one_of(catalog.STREAMS))
     stream.add_argument("--every", help="keep running and poll this often, such as '5 minutes'")
+    stream.add_argument(
+        "--horizon-days",
+        type=int,
+        default=HORIZON_DAYS,
+        help="for dedup: how long a trip may lie outside its delivery month (default: %(default)s)",
+    )
     command(commands.replay, _lake, _required_zones, _policy, _result)
+    command(commands.ingest_zones, _lake, _required_zones, _result)
+    zone_check = _one_of(catalog.ZONE_CHECKS)
+    command(commands.check_zones, _lake, zone_check, _required_zones, _months, _result)
     command(commands.restate, _lake, _required_zones, _result)
     command(commands.compact, _lake, _result).add_argument(
         "--target-mb", type=int, default=128, help="target file size (default: %(default)s)"
     )
     command(commands.gold, _lake)
     command(commands.star, _lake, _required_zones, _result)
-    report = command(commands.report, _lake, _result)
-    report.add_argument("name", choices=[*commands.TRIP_REPORTS, *commands.LAKE_REPORTS])
-    report.add_argument("--months", nargs="+", help="read only these Silver months, as yyyy-mm")
+    command(commands.report, _lake, _one_of(catalog.REPORTS), _months, _result)
+    command(commands.forecast, _lake, _required_zones, _result).add_argument(
+        "week", type=date.fromisoformat, help="its first day, as yyyy-mm-dd"
+    )
     command(commands.sql, _lake, _result).add_argument("query")
     return parser
 
@@ -98,6 +87,21 @@ def _required_zones(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--zones", required=True, help="the zone CSV")
 
 
+def _one_of(names: Iterable[str]) -> Arguments:
+    return lambda parser: parser.add_argument(
+        "name", choices=list(names), metavar="NAME", help="one of %(choices)s"
+    )
+
+
+def _months(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--months",
+        type=lambda text: f"{_month(text):%Y-%m}",
+        nargs="+",
+        help="read only these Silver months, as yyyy-mm",
+    )
+
+
 def _policy(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--rule",

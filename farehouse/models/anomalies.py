@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.operators.frames import broadcast_if_small
 from farehouse.operators.percentiles import exact_percentiles
-from farehouse.schema import PICKUP_ZONE, ROUTE
-from farehouse.sources.scratch import stash_for_join
+from farehouse.schema import PICKUP_ZONE, ROUTE, quoted
+from farehouse.sources.scratch import stash
 
 SUSPICIOUS_SCORE = 6.0
 
@@ -17,6 +18,7 @@ SUSPICIOUS_SCORE = 6.0
 _STEP = 0.01
 # The 5th and 95th percentiles of a normal distribution lie this many deviations from its median.
 _TAIL_DEVIATIONS = 1.645
+_RANGE_COLUMNS = ("median", "spread_below", "spread_above")
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ class AnomalyModel:
 
     signals: tuple[Signal, ...]
     peer_ranges: DataFrame
-    overall_ranges: dict[int, list[int]]
+    overall_ranges: dict[int, dict[str, float]]
 
     @classmethod
     def fit(
@@ -81,13 +83,22 @@ class AnomalyModel:
             .count()
             .withColumn("peers", F.explode(F.array("peers", F.lit(None))))
         )
-        ranges = stash_for_join(
-            exact_percentiles(histogram, ["signal", "peers"], "steps", (5, 50, 95), weight="count")
-            .where(F.col("value_count") >= min_peers)
-            .select("signal", "peers", F.array("p5", "p50", "p95").alias("usual"))
+        percentiles = exact_percentiles(
+            histogram, ["signal", "peers"], "steps", (5, 50, 95), weight="count"
         )
-        overall = ranges.where(F.col("peers").isNull()).select("signal", "usual").collect()
-        return cls(signals, ranges, dict(overall))
+        least_spread = F.lit([signal.min_spread / _STEP for signal in signals])[F.col("signal")]
+
+        def spread(tail: str) -> Column:
+            return F.greatest(F.abs(F.col(tail) - F.col("p50")) / _TAIL_DEVIATIONS, least_spread)
+
+        # Each side has a spread of its own, since most signals are skewed.
+        ranges = stash(
+            percentiles.where(F.col("value_count") >= min_peers)
+            .select("signal", "peers", "p50", spread("p5"), spread("p95"))
+            .toDF("signal", "peers", *_RANGE_COLUMNS)
+        )
+        overall = {row.signal: row.asDict() for row in ranges.where("peers IS NULL").collect()}
+        return cls(signals, broadcast_if_small(ranges, ranges.count()), overall)
 
     def score(self, trips: DataFrame, threshold: float = SUSPICIOUS_SCORE) -> DataFrame:
         """Add `anomaly_score`, `main_signal` and `is_suspicious`.
@@ -98,34 +109,33 @@ class AnomalyModel:
         scored = trips
         for place, signal in enumerate(self.signals):
             scored = self._with_deviation(scored, place, signal)
-        deviations = {signal.name: F.col(f"_{signal.name}") for signal in self.signals}
-        score = F.col("anomaly_score")
-        labels = [
-            F.when(deviation * sign == score, f"{name}_{side}")
-            for name, deviation in deviations.items()
-            for sign, side in ((1, "high"), (-1, "low"))
-        ]
-        largest = F.greatest(F.lit(0.0), *map(F.abs, deviations.values()))
-        return scored.withColumn("anomaly_score", largest).select(
-            *trips.columns,
-            score,
-            F.when(score > 0, F.coalesce(*labels)).alias("main_signal"),
-            (score >= threshold).alias("is_suspicious"),
+        names = [signal.name for signal in self.signals]
+        deviations = F.col("_deviations")
+        highest, lowest = F.array_max(deviations), F.array_min(deviations)
+        main = F.col("_main")
+        main_name = F.get(F.lit(names), F.array_position(deviations, main).cast("int") - 1)
+        side = F.when(main > 0, "_high").when(main < 0, "_low")
+        score = F.zeroifnull(F.abs(main))
+        return (
+            scored.withColumn("_deviations", F.array(*(f"_{name}" for name in names)))
+            .withColumn("_main", F.when(highest >= -lowest, highest).otherwise(lowest))
+            .select(
+                *map(quoted, trips.columns),
+                score.alias("anomaly_score"),
+                F.concat(main_name, side).alias("main_signal"),
+                (score >= threshold).alias("is_suspicious"),
+            )
         )
 
     def _with_deviation(self, trips: DataFrame, place: int, signal: Signal) -> DataFrame:
         """Add `_<signal>`: how many spreads a trip lies above its peers' median, or null."""
-        ranges = self.peer_ranges.where(F.col("signal") == place).select("peers", "usual")
-        usual = F.coalesce("usual", F.lit(self.overall_ranges.get(place)).cast("array<bigint>"))
-        low, median, high = (F.col("usual")[index] for index in range(3))
-        offset = F.col("offset")
-        # Each side has a spread of its own, since most signals are skewed.
-        spread = F.when(offset > 0, high - median).otherwise(median - low) / _TAIL_DEVIATIONS
-        least_spread = F.lit(signal.min_spread / _STEP)
+        ranges = self.peer_ranges.where(F.col("signal") == place).drop("signal")
+        overall = self.overall_ranges.get(place, {})
+        median, below, above = (F.coalesce(n, F.lit(overall.get(n))) for n in _RANGE_COLUMNS)
+        offset = F.col("_offset")
         return (
             trips.join(ranges, signal.peer_group() == F.col("peers"), "left")
-            .withColumn("usual", usual)
-            .withColumn("offset", signal.steps() - median)
-            .withColumn(f"_{signal.name}", offset / F.greatest(spread, least_spread))
-            .drop("peers", "usual", "offset")
+            .withColumn("_offset", signal.steps() - median)
+            .withColumn(f"_{signal.name}", offset / F.when(offset > 0, above).otherwise(below))
+            .drop("peers", "_offset", *_RANGE_COLUMNS)
         )

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import is_weekend
-from farehouse.models.features import AREAS, CELL_WEIGHT, category, fit_on_cells, with_areas
+from farehouse.models.additive import CELL_WEIGHT, AdditiveModel
+from farehouse.models.features import AREAS, category, with_areas
 from farehouse.operators.zones import ZoneLookup
-from farehouse.schema import ROUTE
+from farehouse.schema import ROUTE, quoted
 from farehouse.sources.scratch import stash_for_join
 
 LONGEST_MINUTES = 300.0
@@ -33,7 +34,7 @@ class DurationModel:
 
     zones: ZoneLookup
     route_distances: DataFrame
-    regression: PipelineModel | None
+    log_minutes: AdditiveModel
 
     @classmethod
     def fit(cls, history: DataFrame, zones: ZoneLookup) -> DurationModel:
@@ -50,15 +51,14 @@ class DurationModel:
             )
         )
         estimator = LinearRegression(weightCol=CELL_WEIGHT, regParam=1e-3, solver="normal")
-        return cls(zones, route_distances, fit_on_cells(cells, _CATEGORIES, _NUMBERS, estimator))
+        fitted = AdditiveModel.fit(cells, _CATEGORIES, _NUMBERS, estimator)
+        return cls(zones, route_distances, fitted or AdditiveModel(math.log(UNTRAINED_MINUTES)))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add `predicted_mins`, which is never null, even for unknown zones."""
-        if self.regression is None:
-            return trips.withColumn("predicted_mins", F.lit(UNTRAINED_MINUTES))
-        scored = self.regression.transform(_with_features(trips, self.zones, self.route_distances))
-        minutes = F.least(F.exp("prediction"), F.lit(LONGEST_MINUTES))
-        return scored.select(*trips.columns, minutes.alias("predicted_mins"))
+        minutes = F.least(F.exp(self.log_minutes.score()), F.lit(LONGEST_MINUTES))
+        described = _with_features(trips, self.zones, self.route_distances)
+        return described.select(*map(quoted, trips.columns), minutes.alias("predicted_mins"))
 
 
 def _with_features(trips: DataFrame, zones: ZoneLookup, route_distances: DataFrame) -> DataFrame:

@@ -1,9 +1,5 @@
-"""What the trip-level models share: zone features, held-out trips and fitting on cells."""
+"""What the trip-level models share: held-out trips and zone features."""
 
-from collections.abc import Sequence
-
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +7,8 @@ from farehouse.functions.clock import on_dates
 from farehouse.operators.cleaning import pickup_dates, unseen_trips, valid_rows
 from farehouse.operators.zones import ZoneLookup
 from farehouse.schema import DROPOFF_ZONE, PICKUP_ZONE
-from farehouse.sources.scratch import stash
 
 AREAS = ("pickup_area", "dropoff_area")
-CELL_WEIGHT = "trips"
 
 
 def held_out_trips(raw: DataFrame, history: DataFrame) -> DataFrame:
@@ -37,30 +31,3 @@ def with_areas(trips: DataFrame, zones: ZoneLookup) -> DataFrame:
         described = zones.attach(trips, zone, _borough="Borough", _service="service_zone")
         trips = described.withColumn(area, category("_borough", "_service"))
     return trips.drop("_borough", "_service")
-
-
-def fit_on_cells(
-    cells: DataFrame, categories: Sequence[str], numbers: Sequence[str], estimator: Estimator
-) -> PipelineModel | None:
-    """Fit a linear model on groups of like trips, each weighted by its `CELL_WEIGHT`.
-
-    There are only as many cells as feature combinations, so the optimiser's work does not grow
-    with the trips. Categories not met in training have no effect. Without cells there is no model.
-    """
-    cells = stash(cells)
-    if cells.isEmpty():
-        return None
-    indexes = [f"_{name}_index" for name in categories]
-    flags = [f"_{name}_flags" for name in categories]
-    stages = [
-        StringIndexer(
-            inputCols=list(categories),
-            outputCols=indexes,
-            handleInvalid="keep",
-            stringOrderType="alphabetAsc",
-        ),
-        OneHotEncoder(inputCols=indexes, outputCols=flags),
-        VectorAssembler(inputCols=[*flags, *numbers], outputCol="features"),
-        estimator,
-    ]
-    return Pipeline(stages=stages).fit(cells)

@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.models.features import AREAS, CELL_WEIGHT, category, fit_on_cells, with_areas
+from farehouse.models.additive import CELL_WEIGHT, AdditiveModel
+from farehouse.models.features import AREAS, category, with_areas
 from farehouse.operators.zones import ZoneLookup
-from farehouse.schema import CARD, VENDOR
-
-UNTRAINED_PROBABILITY = 0.5
+from farehouse.schema import CARD, VENDOR, quoted
 
+_EVEN_ODDS = AdditiveModel(intercept=0.0)
 _CATEGORIES = ("vendor", "hour", *AREAS)
 _NUMBERS = ("miles",)
 _BANDS_PER_LOG_MILE = 3
@@ -31,11 +29,12 @@ def card_trips(trips: DataFrame) -> DataFrame:
 class TipModel:
     """A logistic regression on vendor, pickup hour, distance and the areas at both ends.
 
-    The tip and the total, which contains it, are never predictors.
+    The tip and the total, which contains it, are never predictors. `log_odds` shows how much each
+    vendor, hour and area matters.
     """
 
     zones: ZoneLookup
-    classifier: PipelineModel | None
+    log_odds: AdditiveModel
 
     @classmethod
     def fit(cls, history: DataFrame, zones: ZoneLookup) -> TipModel:
@@ -50,15 +49,13 @@ class TipModel:
         estimator = LogisticRegression(
             weightCol=CELL_WEIGHT, family="binomial", regParam=5e-3, tol=1e-5
         )
-        return cls(zones, fit_on_cells(cells, _CATEGORIES, _NUMBERS, estimator))
+        return cls(zones, AdditiveModel.fit(cells, _CATEGORIES, _NUMBERS, estimator) or _EVEN_ODDS)
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add `tip_probability`, which is never null."""
-        if self.classifier is None:
-            return trips.withColumn("tip_probability", F.lit(UNTRAINED_PROBABILITY))
-        scored = self.classifier.transform(_with_features(trips, self.zones))
-        probability = vector_to_array(F.col("probability"))[1]
-        return scored.select(*trips.columns, probability.alias("tip_probability"))
+        probability = 1 / (1 + F.exp(-self.log_odds.score()))
+        described = _with_features(trips, self.zones)
+        return described.select(*map(quoted, trips.columns), probability.alias("tip_probability"))
 
 
 def _with_features(trips: DataFrame, zones: ZoneLookup) -> DataFrame:

@@ -4,7 +4,8 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructField, StructType
 
 from farehouse.operators.frames import union_all
@@ -64,7 +65,11 @@ def conform(raw: DataFrame, delivery: str = "the delivery") -> DataFrame:
         raise MissingColumnsError(delivery, missing)
     if changes := layout_changes(raw.schema):
         log.warning("layout of %s has drifted: %s", delivery, "; ".join(map(str, changes)))
-    known = [_converted(fields[n], n, kind) for n, kind in TRIP_COLUMNS.items() if n in fields]
+    known = [
+        f"{_converted(fields[name], kind)} AS {name}"
+        for name, kind in TRIP_COLUMNS.items()
+        if name in fields
+    ]
     return raw.selectExpr(*known, *(quoted(name) for name in fields if name not in TRIP_COLUMNS))
 
 
@@ -74,10 +79,17 @@ def with_types(rows: DataFrame, types: Columns) -> DataFrame:
     converted = []
     for field in rows.schema:
         name, kind = wanted.get(field.name.lower(), (field.name, field.dataType.simpleString()))
-        converted.append(_converted(field, name, kind))
+        converted.append(f"{_converted(field, kind)} AS {quoted(name)}")
     return rows.selectExpr(*converted)
 
 
+def lost_in_conversion(schema: StructType, name: str) -> Column:
+    """True where a delivery has a value for a standard column that `conform` must make null."""
+    field = _by_standard_name(schema)[name]
+    converted = _converted(field, TRIP_COLUMNS[name])
+    return F.expr(f"{quoted(field.name)} IS NOT NULL AND {converted} IS NULL")
+
+
 def combine_deliveries(deliveries: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the named deliveries as one table. A column that one lacks is null for it."""
     combined = union_all(conform(deliveries[name], name) for name in sorted(deliveries))
@@ -90,12 +102,12 @@ def _by_standard_name(schema: StructType) -> dict[str, StructField]:
     return {_STANDARD_NAMES.get(field.name.lower(), field.name): field for field in schema}
 
 
-def _converted(field: StructField, name: str, kind: str) -> str:
-    """SQL for a field under another name and type. A value that does not fit becomes null."""
+def _converted(field: StructField, kind: str) -> str:
+    """SQL for a field as another type. A value that does not fit becomes null."""
     value = quoted(field.name)
     if kind in _INTEGER_TYPES and isinstance(field.dataType, FractionalType):
         # A plain cast would truncate 1.5 to a valid code and clamp 2^63 into range.
         value = f"if({value} % 1 = 0 AND {value} < power(2, 63), {value}, NULL)"
     if field.dataType.simpleString() != kind:
         value = f"try_cast({value} AS {kind})"
-    return f"{value} AS {quoted(name)}"
+    return value

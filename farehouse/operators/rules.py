@@ -112,6 +112,11 @@ def not_before(column: str, first_day: date) -> str:
     return f"{column} >= TIMESTAMP_NTZ '{first_day} 00:00:00'"
 
 
+def during(column: str, first_day: date, end: date) -> str:
+    """Demand a time from the start of `first_day` until, but not including, the day `end`."""
+    return f"{not_before(column, first_day)} AND NOT {not_before(column, end)}"
+
+
 def one_of(column: str, codes: Iterable[int]) -> str:
     """Demand one of the given codes."""
     return f"{column} IN ({', '.join(map(str, codes))})"
@@ -154,6 +159,4 @@ def in_month(month: date) -> Rule:
     """A rule that rejects rows picked up outside one calendar month."""
     first_day = month.replace(day=1)
     following = (first_day + timedelta(days=31)).replace(day=1)
-    return Rule(
-        OUT_OF_MONTH, f"{not_before(PICKUP, first_day)} AND NOT {not_before(PICKUP, following)}"
-    )
+    return Rule(OUT_OF_MONTH, during(PICKUP, first_day, following))

@@ -10,11 +10,12 @@ from farehouse.operators.cleaning import valid_rows
 from farehouse.operators.frames import fits_broadcast, union_all
 from farehouse.operators.rules import STANDARD_POLICY, Policy
 from farehouse.schema import DROPOFF, DROPOFF_ZONE, KEY, MONTH, PICKUP, PICKUP_ZONE, ROUTE, VENDOR
-from farehouse.sources.scratch import stash
+from farehouse.sources.scratch import stash, stash_for_join
 
 RIDE = (VENDOR, PICKUP, DROPOFF, *ROUTE)
 """What a ride is, whatever was charged for it."""
 
+_REVERSED_AMOUNTS = ("fare_amount", "total_amount")
 _WORD_BITS = 64
 
 
@@ -124,18 +125,58 @@ def fare_reversals(rejected: DataFrame, trips: DataFrame) -> DataFrame:
     That is the same ride with exactly the opposite fare and total, null matching null. Both sides
     are unique on those columns before they meet, so the join cannot be skewed.
     """
-    amounts = ("fare_amount", "total_amount")
-    reversals = (
-        rejected.where("fare_amount < 0").groupBy(*RIDE, *amounts).agg(F.count("*").alias("copies"))
-    )
-    cancels = [F.col(f"trip.{name}").eqNullSafe(F.col(f"reversal.{name}")) for name in RIDE]
-    cancels += [F.col(f"trip.{name}").eqNullSafe(-F.col(f"reversal.{name}")) for name in amounts]
-    matched = reversals.alias("reversal").join(trips.alias("trip"), cancels, "left")
+    matched = _reversals(rejected).alias("reversal").join(trips.alias("trip"), _cancels(), "left")
     # Keying the few matches after the join keeps every other trip's key out of the shuffle.
     reversed_key = F.when(F.col("trip.fare_amount").isNotNull(), surrogate_key(of="trip"))
     return matched.select("reversal.*", reversed_key.alias("reversed_key"))
 
 
+def net_revenue(rejected: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each day's trips and revenue as the mart counts them, and without what it overcounts.
+
+    A trip is `reversed` if one of the `fare_reversals` cancels it. Of a ride's remaining trips,
+    only the one with the highest total counts; the others are `superseded`.
+    """
+    reversals = stash_for_join(_reversals(rejected)).alias("reversal")
+    marked = (
+        trips.alias("trip")
+        .join(reversals, _cancels(), "left")
+        .select("trip.*", F.isnull("copies").alias("stands"))
+    )
+    cents = F.zeroifnull(hundredths("total_amount"))
+    standing_cents = F.when(F.col("stands"), hundredths("total_amount"))
+    rides = marked.groupBy(*RIDE).agg(
+        F.count("*").alias("trips"),
+        F.count_if("stands").alias("standing"),
+        F.sum(cents).alias("cents"),
+        F.zeroifnull(F.sum(standing_cents)).alias("standing_cents"),
+        F.zeroifnull(F.max(standing_cents)).alias("net_cents"),
+    )
+    net_trips = F.count_if(F.col("standing") > 0)
+    return rides.groupBy(F.to_date(PICKUP).alias("pickup_date")).agg(
+        F.sum("trips").alias("gross_trips"),
+        (F.sum("trips") - F.sum("standing")).alias("reversed_trips"),
+        (F.sum("standing") - net_trips).alias("superseded_trips"),
+        net_trips.alias("net_trips"),
+        from_hundredths(F.sum("cents")).alias("gross_revenue"),
+        from_hundredths(F.sum("cents") - F.sum("standing_cents")).alias("reversed_revenue"),
+        from_hundredths(F.sum("standing_cents") - F.sum("net_cents")).alias("superseded_revenue"),
+        from_hundredths(F.sum("net_cents")).alias("net_revenue"),
+    )
+
+
+def _reversals(rejected: DataFrame) -> DataFrame:
+    negative = rejected.where("fare_amount < 0")
+    return negative.groupBy(*RIDE, *_REVERSED_AMOUNTS).agg(F.count("*").alias("copies"))
+
+
+def _cancels() -> Column:
+    """The join condition that a row aliased `reversal` cancels one aliased `trip`."""
+    same = [f"trip.{name} <=> reversal.{name}" for name in RIDE]
+    opposite = [f"trip.{name} <=> -reversal.{name}" for name in _REVERSED_AMOUNTS]
+    return F.expr(" AND ".join(same + opposite))
+
+
 def _delivery_count(rows: DataFrame) -> Column:
     """Aggregate: the distinct deliveries of a group of these rows, kept as one bit per month.
 

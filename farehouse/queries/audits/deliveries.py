@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.operators.cleaning import clean_trips
-from farehouse.quality import estimates, profile
-from farehouse.queries.dataset import Dataset
+from farehouse.quality import deliveries, estimates, profile
+from farehouse.queries.dataset import APRIL, HISTORY, MAY, Dataset
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +33,14 @@ def approx_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The dominant routes of each raw delivery."""
     return estimates.heavy_routes(Dataset(spark, folder).combined)
+
+
+def delivery_layout_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How each trip table departs from the standard layout, and the values that this costs."""
+    data = Dataset(spark, folder)
+    return deliveries.layout_report({name: data.table(name) for name in (HISTORY, APRIL, MAY)})
+
+
+def total_mismatch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivery's and vendor's rows whose total is not the sum of their charges."""
+    return deliveries.total_mismatches(Dataset(spark, folder).combined)

@@ -30,6 +30,12 @@ def fare_reversal_matching(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.fare_reversals(rejected, candidates)
 
 
+def net_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's trips and revenue once reversed fares and superseded totals are taken out."""
+    raw = Dataset(spark, folder).combined
+    return repeats.net_revenue(rejected_rows(raw), clean_trips(raw))
+
+
 def overwrite_loss_report(spark: SparkSession, folder: str) -> DataFrame:
     """The history that April's strays would destroy in a month-replacing load."""
     data = Dataset(spark, folder)

@@ -1,9 +1,11 @@
 """A folder of trip deliveries and zone lookups, one `<table>.parquet` each."""
 
 import os
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.operators.cleaning import clean_trips, rejected_rows, with_key, with_time_columns
 from farehouse.operators.conform import conform
@@ -61,6 +63,11 @@ class Dataset:
         """The checked zone lookup."""
         return ZoneLookup(self.table("zones"))
 
+    def deliveries(self) -> dict[date, DataFrame]:
+        """The rows of `combined` by the month that their delivery is named for."""
+        months = sorted(self.combined.select("file_month").distinct().collect())
+        return {month: self.combined.where(F.col("file_month") == month) for (month,) in months}
+
     def new_lake(self) -> Lake:
         """An empty lake."""
         return Lake(self.spark, scratch_root(self.spark).fresh_child("lake"))

@@ -1,7 +1,7 @@
 """Each model fitted on Silver and, where it predicts, tried on trips that it has not seen."""
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from farehouse.models.features import held_out_trips
 from farehouse.models.tipping import TipModel, card_trips
 from farehouse.models.zone_clusters import cluster_zones
 from farehouse.operators.cleaning import clean_trips, valid_rows
+from farehouse.operators.rules import during
 from farehouse.queries.dataset import Dataset, reusable_trips
-from farehouse.schema import BOROUGH, KEY, REQUIRED_COLUMNS
+from farehouse.schema import BOROUGH, KEY, PICKUP, REQUIRED_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -46,9 +47,10 @@ def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast and actual pickups per zone and hour of `FORECAST_WEEK`; errors are reported."""
     data = Dataset(spark, folder)
     forecast = forecast_week(clean_trips(data.history), data.zones, FORECAST_WEEK)
+    that_week = data.april.where(during(PICKUP, FORECAST_WEEK, FORECAST_WEEK + timedelta(weeks=1)))
     lake = data.new_lake()
     compared = lake.save(
-        "gold/demand_forecast", with_actuals(forecast, clean_trips(data.april), FORECAST_WEEK)
+        "gold/demand_forecast", with_actuals(forecast, clean_trips(that_week), FORECAST_WEEK)
     )
     errors = lake.save("quality/demand_forecast_errors", forecast_errors(compared))
     log.info("forecast for the week of %s: %s", FORECAST_WEEK, errors.first().asDict())

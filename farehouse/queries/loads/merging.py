@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from farehouse.operators.cleaning import rejected_rows
 from farehouse.operators.frames import side_by_side
 from farehouse.operators.rules import PAYMENT, PAYMENT_CODES, STANDARD_POLICY, one_of
-from farehouse.plans.gold import rebuild_daily_metrics, refresh_daily_metrics
+from farehouse.plans import gold
 from farehouse.plans.ledger import Ledger
-from farehouse.plans.load import replace_quarantine
-from farehouse.plans.merge import ACTION, merge_batch, silver_with_actions
+from farehouse.plans.load import load_months, replace_quarantine
+from farehouse.plans.merge import ACTION, Merge, merge_batch, silver_with_actions
 from farehouse.plans.replay import replay_quarantine
 from farehouse.plans.zones import restate_boroughs
 from farehouse.quality.layers import monthly_layer_counts
@@ -17,6 +17,7 @@ from farehouse.quality.reconcile import reconcile_daily_metrics
 from farehouse.queries.dataset import APRIL, HISTORY, MAY, Dataset
 from farehouse.reports.revenue import monthly_totals
 from farehouse.schema import KEY, MONTH, REQUIRED_COLUMNS
+from farehouse.sources.lake import Lake
 
 NEW_PAYMENT_CODE = 9
 
@@ -62,17 +63,26 @@ def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The daily mart after merging April and recomputing only the days marked `refreshed`."""
     data = Dataset(spark, folder)
     lake = data.lake_with_silver(data.history)
-    rebuild_daily_metrics(lake)
+    gold.rebuild_daily_metrics(lake)
     batch = merge_batch(lake, data.april, data.zones, batch_id=APRIL).batch
-    refresh_daily_metrics(lake, batch)
+    gold.refresh_daily_metrics(lake, batch)
     return lake.daily_metrics.read().withColumn("refreshed", batch.touches_date())
 
 
+def tip_rates_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The tip mart after merging April and reading again only the months that it touches."""
+    data = Dataset(spark, folder)
+    lake = data.lake_with_silver(data.history)
+    gold.rebuild_tip_rates(lake)
+    gold.refresh_tip_rates(lake, merge_batch(lake, data.april, data.zones, batch_id=APRIL).batch)
+    return lake.tip_rates.read()
+
+
 def gold_silver_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The daily mart against Silver after April is merged and the mart is not refreshed."""
     data = Dataset(spark, folder)
     lake = data.lake_with_silver(data.history)
-    rebuild_daily_metrics(lake)
+    gold.rebuild_daily_metrics(lake)
     merge_batch(lake, data.april, data.zones, batch_id=APRIL)
     return reconcile_daily_metrics(lake.daily_metrics.read(), lake.silver.read())
 
@@ -83,14 +93,26 @@ def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     lake = data.lake_with_silver(data.history)
     replace_quarantine(lake, rejected_rows(data.history))
     demand = one_of("payment_type", [*PAYMENT_CODES, NEW_PAYMENT_CODE])
-    merge = replay_quarantine(lake, data.zones, STANDARD_POLICY.amended(PAYMENT.name, demand))
-    moved = merge.monthly_counts().select(
-        MONTH, F.col("valid_rows").alias("released_rows"), "inserted_rows"
-    )
-    return side_by_side(MONTH, moved, monthly_layer_counts(lake).drop("gold_trips"))
+    policy = STANDARD_POLICY.amended(PAYMENT.name, demand)
+    return _released(lake, replay_quarantine(lake, data.zones, policy))
+
+
+def stray_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's released, inserted and stored rows once guarded loads' strays are let in."""
+    data = Dataset(spark, folder)
+    lake = data.new_lake()
+    load_months(lake, data.deliveries(), data.zones)
+    return _released(lake, replay_quarantine(lake, data.zones, STANDARD_POLICY))
 
 
 def zone_revision_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the revised lookup to stored history; trips and revenue per old and new borough."""
     data = Dataset(spark, folder)
     return restate_boroughs(data.lake_with_silver(data.history), data.table("zones_revised"))
+
+
+def _released(lake: Lake, replay: Merge) -> DataFrame:
+    moved = replay.monthly_counts().select(
+        MONTH, F.col("valid_rows").alias("released_rows"), "inserted_rows"
+    )
+    return side_by_side(MONTH, moved, monthly_layer_counts(lake).drop("gold_trips"))

@@ -93,11 +93,11 @@ def late_guarded_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load each delivery into its own month only, and account for its invalid and stray rows."""
     data = Dataset(spark, folder)
     lake = data.new_lake()
-    deliveries = sorted(count_by(data.combined, "file_month", "bronze_rows").collect())
-    rows = {month: data.combined.where(F.col("file_month") == month) for month, _ in deliveries}
-    load_months(lake, rows, data.zones)
+    deliveries = data.deliveries()
+    batches = load_months(lake, deliveries, data.zones)
 
-    delivered = small_frame(spark, deliveries, {"file_month": "date", "bronze_rows": "bigint"})
+    sizes = [(month, batch.bronze_rows) for month, batch in zip(deliveries, batches, strict=True)]
+    delivered = small_frame(spark, sizes, {"file_month": "date", "bronze_rows": "bigint"})
     is_stray = F.col("error_reason") == OUT_OF_MONTH
     rejected = (
         lake.quarantine.read(columns=TRIP_COLUMNS)

@@ -12,7 +12,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.functions.clock import month_label
 from farehouse.operators.conform import combine_deliveries
 from farehouse.operators.frames import empty_frame, side_by_side
 from farehouse.schema import TRIP_COLUMNS, ddl
@@ -53,9 +52,9 @@ class Landing:
 
     def files(self) -> DataFrame:
         """The name, size, delivery and month of every trip file. No file is opened."""
-        if self.entries.exists():
+        if paths := self._entry_paths():
             reader = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-            found = reader.load(self.entries.path)
+            found = reader.load(paths)
         else:
             found = empty_frame(self.spark, {"path": "string", "length": "bigint"})
         return found.select(
@@ -88,10 +87,14 @@ class Landing:
 
     def read(self, deliveries: list[Delivery] | None = None) -> DataFrame:
         """The rows of some or all deliveries, each checked and conformed on its own."""
+        return combine_deliveries(self.as_delivered(deliveries))
+
+    def as_delivered(self, deliveries: list[Delivery] | None = None) -> dict[str, DataFrame]:
+        """The rows of some or all deliveries by name, each in the layout that it came in."""
         chosen = self.deliveries() if deliveries is None else deliveries
         if not chosen:
             raise FileNotFoundError(f"no trip files to read in {self.location}")
-        return combine_deliveries({each.name: self._read_delivery(each) for each in chosen})
+        return {each.name: self._read_delivery(each) for each in chosen}
 
     def read_month(self, month: date) -> DataFrame:
         """The rows of the files named for a month, and of those named for none."""
@@ -104,12 +107,15 @@ class Landing:
         They are written out of sight and then moved in, so no reader meets half a file.
         """
         with self.location.temporary_child("_incoming") as incoming:
-            by_month = trips.withColumn("delivery", month_label("file_month"))
+            by_month = trips.withColumn("delivery", F.trunc("file_month", "month"))
             by_month.write.partitionBy("delivery").parquet(incoming.path)
             for file in incoming.glob("delivery=*/*.parquet"):
-                month = file.parent.name.partition("=")[2]
+                month = file.parent.name.partition("=")[2].removesuffix("-01")
                 file.move_to(self.location / f"{source}_{month}_{file.name}")
 
+    def _entry_paths(self) -> list[str]:
+        return [entry.path for entry in self.entries.parent.glob(self.entries.name)]
+
     def _read_delivery(self, delivery: Delivery) -> DataFrame:
         paths = [(self.entries.parent / name).path for name in delivery.files]
         rows = self.spark.read.parquet(*paths, mergeSchema=True)
@@ -118,11 +124,11 @@ class Landing:
         return rows
 
     def _rows_per_file(self) -> DataFrame:
-        if not self.entries.exists():
+        if not (paths := self._entry_paths()):
             return empty_frame(self.spark, {"delivery": "string", "row_count": "bigint"})
         reader = self.spark.read.schema(ddl(TRIP_COLUMNS))
         return (
-            reader.parquet(self.entries.path, pathGlobFilter="*.parquet")
+            reader.parquet(*paths, pathGlobFilter="*.parquet")
             .groupBy("_metadata.file_path")
             .agg(F.count("*").alias("row_count"))
             .select(_name_part("file_path", 2).alias("delivery"), "row_count")

@@ -39,6 +39,13 @@ def write_zones(zones: DataFrame, path: str | os.PathLike) -> None:
     )
 
 
+def read_zone_lines(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
+    """The `(line_no, line_text)` of one hand-edited file, which is small enough to read whole."""
+    lines = F.split(F.regexp_replace("value", r"\A\uFEFF|\r?\n\z", ""), r"\r?\n")
+    numbered = spark.read.text(os.fspath(path), wholetext=True).select(F.posexplode(lines))
+    return numbered.selectExpr("pos + 1L AS line_no", "col AS line_text")
+
+
 def parse_zone_lines(lines: DataFrame) -> DataFrame:
     """Give each `(line_no, line_text)` of a hand-edited lookup a status and its typed fields.
 

@@ -12,6 +12,7 @@ from farehouse.sources.lake import Lake
 from farehouse.sources.tables import PartitionedTable, as_arranged
 from farehouse.streaming.feed import TripFeed
 
+HORIZON_DAYS = 14
 TOO_LATE = "too_late"
 TOO_EARLY = "too_early"
 
@@ -24,7 +25,7 @@ def within_horizon(policy: Policy, horizon_days: int) -> Policy:
 
 
 def deduplicate_feed(
-    feed: TripFeed, lake: Lake, horizon_days: int = 14, policy: Policy = STANDARD_POLICY
+    feed: TripFeed, lake: Lake, horizon_days: int = HORIZON_DAYS, policy: Policy = STANDARD_POLICY
 ) -> StreamingQuery:
     """Append each trip to `unique_trips` the first time that it arrives within the horizon.
 
@@ -40,10 +41,10 @@ def deduplicate_feed(
 
     def handle(arrived: DataFrame, batch_id: str) -> None:
         lake.recover()
-        valid = valid_rows(arrived, timely)
+        valid, rejects = valid_rows(arrived, timely), rejected_rows(arrived, timely)
         _, dates = run_together(
             lake.spark,
-            lambda: lake.quarantine.put_partition(batch_id, rejected_rows(arrived, timely)),
+            lambda: lake.quarantine.put_partition(batch_id, rejects, as_arranged),
             lambda: pickup_dates(valid),
         )
         remembered = output.read(set(dates.values())).where(on_dates("pickup_date", dates))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farehouse.operators.cleaning import rejected_rows, with_time_columns
 from farehouse.operators.rules import IN_DELIVERY_MONTH, STANDARD_POLICY, Policy
 from farehouse.sources.lake import Lake
-from farehouse.sources.tables import Table
+from farehouse.sources.tables import Table, as_arranged
 from farehouse.streaming.feed import TripFeed
 
 ACCEPTED = "accepted"
@@ -18,12 +18,15 @@ _COUNT_COLUMNS = {"file_month": "date", "outcome": "string", "row_count": "bigin
 
 
 def route_rejects(feed: TripFeed, lake: Lake, policy: Policy = MONITORED_POLICY) -> StreamingQuery:
-    """Add each rejected row to the quarantine once, with its first unmet rule as `outcome`."""
+    """Add each rejected row to the quarantine once, with its first unmet rule as `outcome`.
+
+    The task that reads a row also writes it, so even a flood of bad rows needs no shuffle.
+    """
 
     def handle(arrived: DataFrame, batch_id: str) -> None:
         rejects = rejected_rows(arrived, policy).withColumn("outcome", policy.first_fault())
         lake.recover()
-        lake.quarantine.put_partition(batch_id, rejects)
+        lake.quarantine.put_partition(batch_id, rejects, as_arranged)
 
     return feed.start(lake, "rejects", feed.rows(), handle)
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from farehouse.operators import frames
 from farehouse.operators.zones import ZoneLookup
 from farehouse.schema import TRIP_COLUMNS, ddl
 from farehouse.sources.lake import Lake
@@ -75,3 +76,10 @@ def lake(spark, tmp_path):
 def landing(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     return Landing(spark, tmp_path / "landing")
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    """Runs a test as usual, and as if every join side were too large to broadcast."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", 0)

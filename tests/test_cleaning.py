@@ -6,7 +6,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from farehouse.functions.identity import KEY_COLUMNS, SURVIVOR_ORDER
-from farehouse.operators.cleaning import clean_trips, deduplicate
+from farehouse.operators.cleaning import (
+    clean_trips,
+    deduplicate,
+    distinct_trips,
+    trips_in_zones,
+    unseen_trips,
+)
 from farehouse.operators.zones import RepeatedZoneError, ZoneLookup, one_row_per_zone
 from farehouse.quality.rejects import row_accounting
 from tests.builders import FEBRUARY, ZONES, trip, values, zone_table
@@ -55,6 +61,20 @@ def test_settled_ties_do_not_depend_on_row_order(frame, notes):
     assert values(deduplicate(unsortable, settle_ties=True), "trip_note") == ["a"]
 
 
+def test_a_zone_filter_judges_the_survivor_and_not_its_rivals(frame):
+    loser, winner = trip(route=(5, None), fare_amount=9.0), trip(route=(None, 5), fare_amount=8.0)
+    rows = frame(loser, winner, trip(route=(5, 6)), trip(route=(5, 6)), trip(route=(6, 5)))
+    from_five = trips_in_zones(rows, F.col("PULocationID") == 5)
+    assert values(from_five, "PULocationID", "DOLocationID") == [(5, 6)]
+
+
+@pytest.mark.parametrize("leave_out_known", [unseen_trips, distinct_trips])
+def test_a_known_trip_is_left_out_however_it_is_reported(frame, leave_out_known):
+    known = frame(trip(route=(None, 5)), trip(route=(None, 5)), trip(total_amount=1.0))
+    cheaper_twin, new = trip(route=(5, None), fare_amount=1.0), trip(total_amount=None)
+    assert values(leave_out_known(frame(cheaper_twin, new, new), known), "total_amount") == [None]
+
+
 def test_a_pickup_without_a_borough_is_unknown(frame, zones):
     rows = frame(*(trip(route=(zone, 1)) for zone in (1, 3, 4, 999, None)))
     assert values(zones.with_pickup_borough(rows), "PULocationID", "valid_pu_borough") == [

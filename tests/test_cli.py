@@ -4,8 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from farehouse import commands
-from farehouse.cli import main
+from farehouse.cli import catalog, main
 from farehouse.sources.lake import Lake
 from farehouse.sources.landing import Landing
 from tests.builders import FEBRUARY, deliver, trip, values
@@ -28,20 +27,79 @@ def gold_trips(lake):
 
 
 @pytest.fixture(scope="module")
-def loaded(spark, tmp_path_factory):
+def stocked(spark, tmp_path_factory):
     landing = Landing(spark, tmp_path_factory.mktemp("landing"))
-    lake = Lake(spark, tmp_path_factory.mktemp("lake"))
     stock(landing)
-    assert run("load", landing.location, lake.root) == 0
+    return landing
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, stocked, tmp_path_factory):
+    lake = Lake(spark, tmp_path_factory.mktemp("lake"))
+    assert run("load", stocked.location, lake.root) == 0
     return lake
 
 
-@pytest.mark.parametrize("name", [*commands.LAKE_REPORTS, "daily-metrics", "top-routes"])
+@pytest.fixture
+def result_of(spark, tmp_path):
+    def run_and_read(*arguments):
+        assert run(*arguments, "--output", tmp_path / "result") == 0
+        return spark.read.parquet(str(tmp_path / "result"))
+
+    return run_and_read
+
+
+@pytest.mark.parametrize("name", catalog.REPORTS)
 def test_a_report_is_printed(loaded, capsys, name):
+    capsys.readouterr()
     assert run("report", loaded.root, name) == 0
     assert "+---" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("name", catalog.INSPECTIONS)
+def test_waiting_files_can_be_inspected(stocked, capsys, name):
+    assert run("inspect", stocked.location, name) == 0
+    assert "+---" in capsys.readouterr().out
+
+
+def test_an_inspection_follows_the_given_rules(stocked, result_of):
+    lax = ("--skip-rule", "invalid_payment_type")
+    counts = result_of("inspect", stocked.location, "stage-counts", *lax)
+    assert tuple(counts.first()) == (4, 0, 0, 4)
+
+
+@pytest.mark.parametrize("name", catalog.COMPARISONS)
+def test_a_comparison_has_findings_and_changes_nothing(stocked, loaded, result_of, name):
+    before = sorted(Path(loaded.root).rglob("*"))
+    assert not result_of("compare", stocked.location, loaded.root, name).isEmpty()
+    assert sorted(Path(loaded.root).rglob("*")) == before
+
+
+def test_a_forecast_covers_every_zone_and_hour(stocked, loaded, result_of):
+    hours = result_of("forecast", loaded.root, "2024-02-05", "--zones", stocked.zone_csv)
+    assert hours.count() == 2 * 168
+
+
+@pytest.mark.parametrize(("check", "zone"), [("repeated-ids", 1), ("gaps", 2)])
+def test_a_faulty_lookup_is_traced_to_stored_trips(loaded, result_of, tmp_path, check, zone):
+    faults = {"repeated-ids": ZONE_CSV + "1,Port,,\n", "gaps": ZONE_CSV.replace("Hills", "")}
+    (tmp_path / "edited.csv").write_text(faults[check])
+    found = result_of("check-zones", loaded.root, check, "--zones", tmp_path / "edited.csv")
+    assert values(found, "LocationID", "trip_count") == [(zone, 3)]
+
+
+def test_a_lookup_saved_by_a_spreadsheet_is_ingested_line_by_line(lake, result_of, tmp_path):
+    (tmp_path / "edited.csv").write_text(f"{ZONE_CSV}\nx,y\n", "utf-8-sig", newline="\r\n")
+    lines = result_of("ingest-zones", lake.root, "--zones", tmp_path / "edited.csv")
+    assert values(lines, "line_no", "status", "service_zone") == [
+        (1, "header", None),
+        (2, "loaded", "Core"),
+        (3, "loaded", "Outer"),
+        (4, "blank", None),
+        (5, "malformed", None),
+    ]
+
+
 def test_a_report_of_chosen_months_can_be_written_out(spark, loaded, tmp_path):
     run("report", loaded.root, "payment-share", "--months", "2024-01", "--output", tmp_path / "out")
     written = spark.read.parquet(str(tmp_path / "out"))
@@ -49,7 +107,9 @@ def test_a_report_of_chosen_months_can_be_written_out(spark, loaded, tmp_path):
 
 
 def test_sql_sees_every_layer(loaded, capsys):
-    run("sql", loaded.root, "SELECT valid_pu_borough FROM silver UNION SELECT batch_id FROM quarantine")
+    query = "SELECT valid_pu_borough FROM silver UNION SELECT batch_id FROM quarantine"
+    capsys.readouterr()
+    run("sql", loaded.root, query)
     printed = capsys.readouterr().out
     assert "Harbour" in printed
     assert "latest" in printed
@@ -85,7 +145,15 @@ def test_a_month_is_loaded_repaired_and_maintained(lake, landing, tmp_path):
     assert run("compact", lake.root) == run("star", lake.root, "--zones", landing.zone_csv) == 0
 
 
-@pytest.mark.parametrize("arguments", [["load-month", "a", "b", "April"], ["load", "a", "b", "--rule", "x"]])
-def test_malformed_arguments_are_usage_errors(arguments):
+def test_a_missing_zone_lookup_is_refused(lake, landing, caplog):
+    deliver(landing, "yellow_2024-01", trip())
+    assert run("load", landing.location, lake.root) == 1
+    assert "no zone lookup" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "line", ["load-month a b April", "load a b --rule x", "report a top-routes --months 2024-4"]
+)
+def test_malformed_arguments_are_usage_errors(line):
     with pytest.raises(SystemExit, match="2"):
-        run(*arguments)
+        run(*line.split())

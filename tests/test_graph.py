@@ -29,6 +29,7 @@ def stationary_shares(edges, damping=0.85):
     return dict(zip(nodes, shares / shares.sum(), strict=True))
 
 
+@pytest.mark.usefixtures("either_join")
 def test_page_rank_handles_dead_ends_loops_and_islands(spark):
     edges = [(1, 2, 3), (2, 1, 1), (2, 3, 1), (4, 4, 5), (5, 6, 1), (6, 5, 1), (0, 5, 2)]
     scores = page_rank(table(spark, edges, "source", "target", "weight"), damping=0.6)
@@ -47,24 +48,28 @@ def test_zone_scores_solve_the_walk_over_the_routes(spark, any_folder):
     scores = {zone.LocationID: zone.score for zone in ranked}
     assert scores == pytest.approx(stationary_shares(edges), abs=1e-8)
     for zone in ranked:
-        assert zone.trips_out == sum(count for source, _, count in edges if source == zone.LocationID)
+        leaving = [count for source, _, count in edges if source == zone.LocationID]
+        assert zone.trips_out == sum(leaving)
 
 
+@pytest.mark.usefixtures("either_join")
 def test_shortest_paths_match_floyd_warshall(spark):
     draw = random.Random(7)
     pairs = draw.sample(list(itertools.permutations(range(9), 2)), 16)
-    edges = [(*pair, draw.randint(1, 4)) for pair in pairs] + [(20, 21, 1), (21, 22, 1), (20, 22, 2)]
+    edges = [(*pair, draw.randint(1, 4)) for pair in pairs]
+    edges += [(20, 21, 1), (21, 22, 1), (20, 22, 2)]
     best = {(source, target): (cost, 1) for source, target, cost in edges}
     nodes = {node for pair in best for node in pair}
     for via, source, target in itertools.product(nodes, repeat=3):
         if source != target and (source, via) in best and (via, target) in best:
-            chained = tuple(a + b for a, b in zip(best[source, via], best[via, target], strict=True))
+            chained = tuple(map(sum, zip(best[source, via], best[via, target], strict=True)))
             best[source, target] = min(chained, best.get((source, target), chained))
 
     paths = shortest_paths(table(spark, edges, "source", "target", "cost"))
     assert values(paths, *paths.columns) == sorted(pair + best[pair] for pair in best)
 
 
+@pytest.mark.usefixtures("either_join")
 def test_components_span_long_chains_and_cycles(spark):
     chain = [(node, min(node + 1, 32)) for node in range(33)]
     ring_with_tail = [(100 + node, 100 + (node + 1) % 17) for node in range(17)] + [(50, 108)]

@@ -39,7 +39,8 @@ def everything(lake):
 @pytest.fixture
 def with_rejects(lake, frame, zones):
     unknown_code = trip("2024-02-01", payment_type=9, trip_note="kept")
-    merge_batch(lake, frame(trip(), trip(payment_type=9), trip(seconds=0, payment_type=9)), zones, "a")
+    first = frame(trip(), trip(payment_type=9), trip(seconds=0, payment_type=9))
+    merge_batch(lake, first, zones, "a")
     merge_batch(lake, frame(unknown_code, unknown_code), zones, "007")
     return lake
 
@@ -73,7 +74,8 @@ def test_a_batch_id_that_looks_like_a_number_stays_text(lake, frame, zones):
 
 def test_good_and_bad_lookup_lines_are_stored_apart(spark, lake):
     texts = ["LocationID,Borough,Zone,service_zone", "1,H,Q,", "", "x,H,Q,C", "1,H,Q,C", "1,H"]
-    ingest_zone_lines(lake, spark.createDataFrame(enumerate(texts), "line_no long, line_text string"))
+    lines = spark.createDataFrame(enumerate(texts), "line_no long, line_text string")
+    ingest_zone_lines(lake, lines)
     assert [tuple(row) for row in stored(lake, "silver/zones").collect()] == [(1, "H", "Q", None)]
     assert values(stored(lake, "quarantine/zone_lines"), "status", "line_text") == [
         ("bad_id", "x,H,Q,C"),
@@ -89,8 +91,8 @@ def test_a_restatement_rewrites_only_months_with_moved_trips(spark, lake, frame,
     revised = [*ZONES, (2, "Heights", "Summit", "Outer"), (None, "Nowhere", None, None)]
     restate_boroughs(lake, spark.createDataFrame(zone_table(revised)))
 
-    silver = lake.silver.read_all_columns()
-    assert values(silver, "valid_pu_borough", "trip_note") == [("Harbour", None), ("Heights", "kept")]
+    restated = values(lake.silver.read_all_columns(), "valid_pu_borough", "trip_note")
+    assert restated == [("Harbour", None), ("Heights", "kept")]
     assert data_files(lake.silver, "2024-01") == january_files
     assert values(lake.tip_rates.read(), "valid_pu_borough") == ["Harbour", "Heights"]
     problems = stored(lake, "quality/zone_lookup_problems")

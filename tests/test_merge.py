@@ -3,14 +3,16 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from farehouse.operators.gates import GateError
 from farehouse.operators.rules import STANDARD_POLICY
 from farehouse.plans.gold import rebuild_gold, refresh_gold
 from farehouse.plans.ledger import Ledger
 from farehouse.plans.load import load_silver
-from farehouse.plans.merge import merge_batch
+from farehouse.plans.merge import merge_batch, silver_with_actions
 from farehouse.reports.marts import daily_metrics, tip_rates
+from farehouse.schema import PICKUP
 from tests.builders import (
     FEBRUARY,
     JANUARY,
@@ -19,6 +21,7 @@ from tests.builders import (
     stopping_at,
     stopping_mid_overwrite,
     trip,
+    trips,
     values,
 )
 
@@ -70,10 +73,43 @@ def test_a_merge_stopped_while_a_month_is_missing_loses_nothing(stocked, frame,
     assert fares(stocked) == MERGED_FARES
 
 
+def test_recovery_alone_puts_back_the_month_that_a_stopped_merge_lost(stocked, frame, zones):
+    with stopping_mid_overwrite(stocked.silver, "2024-03"):
+        merge_batch(stocked, frame(*BATCH), zones, "april")
+    stocked.recover()
+    assert values(stocked.silver.read(["2024-03"]), "fare_amount") == [3.0, 4.0]
+
+
+@pytest.mark.usefixtures("either_join")
+def test_trips_match_whichever_side_of_a_month_is_larger(stocked, frame, zones):
+    fuller_january = trips(3, "2024-01-15", fare_amount=7.0)
+    merge = merge_batch(stocked, frame(*fuller_january, BATCH[1]), zones, "mixed")
+    assert values(silver_with_actions(stocked, merge), "fare_amount", "merge_action") == [
+        (2.0, "kept"),
+        (4.0, "kept"),
+        (7.0, "inserted"),
+        (7.0, "inserted"),
+        (7.0, "replaced"),
+        (30.0, "replaced"),
+    ]
+
+
+def test_an_added_column_is_typed_without_opening_other_months(stocked, frame, zones):
+    data_files(stocked.silver, "2024-01")[0].write_text("made unreadable for the test")
+    merge_batch(stocked, frame(trip("2024-04-01")).withColumn("Seats", F.lit(4)), zones, "a")
+    halves = frame(*trips(2, "2024-04-02")).withColumn("seats", F.second(PICKUP) / 2 + 6)
+    merge_batch(stocked, halves, zones, "b")
+    assert stocked.added_columns() == {"Seats": "int"}
+    stocked.register_views()
+    april = stocked.spark.sql("SELECT Seats FROM silver WHERE pickup_month = '2024-04'")
+    assert values(april, "Seats") == [4, 6, None]
+
+
 def test_a_failed_gate_stops_a_merge(stocked, frame, zones):
     before = data_files(stocked.silver)
+    lax = STANDARD_POLICY.without_rule("invalid_fare")
     with pytest.raises(GateError):
-        merge_batch(stocked, frame(*BATCH), zones, "x", STANDARD_POLICY.without_rule("invalid_fare"))
+        merge_batch(stocked, frame(*BATCH), zones, "april", lax)
     assert data_files(stocked.silver) == before
 
 
@@ -88,6 +124,12 @@ def test_refreshed_gold_equals_a_full_rebuild(stocked, frame, zones, has_gold):
     assert stocked.tip_rates.read().collect() == tip_rates(stocked.silver.read()).collect()
 
 
+def test_a_refresh_brings_back_the_months_that_gold_had_left_out(stocked, frame, zones):
+    rebuild_gold(stocked, ["2024-03"])
+    refresh_gold(stocked, merge_batch(stocked, frame(trip("2024-02-20")), zones, "late").batch)
+    assert stocked.daily_metrics.read().collect() == daily_metrics(stocked.silver.read()).collect()
+
+
 def test_a_refresh_does_not_read_untouched_months(stocked, frame, zones):
     rebuild_gold(stocked)
     data_files(stocked.silver, "2024-01")[0].write_text("made unreadable for the test")

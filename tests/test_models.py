@@ -1,12 +1,15 @@
 """Models against closed-form answers and on trips that they have not seen."""
 
+import itertools
 import random
 from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import LinearRegression
 
+from farehouse.models.additive import CELL_WEIGHT, AdditiveModel
 from farehouse.models.anomalies import AnomalyModel
 from farehouse.models.demand import forecast_errors, forecast_week
 from farehouse.models.duration import DurationModel
@@ -57,6 +60,22 @@ def test_a_tariff_that_the_trips_do_not_determine_is_null(frame, miles):
     assert tuple(fit) == ("2024-01", 3, None, None, None, None)
 
 
+def test_an_additive_model_recovers_the_terms_behind_its_cells(spark):
+    days, areas = {"weekday": 0.0, "weekend": 2.0}, {"a": -1.0, "b": 0.0, "c": 4.0}
+    cells = spark.createDataFrame(
+        [
+            (day, area, "only", miles, 5 + days[day] + areas[area] + 3 * miles, 1)
+            for day, area, miles in itertools.product(days, areas, (1.0, 2.0))
+        ],
+        "day string, area string, fleet string, miles double, label double, trips int",
+    )
+    estimator = LinearRegression(weightCol=CELL_WEIGHT, regParam=1e-8)
+    model = AdditiveModel.fit(cells, ["day", "fleet", "area"], ["miles"], estimator)
+    assert model.effects["area"]["c"] - model.effects["area"]["a"] == pytest.approx(5)
+    for label, score in cells.select("label", model.score()).collect():
+        assert score == pytest.approx(label)
+
+
 def test_durations_beat_the_training_median_on_unseen_trips(spark, sample_folder, history, unseen):
     scored = models.trip_duration_model(spark, sample_folder).toArrow().to_pandas()
     assert sorted(scored.surrogate_key) == sorted(unseen.surrogate_key)

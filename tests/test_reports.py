@@ -2,14 +2,22 @@
 
 from datetime import date, datetime
 
-from farehouse.operators.cleaning import clean_trips
+import pytest
+
+from farehouse.operators.cleaning import clean_trips, rejected_rows
 from farehouse.operators.percentiles import exact_percentiles
 from farehouse.quality.profile import distribution_drift, profile_columns
 from farehouse.quality.reconcile import reconcile_daily_metrics
 from farehouse.quality.rejects import reject_alerts
-from farehouse.quality.repeats import repeated_keys
+from farehouse.quality.repeats import (
+    fare_reversals,
+    late_arrivals,
+    near_reversals,
+    net_revenue,
+    repeated_keys,
+)
 from farehouse.reports import marts, revenue, routes, star, traffic
-from tests.builders import trip, trips, values
+from tests.builders import APRIL, FEBRUARY, JANUARY, trip, trips, values
 
 
 def test_rates_are_ratios_of_sums(frame, zones):
@@ -20,7 +28,8 @@ def test_rates_are_ratios_of_sums(frame, zones):
 
 
 def test_a_zero_divisor_gives_null_instead_of_an_error(frame, zones):
-    silver = zones.with_pickup_borough(clean_trips(frame(trip(trip_distance=0.0, total_amount=0.0))))
+    rows = frame(trip(trip_distance=0.0, total_amount=0.0))
+    silver = zones.with_pickup_borough(clean_trips(rows))
     assert marts.daily_metrics(silver).first().avg_fare_per_mile is None
     assert marts.tip_rates(silver).first().tip_rate_pct is None
 
@@ -83,6 +92,27 @@ def test_deliveries_of_a_key_are_counted_however_far_apart(frame):
     assert values(audit, "copies", "deliveries", "variants", "collision") == [(6, 5, 1, False)]
 
 
+@pytest.mark.usefixtures("either_join")
+def test_a_ride_nets_to_its_highest_total_that_was_not_reversed(frame):
+    versions = [trip(total_amount=total) for total in (None, 15.0, 16.0, 18.0)]
+    reversal = trip(fare_amount=-10.0, total_amount=-18.0)
+    raw = frame(*versions, reversal, reversal, trip(seconds=1, total_amount=18.0))
+    rejected, silver = rejected_rows(raw), clean_trips(raw)
+    assert net_revenue(rejected, silver).first()[1:] == (5, 1, 2, 2, 67.0, 18.0, 15.0, 34.0)
+    among_fewer = fare_reversals(rejected, near_reversals(silver, rejected)).collect()
+    assert among_fewer == fare_reversals(rejected, silver).where("reversed_key > ''").collect()
+
+
+def test_a_trip_is_new_in_an_early_delivery_and_resent_in_its_own(frame):
+    sent_in = (JANUARY, FEBRUARY, FEBRUARY, APRIL)
+    report = late_arrivals(frame(*(trip("2024-02-01", file_month=month) for month in sent_in)))
+    assert values(report, "months_late", "row_count", "new_trips", "resent_trips") == [
+        (-1, 1, 1, 0),
+        (0, 2, 0, 1),
+        (2, 1, 0, 1),
+    ]
+
+
 def test_the_profile_tells_neighbouring_large_ids_apart(frame):
     rows = frame(trip(VendorID=2**60), trip(VendorID=2**60 + 1))
     assert profile_columns(rows, {"VendorID": "bigint"}).first().distinct_count == 2
