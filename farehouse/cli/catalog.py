@@ -8,6 +8,7 @@ from farehouse.models.zone_clusters import cluster_zones
 from farehouse.operators.cleaning import valid_rows, with_key, with_time_columns
 from farehouse.operators.gates import gate_report
 from farehouse.plans.gold import refresh_gold
+from farehouse.plans.star import StarSchema
 from farehouse.quality import deliveries, estimates, layers, profile, reconcile, rejects, repeats
 from farehouse.quality.zones import borough_gaps, repeated_id_impact
 from farehouse.reports import marts, network, revenue, routes, traffic
@@ -74,6 +75,7 @@ LAKE_REPORTS = {
     "reconcile": lambda r: reconcile.reconcile_daily_metrics(
         r.lake.daily_metrics.read(), r.lake.silver.read()
     ),
+    "borough-flows": lambda r: StarSchema(r.lake).borough_flows(),
     "live-revenue": lambda r: DAILY_REVENUE.read(r.lake).orderBy("pickup_date"),
     "live-demand": lambda r: sliding_demand(ZONE_PICKUPS.read(r.lake)),
     "live-outcomes": lambda r: monitor.outcome_counts(r.lake),

@@ -117,12 +117,14 @@ def gold(request: Request) -> None:
     rebuild_gold(request.lake)
 
 
-def star(request: Request) -> DataFrame:
-    """Publish the star schema of stored Silver, and report the traffic between boroughs."""
+def star(request: Request) -> None:
+    """Publish the star schema of stored Silver, or refresh some of its months."""
     request.lake.recover()
-    schema = StarSchema(request.lake)
-    schema.publish(fact_trip(request.lake.silver.read()), request.zones.zones)
-    return schema.borough_flows()
+    schema, fact = StarSchema(request.lake), fact_trip(request.silver)
+    if request.options.months:
+        schema.refresh(fact, request.zones)
+    else:
+        schema.publish(fact, request.zones.zones)
 
 
 def report(request: Request) -> DataFrame:

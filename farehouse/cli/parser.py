@@ -59,7 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--target-mb", type=int, default=128, help="target file size (default: %(default)s)"
     )
     command(commands.gold, _lake)
-    command(commands.star, _lake, _required_zones, _result)
+    command(commands.star, _lake, _required_zones, _months)
     command(commands.report, _lake, _one_of(catalog.REPORTS), _months, _result)
     command(commands.forecast, _lake, _required_zones, _result).add_argument(
         "week", type=date.fromisoformat, help="its first day, as yyyy-mm-dd"

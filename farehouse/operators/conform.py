@@ -73,6 +73,13 @@ def conform(raw: DataFrame, delivery: str = "the delivery") -> DataFrame:
     return raw.selectExpr(*known, *(quoted(name) for name in fields if name not in TRIP_COLUMNS))
 
 
+def is_conformed(rows: DataFrame) -> bool:
+    """Whether `conform` would accept these rows and leave them as they are."""
+    fields = _by_standard_name(rows.schema)
+    known = [(name, kind) for name, kind in TRIP_COLUMNS.items() if name in fields]
+    return REQUIRED_COLUMNS.keys() <= fields.keys() and rows.dtypes[: len(known)] == known
+
+
 def with_types(rows: DataFrame, types: Columns) -> DataFrame:
     """Convert the columns that `types` names, in any letter case, as `conform` would."""
     wanted = {name.lower(): (name, kind) for name, kind in types.items()}

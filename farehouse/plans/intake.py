@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.clock import month_label
 from farehouse.functions.identity import trip_bucket
 from farehouse.operators.cleaning import rejected_rows, valid_rows, with_key, with_time_columns
-from farehouse.operators.conform import conform, with_types
+from farehouse.operators.conform import conform, is_conformed, with_types
 from farehouse.operators.gates import GateError, enforce_gates
 from farehouse.operators.rules import STANDARD_POLICY, Policy
 from farehouse.operators.zones import ZoneLookup
@@ -27,7 +27,7 @@ def prepare(lake: Lake, raw: DataFrame) -> DataFrame:
     cannot be read as one table.
     """
     lake.recover()
-    rows = conform(raw)
+    rows = raw if is_conformed(raw) else conform(raw)
     added = {name: kind for name, kind in rows.dtypes if name not in TRIP_COLUMNS}
     return with_types(rows, lake.adopt_columns(added)) if added else rows
 

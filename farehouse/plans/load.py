@@ -146,12 +146,9 @@ def load_months(
 def backfill_month(
     lake: Lake, raw: DataFrame, zones: ZoneLookup, month: date, policy: Policy = STANDARD_POLICY
 ) -> Batch:
-    """Rebuild one Silver month from all raw deliveries, whichever of them holds its trips.
-
-    The month's bounds reach the Parquet scan, which skips row groups outside them.
-    """
+    """Rebuild one Silver month from all raw deliveries, whichever of them holds its trips."""
     picked_up_then = prepare(lake, raw).where(in_month(month).holds())
-    return _replace_months(lake, admit(picked_up_then, zones, policy))
+    return _replace_months(lake, admit(_skipping_other_deliveries(picked_up_then), zones, policy))
 
 
 def replace_quarantine(lake: Lake, rejects: DataFrame) -> None:
@@ -165,3 +162,14 @@ def replace_quarantine(lake: Lake, rejects: DataFrame) -> None:
 def _replace_months(lake: Lake, batch: Batch) -> Batch:
     lake.silver.replace_partitions(batch.trips(), as_arranged)
     return replace(batch, replaced_months=True)
+
+
+def _skipping_other_deliveries(rows: DataFrame) -> DataFrame:
+    """The same rows, read without the deliveries that a narrow first scan finds none of them in.
+
+    Spark skips Parquet row groups by a date, but not by a wall-clock time such as the pickup.
+    """
+    if "file_month" not in rows.columns:
+        return rows
+    holders = [month for (month,) in rows.select("file_month").dropna().distinct().collect()]
+    return rows.where(F.col("file_month").isin(holders) | F.isnull("file_month"))

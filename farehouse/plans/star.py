@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from farehouse.functions.clock import month_label
-from farehouse.operators.frames import empty_frame
+from farehouse.operators.frames import empty_frame, union_all
 from farehouse.operators.gates import enforce_foreign_keys, enforce_primary_key
+from farehouse.operators.zones import ZoneLookup
 from farehouse.parallel import run_together
 from farehouse.reports import star
 from farehouse.schema import KEY, MONTH, ROUTE, SILVER_COLUMNS, ZONE_COLUMNS, ZONE_ID
@@ -36,24 +37,47 @@ class StarSchema:
 
         run_together(fact.sparkSession, checked_zones, checked_calendar)
 
+    def refresh(self, fact: DataFrame, zones: ZoneLookup) -> None:
+        """Replace the pickup months that `fact` holds in full, without reading the others.
+
+        A key includes the pickup time, so it cannot repeat across months. Both dimensions are
+        extended first, and every key thus resolves wherever the job stops.
+        """
+        enforce_primary_key(fact, KEY)
+
+        def extend_zones() -> None:
+            self.dim_zone.recover()
+            known = self.dim_zone.read().select(ZONE_ID, ZONE_ID).toDF(*ROUTE)
+            self.dim_zone.rewrite(star.dim_zone(union_all([fact, known]), zones.zones))
+
+        def extend_calendar() -> None:
+            self.dim_datetime.recover()
+            known = self.dim_datetime.read().select("date_id", "date_id").toDF(*star.FACT_DATES)
+            self.dim_datetime.rewrite(star.dim_datetime(union_all([fact, known])))
+
+        run_together(fact.sparkSession, extend_zones, extend_calendar)
+        self.fact_trip.replace_partitions(_by_month(fact), as_arranged)
+
     def publish_fact(self, fact: DataFrame) -> DataFrame:
         """Check the keys of `fact_trip` rows, then read them again to replace the table.
 
         The rows are not shuffled, so the table's files follow those that they come from.
         """
         enforce_primary_key(fact, KEY)
-        self.fact_trip.replace(fact.withColumn(MONTH, month_label("pickup_date_id")), as_arranged)
+        self.fact_trip.replace(_by_month(fact), as_arranged)
         return self.fact_trip.read().drop(MONTH)
 
     def publish_zones(self, fact: DataFrame, zones: DataFrame) -> DataFrame:
         """Check that zone ids are unique, replace the zone dimension and return it."""
         dimension = stash(star.dim_zone(fact, zones))
         enforce_primary_key(dimension, ZONE_ID)
+        self.dim_zone.recover()
         self.dim_zone.replace(dimension)
         return self.dim_zone.read()
 
     def publish_calendar(self, fact: DataFrame) -> DataFrame:
         """Replace the calendar dimension and return it."""
+        self.dim_datetime.recover()
         self.dim_datetime.replace(star.dim_datetime(fact))
         return self.dim_datetime.read()
 
@@ -61,3 +85,7 @@ class StarSchema:
         """Traffic between boroughs, from the three stored tables."""
         tables = (self.fact_trip, self.dim_zone, self.dim_datetime)
         return star.borough_flows(*(table.read() for table in tables))
+
+
+def _by_month(fact: DataFrame) -> DataFrame:
+    return fact.withColumn(MONTH, month_label("pickup_date_id"))

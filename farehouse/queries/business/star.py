@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.functions.identity import lacks_an_id
 from farehouse.operators.cleaning import best_reports, clean_trips, valid_rows, with_key
+from farehouse.plans.merge import merge_batch
 from farehouse.plans.star import StarSchema
-from farehouse.queries.dataset import Dataset
+from farehouse.queries.dataset import APRIL, Dataset
 from farehouse.reports.star import fact_trip
 from farehouse.sources.scratch import stash
 
@@ -42,5 +43,16 @@ def star_borough_flows(spark: SparkSession, folder: str) -> DataFrame:
     return star.borough_flows()
 
 
+def star_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Borough-to-borough traffic after merging April and refreshing only its months of the star."""
+    data = Dataset(spark, folder)
+    lake = data.lake_with_silver(data.history)
+    star = StarSchema(lake)
+    star.publish(fact_trip(lake.silver.read()), data.zones.zones)
+    changed = merge_batch(lake, data.april, data.zones, batch_id=APRIL).batch.months
+    star.refresh(fact_trip(lake.silver.read(changed)), data.zones)
+    return star.borough_flows()
+
+
 def _fact(data: Dataset) -> DataFrame:
     return fact_trip(clean_trips(data.history))

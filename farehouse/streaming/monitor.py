@@ -1,6 +1,9 @@
 """Watch a feed's quality: set bad rows aside as they arrive, and count every outcome."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +18,7 @@ ACCEPTED = "accepted"
 MONITORED_POLICY = STANDARD_POLICY.with_rule(IN_DELIVERY_MONTH)
 
 _COUNT_COLUMNS = {"file_month": "date", "outcome": "string", "row_count": "bigint"}
+_COUNTER_PARTITIONS = 2
 
 
 def route_rejects(feed: TripFeed, lake: Lake, policy: Policy = MONITORED_POLICY) -> StreamingQuery:
@@ -40,7 +44,8 @@ def count_outcomes(feed: TripFeed, lake: Lake, policy: Policy = MONITORED_POLICY
     def handle(counts: DataFrame, _: str) -> None:
         _counts_table(lake).replace(counts)
 
-    return feed.start(lake, "outcome_counts", running_counts, handle, mode="complete")
+    with _state_partitions(running_counts.sparkSession, _COUNTER_PARTITIONS):
+        return feed.start(lake, "outcome_counts", running_counts, handle, mode="complete")
 
 
 def outcome_counts(lake: Lake) -> DataFrame:
@@ -50,3 +55,15 @@ def outcome_counts(lake: Lake) -> DataFrame:
 
 def _counts_table(lake: Lake) -> Table:
     return lake.table("live/outcome_counts", _COUNT_COLUMNS, sorted_by=["file_month", "outcome"])
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """A stream keeps a state store for each shuffle partition that the session has at its start."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from farehouse.cli import catalog, main
+from farehouse.plans.star import StarSchema
 from farehouse.sources.lake import Lake
 from farehouse.sources.landing import Landing
 from tests.builders import FEBRUARY, deliver, trip, values
@@ -143,6 +144,9 @@ def test_a_month_is_loaded_repaired_and_maintained(lake, landing, tmp_path):
     run("restate", lake.root, "--zones", tmp_path / "revised.csv")
     assert values(lake.tip_rates.read(), "valid_pu_borough") == ["Port", "Port"]
     assert run("compact", lake.root) == run("star", lake.root, "--zones", landing.zone_csv) == 0
+    run("load-month", landing.location, lake.root, "2024-02")
+    run("star", lake.root, "--zones", landing.zone_csv, "--months", "2024-02")
+    assert StarSchema(lake).fact_trip.read().count() == gold_trips(lake) == 4
 
 
 def test_a_missing_zone_lookup_is_refused(lake, landing, caplog):

@@ -12,6 +12,7 @@ from farehouse.operators.conform import (
     conform,
     layout_changes,
 )
+from farehouse.plans.intake import prepare
 from farehouse.schema import TRIP_COLUMNS
 from tests.builders import trip, values
 
@@ -39,6 +40,12 @@ def test_every_kind_of_change_is_reported(drifted, caplog):
     assert all(change in caplog.text for change in changes)
 
 
+def test_a_load_reports_drift_once(lake, drifted, caplog):
+    assert prepare(lake, conform(drifted, "may")).dtypes == conform(drifted, "june").dtypes
+    prepare(lake, drifted)
+    assert [record.args[0] for record in caplog.records] == ["may", "june", "the delivery"]
+
+
 def test_a_trip_keeps_its_key_when_amounts_become_decimals(frame, drifted):
     assert values(conform(drifted), surrogate_key()) == values(frame(trip()), surrogate_key())
 

@@ -128,6 +128,12 @@ def test_a_backfill_repairs_the_month_that_a_stray_replaced(lake, frame, zones):
     assert data_files(lake.silver, "2024-04") == april_files
 
 
+def test_a_backfill_finds_trips_whose_delivery_is_unknown(lake, frame, zones):
+    raw = frame(*IN_MARCH, *IN_APRIL, STRAY | {"file_month": None})
+    for rows in (raw, raw.drop("file_month")):
+        assert backfill_month(lake, rows, zones, MARCH).valid_rows == 4
+
+
 def test_gold_forgets_the_days_that_a_replaced_month_no_longer_has(lake, frame, zones):
     load_silver(lake, frame(*IN_MARCH, *IN_APRIL), zones)
     rebuild_gold(lake)

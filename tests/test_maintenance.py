@@ -143,3 +143,18 @@ def test_a_star_table_with_bad_keys_is_not_published(lake, frame, zones):
     with pytest.raises(GateError, match="LocationID"):
         star.publish_zones(fact, zones.zones.union(zones.zones))
     assert (star.fact_trip.read().count(), star.dim_zone.read().count()) == (2, len(ZONES))
+
+
+def test_a_star_refresh_keeps_other_months_and_all_that_they_refer_to(lake, frame, zones):
+    star = StarSchema(lake)
+    star.publish(fact_trip(clean_trips(frame(trip("2024-01-31", route=(1, 777))))), zones.zones)
+    data_files(star.fact_trip, "2024-01")[0].write_text("made unreadable for the test")
+    february = fact_trip(clean_trips(frame(trip("2024-02-02 23:55:00", route=(888, None)))))
+    with stopping_at(star.dim_datetime, "_overwrite"):
+        star.refresh(february, zones)
+    for _ in range(2):
+        star.refresh(february, zones)
+    assert star.fact_trip.partitions() == ["2024-01", "2024-02"]
+    assert star.fact_trip.read(["2024-02"]).count() == 1
+    assert values(star.dim_zone.read(), "LocationID") == [1, 2, 3, 4, 777, 888]
+    assert [day.day for day in values(star.dim_datetime.read(), "date_id")] == [31, 1, 2, 3]

@@ -116,6 +116,15 @@ def test_the_monitor_counts_and_quarantines_each_row_once(lake, landing, feed):
     assert outcomes == ["invalid_fare", "out_of_month"]
 
 
+def test_the_counters_state_does_not_follow_the_sessions_shuffle_width(spark, lake, landing, feed):
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    deliver(landing, "a", trip())
+    query = monitor.count_outcomes(feed, lake)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions < int(width)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == width
+
+
 def test_bounded_dedup_quarantines_what_lies_beyond_the_horizon(lake, landing, feed):
     recent, old = trip("2024-01-25"), trip("2024-01-24")
     deliver(landing, "january", recent, old, YEARS_AHEAD)
