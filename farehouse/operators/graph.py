@@ -104,7 +104,7 @@ def _look_ahead(state: DataFrame, stride: DataFrame) -> DataFrame:
 
 
 def _onward_legs(links: DataFrame) -> DataFrame:
-    """Where a path may go from its `target`: an `improved` one along any link, and all nowhere."""
+    """The legs from a path's `target`: an empty one that keeps it, and if `improved` each link."""
     along_links = links.toDF("target", "beyond", "leg").withColumn("improved", F.lit(True))
     staying = (
         links.select("target")

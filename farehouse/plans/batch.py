@@ -71,10 +71,13 @@ class Batch:
             return in_months("pickup_date", self.months)
         return _picked_up_on(self.days)
 
+    def on(self, days: Sequence[Day]) -> Batch:
+        """The part of the batch that was picked up on some of its days."""
+        return replace(self, valid=self.valid.where(_picked_up_on(days)), days=days)
+
     def within(self, months: Collection[str]) -> Batch:
         """The part of the batch that was picked up in some months."""
-        days = [day for day in self.days if day.month in months]
-        return replace(self, valid=self.valid.where(_picked_up_on(days)), days=days)
+        return self.on([day for day in self.days if day.month in months])
 
     def reports(self) -> DataFrame:
         """The valid rows without derived columns, safe to shuffle by key.

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.clock import on_dates
 from farehouse.functions.identity import KEY_COLUMNS, same_trip, standing, trip_identity
 from farehouse.operators.cleaning import without_trips
 from farehouse.operators.frames import broadcast_if_small, empty_frame, small_frame, union_all
@@ -21,7 +22,7 @@ from farehouse.operators.zones import ZoneLookup
 from farehouse.parallel import run_together
 from farehouse.plans.batch import Batch
 from farehouse.plans.intake import admit, prepare
-from farehouse.schema import MONTH, SILVER_COLUMNS, TRIP_COLUMNS
+from farehouse.schema import MONTH, PICKUP, SILVER_COLUMNS, TRIP_COLUMNS
 from farehouse.sources.lake import Lake
 from farehouse.sources.tables import as_arranged
 
@@ -52,7 +53,10 @@ class OnMatch(Enum):
 
 @dataclass(frozen=True)
 class MergePlan:
-    """The stored trips that a batch `matches`, each `replaced` or `kept`, and counts by month."""
+    """The stored trips that a batch `matches`, and how many per month are `replaced` or `kept`.
+
+    `stored` counts the trips that Silver held on each of the batch's dates.
+    """
 
     batch: Batch
     matches: DataFrame
@@ -137,18 +141,11 @@ def plan_merge(lake: Lake, batch: Batch, on_match: OnMatch = OnMatch.REPLACE) ->
 
     They are kept as `silver/last_merge`, and stay readable until the next merge is planned.
     """
-    stored = _stored_rows(lake, batch.months)
+    stored = _stored_rows(lake, batch)
     if not stored:
         return MergePlan(batch, empty_frame(lake.spark, _MATCH_COLUMNS))
 
-    # A delivery has few trips for past months, and its own month has few stored ones. Matching
-    # the two kinds of month apart gives each join a small side.
-    past = {month for month in stored if batch.valid_rows_by_month[month] <= stored[month]}
-    found = [
-        _matches(lake, batch.within(months), sum(stored[month] for month in months), on_match)
-        for months in (past, stored.keys() - past)
-        if months
-    ]
+    found = [_matches(lake, part, stored, on_match) for part in _overlaps(batch, stored)]
     matches = lake.save("silver/last_merge", union_all(found))
     counts = matches.groupBy(ACTION, MONTH).count().collect()
     replaced, kept = (
@@ -179,30 +176,48 @@ def apply_merge(lake: Lake, plan: MergePlan) -> Merge:
 
     steps = [step for step, months in ((correct, corrected), (extend, extended)) if months]
     run_together(lake.spark, *steps)
-    return Merge(plan, inserted=_stored_rows(lake, plan.batch.months) - plan.stored)
+
+    gained, inserted = _stored_rows(lake, plan.batch) - plan.stored, Counter()
+    for day in plan.batch.days:
+        inserted[day.month] += gained[day.date]
+    return Merge(plan, inserted)
 
 
 def silver_with_actions(lake: Lake, merge: Merge) -> DataFrame:
-    """Stored Silver with what the last merge did to each trip. Only its months are joined."""
-    touched = merge.batch.months
-    actions = (
-        union_all([merge.batch.valid.select(*KEY_COLUMNS), merge.plan.matches])
-        .groupBy(trip_identity())
-        .agg(F.bool_or(F.col(ACTION) == REPLACED).alias("is_replaced"))
-    )
-    action = F.when(F.isnull("is_replaced"), INSERTED).when(F.col("is_replaced"), REPLACED)
-    sent = broadcast_if_small(actions.withColumn(ACTION, action), merge.batch.valid_rows)
-    marked = (
-        lake.silver.read(touched)
-        .alias("stored")
-        .join(sent.alias("sent"), same_trip("stored", "sent"), "left")
-        .select("stored.*", ACTION)
-    )
-    untouched = lake.silver.read(set(lake.silver.partitions()).difference(touched))
-    return union_all([marked, untouched]).fillna(KEPT, ACTION)
+    """Stored Silver with what the last merge did to each trip.
+
+    Only the dates that had both stored and new trips are joined. On any other, the date tells.
+    """
+    plan = merge.plan
+    mixed = [_with_actions(lake, part, plan.matches) for part in _overlaps(plan.batch, plan.stored)]
+    others = lake.silver.read().where(~on_dates("pickup_date", plan.stored))
+    by_date = others.withColumn(ACTION, F.when(plan.batch.touches_date(), INSERTED))
+    return union_all([by_date, *mixed]).fillna(KEPT, ACTION)
+
+
+def _overlaps(batch: Batch, stored: Counter[str]) -> list[Batch]:
+    """The batch on dates that have stored trips, in two parts by which side has fewer rows.
+
+    A delivery has few trips for past days, and few are stored for its own. Joining the two kinds
+    of day apart gives each join a small side.
+    """
+    past = [day for day in batch.days if stored[day.date] >= day.rows]
+    own = [day for day in batch.days if 0 < stored[day.date] < day.rows]
+    return [batch.on(days) for days in (past, own) if days]
+
+
+def _with_actions(lake: Lake, batch: Batch, matches: DataFrame) -> DataFrame:
+    """The stored trips of a merged batch's dates, marked where it inserted or replaced them."""
+    matched = matches.withColumn("pickup_date", F.to_date(PICKUP)).where(batch.touches_date())
+    is_replaced = F.bool_or(F.col(ACTION) == REPLACED)
+    action = F.when(is_replaced.isNull(), INSERTED).when(is_replaced, REPLACED)
+    actions = union_all([batch.valid, matched]).groupBy(trip_identity()).agg(action.alias(ACTION))
+    sent = broadcast_if_small(actions, batch.valid_rows).alias("sent")
+    stored = lake.silver.read(batch.months).where(batch.touches_date()).alias("stored")
+    return stored.join(sent, same_trip("stored", "sent"), "left").select("stored.*", ACTION)
 
 
-def _matches(lake: Lake, batch: Batch, stored_rows: int, on_match: OnMatch) -> DataFrame:
+def _matches(lake: Lake, batch: Batch, by_date: Counter[str], on_match: OnMatch) -> DataFrame:
     """The key columns, month and action of each stored trip that the batch reports again.
 
     The smaller side is broadcast if it fits, and the other is then never shuffled.
@@ -213,6 +228,7 @@ def _matches(lake: Lake, batch: Batch, stored_rows: int, on_match: OnMatch) -> D
     candidates = lake.silver.read(batch.months, columns=TRIP_COLUMNS).where(batch.touches_date())
     stored = candidates.select(*KEY_COLUMNS, MONTH, *rank)
     sent = batch.reports().select(*KEY_COLUMNS, *rank)
+    stored_rows = sum(by_date[day.date] for day in batch.days)
     if batch.valid_rows <= stored_rows:
         sent = broadcast_if_small(sent, batch.valid_rows)
     else:
@@ -225,6 +241,8 @@ def _matches(lake: Lake, batch: Batch, stored_rows: int, on_match: OnMatch) -> D
     )
 
 
-def _stored_rows(lake: Lake, months: list[str]) -> Counter[str]:
-    """Silver's rows in some months, which Parquet's footers give without reading a column."""
-    return Counter(dict(lake.silver.read(months).groupBy(MONTH).count().collect()))
+def _stored_rows(lake: Lake, batch: Batch) -> Counter[str]:
+    """Silver's rows on each of a batch's dates that has any."""
+    stored = lake.silver.read(batch.months).where(batch.touches_date())
+    counts = stored.groupBy("pickup_date").count().selectExpr("string(pickup_date)", "count")
+    return Counter(dict(counts.collect()))

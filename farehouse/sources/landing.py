@@ -23,8 +23,8 @@ ZONE_FILE_NAME = "taxi_zone_lookup.csv"
 
 # A file's name within the landing folder, which for a part file includes its own folder.
 _FILE_NAME_PATTERN = r"[^/]+\.parquet(?:/[^/]+)?$"
-# Group 1 is the delivery's name and group 2 its month.
-_DELIVERY_PATTERN = r"([^/]*?(\d{4}-(?:0[1-9]|1[0-2])))(?:[_.-][^/]*)?\.parquet(?:/[^/]+)?$"
+# Within such a name, group 1 is the delivery's name and group 2 its month.
+_DELIVERY_PATTERN = r"^([^/]*?((?:19|20)\d\d-(?:0[1-9]|1[0-2])))[_.-]"
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ class Landing:
         else:
             found = empty_frame(self.spark, {"path": "string", "length": "bigint"})
         return found.select(
-            F.regexp_extract("path", _FILE_NAME_PATTERN, 0).alias("file_name"),
+            _file_name("path").alias("file_name"),
             F.col("length").alias("file_bytes"),
             F.coalesce(_name_part("path", 1), F.lit("undated")).alias("delivery_name"),
             _name_part("path", 2).alias("delivery"),
@@ -135,5 +135,9 @@ class Landing:
         )
 
 
+def _file_name(path: str) -> Column:
+    return F.regexp_extract(path, _FILE_NAME_PATTERN, 0)
+
+
 def _name_part(path: str, group: int) -> Column:
-    return F.nullif(F.regexp_extract(path, _DELIVERY_PATTERN, group), F.lit(""))
+    return F.nullif(F.regexp_extract(_file_name(path), _DELIVERY_PATTERN, group), F.lit(""))

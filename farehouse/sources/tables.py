@@ -34,7 +34,7 @@ def as_arranged(rows: DataFrame) -> DataFrame:
 
 
 class UnfinishedRewriteError(RuntimeError):
-    """A stopped rewrite must be completed with `recover` before the table changes again."""
+    """A stopped rewrite must be settled with `recover` before the table changes again."""
 
 
 class StoredTable(ABC):

@@ -51,6 +51,14 @@ def test_each_delivery_is_conformed_on_its_own_and_dated_by_its_name(landing):
     assert values(landing.read_month(FEBRUARY), "payment_type") == [2]
 
 
+def test_the_number_of_a_part_file_is_not_taken_for_a_month(landing):
+    (Path(landing.location) / "export.parquet").mkdir()
+    for name in ("export.parquet/part-2001-01", "part-0000-01", "yellow_2024-02_part-2001-01"):
+        deliver(landing, name, trip())
+    found = [(each.name, each.month, len(each.files)) for each in landing.deliveries()]
+    assert found == [("undated", None, 2), ("yellow_2024-02", FEBRUARY, 1)]
+
+
 def test_one_delivery_without_a_required_column_is_refused(landing):
     deliver(landing, "yellow_2024-01", trip())
     incomplete = trip_table([trip()]).drop_columns("fare_amount")
