@@ -15,6 +15,7 @@ from farehouse.schema import (
     SILVER_COLUMNS,
     TIP_RATES_COLUMNS,
     TRIP_COLUMNS,
+    VERDICT_COLUMNS,
     Columns,
 )
 from farehouse.sources.location import Location
@@ -89,9 +90,14 @@ class Lake:
     def register_views(self) -> None:
         """Offer each layer, as stored now, to `spark.sql` under its name."""
         delivered = {**TRIP_COLUMNS, **self.added_columns()}
-        for name, table in self.layers.items():
-            holds_trips = isinstance(table, PartitionedTable)
-            rows = table.read(columns=delivered) if holds_trips else table.read()
+        judged = delivered | dict.fromkeys(VERDICT_COLUMNS, "string")
+        views = {
+            "quarantine": self.quarantine.read(columns=judged),
+            "silver": self.silver.read(columns=delivered),
+            "daily_metrics": self.daily_metrics.read(),
+            "tip_rates": self.tip_rates.read(),
+        }
+        for name, rows in views.items():
             rows.createOrReplaceTempView(name)
 
     def _staging(self, name: str) -> Location:

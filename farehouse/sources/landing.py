@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 ZONE_FILE_NAME = "taxi_zone_lookup.csv"
 
 # A file's name within the landing folder, which for a part file includes its own folder.
-_FILE_NAME_PATTERN = r"[^/]+\.parquet(?:/[^/]+)?$"
+_FILE_NAME_PATTERN = r"/([^/]+\.parquet(?:/[^/]+)?)$"
 # Within such a name, group 1 is the delivery's name and group 2 its month.
 _DELIVERY_PATTERN = r"^([^/]*?((?:19|20)\d\d-(?:0[1-9]|1[0-2])))[_.-]"
 
@@ -135,8 +135,13 @@ class Landing:
         )
 
 
+def named_month(path: str) -> Column:
+    """The first day of the month that the file in a path column is named for, or null."""
+    return _name_part(path, 2).cast("date")
+
+
 def _file_name(path: str) -> Column:
-    return F.regexp_extract(path, _FILE_NAME_PATTERN, 0)
+    return F.regexp_extract(path, _FILE_NAME_PATTERN, 1)
 
 
 def _name_part(path: str, group: int) -> Column:

@@ -106,13 +106,6 @@ class StoredTable(ABC):
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.location.path)
         return reader.parquet(*map(str, folders))
 
-    def _scan_all_columns(self, folders: Sequence[Location]) -> DataFrame:
-        filled = [folder for folder in folders if (folder / "*.parquet").exists()]
-        paths = [folder.path for folder in filled]
-        found = self.spark.read.parquet(*paths, mergeSchema=True).dtypes if paths else []
-        # Reading again with that schema keeps Spark from guessing a type for partition labels.
-        return self._scan(filled, {**dict(found), **self.columns})
-
 
 class Table(StoredTable):
     """An unpartitioned table. With `sorted_by` it is a small summary, kept in one sorted file."""
@@ -131,10 +124,6 @@ class Table(StoredTable):
         """The declared columns of the stored rows. A missing table reads as no rows."""
         return self._scan([self.location] if self.exists() else [], self.columns)
 
-    def read_all_columns(self) -> DataFrame:
-        """Like `read`, with every column that any file has."""
-        return self._scan_all_columns([self.location])
-
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._require_settled()
@@ -179,7 +168,11 @@ class PartitionedTable(StoredTable):
 
     def read_all_columns(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Like `read`, with every column that any file has, at the price of reading each footer."""
-        return self._scan_all_columns(self._select(partitions))
+        filled = [folder for folder in self._select(partitions) if (folder / "*.parquet").exists()]
+        paths = [folder.path for folder in filled]
+        found = self.spark.read.parquet(*paths, mergeSchema=True).dtypes if paths else []
+        # Reading again with that schema keeps Spark from guessing a type for partition labels.
+        return self._scan(filled, {**dict(found), **self.columns})
 
     def replace(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Replace the whole table."""

@@ -4,11 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.schema import TRIP_COLUMNS, Columns, ddl
 from farehouse.sources.lake import Lake
-from farehouse.sources.landing import Landing
+from farehouse.sources.landing import Landing, named_month
 
 BatchHandler = Callable[[DataFrame, str], None]
 """Takes a micro-batch and a label for it that stays the same when the batch is replayed."""
@@ -29,18 +30,20 @@ class TripFeed:
     max_batch_bytes: int = 256 * 1024**3
 
     def rows(self) -> DataFrame:
-        """The streaming DataFrame of raw rows."""
+        """The streaming DataFrame of raw rows. Those without a `file_month` take their file's."""
         entries = self.landing.entries
         # Braces make a pattern even of one file's name, which a stream cannot be given directly.
         pattern = entries.parent / ("{" + entries.name + "}")
-        return (
-            self.landing.spark.readStream.schema(ddl(self.columns))
+        arrived = (
+            self.landing.spark.readStream.schema(ddl({**self.columns, "file_month": "date"}))
             .option("pathGlobFilter", "*.parquet")
             .option("maxBytesPerTrigger", self.max_batch_bytes)
             # By default Spark skips files that are a week older than the newest it has seen.
             .option("maxFileAge", "36500d")
             .parquet(pattern.path)
         )
+        month = F.coalesce("file_month", named_month("_metadata.file_path"))
+        return arrived.withColumn("file_month", month)
 
     def start(
         self, lake: Lake, job: str, stream: DataFrame, handle: BatchHandler, mode: str = "append"

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +12,17 @@ from farehouse.streaming import dedup, monitor
 from farehouse.streaming.counters import DAILY_REVENUE, ZONE_PICKUPS, sliding_demand
 from farehouse.streaming.feed import TripFeed
 from farehouse.streaming.silver import ingest_silver
-from tests.builders import APRIL, FEBRUARY, JANUARY, data_files, deliver, stopping_at, trip, values
+from tests.builders import (
+    APRIL,
+    FEBRUARY,
+    JANUARY,
+    data_files,
+    deliver,
+    stopping_at,
+    trip,
+    trip_table,
+    values,
+)
 
 FILES = {
     "first": [trip(fare_amount=5.0), trip("2024-01-16"), trip(fare_amount=0.0)],
@@ -116,6 +127,18 @@ def test_the_monitor_counts_and_quarantines_each_row_once(lake, landing, feed):
     assert outcomes == ["invalid_fare", "out_of_month"]
 
 
+def test_a_file_without_a_delivery_month_is_dated_by_its_name(lake, landing, feed):
+    undated = trip_table([trip(), trip("2024-02-01")]).drop_columns("file_month")
+    pq.write_table(undated, Path(landing.location) / "yellow_2024-02.parquet")
+    deliver(landing, "yellow_2024-03", trip())
+    monitor.count_outcomes(feed, lake).awaitTermination()
+    assert values(monitor.outcome_counts(lake), "file_month", "outcome") == [
+        (JANUARY, "accepted"),
+        (FEBRUARY, "accepted"),
+        (FEBRUARY, "out_of_month"),
+    ]
+
+
 def test_the_counters_state_does_not_follow_the_sessions_shuffle_width(spark, lake, landing, feed):
     width = spark.conf.get("spark.sql.shuffle.partitions")
     deliver(landing, "a", trip())
