@@ -40,6 +40,11 @@ class Location(os.PathLike):
         """The folder that holds this location."""
         return Location(self.spark, posixpath.dirname(self.path) or ".")
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is here or matches this pattern."""
         return len(self._matches()) > 0

@@ -1,6 +1,7 @@
 """Intermediate results in shared storage, where they outlive any executor."""
 
 import tempfile
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +17,9 @@ def scratch_root(spark: SparkSession) -> Location:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="farehouse-"))
-        folder = context.getCheckpointDir()
+        folder = _single_machine_folder()
     return Location(spark, folder) / "farehouse"
 
 
@@ -39,3 +39,8 @@ def stash_for_join(rows: DataFrame, within: Location | None = None) -> DataFrame
     """`stash` the smaller side of a join, count it, and mark it for broadcast if it is small."""
     stored = stash(rows, within)
     return broadcast_if_small(stored, stored.count())
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="farehouse-")
