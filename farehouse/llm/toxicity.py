@@ -34,6 +34,8 @@ CUE_WORDS = {
     REPORT: "said says wrote called shouted sagte schrieb nannte dit écrit traité dijo llamó",
     THREAT: "kill murder strangle stab hurt töten töte umbringen tuer étrangler matar mataré",
 }
+# A stem such as `idio*` stands for all longer words that start with it, whatever their inflection.
+STEM_LENGTHS = (6, 4)
 _WORD_BYTES = byte_class(rb"[A-Za-z0-9'\x80-\xFF]")
 _CLAUSE_END = byte_class(rb"[.!?;\n]")
 _MARKS_AROUND_WORDS = "'‘’“”„«»¡¿…"
@@ -45,13 +47,13 @@ def learn_insults(
     max_examples: int = 500_000,
     max_terms: int = 10_000,
     min_support: float = 0.005,
-    min_precision: float = 0.4,
+    min_precision: float = 0.5,
 ) -> dict[str, float]:
-    """Words that mark the documents labelled `toxic`, each with the precision that it has.
+    """Words and stems that mark the documents labelled `toxic`, each with its precision.
 
-    A word must occur in `min_support` of the toxic examples, and the lower confidence bound of its
+    A term must occur in `min_support` of the toxic examples, and the lower confidence bound of its
     precision must reach `min_precision`, and clearly exceed the share of toxic examples. At most
-    `max_examples` labels are used, chosen by a hash of their id, and `max_terms` words returned.
+    `max_examples` labels are used, chosen by a hash of their id, and `max_terms` terms returned.
 
     Rows with a null id, label or text teach nothing, an id with several labels is toxic if one says
     so, and repeated documents count each time. Without examples of both kinds nothing is learned.
@@ -64,17 +66,17 @@ def learn_insults(
         return {}
     base_rate = n_toxic / n_examples
     examples = docs.select("doc_id", "text").join(chosen, "doc_id")
-    counts = map_chunks(examples, _count_words, {"word": "string", "n": "int", "toxic": "int"})
+    counts = map_chunks(examples, _count_terms, {"term": "string", "n": "int", "toxic": "int"})
     n, toxic = F.col("n"), F.col("toxic")
     terms = (
-        counts.groupBy("word")
+        counts.groupBy("term")
         .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
         .filter(toxic >= min_support * n_toxic)
         .filter(_wilson_lower_bound(toxic, n) >= max(min_precision, (1 + 3 * base_rate) / 4))
-        .orderBy(toxic.desc(), "word")
+        .orderBy(toxic.desc(), "term")
         .limit(max_terms)
     )
-    return dict(terms.select("word", toxic / (n + 1)).collect())
+    return dict(terms.select("term", toxic / (n + 1)).collect())
 
 
 def score_toxicity(
@@ -82,7 +84,7 @@ def score_toxicity(
 ) -> DataFrame:
     """Add `TOXICITY_COLUMNS`, from the text alone and without a shuffle.
 
-    `insults` gives lower-case words a strength from 0 to 1. A matched clause scores the grammar's
+    `insults` gives lower-case words and stems a strength from 0 to 1. A matched clause scores the grammar's
     weight times the strength of its worst word, and `toxic_clauses` has its character range. A text's
     `score` is the chance that any of its clauses is abusive, and `predicted` is 1 from 0.5 on.
 
@@ -98,17 +100,25 @@ def _wilson_lower_bound(hits: Column, trials: Column, z: float = 2.0) -> Column:
     return (hits + z * z / 2 - spread) / (trials + z * z)
 
 
-def _terms(words: Words) -> pa.Array:
-    """The vocabulary as the lexicon spells it."""
+def _terms(words: Words) -> list[pa.Array]:
+    """The vocabulary as the lexicon spells it, and then as stems of each length."""
     bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _MARKS_AROUND_WORDS)
-    return pc.replace_substring(bare, "’", "'")
+    whole = pc.replace_substring(bare, "’", "'")
+    letters = pc.utf8_length(whole)
+    stems = [
+        pc.if_else(pc.greater(letters, n), pc.utf8_replace_slice(whole, n, 1 << 31, "*"), whole)
+        for n in STEM_LENGTHS
+    ]
+    return [whole, *stems]
 
 
-def _count_words(chunk: pa.RecordBatch) -> dict:
-    """In how many texts each word occurs, and in how many toxic ones."""
+def _count_terms(chunk: pa.RecordBatch) -> dict:
+    """In how many texts each term occurs, and in how many toxic ones."""
     words = split_words(chunk["text"], _WORD_BYTES)
-    terms = _terms(words).dictionary_encode()
-    uses = np.sort(words.owners << 32 | terms.indices.to_numpy()[words.ids])
+    spellings = _terms(words)
+    terms = pa.concat_arrays(spellings).dictionary_encode()
+    numbers = terms.indices.to_numpy().reshape(len(spellings), -1)
+    uses = np.sort(words.owners << 32 | numbers.take(words.ids, axis=1), axis=None)
     owners, term = np.divmod(uses[run_offsets(uses)[:-1]], 1 << 32)
     is_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)
     return {
@@ -130,7 +140,8 @@ class _ClauseScorer:
 
     def score(self, texts: pa.Array) -> dict:
         words = split_words(texts, _WORD_BYTES)
-        entries = pc.index_in(_terms(words), self.terms).fill_null(-1).to_numpy()[words.ids]
+        listed = pc.coalesce(*(pc.index_in(spelling, self.terms) for spelling in _terms(words)))
+        entries = listed.fill_null(-1).to_numpy()[words.ids]
         classes, strengths = self.classes[entries], self.strengths[entries]
         stops = np.searchsorted(words.starts, np.flatnonzero(_CLAUSE_END.take(words.data)))
         edges = np.sort(np.concatenate([words.offsets, stops]))
