@@ -1,5 +1,6 @@
 """Next week's hourly pickups in every zone."""
 
+import logging
 from datetime import date, timedelta
 from statistics import fmean, linear_regression
 
@@ -11,8 +12,10 @@ from farehouse.operators.zones import ZoneLookup
 from farehouse.schema import PICKUP_ZONE, ZONE_ID
 from farehouse.sources.scratch import stash
 
+log = logging.getLogger(__name__)
+
 HOURS_PER_WEEK = 168
-MAX_TREND = 0.2
+DEFAULT_MAX_TREND = 0.2
 
 # The expected trips at which a zone's own counts weigh as much as the broader pattern.
 _DAY_TYPE_PRIOR_TRIPS = 4
@@ -20,13 +23,18 @@ _WEEKDAY_PRIOR_TRIPS = 40
 
 
 def forecast_week(
-    history: DataFrame, zones: ZoneLookup, week_start: date, training_weeks: int = 13
+    history: DataFrame,
+    zones: ZoneLookup,
+    week_start: date,
+    training_weeks: int = 13,
+    max_trend: float = DEFAULT_MAX_TREND,
 ) -> DataFrame:
     """`forecast_trips` for each zone and hour of a week, beside the baseline `last_week_trips`.
 
     Only the training weeks just before `week_start` are used. A zone's trips are spread over the
     week like the city's, then bent towards its own weekday and weekend hours, then towards its own
-    single hours, each time as far as its counts bear out. The city's weekly trend sets the level.
+    single hours, each time as far as its counts bear out. The city's weekly trend sets the level,
+    within `max_trend` of the training weeks' mean; a warning says so if that limit binds.
     """
     first_day = week_start - timedelta(weeks=training_weeks)
     counts = stash(
@@ -57,7 +65,7 @@ def forecast_week(
     return (
         grid.withColumn("expected", city_share * zone_trips)
         .withColumn("expected", expected * day_type_lift)
-        .withColumn("forecast_trips", forecast * _trend(weekly) / len(weekly))
+        .withColumn("forecast_trips", forecast * _trend(weekly, max_trend) / len(weekly))
         .select(ZONE_ID, "hour_start", "last_week_trips", "forecast_trips")
     )
 
@@ -109,10 +117,13 @@ def _lift(seen: Column, expected: Column, prior_trips: int) -> Column:
     return (seen + prior_trips) / (expected + prior_trips)
 
 
-def _trend(weekly: list[int]) -> float:
+def _trend(weekly: list[int], limit: float) -> float:
     """The coming week's trips on a straight line through the past weeks, over their mean."""
     if len(weekly) < 3 or not any(weekly):
         return 1.0
     line = linear_regression(range(len(weekly)), weekly)
     growth = (line.intercept + line.slope * len(weekly)) / fmean(weekly)
-    return min(max(growth, 1 - MAX_TREND), 1 + MAX_TREND)
+    held = min(max(growth, 1 - limit, 0), 1 + limit)
+    if held != growth:
+        log.warning("the trend gives %.2f times a mean week; the forecast uses %.2f", growth, held)
+    return held

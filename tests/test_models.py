@@ -198,3 +198,12 @@ def test_few_trips_of_a_normal_delivery_are_suspicious(spark, sample_folder, apr
     assert sorted(scored.surrogate_key) == sorted(april.surrogate_key)
     assert 0 < scored.is_suspicious.mean() < 0.02
     assert scored[(scored.total_amount < 0) & scored.tip_amount.notna()].is_suspicious.all()
+
+
+def test_a_steep_trend_is_limited_as_asked_and_reported(frame, zones, caplog):
+    weeks = [trips(count, f"2024-03-{day} 08:00:00") for count, day in [(1, 11), (2, 18), (3, 25)]]
+    silver = clean_trips(frame(*(row for week in weeks for row in week)))
+    forecast_week(silver, zones, date(2024, 4, 1), max_trend=1.5)
+    assert "trend" not in caplog.text
+    forecast_week(silver, zones, date(2024, 4, 1))
+    assert "gives 2.00 times a mean week; the forecast uses 1.20" in caplog.text
