@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from farehouse.functions.amounts import from_hundredths, hundredths
 from farehouse.functions.clock import month_label, month_number
 from farehouse.functions.identity import ride_fingerprint, surrogate_key, trip_identity
-from farehouse.operators.cleaning import valid_rows
-from farehouse.operators.frames import fits_broadcast, union_all
+from farehouse.operators.cleaning import best_reports, valid_rows
+from farehouse.operators.frames import union_all
 from farehouse.operators.rules import STANDARD_POLICY, Policy
 from farehouse.schema import DROPOFF, DROPOFF_ZONE, KEY, MONTH, PICKUP, PICKUP_ZONE, ROUTE, VENDOR
-from farehouse.sources.scratch import stash, stash_for_join
+from farehouse.sources.scratch import stash_for_join
 
 RIDE = (VENDOR, PICKUP, DROPOFF, *ROUTE)
 """What a ride is, whatever was charged for it."""
@@ -106,26 +106,17 @@ def amended_totals(trips: DataFrame) -> DataFrame:
     )
 
 
-def near_reversals(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """At least those reports or trips whose ride also has a negative fare among `rejected`.
-
-    While such rides are few enough to broadcast, all other rows are left out without a shuffle.
-    Beyond that every row is kept, and `fare_reversals` finds the same matches among more trips.
-    """
-    negative = rejected.where("fare_amount < 0")
-    rides = stash(negative.select(ride_fingerprint().alias("_ride")).distinct())
-    if not fits_broadcast(rides, rides.count()):
-        return rows
-    return rows.join(F.broadcast(rides), ride_fingerprint() == F.col("_ride"), "left_semi")
-
-
 def fare_reversals(rejected: DataFrame, trips: DataFrame) -> DataFrame:
     """Each distinct negative-fare report, with the key of the Silver trip that it cancels, if any.
 
-    That is the same ride with exactly the opposite fare and total, null matching null. Both sides
-    are unique on those columns before they meet, so the join cannot be skewed.
+    That is the same ride with exactly the opposite fare and total, null matching null. `trips` may
+    be Silver or valid rows with their repeats. Only those of a reversed ride are deduplicated and
+    matched, and both sides are unique on those columns, so the match cannot be skewed.
     """
-    matched = _reversals(rejected).alias("reversal").join(trips.alias("trip"), _cancels(), "left")
+    negative = rejected.where("fare_amount < 0")
+    rides = stash_for_join(negative.select(ride_fingerprint().alias("_ride")).distinct())
+    nearby = best_reports(trips.join(rides, ride_fingerprint() == F.col("_ride"), "left_semi"))
+    matched = _reversals(rejected).alias("reversal").join(nearby.alias("trip"), _cancels(), "left")
     # Keying the few matches after the join keeps every other trip's key out of the shuffle.
     reversed_key = F.when(F.col("trip.fare_amount").isNotNull(), surrogate_key(of="trip"))
     return matched.select("reversal.*", reversed_key.alias("reversed_key"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.operators.cleaning import clean_trips, deduplicate, rejected_rows, valid_rows
+from farehouse.operators.cleaning import clean_trips, rejected_rows, valid_rows
 from farehouse.quality import reconcile, repeats, zones
 from farehouse.queries.dataset import Dataset
 
@@ -25,9 +25,7 @@ def amended_total_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def fare_reversal_matching(spark: SparkSession, folder: str) -> DataFrame:
     """The negative fares, traced to the trips that they cancel."""
     raw = Dataset(spark, folder).combined
-    rejected = rejected_rows(raw)
-    candidates = deduplicate(repeats.near_reversals(valid_rows(raw), rejected))
-    return repeats.fare_reversals(rejected, candidates)
+    return repeats.fare_reversals(rejected_rows(raw), valid_rows(raw))
 
 
 def net_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:

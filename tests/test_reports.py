@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from farehouse.operators.cleaning import clean_trips, rejected_rows
+from farehouse.operators.cleaning import clean_trips, rejected_rows, valid_rows
 from farehouse.operators.percentiles import exact_percentiles
 from farehouse.quality.profile import distribution_drift, profile_columns
 from farehouse.quality.reconcile import reconcile_daily_metrics
@@ -12,7 +12,6 @@ from farehouse.quality.rejects import reject_alerts
 from farehouse.quality.repeats import (
     fare_reversals,
     late_arrivals,
-    near_reversals,
     net_revenue,
     repeated_keys,
 )
@@ -99,8 +98,9 @@ def test_a_ride_nets_to_its_highest_total_that_was_not_reversed(frame):
     raw = frame(*versions, reversal, reversal, trip(seconds=1, total_amount=18.0))
     rejected, silver = rejected_rows(raw), clean_trips(raw)
     assert net_revenue(rejected, silver).first()[1:] == (5, 1, 2, 2, 67.0, 18.0, 15.0, 34.0)
-    among_fewer = fare_reversals(rejected, near_reversals(silver, rejected)).collect()
-    assert among_fewer == fare_reversals(rejected, silver).where("reversed_key > ''").collect()
+    cancelled = values(silver.where("total_amount = 18 AND trip_duration_mins = 10"), "surrogate_key")
+    for candidates in (silver, valid_rows(raw.union(raw))):
+        assert values(fare_reversals(rejected, candidates), "reversed_key") == cancelled
 
 
 def test_a_trip_is_new_in_an_early_delivery_and_resent_in_its_own(frame):
