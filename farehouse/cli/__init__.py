@@ -9,11 +9,12 @@ from farehouse.cli.parser import build_parser
 from farehouse.cli.request import Request
 from farehouse.operators.conform import MissingColumnsError
 from farehouse.operators.gates import GateError
+from farehouse.operators.widening import ColumnTypeError
 from farehouse.operators.zones import RepeatedZoneError
 
 log = logging.getLogger(__name__)
 
-_REFUSALS = (GateError, MissingColumnsError, RepeatedZoneError, FileNotFoundError)
+_REFUSALS = (ColumnTypeError, GateError, MissingColumnsError, RepeatedZoneError, FileNotFoundError)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

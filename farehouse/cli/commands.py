@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from farehouse.cli import catalog
 from farehouse.cli.request import Request
 from farehouse.models.demand import forecast_week
+from farehouse.operators.frames import empty_frame
 from farehouse.plans import load as loads
 from farehouse.plans.compaction import compact_silver
 from farehouse.plans.gold import rebuild_gold, refresh_gold
@@ -12,10 +13,12 @@ from farehouse.plans.ledger import Ledger
 from farehouse.plans.merge import merge_batch
 from farehouse.plans.replay import replay_quarantine
 from farehouse.plans.star import StarSchema
+from farehouse.plans.warehouse import load_warehouse, warehouse_totals
+from farehouse.plans.withdrawal import withdraw_delivery
 from farehouse.plans.zones import ingest_zone_lines, restate_boroughs
 from farehouse.reports.marts import preview
 from farehouse.reports.star import fact_trip
-from farehouse.schema import ZONE_ID
+from farehouse.schema import FIXED_TYPES, MONTH, ZONE_ID
 from farehouse.sources.zone_csv import read_zone_lines
 
 
@@ -80,6 +83,22 @@ def load_new(request: Request) -> DataFrame:
     return ledger.read().drop("files").orderBy("run_no", "file_month")
 
 
+def warehouse(request: Request) -> DataFrame:
+    """Take new deliveries through Silver, both marts and the star schema, and check that they agree."""
+    options = request.options
+    load_warehouse(request.spark, options.landing, options.lake, request.zone_csv, request.policy)
+    return warehouse_totals(request.lake).orderBy(MONTH)
+
+
+def withdraw(request: Request) -> DataFrame:
+    """Take a month's delivery back out of every layer, restoring the trips that it had replaced."""
+    month, landing = request.options.month, request.landing
+    earlier = [each for each in landing.deliveries() if each.month is None or each.month < month]
+    raw = landing.read(earlier) if earlier else empty_frame(request.spark, FIXED_TYPES)
+    effects = withdraw_delivery(request.lake, raw, request.zones, month, request.policy)
+    return effects.orderBy("pickup_date")
+
+
 def stream(request: Request) -> None:
     """Run a streaming job on the files that it has not seen yet."""
     catalog.STREAMS[request.options.name](request).awaitTermination()
@@ -109,7 +128,8 @@ def restate(request: Request) -> DataFrame:
 
 def compact(request: Request) -> DataFrame:
     """Rewrite the Silver months that have too many files."""
-    return compact_silver(request.lake, request.options.target_mb * 1024 * 1024)
+    megabytes = request.options.target_mb
+    return compact_silver(request.lake, None if megabytes is None else megabytes * 1024 * 1024)
 
 
 def gold(request: Request) -> None:
@@ -122,7 +142,7 @@ def star(request: Request) -> None:
     request.lake.recover()
     schema, fact = StarSchema(request.lake), fact_trip(request.silver)
     if request.options.months:
-        schema.refresh(fact, request.zones)
+        schema.refresh(fact, request.zones, covering=request.options.months)
     else:
         schema.publish(fact, request.zones.zones)
 
@@ -134,7 +154,8 @@ def report(request: Request) -> DataFrame:
 
 def forecast(request: Request) -> DataFrame:
     """Forecast a week's hourly pickups in every zone from the stored weeks before it."""
-    hours = forecast_week(request.lake.silver.read(), request.zones, request.options.week)
+    options, history = request.options, request.lake.silver.read()
+    hours = forecast_week(history, request.zones, options.week, max_trend=options.max_trend)
     return hours.orderBy(ZONE_ID, "hour_start")
 
 

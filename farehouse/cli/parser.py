@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from farehouse.cli import catalog, commands
 from farehouse.cli.request import Request
+from farehouse.models.demand import DEFAULT_MAX_TREND
 from farehouse.operators.rules import STANDARD_POLICY, Rule
 from farehouse.streaming.dedup import HORIZON_DAYS
 
@@ -42,13 +43,17 @@ def build_parser() -> argparse.ArgumentParser:
         "batch_id", help="names the batch's part of the quarantine; reuse it for a rerun"
     )
     command(commands.load_new, _loading, _result)
+    command(commands.warehouse, _loading, _result)
+    command(commands.withdraw, _loading, _result).add_argument(
+        "month", type=_month, help="the month that the delivery is named for, as yyyy-mm"
+    )
     stream = command(commands.stream, _loading, _one_of(catalog.STREAMS))
     stream.add_argument("--every", help="keep running and poll this often, such as '5 minutes'")
     stream.add_argument(
         "--horizon-days",
         type=int,
         default=HORIZON_DAYS,
-        help="for dedup: how long a trip may lie outside its delivery month (default: %(default)s)",
+        help="for dedup: days of pickups kept before the latest delivery (default: %(default)s)",
     )
     command(commands.replay, _lake, _required_zones, _policy, _result)
     command(commands.ingest_zones, _lake, _required_zones, _result)
@@ -56,13 +61,18 @@ def build_parser() -> argparse.ArgumentParser:
     command(commands.check_zones, _lake, zone_check, _required_zones, _months, _result)
     command(commands.restate, _lake, _required_zones, _result)
     command(commands.compact, _lake, _result).add_argument(
-        "--target-mb", type=int, default=128, help="target file size (default: %(default)s)"
+        "--target-mb", type=int, help="target file size (default: the one that loads aim for)"
     )
     command(commands.gold, _lake)
     command(commands.star, _lake, _required_zones, _months)
     command(commands.report, _lake, _one_of(catalog.REPORTS), _months, _result)
-    command(commands.forecast, _lake, _required_zones, _result).add_argument(
-        "week", type=date.fromisoformat, help="its first day, as yyyy-mm-dd"
+    forecast = command(commands.forecast, _lake, _required_zones, _result)
+    forecast.add_argument("week", type=date.fromisoformat, help="its first day, as yyyy-mm-dd")
+    forecast.add_argument(
+        "--max-trend",
+        type=float,
+        default=DEFAULT_MAX_TREND,
+        help="how far the level may move from a mean week (default: %(default)s)",
     )
     command(commands.sql, _lake, _result).add_argument("query")
     return parser

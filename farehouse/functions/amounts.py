@@ -1,17 +1,20 @@
 """Exact arithmetic on money and distance.
 
-Both arrive as doubles with two decimals. A sum of doubles depends on the order of its rows, so
-amounts are added as whole hundredths and turned back at the end. A 64-bit count of cents holds
-9e16 currency units, and adds several times faster than a decimal.
+Both arrive as doubles with two decimals. A sum of such doubles depends on the order of its rows, so
+amounts are added as whole hundredths and turned back at the end. That is exact up to 9e13 currency
+units. No finite amount is left out: larger ones are added with a double's 16 digits.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Amounts below this are added as 64-bit integers, which holds 9e10 of the very largest.
+_ORDINARY_LIMIT = 1e6
+
 
 def hundredths(name: str) -> Column:
-    """A column's amount in whole hundredths; null for NaN, infinity or beyond 64 bits."""
-    return F.expr(f"try_cast(rint({name} * 100) AS bigint)")
+    """A column's amount in whole hundredths, as a double; null for NaN and infinity."""
+    return F.expr(f"if(abs({name}) < double('infinity'), rint({name} * 100), NULL)")
 
 
 def from_hundredths(count: Column) -> Column:
@@ -19,10 +22,21 @@ def from_hundredths(count: Column) -> Column:
     return count / 100
 
 
+def sum_hundredths(name: str, where: Column | None = None) -> Column:
+    """Aggregate: a column's sum in whole hundredths, skipping nulls; null if nothing is left.
+
+    Oversized amounts are added apart, so they neither overflow the others' sum nor absorb it.
+    """
+    amount = hundredths(name) if where is None else F.when(where, hundredths(name))
+    is_ordinary = F.expr(f"abs({name}) < {_ORDINARY_LIMIT}D")
+    ordinary = F.sum(F.when(is_ordinary, amount).cast("bigint"))
+    oversized = F.sum(F.when(~is_ordinary, amount))
+    return F.coalesce(ordinary + oversized, ordinary, oversized)
+
+
 def exact_sum(name: str, where: Column | None = None) -> Column:
-    """Aggregate: the exact sum of a column, skipping nulls; null if nothing is left."""
-    amount = hundredths(name)
-    return from_hundredths(F.sum(amount if where is None else F.when(where, amount)))
+    """Aggregate: `sum_hundredths` in the column's own unit."""
+    return from_hundredths(sum_hundredths(name, where))
 
 
 def wide(integer: Column) -> Column:
@@ -31,17 +45,20 @@ def wide(integer: Column) -> Column:
 
 
 def rounded_ratio(numerator: str, divisor: str, times: int = 1) -> Column:
-    """The ratio of two SQL integers to two places, halves away from zero; null if undefined.
+    """The ratio of two whole numbers to two places, halves away from zero; null if undefined.
 
     Integer division decides the last digit. Dividing first would round twice, which moves a
-    ratio that lies just beside a half.
+    ratio that lies just beside a half. Only numbers too large for that digit are divided plainly.
     """
     top = f"cast(abs({numerator}) AS decimal(38,0)) * {times}"
-    bottom = f"cast(nullifzero(abs({divisor})) AS decimal(38,0))"
+    bottom = f"cast(abs({divisor}) AS decimal(38,0))"
     size = f"div({top} * 200 + {bottom}, {bottom} * 2)"
-    return F.expr(f"if(({numerator} < 0) = ({divisor} < 0), 1, -1) * {size} / 100")
+    exact = f"if(({numerator} < 0) = ({divisor} < 0), 1, -1) * {size} / 100"
+    plain = f"try_divide({numerator}, {divisor}) * {times}"
+    fits = f"abs({plain}) < 1E15 AND greatest(abs({numerator}), abs({divisor})) < 1E30"
+    return F.expr(f"if({fits}, {exact}, round({plain}, 2))")
 
 
 def rounded_percent(part: str, whole: str) -> Column:
-    """100 times the ratio of two SQL integers, rounded like `rounded_ratio`."""
+    """100 times the ratio of two whole numbers, rounded like `rounded_ratio`."""
     return rounded_ratio(part, whole, times=100)

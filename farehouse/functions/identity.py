@@ -4,10 +4,12 @@ Deliveries have no trip id. A trip is the sequence of its `KEY_COLUMNS` with nul
 zones (null, 5) and (5, null) name the same trip.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farehouse.schema import DROPOFF, PICKUP, ROUTE, VENDOR
+from farehouse.schema import DROPOFF, PICKUP, ROUTE, VENDOR, quoted
 
 ID_COLUMNS = (*ROUTE, VENDOR)
 KEY_COLUMNS = (PICKUP, DROPOFF, *ID_COLUMNS, "total_amount")
@@ -56,17 +58,17 @@ def lacks_an_id() -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in ID_COLUMNS))
 
 
-def precedence(latest_delivery_first: bool = False) -> list[str]:
+def precedence(latest_delivery_first: bool = False, then_by: Sequence[str] = ()) -> list[str]:
     """The SQL values by which reports of one trip compete; the least wins, nulls last."""
     delivery = ["-unix_date(file_month)"] if latest_delivery_first else []
-    return [*delivery, *SURVIVOR_ORDER]
+    return [*delivery, *SURVIVOR_ORDER, *map(quoted, then_by)]
 
 
-def standing(latest_delivery_first: bool = False) -> Column:
+def standing(latest_delivery_first: bool = False, then_by: Sequence[str] = ()) -> Column:
     """A report's `precedence` as one value. Of two reports, the lesser wins."""
     parts = (
         f"isnull({value}) AS no_{place}, {value} AS value_{place}"
-        for place, value in enumerate(precedence(latest_delivery_first))
+        for place, value in enumerate(precedence(latest_delivery_first, then_by))
     )
     return F.expr(f"struct({', '.join(parts)})")
 

@@ -55,6 +55,7 @@ def best_reports(
     *,
     first_by: Sequence[str] = (),
     latest_delivery_first: bool = False,
+    then_by: Sequence[str] = (),
     settle_ties: bool = False,
     placed_by: Sequence[str] = (),
 ) -> DataFrame:
@@ -69,7 +70,7 @@ def best_reports(
     read every column.
     """
     extras = _sortable_extras(reports) if settle_ties else []
-    order = [*first_by, *precedence(latest_delivery_first), *extras]
+    order = [*first_by, *precedence(latest_delivery_first, then_by), *extras]
     rivals = Window.partitionBy(*trip_identity(), *placed_by).orderBy(
         [F.expr(value).asc_nulls_last() for value in order]
     )
@@ -124,6 +125,11 @@ def without_trips(rows: DataFrame, known: DataFrame) -> DataFrame:
     return rows.alias("each").join(known.alias("known"), same_trip("each", "known"), "left_anti")
 
 
+def only_trips(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows that `without_trips` leaves out."""
+    return rows.alias("each").join(known.alias("known"), same_trip("each", "known"), "left_semi")
+
+
 def pickup_months(rows: DataFrame) -> list[str]:
     """The pickup months that occur, which are the partitions that a job has to visit."""
     return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())

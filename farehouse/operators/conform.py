@@ -1,7 +1,7 @@
 """Bring deliveries whose column names, types or order have drifted to the standard layout."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructField, StructType
 
 from farehouse.operators.frames import union_all
-from farehouse.schema import REQUIRED_COLUMNS, TRIP_COLUMNS, Columns, quoted
+from farehouse.operators.widening import INTEGER_DIGITS, widest
+from farehouse.schema import FIXED_TYPES, REQUIRED_COLUMNS, TRIP_COLUMNS, Columns, quoted
 
 log = logging.getLogger(__name__)
 
 _STANDARD_NAMES = {name.lower(): name for name in TRIP_COLUMNS}
-_INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
 class MissingColumnsError(ValueError):
@@ -52,8 +52,10 @@ def layout_changes(schema: StructType) -> list[ColumnChange]:
     return changes
 
 
-def conform(raw: DataFrame, delivery: str = "the delivery") -> DataFrame:
-    """Give known columns their standard name, type and order, and pass the others through.
+def conform(
+    raw: DataFrame, delivery: str = "the delivery", types: Columns = FIXED_TYPES
+) -> DataFrame:
+    """Give known columns their standard name and order, and convert only those in `types`.
 
     Names match whatever their letter case. Equal amounts end up as equal doubles, so a trip keeps
     its key when the exporter changes. Differences are logged, and a missing required column
@@ -66,9 +68,7 @@ def conform(raw: DataFrame, delivery: str = "the delivery") -> DataFrame:
     if changes := layout_changes(raw.schema):
         log.warning("layout of %s has drifted: %s", delivery, "; ".join(map(str, changes)))
     known = [
-        f"{_converted(fields[name], kind)} AS {name}"
-        for name, kind in TRIP_COLUMNS.items()
-        if name in fields
+        f"{_converted(fields[name], kind)} AS {name}" for name, kind in _known_types(fields, types)
     ]
     return raw.selectExpr(*known, *(quoted(name) for name in fields if name not in TRIP_COLUMNS))
 
@@ -76,12 +76,14 @@ def conform(raw: DataFrame, delivery: str = "the delivery") -> DataFrame:
 def is_conformed(rows: DataFrame) -> bool:
     """Whether `conform` would accept these rows and leave them as they are."""
     fields = _by_standard_name(rows.schema)
-    known = [(name, kind) for name, kind in TRIP_COLUMNS.items() if name in fields]
+    known = _known_types(fields, FIXED_TYPES)
     return REQUIRED_COLUMNS.keys() <= fields.keys() and rows.dtypes[: len(known)] == known
 
 
 def with_types(rows: DataFrame, types: Columns) -> DataFrame:
     """Convert the columns that `types` names, in any letter case, as `conform` would."""
+    if types.items() <= dict(rows.dtypes).items():
+        return rows
     wanted = {name.lower(): (name, kind) for name, kind in types.items()}
     converted = []
     for field in rows.schema:
@@ -90,16 +92,32 @@ def with_types(rows: DataFrame, types: Columns) -> DataFrame:
     return rows.selectExpr(*converted)
 
 
+def with_all_columns(rows: DataFrame, types: Columns) -> DataFrame:
+    """Like `with_types`, and with nulls for the columns that the rows lack."""
+    typed = with_types(rows, types)
+    absent = [name for name in types if name not in typed.columns]
+    return typed.withColumns({name: F.lit(None).cast(types[name]) for name in absent})
+
+
+def union_widened(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, each column with the type that holds all of its values."""
+    frames = list(frames)
+    types = widest(*(dict(rows.dtypes) for rows in frames))
+    return union_all(with_types(rows, types) for rows in frames)
+
+
 def lost_in_conversion(schema: StructType, name: str) -> Column:
-    """True where a delivery has a value for a standard column that `conform` must make null."""
+    """True where a delivery has a value for a column that its standard type cannot hold."""
     field = _by_standard_name(schema)[name]
     converted = _converted(field, TRIP_COLUMNS[name])
     return F.expr(f"{quoted(field.name)} IS NOT NULL AND {converted} IS NULL")
 
 
-def combine_deliveries(deliveries: Mapping[str, DataFrame]) -> DataFrame:
+def combine_deliveries(
+    deliveries: Mapping[str, DataFrame], types: Columns = FIXED_TYPES
+) -> DataFrame:
     """All rows of the named deliveries as one table. A column that one lacks is null for it."""
-    combined = union_all(conform(deliveries[name], name) for name in sorted(deliveries))
+    combined = union_widened(conform(deliveries[name], name, types) for name in sorted(deliveries))
     known = [name for name in TRIP_COLUMNS if name in combined.columns]
     added = [name for name in combined.columns if name not in TRIP_COLUMNS]
     return combined.select(*known, *map(quoted, added))
@@ -109,10 +127,16 @@ def _by_standard_name(schema: StructType) -> dict[str, StructField]:
     return {_STANDARD_NAMES.get(field.name.lower(), field.name): field for field in schema}
 
 
+def _known_types(fields: Mapping[str, StructField], types: Columns) -> list[tuple[str, str]]:
+    """The standard columns among the fields, in order, with their type in `types` or their own."""
+    present = (name for name in TRIP_COLUMNS if name in fields)
+    return [(name, types.get(name) or fields[name].dataType.simpleString()) for name in present]
+
+
 def _converted(field: StructField, kind: str) -> str:
     """SQL for a field as another type. A value that does not fit becomes null."""
     value = quoted(field.name)
-    if kind in _INTEGER_TYPES and isinstance(field.dataType, FractionalType):
+    if kind in INTEGER_DIGITS and isinstance(field.dataType, FractionalType):
         # A plain cast would truncate 1.5 to a valid code and clamp 2^63 into range.
         value = f"if({value} % 1 = 0 AND {value} < power(2, 63), {value}, NULL)"
     if field.dataType.simpleString() != kind:

@@ -6,6 +6,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from farehouse.schema import Columns, ddl, quoted
 
@@ -52,7 +53,8 @@ def count_by(rows: DataFrame, key: str, name: str) -> DataFrame:
 
 def fits_broadcast(frame: DataFrame, rows: int, text_bytes: int = 0) -> bool:
     """Whether a frame of counted size is small enough for every executor to hold."""
-    return rows * len(frame.columns) * BROADCAST_VALUE_BYTES + text_bytes <= BROADCAST_LIMIT_BYTES
+    values = rows * _count_values(frame.schema)
+    return values * BROADCAST_VALUE_BYTES + text_bytes <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(frame: DataFrame, rows: int, text_bytes: int = 0) -> DataFrame:
@@ -61,3 +63,8 @@ def broadcast_if_small(frame: DataFrame, rows: int, text_bytes: int = 0) -> Data
     Left alone, Spark would guess from compressed file sizes and might broadcast it all the same.
     """
     return frame.hint("broadcast" if fits_broadcast(frame, rows, text_bytes) else "merge")
+
+
+def _count_values(kind: DataType) -> int:
+    is_struct = isinstance(kind, StructType)
+    return sum(_count_values(field.dataType) for field in kind) if is_struct else 1

@@ -11,16 +11,20 @@ from farehouse.schema import PICKUP
 
 FILE_NUMBER = "_file_number"
 
-# Silver files of about 30 MB to 250 MB.
-MIN_FILE_ROWS = 500_000
-MAX_FILE_ROWS = 4_000_000
-_TASKS_PER_CORE = 3
+TARGET_FILE_SETTING = "spark.farehouse.targetFileBytes"
+DEFAULT_FILE_BYTES = 128 * 1024 * 1024
+# What a trip of the standard layout takes in a Silver file.
+SILVER_ROW_BYTES = 58
 
 
-def rows_per_file(spark: SparkSession, rows: int) -> int:
-    """The largest file size within the limits at which these rows keep every core busy."""
-    even_share = rows // (spark.sparkContext.defaultParallelism * _TASKS_PER_CORE)
-    return min(max(even_share, MIN_FILE_ROWS), MAX_FILE_ROWS)
+def target_file_bytes(spark: SparkSession) -> int:
+    """The size that both loads and compaction aim for, on a cluster of any width."""
+    return int(spark.conf.get(TARGET_FILE_SETTING, str(DEFAULT_FILE_BYTES)))
+
+
+def rows_per_file(spark: SparkSession) -> int:
+    """The trips that fill a Silver file."""
+    return max(1, target_file_bytes(spark) // SILVER_ROW_BYTES)
 
 
 def spread_over_files(rows: DataFrame, files_by_month: Mapping[str, int]) -> DataFrame:

@@ -30,10 +30,14 @@ class Rule:
 
 @dataclass(frozen=True)
 class Policy:
-    """Rules, which send a row to the quarantine, and gates, which stop a whole load."""
+    """Rules, which send a row to the quarantine, and gates, which stop a whole load.
+
+    `tie_breakers` are extra columns that decide between reports of a trip that tie otherwise.
+    """
 
     rules: tuple[Rule, ...]
     gates: tuple[Rule, ...] = ()
+    tie_breakers: tuple[str, ...] = ()
 
     def rule(self, name: str) -> Rule:
         """The rule of that name."""
@@ -58,7 +62,7 @@ class Policy:
         def amend(checks: tuple[Rule, ...]) -> tuple[Rule, ...]:
             return tuple(Rule(c.name, demand) if c.demand == former else c for c in checks)
 
-        return Policy(amend(self.rules), amend(self.gates))
+        return replace(self, rules=amend(self.rules), gates=amend(self.gates))
 
     def verdict(self) -> Column:
         """False if any rule is false, else null if any is null, else true."""

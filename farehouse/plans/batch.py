@@ -20,7 +20,7 @@ _HOT_SHARE = 0.1
 
 @dataclass(frozen=True)
 class Day:
-    """A pickup date's valid `rows`, about `copies` of which repeat its most frequent report."""
+    """A pickup date's valid `rows`, about `copies` of which repeat its most frequent reports."""
 
     date: str
     month: str
@@ -32,7 +32,7 @@ class Day:
 class Batch:
     """Valid rows, repeats included, with the counts that decide how they become Silver.
 
-    `replaced_months` is set once the trips have been stored in place of whole months.
+    `replaced_months` are the whole months in whose place the trips have been stored, if any.
     """
 
     valid: DataFrame
@@ -40,12 +40,13 @@ class Batch:
     days: Sequence[Day]
     rejected_rows: int
     latest_delivery_first: bool = False
-    replaced_months: bool = False
+    tie_breakers: Sequence[str] = ()
+    replaced_months: Sequence[str] = ()
 
     @property
     def months(self) -> list[str]:
-        """The pickup months that the batch has trips for."""
-        return sorted({day.month for day in self.days})
+        """The pickup months that the batch has trips for, or has emptied."""
+        return sorted({day.month for day in self.days}.union(self.replaced_months))
 
     @property
     def valid_rows_by_month(self) -> Counter[str]:
@@ -101,11 +102,20 @@ class Batch:
         distinct = deduplicate(placed, placed_by=[FILE_NUMBER], **self._choice())
         return self.zones.with_pickup_borough(distinct.drop(FILE_NUMBER))
 
-    def _choice(self) -> dict[str, bool]:
-        return {"latest_delivery_first": self.latest_delivery_first, "settle_ties": True}
+    def tie_breakers_among(self, columns: Collection[str]) -> list[str]:
+        """The `tie_breakers` that rows with these columns have. An absent one decides nothing."""
+        present = {name.lower() for name in columns}
+        return [name for name in self.tie_breakers if name.lower() in present]
+
+    def _choice(self) -> dict:
+        return {
+            "latest_delivery_first": self.latest_delivery_first,
+            "then_by": self.tie_breakers_among(self.valid.columns),
+            "settle_ties": True,
+        }
 
     def _file_rows(self) -> int:
-        return rows_per_file(self.valid.sparkSession, self.valid_rows)
+        return rows_per_file(self.valid.sparkSession)
 
     def _hot_days(self) -> list[Day]:
         limit = self._file_rows() * _HOT_SHARE

@@ -1,44 +1,45 @@
-"""Rewrite Silver months that frequent merges have left in many small files."""
+"""Rewrite months that frequent appends have left in many small files."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.frames import empty_frame, small_frame
-from farehouse.operators.layout import FILE_NUMBER, spread_over_files
+from farehouse.operators import layout
+from farehouse.operators.frames import small_frame
 from farehouse.schema import MONTH
 from farehouse.sources.lake import Lake
+from farehouse.sources.tables import PartitionedTable
+
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+def compact_silver(lake: Lake, target_file_bytes: int | None = None) -> DataFrame:
+    """Compact every Silver month, and return its files before and after."""
+    lake.recover()
+    files_before = compact_months(lake.silver, target_file_bytes=target_file_bytes)
+    columns = {MONTH: "string", "files_before": "bigint"}
+    after = lake.silver.file_sizes().select(MONTH, F.col("files").alias("files_after"))
+    return small_frame(lake.spark, files_before.items(), columns).join(after, MONTH)
 
 
-def compact_silver(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Bring each month down to the files that its size needs; return its files before and after.
+def compact_months(
+    trips: PartitionedTable,
+    months: Collection[str] | None = None,
+    target_file_bytes: int | None = None,
+) -> dict[str, int]:
+    """Bring months of trips down to the files that their size needs; return the files they had.
 
-    Months that have no more files than that are not touched, and no row changes.
+    Months that have no more files than that are not touched, and no row changes. The target
+    defaults to the one that loads use.
     """
+    if target_file_bytes is None:
+        target_file_bytes = layout.target_file_bytes(trips.spark)
     if target_file_bytes <= 0:
         raise ValueError("the target file size must be positive")
-    lake.recover()
     needed = F.ceil(F.col("bytes") / target_file_bytes)
-    months = _month_sizes(lake).select(MONTH, "files", needed.alias("needed")).collect()
-    if targets := {month[MONTH]: month.needed for month in months if month.files > month.needed}:
-        lake.silver.rewrite(
-            lake.silver.read_all_columns(targets),
-            finish=lambda trips: spread_over_files(trips, targets).drop(FILE_NUMBER),
+    sizes = trips.file_sizes(months).select(MONTH, "files", needed).collect()
+    if targets := {month: needed for month, files, needed in sizes if files > needed}:
+        trips.rewrite(
+            trips.read_all_columns(targets),
+            finish=lambda rows: layout.spread_over_files(rows, targets).drop(layout.FILE_NUMBER),
         )
-
-    before = small_frame(
-        lake.spark,
-        [(month[MONTH], month.files) for month in months],
-        {MONTH: "string", "files_before": "bigint"},
-    )
-    return before.join(_month_sizes(lake).select(MONTH, F.col("files").alias("files_after")), MONTH)
-
-
-def _month_sizes(lake: Lake) -> DataFrame:
-    if lake.silver.exists():
-        reader = lake.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-        files = reader.load(lake.silver.location.path)
-    else:
-        files = empty_frame(lake.spark, {MONTH: "string", "length": "bigint"})
-    return files.groupBy(MONTH).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    return {month: files for month, files, _ in sizes}

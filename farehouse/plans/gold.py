@@ -1,12 +1,19 @@
-"""Keep the two Gold marts in step with stored Silver."""
+"""Keep the two Gold marts in step with stored Silver.
+
+One scan of a Silver month gives its `hourly_totals`, which are stored. Both marts follow from those,
+so a mart that spans all months needs no second look at the months that did not change.
+"""
 
 from collections.abc import Callable, Collection
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from farehouse.functions.clock import in_months, month_label
 from farehouse.operators.cleaning import pickup_months
 from farehouse.parallel import run_together
 from farehouse.plans.batch import Batch
-from farehouse.reports.marts import daily_metrics, tip_rates_from_totals, tip_totals
+from farehouse.reports import marts
 from farehouse.schema import BOROUGH, MONTH
 from farehouse.sources.lake import Lake
 from farehouse.sources.tables import PartitionedTable
@@ -14,45 +21,47 @@ from farehouse.sources.tables import PartitionedTable
 MartRefresh = Callable[[Lake, Batch], None]
 """Brings a mart up to date once a batch is in Silver. Running it twice must do no harm."""
 
-_TIP_TOTAL_COLUMNS = {
+_TOTAL_COLUMNS = {
+    "pickup_date": "date",
     BOROUGH: "string",
     "pickup_hour": "int",
-    "tip_cents": "bigint",
-    "total_cents": "bigint",
+    "total_trips": "bigint",
+    **dict.fromkeys(marts.SUMMED_AMOUNTS, "double"),
 }
 
 
 def rebuild_gold(lake: Lake, months: Collection[str] | None = None) -> None:
     """Replace both marts with the figures of some Silver months, by default all of them."""
     lake.recover()
-    run_together(
-        lake.spark,
-        lambda: rebuild_daily_metrics(lake, months),
-        lambda: rebuild_tip_rates(lake, months),
-    )
+    _publish_marts(lake, _recount(lake, months).read(months))
 
 
 def rebuild_daily_metrics(lake: Lake, months: Collection[str] | None = None) -> None:
     """Replace the daily mart with the days of some or all Silver months."""
     lake.recover()
-    lake.daily_metrics.replace(daily_metrics(lake.silver.read(months)))
+    lake.daily_metrics.replace(marts.daily_metrics(lake.silver.read(months)))
 
 
 def rebuild_tip_rates(lake: Lake, months: Collection[str] | None = None) -> None:
     """Replace the tip mart with the rates of some or all Silver months."""
     lake.recover()
-    covered = lake.silver.partitions() if months is None else months
-    _publish_tip_rates(lake, recount=covered, cover=covered)
+    lake.tip_rates.replace(marts.tip_rates_from_totals(_recount(lake, months).read(months)))
+
+
+def counted_trips(lake: Lake, months: Collection[str]) -> int:
+    """The Silver trips of some months, as counted when both marts were last brought up to date."""
+    return _totals(lake).read(months).agg(F.zeroifnull(F.sum("total_trips"))).first()[0]
 
 
 def refresh_gold(lake: Lake, batch: Batch) -> None:
-    """Bring both marts up to date once a batch is in Silver, reading only its months."""
+    """Bring both marts up to date once a batch is in Silver."""
+    refresh_months(lake, batch.months)
+
+
+def refresh_months(lake: Lake, changed: Collection[str]) -> None:
+    """Bring both marts up to all of Silver, reading only the months that changed."""
     lake.recover()
-    run_together(
-        lake.spark,
-        lambda: refresh_daily_metrics(lake, batch),
-        lambda: refresh_tip_rates(lake, batch),
-    )
+    _publish_marts(lake, _current_totals(lake, changed))
 
 
 def refresh_daily_metrics(lake: Lake, batch: Batch) -> None:
@@ -66,25 +75,43 @@ def refresh_daily_metrics(lake: Lake, batch: Batch) -> None:
     uncounted = set(lake.silver.partitions()).difference(counted)
     is_stale = batch.touches_date() | in_months("pickup_date", sorted(uncounted))
     trips = lake.silver.read(uncounted.union(batch.months)).where(is_stale)
-    lake.daily_metrics.rewrite(mart.where(~is_stale).unionByName(daily_metrics(trips)))
+    lake.daily_metrics.rewrite(mart.where(~is_stale).unionByName(marts.daily_metrics(trips)))
 
 
 def refresh_tip_rates(lake: Lake, batch: Batch) -> None:
-    """Bring the tip mart up to all of Silver, reading only the months that changed.
-
-    A rate spans all months, so its sums are stored per month and added up again.
-    """
+    """Bring the tip mart up to all of Silver, reading only the months that changed."""
     lake.recover()
+    lake.tip_rates.replace(marts.tip_rates_from_totals(_current_totals(lake, batch.months)))
+
+
+def stale_tip_rates(lake: Lake) -> DataFrame:
+    """The rows that only one of the tip mart and the totals of Silver's months has."""
+    current = marts.tip_rates_from_totals(_totals(lake).read(lake.silver.partitions()))
+    both = current.unionByName(lake.tip_rates.read())
+    return both.groupBy(*both.columns).count().where("count != 2").drop("count")
+
+
+def _publish_marts(lake: Lake, totals: DataFrame) -> None:
+    run_together(
+        lake.spark,
+        lambda: lake.daily_metrics.replace(marts.daily_metrics_from_totals(totals)),
+        lambda: lake.tip_rates.replace(marts.tip_rates_from_totals(totals)),
+    )
+
+
+def _current_totals(lake: Lake, changed: Collection[str]) -> DataFrame:
+    """The totals of all Silver, after recounting the changed months and any that lack totals."""
     stored = set(lake.silver.partitions())
-    uncounted = stored - set(_tip_totals(lake).partitions())
-    _publish_tip_rates(lake, recount=uncounted | set(batch.months), cover=stored)
+    uncounted = stored - set(_totals(lake).partitions())
+    return _recount(lake, uncounted.union(changed)).read(stored)
 
 
-def _publish_tip_rates(lake: Lake, recount: Collection[str], cover: Collection[str]) -> None:
-    totals = _tip_totals(lake)
-    totals.replace_partitions(tip_totals(lake.silver.read(recount)))
-    lake.tip_rates.replace(tip_rates_from_totals(totals.read(cover)))
+def _recount(lake: Lake, months: Collection[str] | None) -> PartitionedTable:
+    totals = _totals(lake)
+    covered = totals.partitions() if months is None else months
+    totals.replace_partitions(marts.hourly_totals(lake.silver.read(months)), covering=covered)
+    return totals
 
 
-def _tip_totals(lake: Lake) -> PartitionedTable:
-    return lake.partitioned("gold/tip_totals", _TIP_TOTAL_COLUMNS)
+def _totals(lake: Lake) -> PartitionedTable:
+    return lake.partitioned("gold/hourly_totals", _TOTAL_COLUMNS)

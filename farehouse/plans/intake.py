@@ -14,22 +14,21 @@ from farehouse.operators.rules import STANDARD_POLICY, Policy
 from farehouse.operators.zones import ZoneLookup
 from farehouse.parallel import run_together
 from farehouse.plans.batch import Batch, Day
-from farehouse.schema import BOROUGH, TRIP_COLUMNS
+from farehouse.schema import BOROUGH
 from farehouse.sources.lake import Lake
 
-_KEY_BUCKETS = 8
+_KEY_BUCKETS = 1024
 
 
 def prepare(lake: Lake, raw: DataFrame) -> DataFrame:
     """Settle what a stopped job left in the lake, and conform raw rows to it.
 
-    An added column takes the type that it first came with, since files that disagree on a type
-    cannot be read as one table.
+    An extra column gets the type that holds both its stored and its delivered values, or raises
+    `ColumnTypeError`. The lake itself takes on new columns and types only after the gates.
     """
     lake.recover()
     rows = raw if is_conformed(raw) else conform(raw)
-    added = {name: kind for name, kind in rows.dtypes if name not in TRIP_COLUMNS}
-    return with_types(rows, lake.adopt_columns(added)) if added else rows
+    return with_types(rows, lake.extra_columns.widened_by(dict(rows.dtypes)))
 
 
 def admit(
@@ -60,6 +59,7 @@ def admit(
         [Day(day.date, day.month, day.rows, day.copies) for day in sorted(days)],
         rejected_rows=sum(group.rows for group in tally if group.is_rejected),
         latest_delivery_first=latest_delivery_first,
+        tie_breakers=policy.tie_breakers,
     )
     if any(day.suspects for day in days):
         enforce_gates(batch.trips(), policy.gates)
@@ -69,21 +69,31 @@ def admit(
 def _tally(raw: DataFrame, zones: ZoneLookup, policy: Policy) -> list[Row]:
     """From one narrow scan, a count of the rejects and the counts of each valid pickup date.
 
-    Distinct trips fill hash buckets evenly, while copies of a report all fall into one. The gap
-    between a date's fullest and emptiest bucket thus reveals a hot key without grouping by key.
+    Distinct trips fill hash buckets evenly, while copies of a report all fall into one. What a
+    date's buckets hold far beyond their median thus reveals hot keys without grouping by key.
     """
     rows = with_key(with_time_columns(raw))
     if policy.gates_on(BOROUGH):
         rows = zones.with_pickup_borough(rows)
-    rows = rows.withColumns({"is_rejected": policy.rejects(), "_bucket": trip_bucket(_KEY_BUCKETS)})
-    buckets = ", ".join(f"count_if(_bucket = {bucket})" for bucket in range(_KEY_BUCKETS))
-    return (
-        rows.groupBy("is_rejected", F.expr("if(is_rejected, NULL, pickup_date) AS date"))
-        .agg(
-            F.expr("count(*) AS rows"),
-            F.expr(f"greatest({buckets}) - least({buckets}) AS copies"),
-            F.count_if(policy.breaks_a_gate()).alias("suspects"),
+    buckets = (
+        rows.withColumn("is_rejected", policy.rejects())
+        .groupBy(
+            "is_rejected",
+            F.expr("if(is_rejected, NULL, pickup_date) AS date"),
+            trip_bucket(_KEY_BUCKETS),
         )
+        .agg(F.count("*").alias("rows"), F.count_if(policy.breaks_a_gate()).alias("suspects"))
+    )
+    days = buckets.groupBy("is_rejected", "date").agg(
+        F.expr("sum(rows) AS rows"),
+        F.expr("sum(suspects) AS suspects"),
+        F.expr("sort_array(collect_list(rows), false) AS fills"),
+    )
+    excess = "if(fill > median + 6 * sqrt(median + 1), fill - median, 0)"
+    return (
+        days.withColumn("median", F.zeroifnull(F.get("fills", _KEY_BUCKETS // 2)))
+        .withColumn("copies", F.expr(f"aggregate(fills, 0L, (total, fill) -> total + {excess})"))
         .withColumns({"month": month_label("date"), "date": F.expr("string(date)")})
+        .drop("fills")
         .collect()
     )

@@ -24,6 +24,7 @@ _DRAFT_COLUMNS = {
     "delivery": "string",
     "file_month": "date",
     "files": "array<string>",
+    "months": "array<string>",
     "bronze_rows": "bigint",
     "rejected_rows": "bigint",
     "replaced_rows": "bigint",
@@ -45,7 +46,7 @@ class Ledger:
         self._entries = lake.partitioned("ledger/deliveries", _ENTRY_COLUMNS, by=BATCH_ID)
 
     def read(self) -> DataFrame:
-        """One row per loaded delivery: its run, its files and what became of its rows."""
+        """One row per loaded delivery: its run, files and pickup months, and what became of its rows."""
         return self._entries.read()
 
     def load_new(
@@ -100,6 +101,7 @@ def _draft(delivery: Delivery, plan: MergePlan) -> dict:
         "delivery": delivery.name,
         "file_month": delivery.month,
         "files": list(delivery.files),
+        "months": plan.batch.months,
         "bronze_rows": plan.batch.bronze_rows,
         "rejected_rows": plan.batch.rejected_rows,
         "replaced_rows": plan.replaced.total(),

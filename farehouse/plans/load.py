@@ -10,14 +10,19 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.operators.conform import with_types
 from farehouse.operators.rules import STANDARD_POLICY, Policy, in_month
 from farehouse.operators.zones import ZoneLookup
 from farehouse.parallel import run_together
 from farehouse.plans.batch import Batch
-from farehouse.plans.gold import rebuild_gold
+from farehouse.plans.gold import counted_trips, rebuild_gold
 from farehouse.plans.intake import admit, prepare
+from farehouse.plans.quarantine import (
+    remove_superseded_rejects,
+    replace_month_rejects,
+    replace_quarantine,
+)
 from farehouse.quality.layers import file_row_counts
-from farehouse.schema import BATCH_ID
 from farehouse.sources.lake import Lake
 from farehouse.sources.landing import Landing
 from farehouse.sources.tables import as_arranged
@@ -25,8 +30,6 @@ from farehouse.sources.zone_csv import read_zones
 
 log = logging.getLogger(__name__)
 
-_LATEST_BATCH = "latest"
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -91,11 +94,8 @@ def load_batch(
     """
     batch = admit(prepare(lake, raw), zones, policy, quarantine=partial(replace_quarantine, lake))
     _replace_months(lake, batch)
-    _, silver_rows = run_together(
-        lake.spark,
-        lambda: rebuild_gold(lake, None if gold_history else batch.months),
-        lambda: lake.silver.read(batch.months).count(),
-    )
+    rebuild_gold(lake, None if gold_history else batch.months)
+    silver_rows = counted_trips(lake, batch.months)
     report = LoadReport(
         lake,
         bronze_rows=batch.bronze_rows,
@@ -120,12 +120,10 @@ def load_month(
 ) -> Batch:
     """Load one month's delivery without endangering any other month.
 
-    Rows picked up outside the month are quarantined as `out_of_month`. The rejects of other
-    months' deliveries are kept.
+    Rows picked up outside the month are quarantined as `out_of_month`. The delivery's earlier
+    rejects are replaced and those of other deliveries kept. Without valid trips the month is emptied.
     """
-    guarded = policy.with_rule(in_month(month))
-    quarantine = partial(lake.quarantine.put_partition, f"month-{month:%Y-%m}")
-    return _replace_months(lake, admit(prepare(lake, raw), zones, guarded, quarantine=quarantine))
+    return load_months(lake, {month: raw}, zones, policy)[0]
 
 
 def load_months(
@@ -137,31 +135,34 @@ def load_months(
     """`load_month` for several months side by side, since none touches another's partitions."""
     if len({month.replace(day=1) for month in deliveries}) < len(deliveries):
         raise ValueError("each delivery must be for a different month")
-    # Deliveries are prepared in turn, so that they agree on the types of added columns.
     prepared = {month: prepare(lake, raw) for month, raw in deliveries.items()}
-    loads = [partial(load_month, lake, prepared[m], zones, m, policy) for m in prepared]
-    return run_together(lake.spark, *loads)
+    types = lake.extra_columns.widened_by(*(dict(rows.dtypes) for rows in prepared.values()))
+
+    def load(month: date) -> Batch:
+        rows, guarded = with_types(prepared[month], types), policy.with_rule(in_month(month))
+        batch = admit(rows, zones, guarded, quarantine=partial(replace_month_rejects, lake, month))
+        return _replace_months(lake, batch, month)
+
+    batches = run_together(lake.spark, *(partial(load, month) for month in deliveries))
+    remove_superseded_rejects(lake, deliveries)
+    return batches
 
 
 def backfill_month(
     lake: Lake, raw: DataFrame, zones: ZoneLookup, month: date, policy: Policy = STANDARD_POLICY
 ) -> Batch:
-    """Rebuild one Silver month from all raw deliveries, whichever of them holds its trips."""
+    """Rebuild one Silver month from all raw deliveries. It is emptied if none has a trip for it."""
     picked_up_then = prepare(lake, raw).where(in_month(month).holds())
-    return _replace_months(lake, admit(_skipping_other_deliveries(picked_up_then), zones, policy))
-
-
-def replace_quarantine(lake: Lake, rejects: DataFrame) -> None:
-    """Make the quarantine hold these `rejected_rows` and nothing else."""
-    lake.quarantine.replace(rejects.withColumn(BATCH_ID, F.lit(_LATEST_BATCH)))
-    if not lake.quarantine.exists():
-        # An empty file keeps the columns readable for any Parquet client.
-        lake.quarantine.put_partition(_LATEST_BATCH, rejects.limit(0))
+    batch = admit(_skipping_other_deliveries(picked_up_then), zones, policy)
+    return _replace_months(lake, batch, month)
 
 
-def _replace_months(lake: Lake, batch: Batch) -> Batch:
-    lake.silver.replace_partitions(batch.trips(), as_arranged)
-    return replace(batch, replaced_months=True)
+def _replace_months(lake: Lake, batch: Batch, named: date | None = None) -> Batch:
+    """Store a batch in place of its months, and of a `named` one even if it has no trip for it."""
+    emptied = [f"{named:%Y-%m}"] if named and not batch.days else []
+    lake.extra_columns.adopt(dict(batch.valid.dtypes))
+    lake.silver.replace_partitions(batch.trips(), as_arranged, covering=emptied)
+    return replace(batch, replaced_months=batch.months + emptied)
 
 
 def _skipping_other_deliveries(rows: DataFrame) -> DataFrame:

@@ -1,28 +1,37 @@
 """Merge a batch into stored Silver by key, taking in late and corrected trips.
 
-The key includes the pickup time, so only stored trips of the batch's own dates can match. Matching
-reads a few narrow columns of each side. New trips are then appended, and a month is rewritten only
-if one of its stored trips is replaced.
+The key includes the pickup time, so only stored trips of the batch's own dates can match. Both sides
+meet as their key and a fingerprint of the other columns. New trips are then appended, and a month is
+written anew, once, only if one of its stored trips really changes.
 """
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from enum import Enum, auto
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import on_dates
 from farehouse.functions.identity import KEY_COLUMNS, same_trip, standing, trip_identity
-from farehouse.operators.cleaning import without_trips
-from farehouse.operators.frames import broadcast_if_small, empty_frame, small_frame, union_all
+from farehouse.operators.cleaning import only_trips, without_trips
+from farehouse.operators.conform import with_all_columns
+from farehouse.operators.frames import (
+    broadcast_if_small,
+    empty_frame,
+    fits_broadcast,
+    small_frame,
+    union_all,
+)
 from farehouse.operators.rules import STANDARD_POLICY, Policy
 from farehouse.operators.zones import ZoneLookup
 from farehouse.parallel import run_together
 from farehouse.plans.batch import Batch
 from farehouse.plans.intake import admit, prepare
-from farehouse.schema import MONTH, PICKUP, SILVER_COLUMNS, TRIP_COLUMNS
+from farehouse.plans.quarantine import add_rejects
+from farehouse.schema import BOROUGH, FIXED_TYPES, MONTH, SILVER_COLUMNS, Columns, quoted
 from farehouse.sources.lake import Lake
 from farehouse.sources.tables import as_arranged
 
@@ -31,7 +40,12 @@ INSERTED = "inserted"
 REPLACED = "replaced"
 KEPT = "kept"
 
-_MATCH_COLUMNS = {name: SILVER_COLUMNS[name] for name in (*KEY_COLUMNS, MONTH)} | {ACTION: "string"}
+_MATCHED_BY = (*KEY_COLUMNS, MONTH, "pickup_date")
+_MATCH_COLUMNS = {
+    **{name: SILVER_COLUMNS[name] for name in _MATCHED_BY},
+    ACTION: "string",
+    "changes": "boolean",
+}
 _COUNT_COLUMNS = {
     MONTH: "string",
     "valid_rows": "bigint",
@@ -53,21 +67,23 @@ class OnMatch(Enum):
 
 @dataclass(frozen=True)
 class MergePlan:
-    """The stored trips that a batch `matches`, and how many per month are `replaced` or `kept`.
+    """The stored trips that a batch `matches`, with the counts that steer the merge.
 
-    `stored` counts the trips that Silver held on each of the batch's dates.
+    By date, `stored` counts Silver's trips and `changing` those that get other values. By month,
+    `replaced` counts the matches that the batch wins, and `unchanged` all that stay as they are.
     """
 
     batch: Batch
     matches: DataFrame
     stored: Counter[str] = field(default_factory=Counter)
+    changing: Counter[str] = field(default_factory=Counter)
     replaced: Counter[str] = field(default_factory=Counter)
-    kept: Counter[str] = field(default_factory=Counter)
+    unchanged: Counter[str] = field(default_factory=Counter)
 
-    def trips_to_be(self, action: str) -> DataFrame:
-        """The key columns of the matches with one outcome, for broadcast if they are few."""
-        rows = (self.replaced if action == REPLACED else self.kept).total()
-        trips = self.matches.where(F.col(ACTION) == action).select(*KEY_COLUMNS)
+    def matched_keys(self, changes: bool) -> DataFrame:
+        """The key columns of the matches that change or do not, for broadcast if they are few."""
+        rows = (self.changing if changes else self.unchanged).total()
+        trips = self.matches.where(F.col("changes") == changes).select(*KEY_COLUMNS)
         return broadcast_if_small(trips, rows)
 
 
@@ -112,7 +128,7 @@ def merge_batch(
 ) -> Merge:
     """Quarantine a batch's rejects under `batch_id`, gate the rest and merge it into Silver.
 
-    No trip is ever deleted, and merging the same batch again changes none.
+    No trip is ever deleted, and merging the same batch again leaves every Silver file as it is.
     """
     batch = take_in(lake, raw, zones, batch_id, policy, on_match)
     return apply_merge(lake, plan_merge(lake, batch, on_match))
@@ -125,13 +141,14 @@ def take_in(
     batch_id: str,
     policy: Policy = STANDARD_POLICY,
     on_match: OnMatch = OnMatch.REPLACE,
+    store_rejects: Callable[[str, DataFrame], None] | None = None,
 ) -> Batch:
-    """Put a batch's rejects in its own part of the quarantine, and gate the rest."""
+    """Store a batch's rejects under its id, by default in the quarantine, and gate the rest."""
     return admit(
         prepare(lake, raw),
         zones,
         policy,
-        quarantine=partial(lake.quarantine.put_partition, batch_id),
+        quarantine=partial(store_rejects or partial(add_rejects, lake), batch_id),
         latest_delivery_first=on_match is OnMatch.LATEST_DELIVERY,
     )
 
@@ -146,30 +163,33 @@ def plan_merge(lake: Lake, batch: Batch, on_match: OnMatch = OnMatch.REPLACE) ->
         return MergePlan(batch, empty_frame(lake.spark, _MATCH_COLUMNS))
 
     found = [_matches(lake, part, stored, on_match) for part in _overlaps(batch, stored)]
-    matches = lake.save("silver/last_merge", union_all(found))
-    counts = matches.groupBy(ACTION, MONTH).count().collect()
-    replaced, kept = (
-        Counter({month: rows for action, month, rows in counts if action == wanted})
-        for wanted in (REPLACED, KEPT)
-    )
-    return MergePlan(batch, matches, stored, replaced, kept)
+    plan = MergePlan(batch, lake.save("silver/last_merge", union_all(found)), stored)
+    kinds = plan.matches.groupBy(MONTH, F.expr("string(pickup_date)"), ACTION, "changes")
+    for month, day, action, changes, rows in kinds.count().collect():
+        plan.replaced[month] += rows if action == REPLACED else 0
+        if changes:
+            plan.changing[day] += rows
+        else:
+            plan.unchanged[month] += rows
+    return plan
 
 
 def apply_merge(lake: Lake, plan: MergePlan) -> Merge:
     """Make the planned changes. After a stop, plan again before applying again."""
-    corrected = set(plan.replaced)
+    lake.extra_columns.adopt(dict(plan.batch.valid.dtypes))
+    corrected = {day.month for day in plan.batch.days if plan.changing[day.date]}
     extended = set(plan.batch.months) - corrected
 
     def winners(months: set[str]) -> DataFrame:
-        has_losers = any(plan.kept[month] for month in months)
-        return plan.batch.within(months).trips(plan.trips_to_be(KEPT) if has_losers else None)
-
-    def with_winners(stored: DataFrame) -> DataFrame:
-        return union_all([winners(corrected), without_trips(stored, plan.trips_to_be(REPLACED))])
+        has_losers = any(plan.unchanged[month] for month in months)
+        losers = plan.matched_keys(changes=False) if has_losers else None
+        return plan.batch.within(months).trips(losers)
 
     def correct() -> None:
-        # Only stored trips need a safe copy. The batch's are written once, straight into place.
-        lake.silver.rewrite(lake.silver.read_all_columns(corrected), with_winners)
+        kept, outgoing = _split_stored(
+            lake.full_silver(corrected), plan.matched_keys(changes=True), plan.changing
+        )
+        lake.silver.exchange(corrected, kept, outgoing, winners(corrected))
 
     def extend() -> None:
         lake.silver.append(winners(extended), as_arranged)
@@ -195,6 +215,23 @@ def silver_with_actions(lake: Lake, merge: Merge) -> DataFrame:
     return union_all([by_date, *mixed]).fillna(KEPT, ACTION)
 
 
+def _split_stored(
+    stored: DataFrame, keys: DataFrame, by_date: Counter[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored trips without and with some keys, of which `by_date` has the counts.
+
+    The former keep their files' layout. Only if the keys are too many to broadcast are any of them
+    shuffled, and then only those of the keys' own dates.
+    """
+    at_stake = on_dates("pickup_date", by_date)
+    if fits_broadcast(keys, by_date.total()):
+        kept = without_trips(stored, keys)
+    else:
+        sifted = without_trips(stored.where(at_stake), keys).hint("rebalance", MONTH)
+        kept = stored.where(~at_stake).union(sifted)
+    return kept, only_trips(stored.where(at_stake), keys)
+
+
 def _overlaps(batch: Batch, stored: Counter[str]) -> list[Batch]:
     """The batch on dates that have stored trips, in two parts by which side has fewer rows.
 
@@ -208,7 +245,7 @@ def _overlaps(batch: Batch, stored: Counter[str]) -> list[Batch]:
 
 def _with_actions(lake: Lake, batch: Batch, matches: DataFrame) -> DataFrame:
     """The stored trips of a merged batch's dates, marked where it inserted or replaced them."""
-    matched = matches.withColumn("pickup_date", F.to_date(PICKUP)).where(batch.touches_date())
+    matched = matches.where(batch.touches_date())
     is_replaced = F.bool_or(F.col(ACTION) == REPLACED)
     action = F.when(is_replaced.isNull(), INSERTED).when(is_replaced, REPLACED)
     actions = union_all([batch.valid, matched]).groupBy(trip_identity()).agg(action.alias(ACTION))
@@ -218,29 +255,43 @@ def _with_actions(lake: Lake, batch: Batch, matches: DataFrame) -> DataFrame:
 
 
 def _matches(lake: Lake, batch: Batch, by_date: Counter[str], on_match: OnMatch) -> DataFrame:
-    """The key columns, month and action of each stored trip that the batch reports again.
+    """The `_MATCH_COLUMNS` of each stored trip that the batch reports again.
 
     The smaller side is broadcast if it fits, and the other is then never shuffled.
     """
+    columns = FIXED_TYPES | lake.extra_columns.widened_by(dict(batch.valid.dtypes))
     by_delivery = on_match is OnMatch.LATEST_DELIVERY
-    rank = [standing(latest_delivery_first=True).alias("standing")] if by_delivery else []
-    wins = "sent.standing < stored.standing" if by_delivery else str(on_match is OnMatch.REPLACE)
-    candidates = lake.silver.read(batch.months, columns=TRIP_COLUMNS).where(batch.touches_date())
-    stored = candidates.select(*KEY_COLUMNS, MONTH, *rank)
-    sent = batch.reports().select(*KEY_COLUMNS, *rank)
+    content = _fingerprint(columns | {BOROUGH: "string"}).alias("content")
+    rank = standing(by_delivery, batch.tie_breakers_among(columns)).alias("standing")
+    candidates = lake.full_silver(batch.months).where(batch.touches_date())
+    reports = batch.zones.with_pickup_borough(batch.reports())
+    stored_rank = [rank] if by_delivery else []
+    stored = with_all_columns(candidates, columns).select(*_MATCHED_BY, content, *stored_rank)
+    sent = with_all_columns(reports, columns).select(*KEY_COLUMNS, content, rank)
     stored_rows = sum(by_date[day.date] for day in batch.days)
     if batch.valid_rows <= stored_rows:
         sent = broadcast_if_small(sent, batch.valid_rows)
     else:
         stored = broadcast_if_small(stored, stored_rows)
+    wins = "sent.standing < stored.standing" if by_delivery else str(on_match is OnMatch.REPLACE)
+    best_report = "min(struct(sent.standing, sent.content != stored.content AS differs))"
     return (
         stored.alias("stored")
         .join(sent.alias("sent"), same_trip("stored", "sent"))
-        .groupBy(*(f"stored.{name}" for name in KEY_COLUMNS), MONTH)
-        .agg(F.expr(f"if(bool_or({wins}), '{REPLACED}', '{KEPT}') AS {ACTION}"))
+        .groupBy(*(f"stored.{name}" for name in _MATCHED_BY))
+        .agg(
+            F.expr(f"if(bool_or({wins}), '{REPLACED}', '{KEPT}') AS {ACTION}"),
+            F.expr(f"bool_or({wins}) AND {best_report}.differs AS changes"),
+        )
     )
 
 
+def _fingerprint(columns: Columns) -> Column:
+    """A hash of some columns. Spark's own skips nulls and refuses maps, so both are spelled out."""
+    values = (f"string({quoted(n)})" if "<" in kind else quoted(n) for n, kind in columns.items())
+    return F.expr(f"xxhash64({', '.join(f'isnull({value}), {value}' for value in values)})")
+
+
 def _stored_rows(lake: Lake, batch: Batch) -> Counter[str]:
     """Silver's rows on each of a batch's dates that has any."""
     stored = lake.silver.read(batch.months).where(batch.touches_date())

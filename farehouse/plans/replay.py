@@ -7,9 +7,9 @@ from farehouse.operators.cleaning import rejected_rows
 from farehouse.operators.rules import Policy
 from farehouse.operators.zones import ZoneLookup
 from farehouse.plans.gold import MartRefresh
-from farehouse.plans.intake import admit
+from farehouse.plans.intake import admit, prepare
 from farehouse.plans.merge import Merge, OnMatch, apply_merge, plan_merge
-from farehouse.schema import BATCH_ID, VERDICT_COLUMNS
+from farehouse.schema import BATCH_ID, TIME_COLUMNS, VERDICT_COLUMNS
 from farehouse.sources.lake import Lake
 
 
@@ -23,8 +23,8 @@ def replay_quarantine(
     are the released ones. Strays of a guarded load are released too, unless a rule holds them.
     """
     lake.recover()
-    held = lake.quarantine.read_all_columns()
-    reports = held.drop(BATCH_ID, *VERDICT_COLUMNS)
+    held = lake.quarantine.read_widened()
+    reports = prepare(lake, held.drop(BATCH_ID, *VERDICT_COLUMNS, *TIME_COLUMNS))
     merge = apply_merge(lake, plan_merge(lake, admit(reports, zones, policy), OnMatch.KEEP))
     if refresh:
         refresh(lake, merge.batch)

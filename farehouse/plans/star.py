@@ -1,5 +1,7 @@
 """Publish the star schema in the Gold layer, checking its keys."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from farehouse.functions.clock import month_label
@@ -27,36 +29,47 @@ class StarSchema:
 
     def publish(self, fact: DataFrame, zones: DataFrame) -> None:
         """Replace all three tables, and raise `GateError` unless every key resolves."""
-        fact = self.publish_fact(fact)
+        keys = stash(star.foreign_keys(self.publish_fact(fact)))
 
         def checked_zones() -> None:
-            enforce_foreign_keys(fact, ROUTE, self.publish_zones(fact, zones), ZONE_ID)
+            enforce_foreign_keys(keys, ROUTE, self.publish_zones(keys, zones), ZONE_ID)
 
         def checked_calendar() -> None:
-            enforce_foreign_keys(fact, star.FACT_DATES, self.publish_calendar(fact), "date_id")
+            enforce_foreign_keys(keys, star.FACT_DATES, self.publish_calendar(keys), "date_id")
 
         run_together(fact.sparkSession, checked_zones, checked_calendar)
 
-    def refresh(self, fact: DataFrame, zones: ZoneLookup) -> None:
+    def refresh(self, fact: DataFrame, zones: ZoneLookup, covering: Collection[str] = ()) -> None:
         """Replace the pickup months that `fact` holds in full, without reading the others.
 
         A key includes the pickup time, so it cannot repeat across months. Both dimensions are
-        extended first, and every key thus resolves wherever the job stops.
+        extended first, and every key thus resolves wherever the job stops. A month that the refresh
+        is `covering` is emptied if `fact` has no rows for it.
         """
-        enforce_primary_key(fact, KEY)
+        _, keys = run_together(
+            fact.sparkSession,
+            lambda: enforce_primary_key(fact, KEY),
+            lambda: stash(star.foreign_keys(fact)),
+        )
 
         def extend_zones() -> None:
             self.dim_zone.recover()
             known = self.dim_zone.read().select(ZONE_ID, ZONE_ID).toDF(*ROUTE)
-            self.dim_zone.rewrite(star.dim_zone(union_all([fact, known]), zones.zones))
+            self.dim_zone.rewrite(star.dim_zone(union_all([keys, known]), zones.zones))
 
         def extend_calendar() -> None:
             self.dim_datetime.recover()
             known = self.dim_datetime.read().select("date_id", "date_id").toDF(*star.FACT_DATES)
-            self.dim_datetime.rewrite(star.dim_datetime(union_all([fact, known])))
+            self.dim_datetime.rewrite(star.dim_datetime(union_all([keys, known])))
 
         run_together(fact.sparkSession, extend_zones, extend_calendar)
-        self.fact_trip.replace_partitions(_by_month(fact), as_arranged)
+        self.fact_trip.replace_partitions(_by_month(fact), as_arranged, covering)
+
+    def check_foreign_keys(self, months: Collection[str] | None = None) -> None:
+        """Raise `GateError` unless the stored facts of some months resolve in both dimensions."""
+        keys = stash(star.foreign_keys(self.fact_trip.read(months)))
+        enforce_foreign_keys(keys, ROUTE, self.dim_zone.read(), ZONE_ID)
+        enforce_foreign_keys(keys, star.FACT_DATES, self.dim_datetime.read(), "date_id")
 
     def publish_fact(self, fact: DataFrame) -> DataFrame:
         """Check the keys of `fact_trip` rows, then read them again to replace the table.

@@ -27,7 +27,8 @@ def layout_report(deliveries: Mapping[str, DataFrame]) -> DataFrame:
     """Each way in which the named deliveries, as they came, differ from the standard layout.
 
     `found` is the delivered type or name. `lost_values` counts the values that do not fit the
-    standard type and so become null in a load, such as a payment code of 1.5.
+    standard type. A load makes them null in a required column, as with a payment code of 1.5, and
+    widens any other column to hold them.
     """
     return labelled("delivery", {name: _changes(raw) for name, raw in deliveries.items()})
 

@@ -8,13 +8,12 @@ from farehouse.plans.merge import merge_batch
 from farehouse.plans.star import StarSchema
 from farehouse.queries.dataset import APRIL, Dataset
 from farehouse.reports.star import fact_trip
-from farehouse.sources.scratch import stash
 
 
 def fact_trip_build(spark: SparkSession, folder: str) -> DataFrame:
     """The trip fact."""
     data = Dataset(spark, folder)
-    return StarSchema(data.new_lake()).publish_fact(stash(_fact(data)))
+    return StarSchema(data.new_lake()).publish_fact(_fact(data))
 
 
 def dim_zone_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +38,7 @@ def star_borough_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Borough-to-borough traffic on weekdays and weekends, from the three checked tables."""
     data = Dataset(spark, folder)
     star = StarSchema(data.new_lake())
-    star.publish(stash(_fact(data)), data.table("zones"))
+    star.publish(_fact(data), data.table("zones"))
     return star.borough_flows()
 
 

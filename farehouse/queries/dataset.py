@@ -11,7 +11,8 @@ from farehouse.operators.cleaning import clean_trips, rejected_rows, with_key, w
 from farehouse.operators.conform import conform
 from farehouse.operators.frames import union_all
 from farehouse.operators.zones import ZoneLookup
-from farehouse.plans.load import load_silver, replace_quarantine
+from farehouse.plans.load import load_silver
+from farehouse.plans.quarantine import replace_quarantine
 from farehouse.schema import REQUIRED_COLUMNS, TRIP_COLUMNS
 from farehouse.sources.lake import Lake
 from farehouse.sources.landing import Landing
@@ -34,10 +35,9 @@ class Dataset:
         self.spark = spark
         self._folder = Location(spark, folder)
 
-    def location(self, *tables: str) -> Location:
-        """Where a table lies, or a pattern that matches several."""
-        names = tables[0] if len(tables) == 1 else "{" + ",".join(tables) + "}"
-        return self._folder / f"{names}.parquet"
+    def location(self, table: str) -> Location:
+        """Where a table lies."""
+        return self._folder / f"{table}.parquet"
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""

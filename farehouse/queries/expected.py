@@ -11,8 +11,6 @@ _BATCH_SOURCES = {
     "combined": "(FROM trips UNION ALL BY NAME FROM trips_april)",
     "may": """(
         SELECT * EXCLUDE (Airport_Fee) REPLACE (
-            try_cast(if(passenger_count % 1 = 0, passenger_count, NULL) AS BIGINT)
-                AS passenger_count,
             try_cast(if(payment_type % 1 = 0, payment_type, NULL) AS BIGINT) AS payment_type,
             rate_code::BIGINT AS rate_code,
             fare_amount::DOUBLE AS fare_amount,

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.operators.conform import combine_deliveries
 from farehouse.plans.zones import ingest_zone_lines
 from farehouse.queries.dataset import APRIL, HISTORY, MAY, Dataset
+from farehouse.schema import TRIP_COLUMNS
 from farehouse.sources.zone_csv import write_zones
 
 
@@ -26,4 +27,5 @@ def zone_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_drifted_read(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row of all three trip tables in one layout; their differences are logged."""
     data = Dataset(spark, folder)
-    return combine_deliveries({name: data.table(name) for name in (HISTORY, APRIL, MAY)})
+    tables = {name: data.table(name) for name in (HISTORY, APRIL, MAY)}
+    return combine_deliveries(tables, types=TRIP_COLUMNS)

@@ -1,16 +1,23 @@
 """Jobs that change stored Silver trip by trip, and what they leave in storage."""
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.operators.cleaning import rejected_rows
-from farehouse.operators.frames import side_by_side
+from farehouse.functions.amounts import exact_sum
+from farehouse.operators.cleaning import rejected_rows, with_time_columns
+from farehouse.operators.frames import count_by, side_by_side, union_all
 from farehouse.operators.rules import PAYMENT, PAYMENT_CODES, STANDARD_POLICY, one_of
 from farehouse.plans import gold
 from farehouse.plans.ledger import Ledger
-from farehouse.plans.load import load_months, replace_quarantine
-from farehouse.plans.merge import ACTION, Merge, merge_batch, silver_with_actions
+from farehouse.plans.load import load_months
+from farehouse.plans.merge import ACTION, Merge, OnMatch, merge_batch, silver_with_actions
+from farehouse.plans.quarantine import replace_quarantine
 from farehouse.plans.replay import replay_quarantine
+from farehouse.plans.warehouse import load_warehouse, warehouse_totals
+from farehouse.plans.withdrawal import withdraw_delivery
 from farehouse.plans.zones import restate_boroughs
 from farehouse.quality.layers import monthly_layer_counts
 from farehouse.quality.reconcile import reconcile_daily_metrics
@@ -18,8 +25,11 @@ from farehouse.queries.dataset import APRIL, HISTORY, MAY, Dataset
 from farehouse.reports.revenue import monthly_totals
 from farehouse.schema import KEY, MONTH, REQUIRED_COLUMNS
 from farehouse.sources.lake import Lake
+from farehouse.sources.scratch import stash
+from farehouse.sources.zone_csv import write_zones
 
 NEW_PAYMENT_CODE = 9
+WITHDRAWN_DELIVERY = date(2024, 3, 1)
 
 
 def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,6 +55,47 @@ def drifted_delivery_upsert(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def open_schema_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trip's extra columns after merging May, which widens one and adds one, into April."""
+    data = Dataset(spark, folder)
+    extras = ("passenger_count", "rate_code", "store_and_fwd_flag", "airport_fee", "cordon_fee")
+    lake, policy = data.new_lake(), replace(STANDARD_POLICY, tie_breakers=extras)
+    for table in (APRIL, MAY):
+        merge_batch(lake, data.table(table), data.zones, table, policy)
+    return lake.full_silver().select(KEY, *extras)
+
+
+def scheduled_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """What every layer holds per month after each of three runs: for history, April and May."""
+    data = Dataset(spark, folder)
+    landing, lake = data.new_landing(), data.new_lake()
+    write_zones(data.table("zones"), landing.zone_csv)
+    after_each_run = []
+    for run_no, table in enumerate((HISTORY, APRIL, MAY), 1):
+        landing.receive(data.table(table), source=table)
+        load_warehouse(spark, landing.location, lake.root)
+        after_each_run.append(stash(warehouse_totals(lake).selectExpr(f"{run_no} AS run_no", "*")))
+    return union_all(after_each_run)
+
+
+def delivery_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date, what withdrawing `WITHDRAWN_DELIVERY` changed and what each layer then holds."""
+    data = Dataset(spark, folder)
+    lake = data.new_lake()
+    merge_batch(lake, data.combined, data.zones, "all", on_match=OnMatch.LATEST_DELIVERY)
+    gold.rebuild_gold(lake)
+    effects = withdraw_delivery(lake, data.combined, data.zones, WITHDRAWN_DELIVERY)
+    days = lake.silver.read().groupBy("pickup_date")
+    return side_by_side(
+        "pickup_date",
+        with_time_columns(data.combined).select("pickup_date").distinct(),
+        effects,
+        days.agg(F.count("*").alias("silver_rows"), exact_sum("fare_amount").alias("total_fare")),
+        lake.daily_metrics.read().selectExpr("pickup_date", "total_trips AS gold_trips"),
+        count_by(lake.quarantine.read(), "pickup_date", "quarantine_rows"),
+    )
+
+
 def new_deliveries_load(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger after three scheduled runs: history has landed, then April, then nothing new."""
     data = Dataset(spark, folder)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import exact_sum
-from farehouse.operators.frames import count_by, side_by_side, small_frame
+from farehouse.operators.frames import count_by, labelled, side_by_side, small_frame
 from farehouse.operators.gates import GateError
 from farehouse.operators.rules import FARE, OUT_OF_MONTH, STANDARD_POLICY
 from farehouse.plans.load import backfill_month, load_batch, load_folder, load_months, load_silver
@@ -70,6 +70,17 @@ def monthly_overwrite_load(spark: SparkSession, folder: str) -> DataFrame:
     return stored.join(layers.monthly_gold_trips(lake), MONTH, "left").fillna(0, "gold_trips")
 
 
+def full_history_gold_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Both marts over all stored months, after history and then April have replaced their months."""
+    data = Dataset(spark, folder)
+    lake = data.new_lake()
+    for raw in (data.history, data.april):
+        load_batch(lake, raw, data.zones, gold_history=True)
+    marts = {"daily_metrics": lake.daily_metrics.read(), "tip_rates": lake.tip_rates.read()}
+    figures = ("total_trips", "total_revenue", "avg_fare_per_mile", "tip_rate_pct")
+    return labelled("mart", marts).select("mart", "pickup_date", BOROUGH, "pickup_hour", *figures)
+
+
 def load_halt_on_failed_gate(spark: SparkSession, folder: str) -> DataFrame:
     """What is stored after April is loaded without the fare rule, so that the fare gate fails."""
     data = Dataset(spark, folder)

@@ -1,16 +1,17 @@
-"""Each streaming job run over history, stopped, and resumed once April has arrived."""
+"""Each streaming job run on a landing folder, stopped, and resumed once more files have arrived."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.operators.cleaning import with_time_columns
 from farehouse.operators.frames import count_by, side_by_side
+from farehouse.operators.rules import STANDARD_POLICY
 from farehouse.plans.gold import refresh_tip_rates
-from farehouse.queries.dataset import APRIL, HISTORY, Dataset
-from farehouse.schema import BOROUGH, KEY, MONTH, REQUIRED_COLUMNS, TRIP_COLUMNS
-from farehouse.sources.landing import Landing
+from farehouse.queries.dataset import MAY, Dataset
+from farehouse.schema import BOROUGH, FIXED_TYPES, KEY, MONTH, REQUIRED_COLUMNS
 from farehouse.streaming import dedup, monitor
 from farehouse.streaming.counters import DAILY_REVENUE, ZONE_PICKUPS, sliding_demand
 from farehouse.streaming.feed import TripFeed
@@ -20,19 +21,28 @@ from farehouse.streaming.silver import ingest_silver
 def stream_silver_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stored Silver once every file has landed, each trip as its latest delivery reported it."""
     data = Dataset(spark, folder)
-    lake, landing = data.new_lake(), data.new_landing()
-    for table in (HISTORY, APRIL):
-        landing.receive(data.table(table), source=table)
-        ingest_silver(TripFeed(landing), lake, data.zones).awaitTermination()
-    silver = lake.silver.read(columns=TRIP_COLUMNS)
-    return silver.select(KEY, *REQUIRED_COLUMNS, "file_month", MONTH, BOROUGH)
+    lake = data.new_lake()
+    for feed in _growing_feed(data, data.history, data.april):
+        ingest_silver(feed, lake, data.zones).awaitTermination()
+    return lake.full_silver().select(KEY, *REQUIRED_COLUMNS, "file_month", MONTH, BOROUGH)
+
+
+def stream_drifted_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored Silver after April's files and then May's, with other types and a new fee, arrive."""
+    data = Dataset(spark, folder)
+    lake, fees = data.new_lake(), ("airport_fee", "cordon_fee")
+    policy = replace(STANDARD_POLICY, tie_breakers=fees)
+    for feed in _growing_feed(data, data.april, data.table(MAY)):
+        ingest_silver(feed, lake, data.zones, policy).awaitTermination()
+    measures = ("trip_distance", "payment_type", "fare_amount", "tip_amount", "total_amount")
+    return lake.full_silver().select(KEY, *measures, *fees, "file_month", MONTH)
 
 
 def stream_tip_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The tip mart, revised whenever a later delivery corrects a trip."""
     data = Dataset(spark, folder)
     lake = data.new_lake()
-    for feed in _growing_feeds(data):
+    for feed in _growing_feed(data, data.history, data.april):
         ingest_silver(feed, lake, data.zones, refresh=refresh_tip_rates).awaitTermination()
     return lake.tip_rates.read()
 
@@ -41,16 +51,18 @@ def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The live daily trips and revenue, with each re-sent trip counted once."""
     data = Dataset(spark, folder)
     lake = data.new_lake()
-    for feed in _growing_feeds(data):
+    for feed in _growing_feed(data, data.history, data.april, columns=FIXED_TYPES):
         DAILY_REVENUE.follow(feed, lake).awaitTermination()
     return DAILY_REVENUE.read(lake)
 
 
 def stream_zone_demand_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Each zone's pickups in history over a sliding hour. The resumed run finds no new file."""
+    """Each zone's pickups in history over a sliding hour. Its last delivery arrives after a stop."""
     data = Dataset(spark, folder)
-    lake, feed = data.new_lake(), TripFeed(Landing(spark, data.location(HISTORY)))
-    for _ in range(2):
+    lake = data.new_lake()
+    is_last = F.col("file_month") == data.history.agg(F.max("file_month")).first()[0]
+    arrivals = data.history.where(~is_last), data.history.where(is_last)
+    for feed in _growing_feed(data, *arrivals, columns=FIXED_TYPES):
         ZONE_PICKUPS.follow(feed, lake).awaitTermination()
     return sliding_demand(ZONE_PICKUPS.read(lake))
 
@@ -59,7 +71,7 @@ def stream_quarantine_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The running rows per delivery and outcome, with all but the accepted ones quarantined."""
     data = Dataset(spark, folder)
     lake = data.new_lake()
-    for feed in _growing_feeds(data):
+    for feed in _growing_feed(data, data.history, data.april):
         for query in (monitor.route_rejects(feed, lake), monitor.count_outcomes(feed, lake)):
             query.awaitTermination()
     return monitor.outcome_counts(lake)
@@ -69,27 +81,28 @@ def stream_bounded_lateness_dedup(spark: SparkSession, folder: str) -> DataFrame
     """What became of each pickup month's rows: passed on, quarantined or removed as repeats."""
     data = Dataset(spark, folder)
     lake = data.new_lake()
-    for feed in _growing_feeds(data):
+    for feed in _growing_feed(data, data.history, data.april):
         dedup.deduplicate_feed(feed, lake).awaitTermination()
 
-    reason = F.col("error_reason")
-    quarantined = (
-        lake.quarantine.read()
-        .groupBy(MONTH)
-        .agg(
-            F.count_if(~reason.isin(dedup.TOO_LATE, dedup.TOO_EARLY)).alias("invalid_rows"),
-            F.count_if(reason == dedup.TOO_LATE).alias("too_late_rows"),
-            F.count_if(reason == dedup.TOO_EARLY).alias("too_early_rows"),
-        )
+    is_late = F.col("error_reason") == dedup.TOO_LATE
+    quarantined = lake.quarantine.read().groupBy(MONTH)
+    repeats = dedup.removed_repeats(lake).read().select(MONTH, "duplicate_rows")
+    return side_by_side(
+        MONTH,
+        count_by(with_time_columns(data.combined), MONTH, "bronze_rows"),
+        count_by(dedup.unique_trips(lake).read(), MONTH, "unique_trips"),
+        quarantined.agg(
+            F.count_if(~is_late).alias("invalid_rows"), F.count_if(is_late).alias("too_late_rows")
+        ),
+        repeats,
     )
-    delivered = count_by(with_time_columns(data.combined), MONTH, "bronze_rows")
-    passed_on = count_by(dedup.unique_trips(lake).read(), MONTH, "unique_trips")
-    repeats = F.expr("bronze_rows - unique_trips - invalid_rows - too_late_rows - too_early_rows")
-    accounted = side_by_side(MONTH, delivered, passed_on, quarantined)
-    return accounted.withColumn("duplicate_rows", repeats)
 
 
-def _growing_feeds(data: Dataset) -> Iterator[TripFeed]:
-    """The feed before and after April arrives. The files are read in place instead of copied."""
-    yield TripFeed(Landing(data.spark, data.location(HISTORY)))
-    yield TripFeed(Landing(data.spark, data.location(HISTORY, APRIL)))
+def _growing_feed(
+    data: Dataset, *arrivals: DataFrame, columns: Iterable[str] = ("*",)
+) -> Iterator[TripFeed]:
+    """The feed of one landing folder, each time that more rows have arrived in it as files."""
+    feed = TripFeed(data.new_landing())
+    for rows in arrivals:
+        feed.landing.receive(rows.select(*columns), source="trips")
+        yield feed

@@ -1,11 +1,13 @@
--- Each key with a row inside the 14-day horizon is passed on once.
-WITH arrived AS (
-    SELECT
-        *,
-        is_valid AND file_month - pickup_date > 14 AS is_late,
-        is_valid AND pickup_date - last_day(file_month) > 14 AS is_early,
-        is_valid AND NOT is_late AND NOT is_early AS is_timely
-    FROM combined_judged
+-- Each key with a row inside the 14-day horizon is passed on once. April finds the clock at the
+-- last delivery month of history.
+WITH clocked AS (
+    SELECT *, file_month AS clock FROM history_judged
+    UNION ALL BY NAME
+    SELECT *, greatest(file_month, (SELECT max(file_month) FROM trips)) AS clock FROM april_judged
+),
+arrived AS (
+    SELECT *, is_valid AND clock - pickup_date > 14 AS is_late, is_valid AND NOT is_late AS is_timely
+    FROM clocked
 )
 SELECT
     pickup_month,
@@ -13,7 +15,6 @@ SELECT
     count(DISTINCT surrogate_key) FILTER (is_timely) AS unique_trips,
     count(*) FILTER (is_rejected) AS invalid_rows,
     count(*) FILTER (is_late) AS too_late_rows,
-    count(*) FILTER (is_early) AS too_early_rows,
     count(*) FILTER (is_timely) - unique_trips AS duplicate_rows
 FROM arrived
 GROUP BY pickup_month

@@ -6,11 +6,23 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.amounts import exact_sum, hundredths, rounded_percent, rounded_ratio
+from farehouse.functions.amounts import (
+    from_hundredths,
+    rounded_percent,
+    rounded_ratio,
+    sum_hundredths,
+)
 from farehouse.schema import BOROUGH, CARD, CASH, MONTH
 
 PAYMENT_METHODS: Mapping[str, int] = MappingProxyType({"card": CARD, "cash": CASH})
 
+SUMMED_AMOUNTS = {
+    "fare_cents": "fare_amount",
+    "tip_cents": "tip_amount",
+    "total_cents": "total_amount",
+    "mile_hundredths": "trip_distance",
+}
+
 
 def daily_metrics(trips: DataFrame) -> DataFrame:
     """Trips, revenue and fare per mile by pickup date.
@@ -18,32 +30,7 @@ def daily_metrics(trips: DataFrame) -> DataFrame:
     Fare per mile is a ratio of sums, so zero-mile trips add their fare. It is null for a day
     without distance.
     """
-    days = trips.groupBy("pickup_date").agg(
-        F.count("*").alias("total_trips"),
-        exact_sum("total_amount").alias("total_revenue"),
-        F.sum(hundredths("fare_amount")).alias("fare"),
-        F.sum(hundredths("trip_distance")).alias("distance"),
-    )
-    fare_per_mile = rounded_ratio("fare", "distance").alias("avg_fare_per_mile")
-    metrics = days.select("pickup_date", "total_trips", "total_revenue", fare_per_mile)
-    return metrics.orderBy("pickup_date")
-
-
-def tip_totals(trips: DataFrame) -> DataFrame:
-    """Cents tipped and charged by month, borough and hour. Unlike rates, these can be added."""
-    return trips.groupBy(MONTH, BOROUGH, "pickup_hour").agg(
-        F.sum(hundredths("tip_amount")).alias("tip_cents"),
-        F.sum(hundredths("total_amount")).alias("total_cents"),
-    )
-
-
-def tip_rates_from_totals(totals: DataFrame) -> DataFrame:
-    """`tip_rates` from rows that have `tip_cents` and `total_cents`."""
-    return (
-        totals.groupBy(BOROUGH, "pickup_hour")
-        .agg(rounded_percent("sum(tip_cents)", "sum(total_cents)").alias("tip_rate_pct"))
-        .orderBy(BOROUGH, "pickup_hour")
-    )
+    return _daily_figures(_totals(trips, "pickup_date"))
 
 
 def tip_rates(trips: DataFrame) -> DataFrame:
@@ -51,8 +38,22 @@ def tip_rates(trips: DataFrame) -> DataFrame:
 
     All payment types count, although cash tips are not recorded.
     """
-    cents = {"tip_cents": hundredths("tip_amount"), "total_cents": hundredths("total_amount")}
-    return tip_rates_from_totals(trips.withColumns(cents))
+    return _tip_figures(_totals(trips, BOROUGH, "pickup_hour"))
+
+
+def hourly_totals(trips: DataFrame) -> DataFrame:
+    """Trips and `SUMMED_AMOUNTS` by date, borough and hour. Unlike rates, these can be added."""
+    return _totals(trips, MONTH, "pickup_date", BOROUGH, "pickup_hour")
+
+
+def daily_metrics_from_totals(totals: DataFrame) -> DataFrame:
+    """`daily_metrics` from `hourly_totals`."""
+    return _daily_figures(_added_up(totals, "pickup_date"))
+
+
+def tip_rates_from_totals(totals: DataFrame) -> DataFrame:
+    """`tip_rates` from `hourly_totals`."""
+    return _tip_figures(_added_up(totals, BOROUGH, "pickup_hour"))
 
 
 def payment_share(trips: DataFrame, methods: Mapping[str, int] = PAYMENT_METHODS) -> DataFrame:
@@ -67,3 +68,27 @@ def payment_share(trips: DataFrame, methods: Mapping[str, int] = PAYMENT_METHODS
 def preview(mart: DataFrame, order_by: Sequence[str], rows: int = 5) -> DataFrame:
     """The first rows of a mart in key order, as a quick look after a load."""
     return mart.orderBy(*order_by).limit(rows)
+
+
+def _totals(trips: DataFrame, *keys: str) -> DataFrame:
+    sums = [sum_hundredths(amount).alias(name) for name, amount in SUMMED_AMOUNTS.items()]
+    return trips.groupBy(*keys).agg(F.count("*").alias("total_trips"), *sums)
+
+
+def _added_up(totals: DataFrame, *keys: str) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("total_trips", *SUMMED_AMOUNTS)]
+    return totals.groupBy(*keys).agg(*sums)
+
+
+def _daily_figures(days: DataFrame) -> DataFrame:
+    return days.select(
+        "pickup_date",
+        "total_trips",
+        from_hundredths(F.col("total_cents")).alias("total_revenue"),
+        rounded_ratio("fare_cents", "mile_hundredths").alias("avg_fare_per_mile"),
+    ).orderBy("pickup_date")
+
+
+def _tip_figures(hours: DataFrame) -> DataFrame:
+    rate = rounded_percent("tip_cents", "total_cents").alias("tip_rate_pct")
+    return hours.select(BOROUGH, "pickup_hour", rate).orderBy(BOROUGH, "pickup_hour")

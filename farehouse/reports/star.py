@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.amounts import exact_sum
+from farehouse.functions.amounts import from_hundredths, sum_hundredths
 from farehouse.functions.clock import day_name, is_weekend, time_of_day
 from farehouse.operators.frames import broadcast_if_small
 from farehouse.operators.zones import UNKNOWN_BOROUGH, ZoneLookup
@@ -41,6 +41,14 @@ def fact_trip(trips: DataFrame) -> DataFrame:
     )
 
 
+def foreign_keys(fact: DataFrame) -> DataFrame:
+    """The fact's distinct pairs of zones and of dates, from one scan.
+
+    That is all that building or checking the dimensions needs of it.
+    """
+    return fact.groupingSets([list(ROUTE), list(FACT_DATES)], *ROUTE, *FACT_DATES).count()
+
+
 def dim_zone(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Every listed zone, plus a placeholder for each unlisted id that the fact uses."""
     used = fact.select(F.explode(F.array(*ROUTE)).alias(ZONE_ID)).distinct()
@@ -70,20 +78,28 @@ def dim_datetime(fact: DataFrame) -> DataFrame:
 
 
 def borough_flows(fact: DataFrame, zones: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Traffic between boroughs on weekdays and weekends, joining each dimension to both ends."""
+    """Traffic between boroughs on weekdays and weekends, joining each dimension to both ends.
+
+    Trips are added up by their four keys first, so however large a dimension is, no join shuffles them.
+    """
     lookup = ZoneLookup(zones)
-    days = broadcast_if_small(calendar, calendar.count())
+    days = broadcast_if_small(calendar.select("date_id", "is_weekend"), calendar.count())
+    route_days = fact.groupBy(*ROUTE, *FACT_DATES).agg(
+        F.count("*").alias("trips"),
+        sum_hundredths("total_amount").alias("cents"),
+        F.sum("trip_duration_mins").alias("minutes"),
+    )
     return (
-        fact.transform(lookup.attach, PICKUP_ZONE, pickup_borough="Borough")
+        route_days.transform(lookup.attach, PICKUP_ZONE, pickup_borough="Borough")
         .transform(lookup.attach, DROPOFF_ZONE, dropoff_borough="Borough")
         .join(days.selectExpr("date_id AS pickup_date_id", "is_weekend"), "pickup_date_id")
         .join(days.selectExpr("date_id AS dropoff_date_id"), "dropoff_date_id")
         .fillna(UNKNOWN_BOROUGH, ["pickup_borough", "dropoff_borough"])
         .groupBy("pickup_borough", "dropoff_borough", "is_weekend")
         .agg(
-            F.count("*").alias("trip_count"),
-            F.count_if(F.col("dropoff_date_id") > F.col("pickup_date_id")).alias("overnight_trips"),
-            exact_sum("total_amount").alias("total_revenue"),
-            F.avg("trip_duration_mins").alias("avg_duration_mins"),
+            F.sum("trips").alias("trip_count"),
+            F.expr("sum(if(dropoff_date_id > pickup_date_id, trips, 0)) AS overnight_trips"),
+            from_hundredths(F.sum("cents")).alias("total_revenue"),
+            (F.sum("minutes") / F.sum("trips")).alias("avg_duration_mins"),
         )
     )

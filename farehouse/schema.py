@@ -53,6 +53,9 @@ TRIP_COLUMNS: Columns = {
 }
 """The standard delivery layout. `file_month` is the month that the delivery is named for."""
 
+FIXED_TYPES: Columns = {**REQUIRED_COLUMNS, "file_month": "date"}
+"""The columns that loads compute with. All others keep the types that deliveries give them."""
+
 TIME_COLUMNS: Columns = {
     "pickup_date": "date",
     MONTH: "string",

@@ -1,11 +1,10 @@
 """The tables under one output folder."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.operators.frames import empty_frame
 from farehouse.schema import (
     BATCH_ID,
     BOROUGH,
@@ -14,10 +13,9 @@ from farehouse.schema import (
     QUARANTINE_COLUMNS,
     SILVER_COLUMNS,
     TIP_RATES_COLUMNS,
-    TRIP_COLUMNS,
-    VERDICT_COLUMNS,
     Columns,
 )
+from farehouse.sources.columns import ExtraColumns
 from farehouse.sources.location import Location
 from farehouse.sources.tables import PartitionedTable, Table
 
@@ -38,7 +36,7 @@ class Lake:
         self.tip_rates = self.table(
             "gold/tip_rates", TIP_RATES_COLUMNS, sorted_by=[BOROUGH, "pickup_hour"]
         )
-        self._column_record = self.root / "silver/added_columns"
+        self.extra_columns = ExtraColumns(self.silver, self.root / "silver/extra_columns")
 
     @property
     def layers(self) -> dict[str, Table | PartitionedTable]:
@@ -68,32 +66,17 @@ class Lake:
         """Publish what a stopped job had staged. Every job that writes starts with this."""
         for table in self.layers.values():
             table.recover()
+        self.extra_columns.finish_widening()
 
-    def added_columns(self) -> Columns:
-        """The columns beyond the standard layout that deliveries have brought.
-
-        They are on record as empty Parquet files, which spares reading every footer of Silver.
-        """
-        if not (self._column_record / "*.parquet").exists():
-            return {}
-        return dict(self.spark.read.parquet(self._column_record.path, mergeSchema=True).dtypes)
-
-    def adopt_columns(self, columns: Columns) -> Columns:
-        """Put columns on record and return `added_columns`. The first spelling and type stay."""
-        known = self.added_columns()
-        taken = {name.lower() for name in known}
-        new = {name: kind for name, kind in columns.items() if name.lower() not in taken}
-        if new:
-            empty_frame(self.spark, new).write.parquet(self._column_record.path, mode="append")
-        return {**known, **new}
+    def full_silver(self, months: Collection[str] | None = None) -> DataFrame:
+        """The trips of some or all months, with every column that deliveries have brought."""
+        return self.silver.read(months, self.extra_columns.read())
 
     def register_views(self) -> None:
         """Offer each layer, as stored now, to `spark.sql` under its name."""
-        delivered = {**TRIP_COLUMNS, **self.added_columns()}
-        judged = delivered | dict.fromkeys(VERDICT_COLUMNS, "string")
         views = {
-            "quarantine": self.quarantine.read(columns=judged),
-            "silver": self.silver.read(columns=delivered),
+            "quarantine": self.quarantine.read_widened(),
+            "silver": self.full_silver(),
             "daily_metrics": self.daily_metrics.read(),
             "tip_rates": self.tip_rates.read(),
         }

@@ -8,14 +8,16 @@ import logging
 import os
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.operators.conform import combine_deliveries
-from farehouse.operators.frames import empty_frame, side_by_side
+from farehouse.operators.conform import conform, union_widened
+from farehouse.operators.frames import empty_frame, side_by_side, small_frame
 from farehouse.schema import TRIP_COLUMNS, ddl
-from farehouse.sources.location import Location
+from farehouse.sources.footers import files_by_layout
+from farehouse.sources.location import Location, move_files
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +31,7 @@ _DELIVERY_PATTERN = r"^([^/]*?((?:19|20)\d\d-(?:0[1-9]|1[0-2])))[_.-]"
 
 @dataclass(frozen=True)
 class Delivery:
-    """Files that share a name and a layout. Files not named for a month have no `month`."""
+    """Files that share a name. Files not named for a month have no `month`."""
 
     name: str
     month: date | None
@@ -51,13 +53,14 @@ class Landing:
         return self.entries.parent / ZONE_FILE_NAME
 
     def files(self) -> DataFrame:
-        """The name, size, delivery and month of every trip file. No file is opened."""
+        """The URI, name, size, delivery and month of every trip file. No file is opened."""
         if paths := self._entry_paths():
             reader = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-            found = reader.load(paths)
+            found = reader.load(paths).withColumn("uri", F.col("_metadata.file_path"))
         else:
-            found = empty_frame(self.spark, {"path": "string", "length": "bigint"})
+            found = empty_frame(self.spark, {"uri": "string", "path": "string", "length": "bigint"})
         return found.select(
+            "uri",
             _file_name("path").alias("file_name"),
             F.col("length").alias("file_bytes"),
             F.coalesce(_name_part("path", 1), F.lit("undated")).alias("delivery_name"),
@@ -76,25 +79,30 @@ class Landing:
         files = self.files()
         if excluding is not None:
             files = files.join(excluding, "file_name", "left_anti")
-        grouped: dict[tuple[str, str], list[str]] = {}
-        for file in files.collect():
-            log.info("found %s (%d bytes)", file.file_name, file.file_bytes)
-            grouped.setdefault((file.delivery or "", file.delivery_name), []).append(file.file_name)
+        grouped = files.groupBy("delivery", "delivery_name").agg(F.collect_list("file_name"))
         return [
-            Delivery(name, date.fromisoformat(f"{month}-01") if month else None, (*sorted(paths),))
-            for (month, name), paths in sorted(grouped.items())
+            Delivery(name, date.fromisoformat(f"{month}-01") if month else None, (*sorted(names),))
+            for month, name, names in sorted(grouped.fillna("").collect())
         ]
 
     def read(self, deliveries: list[Delivery] | None = None) -> DataFrame:
-        """The rows of some or all deliveries, each checked and conformed on its own."""
-        return combine_deliveries(self.as_delivered(deliveries))
+        """The conformed rows of some or all deliveries, in one scan per layout.
 
-    def as_delivered(self, deliveries: list[Delivery] | None = None) -> dict[str, DataFrame]:
-        """The rows of some or all deliveries by name, each in the layout that it came in."""
-        chosen = self.deliveries() if deliveries is None else deliveries
-        if not chosen:
+        A file without a required column raises `MissingColumnsError`, which names it.
+        """
+        return union_widened(read_conformed(self.spark, each) for each in self._layouts(deliveries))
+
+    def as_delivered(self) -> dict[str, DataFrame]:
+        """The rows of each delivery by name, unconverted. One of mixed layouts is listed by file."""
+        listed = {}
+        for delivery in self.deliveries():
+            layouts = self._layouts([delivery])
+            for paths in layouts:
+                name = delivery.name if len(layouts) == 1 else _describe(paths)
+                listed[name] = _read_alike(self.spark, paths)
+        if not listed:
             raise FileNotFoundError(f"no trip files to read in {self.location}")
-        return {each.name: self._read_delivery(each) for each in chosen}
+        return listed
 
     def read_month(self, month: date) -> DataFrame:
         """The rows of the files named for a month, and of those named for none."""
@@ -109,19 +117,25 @@ class Landing:
         with self.location.temporary_child("_incoming") as incoming:
             by_month = trips.withColumn("delivery", F.trunc("file_month", "month"))
             by_month.write.partitionBy("delivery").parquet(incoming.path)
-            for file in incoming.glob("delivery=*/*.parquet"):
-                month = file.parent.name.partition("=")[2].removesuffix("-01")
-                file.move_to(self.location / f"{source}_{month}_{file.name}")
+            move_files(
+                (file, self.location / f"{source}_{_month_of(file.parent)}_{file.name}")
+                for file in incoming.glob("delivery=*/*.parquet")
+            )
 
     def _entry_paths(self) -> list[str]:
         return [entry.path for entry in self.entries.parent.glob(self.entries.name)]
 
-    def _read_delivery(self, delivery: Delivery) -> DataFrame:
-        paths = [(self.entries.parent / name).path for name in delivery.files]
-        rows = self.spark.read.parquet(*paths, mergeSchema=True)
-        if delivery.month and "file_month" not in map(str.lower, rows.columns):
-            return rows.withColumn("file_month", F.lit(delivery.month))
-        return rows
+    def _layouts(self, deliveries: list[Delivery] | None) -> list[list[str]]:
+        if deliveries is None:
+            files = self.files()
+        else:
+            folder = self.entries.parent.uri
+            uris = [[f"{folder}/{quote(name)}"] for each in deliveries for name in each.files]
+            files = small_frame(self.spark, uris, {"uri": "string"})
+        if not (layouts := files_by_layout(files)):
+            raise FileNotFoundError(f"no trip files to read in {self.location}")
+        log.info("reading %d file(s) of %d layout(s)", sum(map(len, layouts)), len(layouts))
+        return layouts
 
     def _rows_per_file(self) -> DataFrame:
         if not (paths := self._entry_paths()):
@@ -135,9 +149,26 @@ class Landing:
         )
 
 
-def named_month(path: str) -> Column:
-    """The first day of the month that the file in a path column is named for, or null."""
-    return _name_part(path, 2).cast("date")
+def read_conformed(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The rows of trip files that share a layout, checked and conformed under the files' names."""
+    return conform(_read_alike(spark, paths), _describe(paths))
+
+
+def _read_alike(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Files without a `file_month` column take the month that they are named for."""
+    rows = spark.read.parquet(*paths)
+    if "file_month" in map(str.lower, rows.columns):
+        return rows
+    return rows.withColumn("file_month", _name_part("_metadata.file_path", 2).cast("date"))
+
+
+def _describe(paths: list[str], named: int = 3) -> str:
+    more = f" and {len(paths) - named} more" if len(paths) > named else ""
+    return ", ".join(paths[:named]) + more
+
+
+def _month_of(partition: Location) -> str:
+    return partition.name.partition("=")[2].removesuffix("-01")
 
 
 def _file_name(path: str) -> Column:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 import posixpath
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_MOVES = 16
+
 
 class Location(os.PathLike):
     """A file, folder or glob pattern, reached through the session's Hadoop settings."""
@@ -47,7 +50,11 @@ class Location(os.PathLike):
 
     def exists(self) -> bool:
         """Whether anything is here or matches this pattern."""
-        return len(self._matches()) > 0
+        return self.count() > 0
+
+    def count(self) -> int:
+        """How many paths match this pattern."""
+        return len(self._matches())
 
     def glob(self, pattern: str) -> list[Location]:
         """What matches a pattern below this folder, in name order."""
@@ -56,7 +63,19 @@ class Location(os.PathLike):
 
     def touch(self) -> None:
         """Create an empty file."""
-        self._file_system.create(self._hadoop_path, False).close()
+        self._file_system.create(self._hadoop_path).close()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, which appears only when it is complete."""
+        draft = self.parent.fresh_child("_draft")
+        with closing(draft._file_system.create(draft._hadoop_path)) as stream:
+            stream.write(text.encode())
+        draft.move_to(self)
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return stream.readAllBytes().decode()
 
     def move_to(self, target: Location) -> None:
         """Give a file a new name that is not taken."""
@@ -84,3 +103,11 @@ class Location(os.PathLike):
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+def move_files(moves: Iterable[tuple[Location, Location]]) -> None:
+    """Move files to their targets side by side, since each move may wait for a remote store."""
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        running = [pool.submit(file.move_to, target) for file, target in moves]
+    for move in running:
+        move.result()

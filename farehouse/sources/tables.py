@@ -2,28 +2,35 @@
 
 Plain Parquet has no transactions, so a table expects one writer at a time, and a stopped job is
 repaired by running it again. That is enough when the rows can be rebuilt from elsewhere. Rows
-that derive from the table itself go through `rewrite`, which keeps a full copy until they are in.
+that derive from the table itself go through `rewrite` or `exchange`, which keep a copy meanwhile.
 """
 
 import logging
 import re
 import secrets
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from farehouse.operators.conform import union_widened
 from farehouse.operators.frames import empty_frame
+from farehouse.parallel import run_together
 from farehouse.schema import Columns, ddl
-from farehouse.sources.location import Location
+from farehouse.sources.location import Location, move_files
 
 log = logging.getLogger(__name__)
 
 Layout = Callable[[DataFrame], DataFrame]
 """Arranges rows into tasks, and thereby into files."""
 
+_SAFE_COPY = "copy"
+_KEPT_FILES = "kept"
 _PENDING = "_PENDING"
+_OVERWRITTEN = "_OVERWRITTEN"
 _PUBLISHED = "_PUBLISHED"
 _PLAIN_LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 
@@ -59,26 +66,18 @@ class StoredTable(ABC):
         therefore staged in full first, and `recover` publishes that copy after a stop.
 
         `finish` turns the copy into the arranged rows to store. `recover` skips it, so it suits
-        work that a rerun does again, such as a special layout or adding a batch's trips.
+        work that a rerun does again, such as a special layout.
         """
-        self._require_settled()
-        with self._staging.temporary_child("rewrite") as staged:
-            # The copy is read only once, which does not repay building dictionaries.
-            rows.write.option("parquet.enable.dictionary", False).parquet(staged.path)
-            copy = self.spark.read.schema(rows.schema).parquet(staged.path)
-            self._own_rewrites.add(staged.name)
-            try:
-                (staged / _PENDING).touch()
-                self._publish(staged, (finish or self._layout)(copy))
-            except BaseException:
-                self._own_rewrites.remove(staged.name)
-                raise
+        with self._safe_copy(rows) as copy:
+            self._overwrite((finish or self._layout)(copy))
 
     def recover(self) -> None:
         """Publish the rows that a stopped rewrite had staged. The copy is left for inspection."""
         for staged in self._stopped_rewrites():
             log.warning("recovering %s from %s", self.location, staged)
-            self._publish(staged, self._layout(self.spark.read.parquet(staged.path)))
+            if not (staged / _OVERWRITTEN).exists():
+                self._overwrite(self._layout(self.spark.read.parquet((staged / _SAFE_COPY).path)))
+            self._complete(staged)
 
     @abstractmethod
     def _layout(self, rows: DataFrame) -> DataFrame:
@@ -88,8 +87,32 @@ class StoredTable(ABC):
     def _overwrite(self, arranged: DataFrame) -> None:
         """Store arranged rows in place of those that they supersede."""
 
-    def _publish(self, staged: Location, arranged: DataFrame) -> None:
-        self._overwrite(arranged)
+    @contextmanager
+    def _safe_copy(
+        self, rows: DataFrame, kept: DataFrameWriter | None = None
+    ) -> Iterator[DataFrame]:
+        """Stage rows for a block that overwrites them, and `kept` files to move in after it."""
+        self._require_settled()
+        with self._staging.temporary_child("rewrite") as staged:
+            # The copy is read at most once, which does not repay building dictionaries.
+            copier = rows.write.option("parquet.enable.dictionary", False)
+            writes = [partial(copier.parquet, (staged / _SAFE_COPY).path)]
+            if kept:
+                writes.append(partial(kept.parquet, (staged / _KEPT_FILES).path))
+            run_together(self.spark, *writes)
+            self._own_rewrites.add(staged.name)
+            try:
+                (staged / _PENDING).touch()
+                yield self.spark.read.schema(rows.schema).parquet((staged / _SAFE_COPY).path)
+                self._complete(staged)
+            except BaseException:
+                self._own_rewrites.remove(staged.name)
+                raise
+
+    def _complete(self, staged: Location) -> None:
+        (staged / _OVERWRITTEN).touch()
+        kept = staged.glob(f"{_KEPT_FILES}/*/*.parquet")
+        move_files((file, self.location / file.parent.name / file.name) for file in kept)
         (staged / _PENDING).move_to(staged / _PUBLISHED)
 
     def _stopped_rewrites(self) -> list[Location]:
@@ -174,16 +197,60 @@ class PartitionedTable(StoredTable):
         # Reading again with that schema keeps Spark from guessing a type for partition labels.
         return self._scan(filled, {**dict(found), **self.columns})
 
+    def read_widened(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like `read_all_columns`, for a table whose partitions may differ in a column's type."""
+        labels = [label for label in self.partitions() if partitions is None or label in partitions]
+        reads = (partial(self.read_all_columns, [label]) for label in labels)
+        alike: dict[tuple, list[str]] = {}
+        for label, rows in zip(labels, run_together(self.spark, *reads), strict=True):
+            alike.setdefault(tuple(rows.dtypes), []).append(label)
+        scans = [self.read(group, dict(columns)) for columns, group in alike.items()]
+        return union_widened(scans or [self.read([])])
+
+    def file_count(self, partition: str) -> int:
+        """The data files of one partition."""
+        return (self._folder(partition) / "*.parquet").count()
+
+    def file_sizes(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The `files` and `bytes` of some or all partitions. No file is opened."""
+        if folders := self._select(partitions):
+            options = {"pathGlobFilter": "*.parquet", "basePath": self.location.path}
+            files = self.spark.read.load(list(map(str, folders)), "binaryFile", **options)
+        else:
+            files = empty_frame(self.spark, {self.partition_by: "string", "length": "bigint"})
+        sizes = F.count("*").alias("files"), F.sum("length").alias("bytes")
+        return files.groupBy(self.partition_by).agg(*sizes)
+
     def replace(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Replace the whole table."""
         self._require_settled()
         writer = self._writer((layout or self._layout)(rows))
         writer.option("partitionOverwriteMode", "static").save(mode="overwrite")
 
-    def replace_partitions(self, rows: DataFrame, layout: Layout | None = None) -> None:
-        """Replace the partitions for which there are rows, and leave the others' files alone."""
+    def replace_partitions(
+        self, rows: DataFrame, layout: Layout | None = None, covering: Collection[str] = ()
+    ) -> None:
+        """Replace the partitions for which there are rows, and leave the others' files alone.
+
+        A partition that the write is `covering` is emptied if there are no rows for it.
+        """
         self._require_settled()
+        files_before = {folder: self._file_names(folder) for folder in self._select(covering)}
         self._overwrite((layout or self._layout)(rows))
+        for folder, names in files_before.items():
+            if self._file_names(folder) == names:
+                self.put_partition(folder.name.partition("=")[2], rows.limit(0), as_arranged)
+
+    def exchange(
+        self, partitions: Collection[str], kept: DataFrame, outgoing: DataFrame, incoming: DataFrame
+    ) -> None:
+        """Put arranged `incoming` rows in place of some partitions' `outgoing` ones.
+
+        `kept` are the other rows of those partitions. They are written once, aside, and their files
+        are moved in. After a stop, `recover` leaves either all the old rows or all the new ones.
+        """
+        with self._safe_copy(outgoing, kept.write.partitionBy(self.partition_by)):
+            self.replace_partitions(incoming, as_arranged, covering=partitions)
 
     def append(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add rows in new files."""
@@ -198,9 +265,15 @@ class PartitionedTable(StoredTable):
         if not _PLAIN_LABEL.fullmatch(label):
             raise ValueError(f"{label!r} must consist of letters, digits, '_', '.' and '-'")
         self._require_settled()
-        folder = self.location / f"{self.partition_by}={label}"
         arranged = (layout or self._layout)(rows.withColumn(self.partition_by, F.lit(label)))
-        arranged.drop(self.partition_by).write.parquet(folder.path, mode="overwrite")
+        arranged.drop(self.partition_by).write.parquet(self._folder(label).path, mode="overwrite")
+
+    def _folder(self, label: str) -> Location:
+        return self.location / f"{self.partition_by}={label}"
+
+    @staticmethod
+    def _file_names(folder: Location) -> list[str]:
+        return [file.name for file in folder.glob("*.parquet")]
 
     def _folders(self) -> dict[str, Location]:
         found = self.location.glob(f"{self.partition_by}=*")

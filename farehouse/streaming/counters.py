@@ -1,38 +1,44 @@
 """Live revenue and demand figures that count each trip once, however often it is sent."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.functions.amounts import exact_sum
-from farehouse.functions.clock import on_dates, period_start
+from farehouse.functions.clock import period_start
 from farehouse.functions.identity import KEY_COLUMNS
 from farehouse.operators import cleaning
 from farehouse.operators.rules import STANDARD_POLICY, Policy
-from farehouse.schema import MONTH, PICKUP, PICKUP_ZONE, SILVER_COLUMNS, Columns
+from farehouse.schema import BATCH_ID, MONTH, PICKUP, PICKUP_ZONE, SILVER_COLUMNS, Columns
 from farehouse.sources.lake import Lake
 from farehouse.sources.tables import PartitionedTable
 from farehouse.streaming.feed import TripFeed
+from farehouse.streaming.seen import Arrivals
 
 SLOT_MINUTES = 30
 
 _DAY = (MONTH, "pickup_date")
 _SEEN_COLUMNS = {name: SILVER_COLUMNS[name] for name in (*KEY_COLUMNS, *_DAY)}
 
+Adder = Callable[[str, Column], Column]
+"""An aggregate that adds up a named column over the rows that meet a condition."""
+
 
 @dataclass(frozen=True)
 class LiveSummary:
     """A stored summary of all distinct trips that a feed has brought.
 
-    `summarise` sees the trips' key columns, month and date, and must group by the last two.
+    `summarise` sees the trips' key columns, month and date, and must group by the last two. Its
+    `measures` must add up over disjoint sets of trips.
     """
 
     name: str
     columns: Columns
     summarise: Callable[[DataFrame], DataFrame]
+    measures: Mapping[str, Adder]
     needs: tuple[str, ...] = ()
 
     def follow(
@@ -40,39 +46,51 @@ class LiveSummary:
     ) -> StreamingQuery:
         """Keep the summary current, skipping valid rows that lack a column it `needs`.
 
-        A micro-batch records the trips not seen before, and its pickup dates are then summarised
-        afresh. Nothing is added to a running total, so a replay cannot count twice.
+        A micro-batch stores the trips not seen before under its id, and only those are summarised
+        and added to the stored figures. Its cost thus follows the batch, not the history.
         """
-        seen = lake.partitioned(f"live/{self.name}_trips", _SEEN_COLUMNS)
+        seen = lake.partitioned(f"live/{self.name}_trips", {**_SEEN_COLUMNS, BATCH_ID: "string"})
         summary = self._table(lake)
-        valid = cleaning.valid_rows(feed.rows(), policy).dropna(subset=[PICKUP, *self.needs])
 
-        def handle(arrived: DataFrame, _: str) -> None:
+        def handle(arrived: DataFrame, batch_id: str) -> None:
+            seen.recover()
             summary.recover()
-            dates = cleaning.pickup_dates(arrived)
-            months, touched = set(dates.values()), on_dates("pickup_date", dates)
-            new = cleaning.distinct_trips(arrived, known=seen.read(months).where(touched))
-            seen.append(cleaning.with_time_columns(new).select(*_SEEN_COLUMNS), _in_date_order)
-
-            recounted = self.summarise(seen.read(months).where(touched))
-            if months.isdisjoint(summary.partitions()):
-                summary.replace_partitions(recounted)
+            batch = Arrivals(cleaning.valid_rows(arrived, policy).dropna(subset=[PICKUP, *self.needs]))
+            new = cleaning.distinct_trips(batch.valid, known=batch.possible_twins(seen))
+            labelled = cleaning.with_time_columns(new).withColumn(BATCH_ID, F.lit(batch_id))
+            batch.remember(seen, labelled.select(*seen.columns))
+
+            own = seen.read(batch.months).where(F.col(BATCH_ID) == batch_id)
+            gains = self.summarise(own).withColumn(BATCH_ID, F.lit(batch_id))
+            if batch.months.isdisjoint(summary.partitions()):
+                summary.replace_partitions(gains)
             else:
-                summary.rewrite(summary.read(months).where(~touched).unionByName(recounted))
+                summary.rewrite(self._added(summary.read(batch.months), gains, batch_id))
 
-        return feed.start(lake, self.name, valid.select(*KEY_COLUMNS), handle)
+        return feed.start(lake, self.name, handle)
 
     def read(self, lake: Lake) -> DataFrame:
         """The summary as stored now."""
         return self._table(lake).read().select(*self.columns)
 
+    def _added(self, stored: DataFrame, gains: DataFrame, batch_id: str) -> DataFrame:
+        """Each row names the last batch that it counts, so a replayed batch is not added twice."""
+        marked = stored.withColumn("_counted", F.col(BATCH_ID) == batch_id)
+        keys = [name for name in stored.columns if name not in (*self.measures, BATCH_ID)]
+        totals = [
+            F.coalesce(add(name, F.col("_counted")), add(name, F.lit(True))).alias(name)
+            for name, add in self.measures.items()
+        ]
+        both = marked.unionByName(gains, allowMissingColumns=True)
+        return both.groupBy(*keys).agg(*totals, F.max(BATCH_ID).alias(BATCH_ID))
+
     def _table(self, lake: Lake) -> PartitionedTable:
-        return lake.partitioned(f"live/{self.name}", {**self.columns, "pickup_date": "date"})
+        bookkeeping = {"pickup_date": "date", BATCH_ID: "string"}
+        return lake.partitioned(f"live/{self.name}", {**self.columns, **bookkeeping})
 
 
-def _in_date_order(trips: DataFrame) -> DataFrame:
-    """Lets Parquet's statistics skip the other dates' trips when one date is looked up."""
-    return trips.sortWithinPartitions(*_DAY)
+def _add_counts(name: str, where: Column) -> Column:
+    return F.sum(F.when(where, F.col(name)))
 
 
 def _revenue_by_day(trips: DataFrame) -> DataFrame:
@@ -90,6 +108,7 @@ DAILY_REVENUE = LiveSummary(
     "daily_revenue",
     {"pickup_date": "date", "total_trips": "bigint", "total_revenue": "double"},
     _revenue_by_day,
+    measures={"total_trips": _add_counts, "total_revenue": exact_sum},
 )
 """Trips and revenue per pickup date. A late trip counts on its own date."""
 
@@ -97,6 +116,7 @@ ZONE_PICKUPS = LiveSummary(
     "zone_pickups",
     {PICKUP_ZONE: "bigint", "slot_start": "timestamp_ntz", "trip_count": "bigint"},
     _pickups_by_slot,
+    measures={"trip_count": _add_counts},
     needs=(PICKUP_ZONE,),
 )
 """Trips per pickup zone and wall-clock half hour."""

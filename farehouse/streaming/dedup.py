@@ -1,27 +1,36 @@
 """Deduplicate an endless feed at a cost per batch that does not grow with its history."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.functions.clock import on_dates
-from farehouse.operators.cleaning import pickup_dates, rejected_rows, unseen_trips, valid_rows
+from farehouse.functions.identity import KEY_COLUMNS, trip_identity
+from farehouse.operators.cleaning import rejected_rows, unseen_trips, valid_rows
+from farehouse.operators.conform import with_types
+from farehouse.operators.frames import union_all
 from farehouse.operators.rules import STANDARD_POLICY, Policy, Rule
 from farehouse.parallel import run_together
-from farehouse.schema import KEY, TIME_COLUMNS, TRIP_COLUMNS
+from farehouse.plans.quarantine import stream_reject_writer
+from farehouse.schema import BATCH_ID, FIXED_TYPES, KEY, MONTH, TIME_COLUMNS
+from farehouse.sources.columns import ExtraColumns
 from farehouse.sources.lake import Lake
-from farehouse.sources.tables import PartitionedTable, as_arranged
+from farehouse.sources.tables import PartitionedTable
 from farehouse.streaming.feed import TripFeed
+from farehouse.streaming.seen import Arrivals
 
 HORIZON_DAYS = 14
 TOO_LATE = "too_late"
-TOO_EARLY = "too_early"
+
+_JOB = "unique_trips"
 
 
-def within_horizon(policy: Policy, horizon_days: int) -> Policy:
-    """Also reject rows picked up more than `horizon_days` before or after their delivery month."""
-    return policy.with_rule(
-        Rule(TOO_LATE, f"pickup_date >= date_sub(file_month, {horizon_days})")
-    ).with_rule(Rule(TOO_EARLY, f"pickup_date <= date_add(last_day(file_month), {horizon_days})"))
+def within_horizon(policy: Policy, horizon_days: int, clock: date | None) -> Policy:
+    """Also reject rows picked up over `horizon_days` before the clock or their own delivery."""
+    now = f"greatest(file_month, DATE '{clock}')" if clock else "file_month"
+    demand = f"(pickup_date >= date_sub({now}, {horizon_days})) IS NOT FALSE"
+    return policy.with_rule(Rule(TOO_LATE, demand))
 
 
 def deduplicate_feed(
@@ -29,30 +38,57 @@ def deduplicate_feed(
 ) -> StreamingQuery:
     """Append each trip to `unique_trips` the first time that it arrives within the horizon.
 
-    Rows beyond the horizon are quarantined as `too_late` or `too_early`, never dropped. The clock
-    is the delivery month, so a wrong pickup time cannot move it.
+    The feed's clock is the latest delivery month that it has seen. It is stored with each batch, so
+    a replay decides the same, and no pickup time, however wrong, can move it. Rows picked up more
+    than `horizon_days` before it are quarantined as `too_late`, never dropped.
 
-    A repeat has the same pickup time as its original. A key therefore needs remembering only
-    while deliveries can still bring that pickup: a batch is compared with the stored trips of its
-    own dates, and keys beyond the horizon are never read again. No state is held in memory.
+    A repeat has the same pickup time as its original. A batch is therefore compared with the stored
+    trips of its own dates only, and keys beyond the horizon are never read again.
     """
-    timely = within_horizon(policy, horizon_days)
     output = unique_trips(lake)
+    extras = ExtraColumns(output, lake.root / "live/unique_trips_columns")
+    clocks = lake.partitioned("live/unique_trips_clock", {"clock": "date"}, by=BATCH_ID)
+    store_rejects = stream_reject_writer(lake, _JOB)
 
     def handle(arrived: DataFrame, batch_id: str) -> None:
         lake.recover()
-        valid, rejects = valid_rows(arrived, timely), rejected_rows(arrived, timely)
-        _, dates = run_together(
+        output.recover()
+        extras.finish_widening()
+        extras.adopt(dict(arrived.dtypes))
+        arrived = with_types(arrived, extras.read())
+        before = clocks.read([batch for batch in clocks.partitions() if batch < batch_id][-1:])
+        clock = before.agg(F.max("clock")).first()[0]
+        timely = within_horizon(policy, horizon_days, clock)
+        now = arrived.agg(F.greatest(F.max("file_month"), F.lit(clock)).alias("clock"))
+        batch, *_ = run_together(
             lake.spark,
-            lambda: lake.quarantine.put_partition(batch_id, rejects, as_arranged),
-            lambda: pickup_dates(valid),
+            lambda: Arrivals(valid_rows(arrived, timely)),
+            lambda: store_rejects(batch_id, rejected_rows(arrived, timely)),
+            lambda: clocks.put_partition(batch_id, now),
         )
-        remembered = output.read(set(dates.values())).where(on_dates("pickup_date", dates))
-        output.append(unseen_trips(valid, remembered, settle_ties=True), as_arranged)
+        remembered = batch.possible_twins(output)
+        earlier = remembered.where(F.col(BATCH_ID) != batch_id)
+        removed_repeats(lake).put_partition(batch_id, _count_repeats(batch.valid, earlier))
+        new = unseen_trips(batch.valid, remembered, settle_ties=True)
+        batch.remember(output, new.withColumn(BATCH_ID, F.lit(batch_id)))
 
-    return feed.start(lake, "unique_trips", feed.rows(), handle)
+    return feed.start(lake, _JOB, handle, extras)
 
 
 def unique_trips(lake: Lake) -> PartitionedTable:
-    """The table that `deduplicate_feed` appends to. Its rows never change once stored."""
-    return lake.partitioned("live/unique_trips", {KEY: "string", **TRIP_COLUMNS, **TIME_COLUMNS})
+    """The table that `deduplicate_feed` appends to, with the batch that brought each trip."""
+    columns = {KEY: "string", **FIXED_TYPES, **TIME_COLUMNS, BATCH_ID: "string"}
+    return lake.partitioned("live/unique_trips", columns)
+
+
+def removed_repeats(lake: Lake) -> PartitionedTable:
+    """The `duplicate_rows` that each batch of `deduplicate_feed` removed, by pickup month."""
+    columns = {MONTH: "string", "duplicate_rows": "bigint"}
+    return lake.partitioned("live/removed_repeats", columns, by=BATCH_ID)
+
+
+def _count_repeats(valid: DataFrame, earlier: DataFrame) -> DataFrame:
+    """All of a trip's sightings but the first are repeats; an earlier batch's is the first."""
+    sightings = union_all(rows.select(*KEY_COLUMNS, MONTH) for rows in (valid, earlier))
+    by_trip = sightings.groupBy(*trip_identity(), MONTH).count()
+    return by_trip.groupBy(MONTH).agg(F.sum(F.col("count") - 1).alias("duplicate_rows"))

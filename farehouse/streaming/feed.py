@@ -1,23 +1,33 @@
-"""A landing folder as a stream of trip rows."""
+"""A landing folder as a stream of checked and conformed trip rows."""
 
+import logging
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.schema import TRIP_COLUMNS, Columns, ddl
+from farehouse.operators.conform import MissingColumnsError, union_widened
+from farehouse.operators.frames import small_frame
+from farehouse.operators.widening import ColumnTypeError
+from farehouse.schema import BATCH_ID, FIXED_TYPES, ddl
+from farehouse.sources.columns import ExtraColumns
+from farehouse.sources.footers import files_by_layout
 from farehouse.sources.lake import Lake
-from farehouse.sources.landing import Landing, named_month
+from farehouse.sources.landing import Landing, read_conformed
+from farehouse.sources.tables import PartitionedTable
+
+log = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, str], None]
 """Takes a micro-batch and a label for it that stays the same when the batch is replayed."""
 
+_REFUSAL_COLUMNS = {"file": "string", "reason": "string"}
+
 
 @dataclass(frozen=True)
 class TripFeed:
-    """The trip files of a landing folder, read with declared `columns`.
+    """The trip files of a landing folder, whatever layout each of them has.
 
     Without `poll_interval`, a job takes in what has arrived and stops, which suits a scheduler.
     With one, such as `"5 minutes"`, it keeps running. A backlog is worked off in micro-batches of
@@ -25,38 +35,66 @@ class TripFeed:
     """
 
     landing: Landing
-    columns: Columns = field(default_factory=lambda: TRIP_COLUMNS)
     poll_interval: str | None = None
     max_batch_bytes: int = 256 * 1024**3
 
-    def rows(self) -> DataFrame:
-        """The streaming DataFrame of raw rows. Those without a `file_month` take their file's."""
+    def start(
+        self, lake: Lake, job: str, handle: BatchHandler, extras: ExtraColumns | None = None
+    ) -> StreamingQuery:
+        """Start or resume the lake's `job`, which hands the rows of new files to `handle`.
+
+        The rows keep their extra columns if the job names the `extras` that those must agree with.
+        A file that does not, or that lacks a required column, is listed in `refused_files` and
+        skipped, since an error would only make every restart meet it again.
+        """
+
+        def on_arrival(files: DataFrame, number: int) -> None:
+            batch_id = f"{job}-{number:08d}"
+            if accepted := _read_acceptable(lake, files, batch_id, extras):
+                handle(union_widened(accepted), batch_id)
+
+        checkpoints = (lake.root / "_checkpoints" / job).path
+        writer = self._arrivals().writeStream.option("checkpointLocation", checkpoints)
+        when = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
+        return writer.foreachBatch(on_arrival).trigger(**when).start()
+
+    def _arrivals(self) -> DataFrame:
+        """The `uri` of each new file with rows. No column is decoded before its type is known."""
         entries = self.landing.entries
         # Braces make a pattern even of one file's name, which a stream cannot be given directly.
         pattern = entries.parent / ("{" + entries.name + "}")
-        arrived = (
-            self.landing.spark.readStream.schema(ddl({**self.columns, "file_month": "date"}))
+        return (
+            self.landing.spark.readStream.schema(ddl(FIXED_TYPES))
             .option("pathGlobFilter", "*.parquet")
             .option("maxBytesPerTrigger", self.max_batch_bytes)
             # By default Spark skips files that are a week older than the newest it has seen.
             .option("maxFileAge", "36500d")
             .parquet(pattern.path)
+            .where("_metadata.row_index = 0")
+            .selectExpr("_metadata.file_path AS uri")
         )
-        month = F.coalesce("file_month", named_month("_metadata.file_path"))
-        return arrived.withColumn("file_month", month)
 
-    def start(
-        self, lake: Lake, job: str, stream: DataFrame, handle: BatchHandler, mode: str = "append"
-    ) -> StreamingQuery:
-        """Start or resume the lake's `job`, which hands each batch of `stream` to `handle`.
 
-        The stream is `rows` or derived from it, and `mode` is its output mode.
-        """
-        writer = (
-            stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", (lake.root / "_checkpoints" / job).path)
-            .foreachBatch(lambda rows, number: handle(rows, f"{job}-{number:08d}"))
-        )
-        if self.poll_interval:
-            return writer.trigger(processingTime=self.poll_interval).start()
-        return writer.trigger(availableNow=True).start()
+def refused_files(lake: Lake) -> PartitionedTable:
+    """The `file` and `reason` of each refusal by one of the lake's streams."""
+    return lake.partitioned("quarantine/refused_files", _REFUSAL_COLUMNS, by=BATCH_ID)
+
+
+def _read_acceptable(
+    lake: Lake, files: DataFrame, batch_id: str, extras: ExtraColumns | None
+) -> list[DataFrame]:
+    """The rows of some files by layout, after recording those that are refused."""
+    accepted, refused = [], []
+    for paths in files_by_layout(files):
+        try:
+            rows = read_conformed(lake.spark, paths)
+            if extras:
+                extras.widened_by(*(dict(each.dtypes) for each in (*accepted, rows)))
+            accepted.append(rows if extras else rows.select(*FIXED_TYPES))
+        except (MissingColumnsError, ColumnTypeError) as refusal:
+            log.error("%s refuses %d file(s) such as %s: %s", batch_id, len(paths), paths[0], refusal)
+            refused += [(path, str(refusal)) for path in paths]
+    if refused:
+        listing = small_frame(lake.spark, refused, _REFUSAL_COLUMNS)
+        refused_files(lake).put_partition(batch_id, listing)
+    return accepted

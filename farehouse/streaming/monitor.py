@@ -1,16 +1,15 @@
 """Watch a feed's quality: set bad rows aside as they arrive, and count every outcome."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.operators.cleaning import rejected_rows, with_time_columns
 from farehouse.operators.rules import IN_DELIVERY_MONTH, STANDARD_POLICY, Policy
+from farehouse.plans.quarantine import stream_reject_writer
+from farehouse.schema import BATCH_ID
 from farehouse.sources.lake import Lake
-from farehouse.sources.tables import Table, as_arranged
+from farehouse.sources.tables import PartitionedTable
 from farehouse.streaming.feed import TripFeed
 
 ACCEPTED = "accepted"
@@ -18,52 +17,40 @@ ACCEPTED = "accepted"
 MONITORED_POLICY = STANDARD_POLICY.with_rule(IN_DELIVERY_MONTH)
 
 _COUNT_COLUMNS = {"file_month": "date", "outcome": "string", "row_count": "bigint"}
-_COUNTER_PARTITIONS = 2
 
 
 def route_rejects(feed: TripFeed, lake: Lake, policy: Policy = MONITORED_POLICY) -> StreamingQuery:
-    """Add each rejected row to the quarantine once, with its first unmet rule as `outcome`.
-
-    The task that reads a row also writes it, so even a flood of bad rows needs no shuffle.
-    """
+    """Store each rejected row once, with its first unmet rule as `outcome`."""
+    store_rejects = stream_reject_writer(lake, "rejects")
 
     def handle(arrived: DataFrame, batch_id: str) -> None:
         rejects = rejected_rows(arrived, policy).withColumn("outcome", policy.first_fault())
         lake.recover()
-        lake.quarantine.put_partition(batch_id, rejects, as_arranged)
+        store_rejects(batch_id, rejects)
 
-    return feed.start(lake, "rejects", feed.rows(), handle)
+    return feed.start(lake, "rejects", handle, lake.extra_columns)
 
 
 def count_outcomes(feed: TripFeed, lake: Lake, policy: Policy = MONITORED_POLICY) -> StreamingQuery:
-    """Keep `outcome_counts` current. Its state is one counter per delivery and outcome."""
+    """Keep `outcome_counts` current. Each batch stores the running counts under its own id."""
     outcome = F.coalesce(policy.first_fault(), F.lit(ACCEPTED)).alias("outcome")
-    by_outcome = with_time_columns(feed.rows()).groupBy("file_month", outcome)
-    running_counts = by_outcome.agg(F.count("*").alias("row_count"))
+    table = _running_counts(lake)
 
-    def handle(counts: DataFrame, _: str) -> None:
-        _counts_table(lake).replace(counts)
+    def handle(arrived: DataFrame, batch_id: str) -> None:
+        before = table.read([batch for batch in table.partitions() if batch < batch_id][-1:])
+        rows = with_time_columns(arrived).select("file_month", outcome, F.lit(1))
+        by_outcome = before.select(*_COUNT_COLUMNS).union(rows).groupBy("file_month", "outcome")
+        counts = by_outcome.agg(F.sum("row_count").alias("row_count"))
+        table.replace_partitions(counts.withColumn(BATCH_ID, F.lit(batch_id)))
 
-    with _state_partitions(running_counts.sparkSession, _COUNTER_PARTITIONS):
-        return feed.start(lake, "outcome_counts", running_counts, handle, mode="complete")
+    return feed.start(lake, "outcome_counts", handle)
 
 
 def outcome_counts(lake: Lake) -> DataFrame:
     """The rows so far per delivery and outcome: `accepted`, or the first rule not met."""
-    return _counts_table(lake).read()
-
-
-def _counts_table(lake: Lake) -> Table:
-    return lake.table("live/outcome_counts", _COUNT_COLUMNS, sorted_by=["file_month", "outcome"])
+    table = _running_counts(lake)
+    return table.read(table.partitions()[-1:]).select(*_COUNT_COLUMNS)
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """A stream keeps a state store for each shuffle partition that the session has at its start."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+def _running_counts(lake: Lake) -> PartitionedTable:
+    return lake.partitioned("live/outcome_counts", _COUNT_COLUMNS, by=BATCH_ID)

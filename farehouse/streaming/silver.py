@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from farehouse.operators.rules import STANDARD_POLICY, Policy
 from farehouse.operators.zones import ZoneLookup
 from farehouse.plans.gold import MartRefresh
-from farehouse.plans.merge import OnMatch, merge_batch
+from farehouse.plans.merge import OnMatch, apply_merge, plan_merge, take_in
+from farehouse.plans.quarantine import stream_reject_writer
 from farehouse.sources.lake import Lake
 from farehouse.streaming.feed import TripFeed
 
@@ -22,11 +23,14 @@ def ingest_silver(
 
     A trip's latest delivery wins, whenever it arrives, so the result depends on neither order nor
     batching, and no row is too late. A replayed batch beats no stored row and so changes none.
+    Columns that appear on the way are added to Silver, and stored ones are widened as needed.
     """
+    store_rejects, on_match = stream_reject_writer(lake, "silver"), OnMatch.LATEST_DELIVERY
 
     def handle(arrived: DataFrame, batch_id: str) -> None:
-        merge = merge_batch(lake, arrived, zones, batch_id, policy, OnMatch.LATEST_DELIVERY)
+        batch = take_in(lake, arrived, zones, batch_id, policy, on_match, store_rejects)
+        apply_merge(lake, plan_merge(lake, batch, on_match))
         if refresh:
-            refresh(lake, merge.batch)
+            refresh(lake, batch)
 
-    return feed.start(lake, "silver", feed.rows(), handle)
+    return feed.start(lake, "silver", handle, lake.extra_columns)

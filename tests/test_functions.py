@@ -6,20 +6,34 @@ import math
 from datetime import datetime
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from farehouse.functions import amounts, clock
 from farehouse.functions.identity import surrogate_key, trip_identity
+from farehouse.operators.cleaning import clean_trips
+from farehouse.reports import marts
 from farehouse.schema import PICKUP
 from tests.builders import trip, values
 
 
 def test_sum_of_cents_is_exact_and_skips_what_is_no_amount(frame):
-    totals = [0.1] * 3 + [None, math.nan, math.inf, 1e300]
+    totals = [0.1] * 3 + [None, math.nan, math.inf]
     rows = frame(*(trip(total_amount=total) for total in totals))
     assert rows.agg(amounts.exact_sum("total_amount")).first()[0] == 0.3
 
 
+@pytest.mark.parametrize(
+    ("totals", "revenue"),
+    [([1e17], 1e17), ([5e16, 5e16], 1e17), ([1e17, 0.01, -1e17], 0.01), ([1e300, 1.0], 1e300)],
+)
+def test_no_finite_amount_is_too_large_for_the_marts(frame, zones, totals, revenue):
+    raw = frame(*(trip(seconds=n, total_amount=total) for n, total in enumerate(totals, 1)))
+    silver = zones.with_pickup_borough(clean_trips(raw))
+    assert marts.daily_metrics(silver).first().total_revenue == pytest.approx(revenue, rel=1e-15)
+    assert marts.tip_rates(silver).first().tip_rate_pct == round(200 * len(totals) / revenue, 2)
+
+
 def test_sum_of_only_nulls_is_null(frame):
     assert frame(trip(tip_amount=None)).agg(amounts.exact_sum("tip_amount")).first()[0] is None
 

@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,9 +11,12 @@ from farehouse.operators.gates import GateError
 from farehouse.operators.rules import STANDARD_POLICY, Policy, Rule
 from farehouse.plans.gold import rebuild_gold, refresh_gold
 from farehouse.plans.load import backfill_month, load_batch, load_month, load_silver
+from farehouse.plans.merge import merge_batch
 from farehouse.quality.layers import file_row_counts, layer_row_counts
-from farehouse.quality.rejects import rule_audit
+from farehouse.quality.rejects import invalid_fares, rule_audit
+from farehouse.queries.dataset import Dataset
 from tests.builders import APRIL, MARCH, data_files, stopping_at, trip, trips, values
+from tests.comparing import assert_same_rows
 
 IN_MARCH = trips(3, "2024-03-05 08:00:00")
 IN_APRIL = trips(2, "2024-04-05 08:00:00")
@@ -144,3 +148,49 @@ def test_gold_forgets_the_days_that_a_replaced_month_no_longer_has(lake, frame,
 def test_the_file_audit_skips_missing_layers(lake, frame, zones):
     load_silver(lake, frame(*IN_APRIL), zones)
     assert values(file_row_counts(lake), "layer", "row_count") == [("silver", 2)]
+
+
+@pytest.mark.parametrize("reload", [load_month, backfill_month])
+def test_a_month_whose_trips_are_all_voided_is_emptied(lake, frame, zones, reload):
+    load_batch(lake, frame(*IN_MARCH, trip("2024-04-05 09:00:00")), zones)
+    refresh_gold(lake, reload(lake, frame(FREE_RIDE), zones, APRIL))
+    assert months(lake) == {"2024-03": 3}
+    assert values(lake.daily_metrics.read(), "total_trips") == [3]
+    assert values(lake.tip_rates.read(), "pickup_hour") == [8]
+
+
+@pytest.mark.parametrize(("again", "name"), [(load_month, APRIL), (merge_batch, "april")])
+def test_a_delivery_seen_by_two_jobs_is_quarantined_once(lake, frame, zones, again, name):
+    april = [*IN_APRIL, FREE_RIDE, FREE_RIDE]
+    load_batch(lake, frame(*april, trip("2024-03-09", fare_amount=-1.0)), zones)
+    audit = rule_audit(lake.quarantine.read()).first()
+    again(lake, frame(*april), zones, name)
+    assert rule_audit(lake.quarantine.read()).first() == audit
+    assert audit.count_invalid_fare == 3
+
+
+def test_both_marts_come_from_one_read_of_silver(lake, frame, zones, monkeypatch):
+    reads, read = [], lake.silver.read
+    monkeypatch.setattr(lake.silver, "read", lambda *months: reads.append(months) or read(*months))
+    assert load_batch(lake, frame(*IN_MARCH), zones).silver_rows == 3
+    assert len(reads) == 1
+
+
+def test_a_reader_outside_spark_gets_the_same_figures(spark, sample_folder, lake):
+    data = Dataset(spark, sample_folder)
+    for raw in (data.history, data.april):
+        load_batch(lake, raw, data.zones, gold_history=True)
+
+    def outside(table, query):
+        files = f"read_parquet('{table.location}/*/*.parquet', hive_partitioning = true)"
+        return duckdb.sql(f"FROM {files} {query}").fetchall()
+
+    daily = "SELECT pickup_date, count(*), sum(total_amount::DECIMAL(18, 2))::DOUBLE GROUP BY ALL"
+    mart = lake.daily_metrics.read().drop("avg_fare_per_mile")
+    assert_same_rows(mart.collect(), outside(lake.silver, daily))
+    assert months(lake) == dict(outside(lake.silver, "SELECT pickup_month, count(*) GROUP BY ALL"))
+    rejects = lake.quarantine.read()
+    fares = "SELECT fare_amount, count(*) WHERE fare_amount <= 0 GROUP BY ALL"
+    assert_same_rows(invalid_fares(rejects).collect(), outside(lake.quarantine, fares))
+    broken = ", ".join(f"count(*) FILTER (NOT ({rule.demand}))" for rule in STANDARD_POLICY.rules)
+    assert rule_audit(rejects).collect() == outside(lake.quarantine, f"SELECT {broken}")

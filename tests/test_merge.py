@@ -12,7 +12,7 @@ from farehouse.plans.ledger import Ledger
 from farehouse.plans.load import load_silver
 from farehouse.plans.merge import merge_batch, silver_with_actions
 from farehouse.reports.marts import daily_metrics, tip_rates
-from farehouse.schema import PICKUP
+from farehouse.sources import tables
 from tests.builders import (
     FEBRUARY,
     JANUARY,
@@ -59,13 +59,33 @@ def test_a_merge_rewrites_only_the_months_that_it_corrects(stocked, frame, zones
     assert set(spared) < set(data_files(stocked.silver))
 
 
-def test_merging_again_changes_no_trip_and_adds_no_reject(stocked, frame, zones):
-    for _ in range(2):
-        merge_batch(stocked, frame(*BATCH), zones, "april")
+@pytest.mark.usefixtures("either_join")
+def test_merging_again_changes_no_file_and_adds_no_reject(stocked, frame, zones):
+    batch = frame(*BATCH, BATCH[1] | {"fare_amount": 31.0}).withColumn("tags", F.expr("map(1, 2)"))
+    merge_batch(stocked, batch, zones, "april")
+    files = data_files(stocked.silver)
+    again = merge_batch(stocked, batch, zones, "april")
+    assert (again.inserted_rows, again.replaced_rows) == (0, 3)
+    assert data_files(stocked.silver) == files
     assert fares(stocked) == MERGED_FARES
     assert stocked.quarantine.read().count() == 1
 
 
+def test_a_value_that_moves_to_another_column_is_a_change(lake, frame, zones):
+    merge_batch(lake, frame(trip(extra=1.0)), zones, "a")
+    merge_batch(lake, frame(trip(tolls_amount=1.0)), zones, "b")
+    assert values(lake.full_silver(), "extra", "tolls_amount") == [(None, 1.0)]
+
+
+def test_a_merge_stopped_while_kept_files_move_in_is_completed_by_recovery(stocked, frame, zones):
+    with stopping_at(tables, "move_files"):
+        merge_batch(stocked, frame(*BATCH), zones, "april")
+    staged = {file.name for file in Path(stocked.root).glob("_staging/**/kept/*/*.parquet")}
+    stocked.recover()
+    assert fares(stocked) == MERGED_FARES
+    assert staged and staged < {file.name for file in data_files(stocked.silver, "2024-03")}
+
+
 def test_a_merge_stopped_while_a_month_is_missing_loses_nothing(stocked, frame, zones):
     with stopping_mid_overwrite(stocked.silver, "2024-03"):
         merge_batch(stocked, frame(*BATCH), zones, "april")
@@ -94,15 +114,11 @@ def test_trips_match_whichever_side_of_a_month_is_larger(stocked, frame, zones):
     ]
 
 
-def test_an_added_column_is_typed_without_opening_other_months(stocked, frame, zones):
+def test_a_column_is_added_without_opening_other_months(stocked, frame, zones):
     data_files(stocked.silver, "2024-01")[0].write_text("made unreadable for the test")
-    merge_batch(stocked, frame(trip("2024-04-01")).withColumn("Seats", F.lit(4)), zones, "a")
-    halves = frame(*trips(2, "2024-04-02")).withColumn("seats", F.second(PICKUP) / 2 + 6)
-    merge_batch(stocked, halves, zones, "b")
-    assert stocked.added_columns() == {"Seats": "int"}
-    stocked.register_views()
-    april = stocked.spark.sql("SELECT Seats FROM silver WHERE pickup_month = '2024-04'")
-    assert values(april, "Seats") == [4, 6, None]
+    merge_batch(stocked, frame(trip("2024-04-01")).withColumn("Seats", F.lit(4.5)), zones, "a")
+    merge_batch(stocked, frame(trip("2024-04-02")).withColumn("seats", F.lit(6)), zones, "b")
+    assert values(stocked.full_silver(["2024-04"]), "Seats") == [4.5, 6]
 
 
 def test_a_failed_gate_stops_a_merge(stocked, frame, zones):

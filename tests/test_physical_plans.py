@@ -10,8 +10,8 @@ from farehouse.operators import frames
 from farehouse.operators.cleaning import clean_trips
 from farehouse.operators.zones import ZoneLookup
 from farehouse.queries.dataset import Dataset
-from farehouse.reports import marts, revenue, routes, traffic
-from tests.builders import data_files
+from farehouse.reports import marts, revenue, routes, star, traffic
+from tests.builders import data_files, trip
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +94,15 @@ def test_a_large_partition_is_split_over_files_and_a_small_one_is_not(spark, lak
     assert len(data_files(table, "large")) > 1
     assert len(data_files(table, "also_large")) > 1
     assert len(data_files(table, "small")) == 1
+
+
+def test_a_wrong_clock_sends_no_single_facts_through_a_join(frame, zones, lake, plan_of):
+    raw = frame(trip(), trip("9024-01-15"))
+    fact = lake.save("fact", star.fact_trip(clean_trips(raw)))
+    calendar = lake.save("calendar", star.dim_datetime(fact).select("date_id", "is_weekend"))
+    flows = star.borough_flows(fact, zones.zones, calendar)
+    plan = plan_of(flows)
+    assert "SortMergeJoin" in plan
+    above_the_fact = plan[: re.search(r"FileScan.*total_amount", plan).start()]
+    assert above_the_fact.rfind("partial_count") > above_the_fact.rfind("Exchange")
+    assert sum(values(flows, "trip_count")) == 2

@@ -18,9 +18,10 @@ STUCK_TERMINAL = [trip(STUCK_AT, fare_amount=5.0 + copy % 7) for copy in range(7
 
 
 @pytest.fixture(autouse=True)
-def tiny_files(monkeypatch):
-    monkeypatch.setattr(layout, "MIN_FILE_ROWS", FILE_ROWS)
-    monkeypatch.setattr(layout, "MAX_FILE_ROWS", FILE_ROWS)
+def tiny_files(spark):
+    spark.conf.set(layout.TARGET_FILE_SETTING, FILE_ROWS * layout.SILVER_ROW_BYTES)
+    yield
+    spark.conf.unset(layout.TARGET_FILE_SETTING)
 
 
 def file_rows(lake, month):
@@ -41,6 +42,13 @@ def test_copies_of_a_hot_report_are_gone_before_the_files_are_laid_out(frame, zo
     assert batch.reports().count() == 1241
 
 
+def test_many_equally_hot_reports_of_one_day_are_all_thinned(frame, zones):
+    stuck_terminals = trips(64, STUCK_AT) * 30
+    batch = admit(frame(*stuck_terminals, *BUSY_MONTH), zones)
+    assert [day.copies for day in batch.days] == [0, len(stuck_terminals)]
+    assert batch.reports().count() == 64 + len(BUSY_MONTH)
+
+
 def test_a_hot_report_is_stored_once_and_earns_its_month_no_files(lake, frame, zones):
     load_silver(lake, frame(*STUCK_TERMINAL, *QUIET_MONTH), zones)
     assert file_rows(lake, "2024-01") == [1]

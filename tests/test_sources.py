@@ -59,12 +59,20 @@ def test_the_number_of_a_part_file_is_not_taken_for_a_month(landing):
     assert found == [("undated", None, 2), ("yellow_2024-02", FEBRUARY, 1)]
 
 
-def test_one_delivery_without_a_required_column_is_refused(landing):
+@pytest.mark.parametrize("name", ["yellow_2024-02.parquet", "yellow_2024-01_sent again.parquet"])
+def test_one_file_without_a_required_column_is_refused_by_name(landing, name):
     deliver(landing, "yellow_2024-01", trip())
-    incomplete = trip_table([trip()]).drop_columns("fare_amount")
-    pq.write_table(incomplete, Path(landing.location) / "yellow_2024-02.parquet")
-    with pytest.raises(MissingColumnsError, match="yellow_2024-02 .* fare_amount"):
-        landing.read()
+    pq.write_table(trip_table([trip()]).drop_columns("total_amount"), Path(landing.location) / name)
+    for deliveries in (None, landing.deliveries()):
+        with pytest.raises(MissingColumnsError, match=f"{name} lacks .* total_amount"):
+            landing.read(deliveries)
+
+
+def test_deliveries_of_one_layout_are_read_in_one_scan(landing, capsys):
+    for month in ("01", "02", "03"):
+        deliver(landing, f"green cabs 2024-{month}", trip())
+    landing.read().explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
 
 
 def test_received_rows_land_in_files_named_for_their_month(landing, frame):
@@ -107,3 +115,11 @@ def test_scratch_space_on_a_cluster_is_the_shared_folder_or_nothing():
     cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(cluster)
+
+
+def test_scratch_space_on_one_machine_leaves_the_session_alone():
+    local = MagicMock()
+    local.sparkContext.master = "local[2]"
+    local.sparkContext.getCheckpointDir.return_value = local.conf.get.return_value = None
+    assert scratch_root(local).path == scratch_root(local).path
+    local.sparkContext.setCheckpointDir.assert_not_called()

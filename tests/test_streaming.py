@@ -7,13 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from farehouse.operators.cleaning import valid_rows
 from farehouse.plans.gold import refresh_gold
-from farehouse.streaming import dedup, monitor
+from farehouse.plans.load import load_silver
+from farehouse.plans.quarantine import stream_rejects
+from farehouse.streaming import dedup, monitor, seen
 from farehouse.streaming.counters import DAILY_REVENUE, ZONE_PICKUPS, sliding_demand
-from farehouse.streaming.feed import TripFeed
+from farehouse.streaming.feed import TripFeed, refused_files
 from farehouse.streaming.silver import ingest_silver
 from tests.builders import (
-    APRIL,
     FEBRUARY,
     JANUARY,
     data_files,
@@ -21,6 +23,7 @@ from tests.builders import (
     stopping_at,
     trip,
     trip_table,
+    trips,
     values,
 )
 
@@ -71,13 +74,14 @@ def test_gold_catches_up_after_a_stop_between_silver_and_gold(lake, landing, fee
     ingest_silver(feed, lake, zones, refresh=refresh_gold).awaitTermination()
     (Path(landing.location) / "first.parquet").write_text("made unreadable for the test")
     deliver(landing, "second", *FILES["corrected_again"])
-    with stopping_at(lake.daily_metrics, "rewrite", raised=StreamingQueryException):
+    with stopping_at(lake.daily_metrics, "replace", raised=StreamingQueryException):
         ingest_silver(feed, lake, zones, refresh=refresh_gold).awaitTermination()
     ingest_silver(feed, lake, zones, refresh=refresh_gold).awaitTermination()
     assert values(lake.daily_metrics.read(), "avg_fare_per_mile") == [4.0, 5.0]
     assert values(lake.tip_rates.read(), "pickup_hour", "tip_rate_pct") == [(0, 13.33), (8, 26.67)]
 
 
+@pytest.mark.usefixtures("either_join")
 def test_revenue_counts_a_trip_once_across_batches_and_replays(lake, landing):
     file_by_file = TripFeed(landing, max_batch_bytes=1)
     deliver(landing, "a", YEARS_AHEAD, trip(route=(None, 5)), trip(total_amount=None))
@@ -139,13 +143,44 @@ def test_a_file_without_a_delivery_month_is_dated_by_its_name(lake, landing, fee
     ]
 
 
-def test_the_counters_state_does_not_follow_the_sessions_shuffle_width(spark, lake, landing, feed):
-    width = spark.conf.get("spark.sql.shuffle.partitions")
-    deliver(landing, "a", trip())
-    query = monitor.count_outcomes(feed, lake)
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numShufflePartitions < int(width)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == width
+def test_two_streams_on_one_lake_quarantine_a_row_once(lake, landing, feed, zones):
+    deliver(landing, "first", *FILES["first"])
+    ingest_silver(feed, lake, zones).awaitTermination()
+    monitor.route_rejects(feed, lake).awaitTermination()
+    assert lake.quarantine.read().count() == stream_rejects(lake, "rejects").read().count() == 1
+
+
+def test_unusable_files_are_refused_by_name_and_the_stream_goes_on(lake, landing, feed, zones):
+    deliver(landing, "first", trip())
+    ingest_silver(feed, lake, zones).awaitTermination()
+    resent, folder = trip_table([trip()]), Path(landing.location)
+    pq.write_table(resent.drop_columns("total_amount"), folder / "no total.parquet")
+    worded = resent.drop_columns("rate_code").append_column("rate_code", [["flat"]])
+    pq.write_table(worded, folder / "worded.parquet")
+    deliver(landing, "second", trip(seconds=1))
+    ingest_silver(feed, lake, zones).awaitTermination()
+
+    assert values(lake.silver.read(), "total_amount") == [15.0, 15.0]
+    (first, lacking), (second, clash) = values(refused_files(lake).read(), "file", "reason")
+    assert (Path(first).name, Path(second).name) == ("no total.parquet", "worded.parquet")
+    assert "total_amount" in lacking and "rate_code" in clash
+
+
+def test_a_few_late_rows_draw_only_their_own_twins_from_a_stored_day(lake, frame, zones, capsys):
+    load_silver(lake, frame(*trips(500)), zones)
+    twins = seen.Arrivals(valid_rows(frame(trip(), trip(seconds=1)))).possible_twins(lake.silver)
+    twins.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert twins.count() == 1
+
+
+def test_remembered_trips_are_compacted_as_batches_add_files(lake, landing, monkeypatch):
+    monkeypatch.setattr(seen, "FILES_BETWEEN_COMPACTIONS", 3)
+    for seconds in (1, 2, 3):
+        deliver(landing, f"part {seconds}", trip(), trip(seconds=seconds))
+    DAILY_REVENUE.follow(TripFeed(landing, max_batch_bytes=1), lake).awaitTermination()
+    assert len(list(Path(lake.root).glob("live/daily_revenue_trips/*/*.parquet"))) < 3
+    assert values(DAILY_REVENUE.read(lake), "total_trips") == [4]
 
 
 def test_bounded_dedup_quarantines_what_lies_beyond_the_horizon(lake, landing, feed):
@@ -159,14 +194,19 @@ def test_bounded_dedup_quarantines_what_lies_beyond_the_horizon(lake, landing, f
     dedup.deduplicate_feed(feed, lake, horizon_days=7).awaitTermination()
 
     passed_on = values(dedup.unique_trips(lake).read(), "pickup_date")
-    assert passed_on == [date(2024, 1, day) for day in (24, 25, 26)]
-    assert values(lake.quarantine.read(), "error_reason") == ["too_early", "too_late"]
+    assert passed_on == [*(date(2024, 1, day) for day in (24, 25, 26)), date(2031, 1, 1)]
+    assert values(lake.quarantine.read(), "error_reason") == ["too_late"]
+    assert sum(values(dedup.removed_repeats(lake).read(), "duplicate_rows")) == 1
+
 
+def test_a_delivery_that_comes_after_later_ones_is_late_and_no_old_key_is_read(lake, landing, feed):
+    def arrive(name, *rows):
+        deliver(landing, name, *rows)
+        dedup.deduplicate_feed(feed, lake).awaitTermination()
 
-def test_bounded_dedup_never_reads_expired_keys(lake, landing, feed):
-    deliver(landing, "january", trip())
-    dedup.deduplicate_feed(feed, lake).awaitTermination()
+    arrive("january", trip())
     data_files(dedup.unique_trips(lake), "2024-01")[0].write_text("made unreadable for the test")
-    deliver(landing, "april", trip(file_month=APRIL), trip("2024-04-02"))
-    dedup.deduplicate_feed(feed, lake).awaitTermination()
+    arrive("april", trip("2024-04-02"))
+    arrive("rest of january", trip(), trip("2024-01-20"))
     assert dedup.unique_trips(lake).read(["2024-04"]).count() == 1
+    assert values(lake.quarantine.read(), "error_reason") == ["too_late"] * 2
