@@ -11,7 +11,7 @@ from farehouse.operators.cleaning import clean_trips
 from farehouse.operators.zones import ZoneLookup
 from farehouse.queries.dataset import Dataset
 from farehouse.reports import marts, revenue, routes, star, traffic
-from tests.builders import data_files, trip
+from tests.builders import data_files, trip, values
 
 
 @pytest.fixture(scope="module")
