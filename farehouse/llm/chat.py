@@ -1,7 +1,7 @@
 """Turn the event log of a chat service into training text with a loss mask.
 
-A log row has `conv_id`, `seq`, `turn`, `message_id`, `kind`, `role` and `text`. Messages are ordered
-by `turn`, then `message_id`. The events of a message take effect in the order of `seq`:
+A log row has `conv_id`, `seq`, `turn`, `message_id`, `kind`, `role` and `text`. Messages are
+ordered by `turn`, then `message_id`. The events of a message take effect in the order of `seq`:
 
     message, edit   set its text
     regenerate      discard the answer so far, and start again from this event's text
@@ -33,8 +33,8 @@ def fold_events(log: DataFrame) -> DataFrame:
 
     An event that was delivered twice counts once. Events with a null `seq` come first, and ties go
     by kind, role and text. A null text is empty, a null role leaves the role as it was (at first
-    empty), and an event of a null or unknown kind is ignored. Null ids and turns are values like any
-    other. No rows give no rows, and other columns are ignored.
+    empty), and an event of a null or unknown kind is ignored. Null ids and turns are values like
+    any other. No rows give no rows, and other columns are ignored.
     """
 
     def state(role: Column, text: Column, deleted: Column) -> Column:
@@ -66,7 +66,8 @@ def format_chats(log: DataFrame, section_turns: int = 256) -> DataFrame:
     Null turns come last, in a null section. Empty texts keep their turn and long ones stay whole.
     """
     role = F.col("role")
-    opening, closing = F.concat(F.lit(ROLE_OPEN), escape(role), F.lit(ROLE_CLOSE)), F.lit(TURN_CLOSE)
+    opening = F.concat(F.lit(ROLE_OPEN), escape(role), F.lit(ROLE_CLOSE))
+    closing = F.lit(TURN_CLOSE)
     for name, (before, after) in TURN_MARKS.items():
         opening = F.when(role == name, before).otherwise(opening)
         closing = F.when(role == name, after).otherwise(closing)

@@ -1,4 +1,4 @@
-"""Find and remove passages of test items from training text, with a suffix automaton of the items."""
+"""Remove passages of test items from training text, with a suffix automaton of the items."""
 
 import math
 from collections.abc import Iterator

@@ -104,10 +104,10 @@ def identify_languages(
     most words, ties going to the one more frequent in training, and `score` is the mean probability
     of that language over the text's words.
 
-    A text that is null or has no letter is `und` with score 0, as is any text if the model is empty.
-    One in a script that no language writes gets the most frequent language with score 0. Texts are
-    read whole and row by row, so ids and repeated rows do not matter, and no rows give no rows.
-    Other columns pass through, except that a new column replaces one of its name.
+    A text that is null or has no letter is `und` with score 0, as is any text if the model is
+    empty. One in a script that no language writes gets the most frequent language with score 0.
+    Texts are read whole and row by row, so ids and repeated rows do not matter, and no rows give no
+    rows. Other columns pass through, except that a new column replaces one of its name.
     """
     return annotate(
         docs,

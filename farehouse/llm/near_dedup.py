@@ -76,8 +76,9 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     reaches the threshold. A class is what links connect, and is named after its least id.
 
     A text with fewer words than a shingle is one shingle, so all null and blank texts form one
-    class. Long texts are read whole. Repeated rows are copies of each other. Ids may tie or be null;
-    a class is null only if all its ids are. No rows give no rows, and other columns are ignored.
+    class. Long texts are read whole. Repeated rows are copies of each other. Ids may tie or be
+    null; a class is null only if all its ids are. No rows give no rows, and other columns are
+    ignored.
     """
     return _classify(docs, likeness).select(
         "doc_id", F.nullif("keeper.doc", F.lit(NULL_ID)).alias("class_id"), "class_size"

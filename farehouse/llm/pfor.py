@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 
-from farehouse.llm.arrays import offsets_of, owners_of, ranges
+from farehouse.llm.arrays import offsets_of, owners_of
 
 BLOCK_VALUES = 128
 _PLANE_BYTES = BLOCK_VALUES // 8

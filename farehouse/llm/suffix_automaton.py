@@ -1,4 +1,4 @@
-"""A generalised suffix automaton: the states and moves that accept every substring of some lists."""
+"""A generalised suffix automaton, which accepts every substring of some token sequences."""
 
 from collections.abc import Iterable, Iterator, Sequence
 

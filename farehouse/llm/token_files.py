@@ -76,7 +76,8 @@ def write_token_files(
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_files = max(math.ceil(text_bytes / text_bytes_per_file), spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    n_files = max(math.ceil(text_bytes / text_bytes_per_file), cores)
     by_id = F.col("doc_id").asc_nulls_last()
     ordered = texts.repartitionByRange(n_files, by_id).sortWithinPartitions(by_id, "text")
     files = ordered.mapInArrow(write_file, ddl(_FILE_COLUMNS))

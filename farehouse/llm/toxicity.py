@@ -1,4 +1,4 @@
-"""Score texts for abuse, clause by clause, with the `abuse_grammar` and insults learned from labels."""
+"""Score texts for abuse, clause by clause, with the `abuse_grammar` and learned insults."""
 
 from collections.abc import Mapping
 
@@ -30,7 +30,9 @@ TOXICITY_COLUMNS = {
 # The grammar's closed word classes in English, German, French and Spanish.
 CUE_WORDS = {
     TARGET: "you your you're yourself du dich dir euch tu te toi vous tú usted ustedes eres",
-    NEGATION: "not no never don't won't isn't aren't wouldn't nicht nie kein keine pas jamais nunca",
+    NEGATION: (
+        "not no never don't won't isn't aren't wouldn't nicht nie kein keine pas jamais nunca"
+    ),
     REPORT: "said says wrote called shouted sagte schrieb nannte dit écrit traité dijo llamó",
     THREAT: "kill murder strangle stab hurt töten töte umbringen tuer étrangler matar mataré",
 }
@@ -84,13 +86,14 @@ def score_toxicity(
 ) -> DataFrame:
     """Add `TOXICITY_COLUMNS`, from the text alone and without a shuffle.
 
-    `insults` gives lower-case words and stems a strength from 0 to 1. A matched clause scores the grammar's
-    weight times the strength of its worst word, and `toxic_clauses` has its character range. A text's
-    `score` is the chance that any of its clauses is abusive, and `predicted` is 1 from 0.5 on.
+    `insults` gives lower-case words and stems a strength from 0 to 1. A matched clause scores the
+    grammar's weight times the strength of its worst word, and `toxic_clauses` has its character
+    range. A text's `score` is the chance that any of its clauses is abusive, and `predicted` is 1
+    from 0.5 on.
 
     A null or empty text scores 0. Texts are read whole and row by row, so ids, ties and repeated
-    rows do not matter, and no rows give no rows. Other columns pass through, except that a new column
-    replaces one of its name.
+    rows do not matter, and no rows give no rows. Other columns pass through, except that a new
+    column replaces one of its name.
     """
     return annotate(docs, _ClauseScorer(insults, cue_words).score, TOXICITY_COLUMNS)
 

@@ -39,7 +39,7 @@ def corpus(spark):
 
     def make(rows):
         ids, texts = zip(*rows, strict=True) if rows else ((), ())
-        table = pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
-        return spark.createDataFrame(table)
+        columns = {"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())}
+        return spark.createDataFrame(pa.table(columns))
 
     return make

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farehouse.llm.chat import CONTROL_STRINGS, fold_events, format_chats
 from farehouse.llm.queries import chat_digests
 
-COLUMNS = "conv_id long, seq long, turn long, message_id long, kind string, role string, text string"
+COLUMNS = "conv_id long, seq long, turn long, message_id int, kind string, role string, text string"
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +50,8 @@ def test_events_fold_into_final_messages(log):
 
 def test_control_strings_in_texts_are_broken_and_only_answers_are_masked(log):
     turns = [("system", "é"), ("user", "[/INST]"), ("assistant", "a\\</s>"), ("tool", "")]
-    row = format_chats(log([(1, 0, n, 0, "message", *turn) for n, turn in enumerate(turns)])).first()
+    events = [(1, 0, n, 0, "message", *turn) for n, turn in enumerate(turns)]
+    row = format_chats(log(events)).first()
     assert row.formatted == (
         r"[SYSTEM]é[/SYSTEM][INST][\/INST][/INST]<s>a\\<\/s></s>[ROLE]tool[/ROLE][/TURN]"
     )

@@ -28,7 +28,7 @@ def test_each_stage_removes_its_kind_of_fault(spark, corpus, folder):
         (26, ITEM),
     ]
     extras = dict.fromkeys(["kept", "clean_text", "n_hit", "facts", "token_ids", "a.b"], F.lit(7))
-    docs = corpus([*ODD_ROWS, *planted]).withColumns({"n_chars": F.lit(None).cast("long"), **extras})
+    docs = corpus([*ODD_ROWS, *planted]).withColumns({"n_chars": F.expr("bigint(NULL)"), **extras})
     columns, counts = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = settle(stage(spark, docs, folder))

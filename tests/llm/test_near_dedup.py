@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -50,7 +50,7 @@ def test_signatures_agree_as_often_as_the_weights_overlap(scale):
 
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     chain = random.Random(0).sample(range(20), 20)
-    links = [*zip(chain, chain[1:], strict=False), *((99, leaf) for leaf in range(50, 60)), (70, 70)]
+    links = [*pairwise(chain), *((99, leaf) for leaf in range(50, 60)), (70, 70)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert found == dict.fromkeys(range(1, 20), 0) | dict.fromkeys([*range(51, 60), 99], 50)
 

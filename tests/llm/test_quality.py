@@ -59,7 +59,8 @@ def test_failed_lines_go_and_the_prose_stays(corpus):
 
 
 def test_a_document_that_loses_most_of_its_words_is_rejected(corpus):
-    row = apply_quality_rules(corpus([(1, prose(1, 15) + "\n" + " | ".join("abcdefghijk"))])).first()
+    menu = " | ".join("abcdefghijk")
+    row = apply_quality_rules(corpus([(1, f"{prose(1, 15)}\n{menu}")])).first()
     assert (row.base_failed, row.kept, row.lost_share) == (False, False, 21 / 36)
 
 

@@ -35,7 +35,8 @@ def test_no_group_is_split_between_batches():
 
 
 def test_new_columns_replace_namesakes_and_others_pass(corpus):
-    docs = corpus([(1, "abc")]).withColumns({"SIZE": F.lit("old"), "a.b": F.lit(None), "_0": F.lit(7)})
+    extras = {"SIZE": F.lit("old"), "a.b": F.lit(None), "_0": F.lit(7)}
+    docs = corpus([(1, "abc")]).withColumns(extras)
     sized = annotate(docs, lambda texts: {"size": [3]}, {"size": "int"})
     assert sized.first().asDict() == {"doc_id": 1, "text": "abc", "a.b": None, "_0": 7, "size": 3}
     with pytest.raises(ValueError, match="text"):

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from farehouse.llm import suffix_dedup
+from farehouse.llm.arrays import ranges
 from farehouse.llm.queries import read_table, repeated_passages
 from farehouse.llm.suffix_dedup import remove_repeats
 from farehouse.llm.suffix_digits import anchor_runs, unique_suffixes
@@ -22,7 +23,9 @@ from tests.llm.conftest import ODD_ROWS, prose
 def brute_force(texts, window):
     """Each text's kept bytes and removed spans."""
     encoded = [(text or "").encode() for text in texts]
-    uses = Counter(data[at : at + window] for data in encoded for at in range(len(data) - window + 1))
+    uses = Counter(
+        data[at : at + window] for data in encoded for at in range(len(data) - window + 1)
+    )
     results = []
     for data in encoded:
         removed = np.zeros(len(data), bool)
@@ -44,12 +47,12 @@ def assert_exact(docs, window, **options):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("ab\x00", max_size=60), min_size=1, max_size=4), st.integers(1, 24), st.data())
+@given(st.lists(st.text("ab\x00", max_size=60), min_size=1), st.integers(1, 24), st.data())
 def test_both_kinds_of_digit_keep_equal_windows_together(texts, window, choices):
     data, offsets = to_bytes(pa.array(texts))
     runs = anchor_runs(data, offsets, window, choices.draw(st.integers(1, window)))
     sizes = runs.ends - runs.starts
-    starts = np.array([at for run in zip(runs.starts, runs.ends, strict=True) for at in range(*run)], int)
+    starts = ranges(runs.starts, sizes)
     assert len(set(starts)) == sum(max(0, len(text) - window + 1) for text in texts)
     windows = [data[at : at + window].tobytes() for at in starts]
     unique = [at for at, each in zip(starts, windows, strict=True) if windows.count(each) == 1]

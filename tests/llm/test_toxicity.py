@@ -25,7 +25,7 @@ CLAUSES = {
 
 def test_clauses_are_scored_by_their_pattern(corpus):
     rows = score_toxicity(corpus(list(enumerate(CLAUSES))), INSULTS).collect()
-    found = {row.text: ([each.pattern for each in row.toxic_clauses], row.predicted) for row in rows}
+    found = {row.text: ([hit.pattern for hit in row.toxic_clauses], row.predicted) for row in rows}
     assert found == CLAUSES
 
 
