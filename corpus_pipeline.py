@@ -1,9 +1,9 @@
 """From raw documents to token ids: clean, deduplicate twice, decontaminate and encode.
 
 Each stage takes (spark, docs, sf_dir). All but the last return the columns that they were given,
-with `text` cleaned and `n_chars`, if there is one, counted anew. Null and empty texts go in the first
-stage, and repeated rows in the second. Nulls elsewhere and further columns of any name pass through,
-and no rows give no rows.
+with `text` cleaned and `n_chars`, if there is one, counted anew. Null and empty texts go in the
+first stage, and repeated rows in the second. Nulls elsewhere and further columns of any name pass
+through, and no rows give no rows.
 """
 
 from collections.abc import Callable
