@@ -84,7 +84,7 @@ def load_new(request: Request) -> DataFrame:
 
 
 def warehouse(request: Request) -> DataFrame:
-    """Take new deliveries through Silver, both marts and the star schema, and check that they agree."""
+    """Take new deliveries through Silver, both marts and the star schema, and check them."""
     options = request.options
     load_warehouse(request.spark, options.landing, options.lake, request.zone_csv, request.policy)
     return warehouse_totals(request.lake).orderBy(MONTH)

@@ -1,7 +1,7 @@
 """Keep the two Gold marts in step with stored Silver.
 
-One scan of a Silver month gives its `hourly_totals`, which are stored. Both marts follow from those,
-so a mart that spans all months needs no second look at the months that did not change.
+One scan of a Silver month gives its `hourly_totals`, which are stored. Both marts follow from
+those, so a mart that spans all months needs no second look at the months that did not change.
 """
 
 from collections.abc import Callable, Collection

@@ -46,7 +46,7 @@ class Ledger:
         self._entries = lake.partitioned("ledger/deliveries", _ENTRY_COLUMNS, by=BATCH_ID)
 
     def read(self) -> DataFrame:
-        """One row per loaded delivery: its run, files and pickup months, and what became of its rows."""
+        """One row per loaded delivery: its run, files and months, and what became of its rows."""
         return self._entries.read()
 
     def load_new(

@@ -121,7 +121,8 @@ def load_month(
     """Load one month's delivery without endangering any other month.
 
     Rows picked up outside the month are quarantined as `out_of_month`. The delivery's earlier
-    rejects are replaced and those of other deliveries kept. Without valid trips the month is emptied.
+    rejects are replaced and those of other deliveries kept. Without valid trips the month is
+    emptied.
     """
     return load_months(lake, {month: raw}, zones, policy)[0]
 

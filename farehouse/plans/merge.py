@@ -1,8 +1,8 @@
 """Merge a batch into stored Silver by key, taking in late and corrected trips.
 
-The key includes the pickup time, so only stored trips of the batch's own dates can match. Both sides
-meet as their key and a fingerprint of the other columns. New trips are then appended, and a month is
-written anew, once, only if one of its stored trips really changes.
+The key includes the pickup time, so only stored trips of the batch's own dates can match. Both
+sides meet as their key and a fingerprint of the other columns. New trips are then appended, and a
+month is written anew, once, only if one of its stored trips really changes.
 """
 
 from collections import Counter

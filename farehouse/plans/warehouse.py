@@ -59,7 +59,7 @@ def load_warehouse(
 
 
 def verify_warehouse(lake: Lake, months: Collection[str]) -> None:
-    """Raise `GateError` unless the marts and the fact agree with Silver, and the fact's keys resolve."""
+    """Raise `GateError` unless marts and fact agree with Silver and the fact's keys resolve."""
     star = StarSchema(lake)
     mart = lake.daily_metrics.read().where(month_label("pickup_date").isin(list(months)))
     figures = F.count("*").alias("total_trips"), exact_sum("total_amount").alias("total_revenue")
@@ -71,7 +71,10 @@ def verify_warehouse(lake: Lake, months: Collection[str]) -> None:
     votes = union_all(layers).groupBy("pickup_date", "total_trips", "total_revenue").count()
     disputed = votes.where(F.col("count") != len(layers)).select("pickup_date").distinct()
     days, rates, _ = run_together(
-        lake.spark, disputed.count, stale_tip_rates(lake).count, lambda: star.check_foreign_keys(months)
+        lake.spark,
+        disputed.count,
+        stale_tip_rates(lake).count,
+        lambda: star.check_foreign_keys(months),
     )
     if days or rates:
         raise GateError("layers_agree", days + rates)
@@ -87,6 +90,7 @@ def warehouse_totals(lake: Lake) -> DataFrame:
         count_by(lake.silver.read(), MONTH, "silver_rows"),
         facts.agg(F.count("*").alias("fact_rows"), exact_sum("fare_amount").alias("fact_fare")),
         days.agg(
-            F.sum("total_trips").alias("gold_trips"), exact_sum("total_revenue").alias("gold_revenue")
+            F.sum("total_trips").alias("gold_trips"),
+            exact_sum("total_revenue").alias("gold_revenue"),
         ),
     )

@@ -31,8 +31,8 @@ def withdraw_delivery(
     """Withdraw the delivery named for a month; return `removed_trips` and `restored_trips` by date.
 
     Its rejects leave the quarantine and its trips leave Silver. A trip that it had replaced comes
-    back from the latest earlier delivery among the `raw` rows. Both marts follow, and so does the star
-    schema if there is one. Months without its trips keep their files.
+    back from the latest earlier delivery among the `raw` rows. Both marts follow, and so does the
+    star schema if there is one. Months without its trips keep their files.
 
     The effects are recorded before Silver changes. A repeated or resumed run, which may find the
     trips gone already, thus still knows which months of Gold to refresh.
@@ -62,8 +62,9 @@ def withdraw_delivery(
 
 
 def _still_counts(lake: Lake, month: date) -> Column:
-    """True for the raw rows of earlier deliveries, unless one was withdrawn and not loaded again."""
-    gone = {date.fromisoformat(f"{label}-01") for label in _withdrawals(lake).partitions()} - {month}
+    """True for the rows of earlier deliveries, unless one was withdrawn and not loaded again."""
+    withdrawn = _withdrawals(lake).partitions()
+    gone = {date.fromisoformat(f"{label}-01") for label in withdrawn} - {month}
     if gone:
         stored = lake.silver.read(columns=FIXED_TYPES).select("file_month").distinct()
         gone -= {delivery for (delivery,) in stored.collect()}

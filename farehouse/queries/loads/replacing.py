@@ -71,7 +71,7 @@ def monthly_overwrite_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_history_gold_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Both marts over all stored months, after history and then April have replaced their months."""
+    """Both marts over all stored months, after history and then April have replaced theirs."""
     data = Dataset(spark, folder)
     lake = data.new_lake()
     for raw in (data.history, data.april):

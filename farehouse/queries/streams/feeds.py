@@ -57,7 +57,7 @@ def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_zone_demand_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Each zone's pickups in history over a sliding hour. Its last delivery arrives after a stop."""
+    """Each zone's pickups over a sliding hour. History's last delivery arrives after a stop."""
     data = Dataset(spark, folder)
     lake = data.new_lake()
     is_last = F.col("file_month") == data.history.agg(F.max("file_month")).first()[0]

@@ -80,7 +80,8 @@ def dim_datetime(fact: DataFrame) -> DataFrame:
 def borough_flows(fact: DataFrame, zones: DataFrame, calendar: DataFrame) -> DataFrame:
     """Traffic between boroughs on weekdays and weekends, joining each dimension to both ends.
 
-    Trips are added up by their four keys first, so however large a dimension is, no join shuffles them.
+    Trips are added up by their four keys first, so however large a dimension is, no join shuffles
+    them.
     """
     lookup = ZoneLookup(zones)
     days = broadcast_if_small(calendar.select("date_id", "is_weekend"), calendar.count())

@@ -93,7 +93,7 @@ class Landing:
         return union_widened(read_conformed(self.spark, each) for each in self._layouts(deliveries))
 
     def as_delivered(self) -> dict[str, DataFrame]:
-        """The rows of each delivery by name, unconverted. One of mixed layouts is listed by file."""
+        """Each delivery's rows by name, unconverted. One of mixed layouts is listed by file."""
         listed = {}
         for delivery in self.deliveries():
             layouts = self._layouts([delivery])

@@ -55,8 +55,9 @@ class LiveSummary:
         def handle(arrived: DataFrame, batch_id: str) -> None:
             seen.recover()
             summary.recover()
-            batch = Arrivals(cleaning.valid_rows(arrived, policy).dropna(subset=[PICKUP, *self.needs]))
-            new = cleaning.distinct_trips(batch.valid, known=batch.possible_twins(seen))
+            valid = cleaning.valid_rows(arrived, policy).dropna(subset=[PICKUP, *self.needs])
+            batch = Arrivals(valid)
+            new = cleaning.distinct_trips(valid, known=batch.possible_twins(seen))
             labelled = cleaning.with_time_columns(new).withColumn(BATCH_ID, F.lit(batch_id))
             batch.remember(seen, labelled.select(*seen.columns))
 

@@ -54,9 +54,11 @@ class TripFeed:
                 handle(union_widened(accepted), batch_id)
 
         checkpoints = (lake.root / "_checkpoints" / job).path
-        writer = self._arrivals().writeStream.option("checkpointLocation", checkpoints)
-        when = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
-        return writer.foreachBatch(on_arrival).trigger(**when).start()
+        writer = self._arrivals().writeStream.foreachBatch(on_arrival)
+        writer = writer.option("checkpointLocation", checkpoints)
+        if self.poll_interval:
+            return writer.trigger(processingTime=self.poll_interval).start()
+        return writer.trigger(availableNow=True).start()
 
     def _arrivals(self) -> DataFrame:
         """The `uri` of each new file with rows. No column is decoded before its type is known."""
@@ -92,7 +94,7 @@ def _read_acceptable(
                 extras.widened_by(*(dict(each.dtypes) for each in (*accepted, rows)))
             accepted.append(rows if extras else rows.select(*FIXED_TYPES))
         except (MissingColumnsError, ColumnTypeError) as refusal:
-            log.error("%s refuses %d file(s) such as %s: %s", batch_id, len(paths), paths[0], refusal)
+            log.error("refusing %d file(s) such as %s: %s", len(paths), paths[0], refusal)
             refused += [(path, str(refusal)) for path in paths]
     if refused:
         listing = small_frame(lake.spark, refused, _REFUSAL_COLUMNS)

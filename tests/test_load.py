@@ -193,4 +193,5 @@ def test_a_reader_outside_spark_gets_the_same_figures(spark, sample_folder, lake
     fares = "SELECT fare_amount, count(*) WHERE fare_amount <= 0 GROUP BY ALL"
     assert_same_rows(invalid_fares(rejects).collect(), outside(lake.quarantine, fares))
     broken = ", ".join(f"count(*) FILTER (NOT ({rule.demand}))" for rule in STANDARD_POLICY.rules)
-    assert rule_audit(rejects).collect() == outside(lake.quarantine, f"SELECT {broken}".replace("_NTZ", ""))
+    audit = f"SELECT {broken}".replace("TIMESTAMP_NTZ", "TIMESTAMP")
+    assert rule_audit(rejects).collect() == outside(lake.quarantine, audit)

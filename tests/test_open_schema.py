@@ -16,7 +16,11 @@ from tests.builders import FEBRUARY, JANUARY, data_files, stopping_mid_overwrite
 @pytest.fixture
 def with_fee(frame):
     """Makes a valid and an invalid trip of one day, with a fee given in SQL."""
-    return lambda day, fee: frame(trip(day), trip(day, fare_amount=0.0)).withColumn("fee", F.expr(fee))
+
+    def make(day, fee):
+        return frame(trip(day), trip(day, fare_amount=0.0)).withColumn("fee", F.expr(fee))
+
+    return make
 
 
 @pytest.fixture
@@ -61,7 +65,8 @@ def test_a_column_without_a_wider_type_refuses_its_batch(whole_fees, with_fee, z
     files = data_files(whole_fees.silver)
     with pytest.raises(ColumnTypeError, match="fee is bigint .* string"):
         merge_batch(whole_fees, with_fee("2024-02-15", "'waived'"), zones, "february")
-    assert (data_files(whole_fees.silver), whole_fees.extra_columns.read()["fee"]) == (files, "bigint")
+    assert data_files(whole_fees.silver) == files
+    assert whole_fees.extra_columns.read()["fee"] == "bigint"
 
 
 def test_a_failed_gate_neither_records_nor_widens_a_column(lake, with_fee, zones):

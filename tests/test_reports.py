@@ -98,7 +98,7 @@ def test_a_ride_nets_to_its_highest_total_that_was_not_reversed(frame):
     raw = frame(*versions, reversal, reversal, trip(seconds=1, total_amount=18.0))
     rejected, silver = rejected_rows(raw), clean_trips(raw)
     assert net_revenue(rejected, silver).first()[1:] == (5, 1, 2, 2, 67.0, 18.0, 15.0, 34.0)
-    cancelled = values(silver.where("total_amount = 18 AND trip_duration_mins = 10"), "surrogate_key")
+    cancelled = values(clean_trips(frame(versions[-1])), "surrogate_key")
     for candidates in (silver, valid_rows(raw.union(raw))):
         assert values(fare_reversals(rejected, candidates), "reversed_key") == cancelled
 
