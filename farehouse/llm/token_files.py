@@ -56,8 +56,8 @@ def write_token_files(
     each distinct word once. A block's width fits `percentile` percent of its ids.
 
     A null or empty text is the end id alone, and a long one is stored whole. Null ids come last,
-    tied ids go by text, and repeated rows are all stored. No rows give an empty manifest. Other
-    columns are ignored.
+    tied ids go by the CRC-32 of their text, and repeated rows are all stored. No rows give an empty
+    manifest. Other columns are ignored.
     """
     spark = docs.sparkSession
     target = Location(spark, folder)
@@ -78,8 +78,8 @@ def write_token_files(
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = spark.sparkContext.defaultParallelism
     n_files = max(math.ceil(text_bytes / text_bytes_per_file), cores)
-    by_id = F.col("doc_id").asc_nulls_last()
-    ordered = texts.repartitionByRange(n_files, by_id).sortWithinPartitions(by_id, "text")
+    order = F.asc_nulls_last("doc_id"), F.crc32("text")
+    ordered = texts.repartitionByRange(n_files, *order).sortWithinPartitions(*order, "text")
     files = ordered.mapInArrow(write_file, ddl(_FILE_COLUMNS))
     start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
     files.withColumn("start", start).write.parquet((target / "manifest").path)

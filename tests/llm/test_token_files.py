@@ -21,7 +21,8 @@ from tests.llm.conftest import ODD_ROWS, prose
 def stream_of(rows, file_name=WORD_TOKENIZER_FILE):
     """Each document's id, start and tokens, from the library on whole texts."""
     tokenizer = Tokenizer.from_file(str(vocabulary_file(file_name)))
-    ordered = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, (row[1] or "").encode()))
+    by_text = sorted(rows, key=lambda row: zlib.crc32((row[1] or "").encode()))
+    ordered = sorted(by_text, key=lambda row: (row[0] is None, row[0] or 0))
     ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for _, text in ordered]
     starts = accumulate(map(len, ids), initial=0)
     return list(zip((row[0] for row in ordered), starts, ids, strict=False))
