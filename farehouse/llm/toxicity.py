@@ -60,9 +60,7 @@ def learn_insults(
     Rows with a null id, label or text teach nothing, an id with several labels is toxic if one says
     so, and repeated documents count each time. Without examples of both kinds nothing is learned.
     """
-    verdicts = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    by_id = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = stash_for_join(by_id.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+    chosen = stash_for_join(_sample_labels(labels, max_examples))
     n_examples, n_toxic = chosen.agg(F.count("*"), F.count_if("toxic")).first()
     if n_toxic in (0, n_examples):
         return {}
@@ -98,6 +96,14 @@ def score_toxicity(
     return annotate(docs, _ClauseScorer(insults, cue_words).score, TOXICITY_COLUMNS)
 
 
+def _sample_labels(labels: DataFrame, size: int) -> DataFrame:
+    """The labelled ids of least hash. A threshold keeps all but twice as many out of the sort."""
+    verdicts = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
+    by_id = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    return by_id.filter(lot * by_id.count() <= 2 * size).orderBy(lot).limit(size)
+
+
 def _wilson_lower_bound(hits: Column, trials: Column, z: float = 2.0) -> Column:
     spread = z * F.sqrt(hits * (1 - hits / trials) + z * z / 4)
     return (hits + z * z / 2 - spread) / (trials + z * z)

@@ -47,6 +47,7 @@ def test_insults_are_learned_from_odd_labels(spark, corpus):
     verdicts = [*((n, int(n % 5 == 0)) for n, _ in rows), (20, 0), (1, 1), (None, 1), (6, None)]
     labels = spark.createDataFrame(verdicts, "doc_id long, toxic int")
     assert learn_insults(docs, labels) == {"dolt": 8 / 9}
+    assert learn_insults(docs, labels, max_examples=30)["dolt"] < 8 / 9
     assert learn_insults(docs, labels.limit(0)) == learn_insults(corpus([]), labels) == {}
 
 
