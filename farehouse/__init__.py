@@ -4,4 +4,4 @@ Raw deliveries (Bronze) are validated into a quarantine and a deduplicated trip
 which feeds the business marts (Gold). The README shows how the packages fit together.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
