@@ -131,7 +131,7 @@ def _count_terms(chunk: pa.RecordBatch) -> dict:
     owners, term = np.divmod(uses[run_offsets(uses)[:-1]], 1 << 32)
     is_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)
     return {
-        "word": terms.dictionary,
+        "term": terms.dictionary,
         "n": np.bincount(term),
         "toxic": np.bincount(term[is_toxic[owners]], minlength=len(terms.dictionary)),
     }
