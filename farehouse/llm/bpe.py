@@ -26,7 +26,6 @@ from farehouse.llm.token_ids import WordMemory, from_id_column, id_column_type,
 # The pattern by which GPT-2 style vocabularies split text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NONE = -1
-_REPLAY_BYTES = 8 << 20
 
 
 class Vocabulary:
@@ -78,7 +77,7 @@ def encode(
         return {"n_tokens": np.diff(offsets), "token_ids": to_id_column(ids, offsets, packed)}
 
     columns = {"n_tokens": "bigint", "token_ids": id_column_type(packed)}
-    return annotate(docs, encode_texts, columns, limit=_REPLAY_BYTES)
+    return annotate(docs, encode_texts, columns)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -95,7 +94,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         data, by_token = to_bytes(pieces)
         return {"decoded": from_bytes(data, by_token[offsets])}
 
-    return annotate(encoded, decode_ids, {"decoded": "binary"}, inputs=["token_ids"])
+    return annotate(encoded, decode_ids, {"decoded": "binary"}, inputs=["token_ids"], limit=1 << 20)
 
 
 def replay_merges(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:

@@ -44,6 +44,8 @@ def chunks(
         edges = run_offsets(offsets_of(sizes + ROW_BYTES)[:-1] // limit)
         for start, end in zip(edges[:-1], edges[1:], strict=True):
             yield batch.slice(start, end - start)
+            # Workers are reused, and Arrow would keep what the hungriest chunk once needed.
+            pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
