@@ -1,6 +1,7 @@
 """The Spark steps that the text operators are built from."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from farehouse.llm.arrays import offsets_of, run_offsets
 from farehouse.schema import Columns, ddl
-from farehouse.sources.scratch import stash
+from farehouse.sources.location import Location
+from farehouse.sources.scratch import scratch_root, stash
 
 CHUNK_BYTES = 4 << 20
 # What a row counts towards a chunk besides its payload, so that tiny rows fill chunks too.
@@ -135,7 +137,12 @@ def look_up(docs: DataFrame, facts: DataFrame) -> tuple[DataFrame, str]:
     return docs.join(facts.select(F.struct("*").alias(name)), matches, "left"), name
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def workspace(rows: DataFrame) -> AbstractContextManager[Location]:
+    """A fresh shared folder for the steps of a job on these rows, removed once the job succeeds."""
+    return scratch_root(rows.sparkSession).temporary_child("work")
+
+
+def settle(rows: DataFrame, within: Location | None = None) -> DataFrame:
     """`stash` rows in shared storage and let Spark drop the shuffle files that led to them.
 
     A job of many steps then needs disk for one step's shuffles at a time.
@@ -144,6 +151,6 @@ def settle(rows: DataFrame) -> DataFrame:
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return stash(rows)
+        return stash(rows, within)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)

@@ -38,11 +38,13 @@ from farehouse.llm.steps import (
     record_batch,
     settle,
     whole_groups,
+    workspace,
 )
 from farehouse.llm.suffix_digits import anchor_runs, unique_suffixes
 from farehouse.llm.texts import continues_character, excerpts, to_bytes, without_spans
 from farehouse.operators.frames import broadcast_if_small
 from farehouse.schema import ddl
+from farehouse.sources.location import Location
 
 REPEAT_COLUMNS = {
     "n_bytes": "bigint",
@@ -79,12 +81,13 @@ def remove_repeats(
     if window < 1:
         raise ValueError("a window needs at least one byte")
     texts = keyed(docs, "text")
-    first_length, *longer = _anchor_lengths(window)
-    alone = settle(_by_document(_runs_with_own_anchor(texts, window, first_length)))
-    segments = settle(_fetch_segments(texts.join(alone, list(_KEY), "left"), window, first_length))
-    groups = _split_crowded_groups(segments, window, longer, max_group_suffixes)
-    earlier = alone.select(*_KEY, F.inline(F.arrays_zip("start", "end")))
-    unique = _by_document(_sort_groups(groups, window).unionByName(earlier))
+    length, *longer = _anchor_lengths(window)
+    with workspace(docs) as work:
+        alone = settle(_by_document(_runs_with_own_anchor(texts, window, length)), work)
+        segments = _fetch_segments(texts.join(alone, list(_KEY), "left"), window, length)
+        groups = _split_crowded_groups(segments, window, longer, max_group_suffixes, work)
+        earlier = alone.select(*_KEY, F.inline(F.arrays_zip("start", "end")))
+        unique = settle(_by_document(_sort_groups(groups, window).unionByName(earlier)))
     marked, facts = look_up(docs, unique)
     return annotate(
         marked,
@@ -187,13 +190,13 @@ def _count_copies(segments: DataFrame) -> DataFrame:
 
 
 def _split_crowded_groups(
-    segments: DataFrame, window: int, lengths: list[int], max_suffixes: int
+    segments: DataFrame, window: int, lengths: list[int], max_suffixes: int, work: Location
 ) -> DataFrame:
     """Give crowded groups ever longer anchors as further digits, counting equal segments once."""
-    ready = []
+    ready, segments = [], settle(segments, work)
     for length in lengths:
         sizes = segments.groupBy("anchor").agg(F.sum(F.length("text") - window + 1).alias("size"))
-        crowded = settle(sizes.filter(F.col("size") > max_suffixes).select("anchor"))
+        crowded = settle(sizes.filter(F.col("size") > max_suffixes).select("anchor"), work)
         if not (count := crowded.count()):
             break
         crowded = broadcast_if_small(crowded, count)
@@ -204,7 +207,7 @@ def _split_crowded_groups(
             _SEGMENT,
             limit=_SCAN_BYTES,
         )
-        segments = settle(_count_copies(finer))
+        segments = settle(_count_copies(finer), work)
     return reduce(DataFrame.unionByName, ready, segments)
 
 
