@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.steps import settle
+from farehouse.sources.location import Location
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, work: Location | None = None) -> DataFrame:
     """`node` and `component`, the least node that it is connected to, from two columns of nodes.
 
     A component's least node has no row. Every step is a partial aggregate or a join that Spark can
-    split, so a node with very many links overloads no task.
+    split, so a node with very many links overloads no task. Steps are stored in `work`.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    edges = settle(edges.filter("node != parent").distinct())
+    edges = settle(edges.filter("node != parent").distinct(), work)
     while not _is_forest_of_stars(edges):
-        edges = settle(_small_star(_large_star(edges)))
+        edges = settle(_small_star(_large_star(edges)), work)
     return edges.withColumnRenamed("parent", "component")
 
 

@@ -42,9 +42,11 @@ from farehouse.llm.steps import (
     settle,
     spare_name,
     whole_groups,
+    workspace,
 )
 from farehouse.llm.texts import split_words
 from farehouse.schema import ddl
+from farehouse.sources.location import Location
 
 _KEY = {"doc": "bigint", "text_hash": "int"}
 _LINK = {"node": "bigint", "component": "bigint"}
@@ -80,9 +82,15 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     null; a class is null only if all its ids are. No rows give no rows, and other columns are
     ignored.
     """
-    return _classify(docs, likeness).select(
-        "doc_id", F.nullif("keeper.doc", F.lit(NULL_ID)).alias("class_id"), "class_size"
-    )
+    with workspace(docs) as work:
+        sketches = settle(_sketch(docs, likeness), work)
+        nodes = _linked_nodes(docs, sketches, likeness, work)
+        classes = nodes.groupBy("component").agg(
+            F.nullif(F.min("first.doc"), F.lit(NULL_ID)).alias("class_id"),
+            F.sum("copies").alias("class_size"),
+        )
+        by_digest = nodes.select("digest", "component").join(classes, "component")
+        return settle(sketches.join(by_digest, "digest").select("doc_id", "class_id", "class_size"))
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -90,45 +98,40 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     Of rows with the same id and text, any one stays.
     """
+    with workspace(docs) as work:
+        nodes = _linked_nodes(docs, settle(_sketch(docs, likeness), work), likeness, work)
+        firsts = nodes.groupBy("component").agg(F.min("first").alias("first"))
+        keepers = settle(firsts.select("first.*"))
     key = {spare_name(docs, name): value for name, value in row_key().items()}
-    keepers = _classify(docs, likeness).select("keeper.*").distinct().toDF(*key)
     copy = spare_name(docs, "copy")
     return (
         docs.withColumns(key)
-        .join(keepers, list(key), "left_semi")
+        .join(keepers.toDF(*key), list(key), "left_semi")
         .withColumn(copy, F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
         .filter(F.col(copy) == 1)
         .drop(copy, *key)
     )
 
 
-def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each row's `doc_id`, its `class_size` and the row key of its class's `keeper`."""
-    sketches = settle(_sketch(keyed(docs, "doc_id", "text"), likeness))
-    nodes = settle(
-        sketches.groupBy("digest")
-        .agg(
-            F.min(F.struct(*_KEY)).alias("first"),
-            F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("size", "buckets")),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
+def _linked_nodes(
+    docs: DataFrame, sketches: DataFrame, likeness: Likeness, work: Location
+) -> DataFrame:
+    """Per distinct bag, its `digest`, `copies`, `component` and the key of its `first` row."""
+    distinct_bags = sketches.groupBy("digest").agg(
+        F.min(F.struct(*_KEY)).alias("first"),
+        F.count("*").alias("copies"),
+        *(F.first(name).alias(name) for name in ("size", "buckets")),
     )
-    followers = settle(_followers(nodes))
-    bags = settle(_candidate_bags(docs, nodes, followers, likeness))
-    components = connected_components(_links_to_leaders(followers, bags, likeness))
-    undecided = settle(_in_mixed_buckets(_with_component(followers, components)))
-    hopeful = settle(_able_to_link(undecided, bags, likeness))
+    nodes = settle(distinct_bags.withColumn("node", F.monotonically_increasing_id()), work)
+    followers = settle(_followers(nodes), work)
+    bags = settle(_candidate_bags(docs, nodes, followers, likeness), work)
+    components = connected_components(_links_to_leaders(followers, bags, likeness), work)
+    undecided = settle(_in_mixed_buckets(_with_component(followers, components)), work)
+    hopeful = settle(_able_to_link(undecided, bags, likeness), work)
     if not hopeful.isEmpty():
         further = _links_within_tiles(_tiles(hopeful, likeness).join(bags, "node"), likeness)
-        components = connected_components(components.unionByName(further))
-
-    members = _with_component(nodes, components)
-    classes = members.groupBy("component").agg(
-        F.min("first").alias("keeper"), F.sum("copies").alias("class_size")
-    )
-    by_digest = members.select("digest", "component").join(classes, "component")
-    return sketches.select("doc_id", "digest").join(by_digest, "digest")
+        components = connected_components(components.unionByName(further), work)
+    return _with_component(nodes, components)
 
 
 def _sorted_shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +152,7 @@ def _sorted_shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndar
     return shingles, offsets
 
 
-def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Each row's bag as a `digest`, a `size` and the `buckets` of its signature's bands."""
 
     def sketch(chunk: pa.RecordBatch) -> dict:
@@ -167,6 +170,7 @@ def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
         }
 
     bag = {"digest": "binary", "size": "bigint", "buckets": "array<bigint>"}
+    texts = keyed(docs, "doc_id", "text")
     return map_chunks(texts, sketch, {**_KEY, "doc_id": "bigint", **bag}, limit=_SKETCH_BYTES)
 
 
