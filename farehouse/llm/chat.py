@@ -25,7 +25,7 @@ TURN_MARKS = {
 }
 ROLE_OPEN, ROLE_CLOSE, TURN_CLOSE = "[ROLE]", "[/ROLE]", "[/TURN]"
 CONTROL_STRINGS = (*sum(TURN_MARKS.values(), ()), ROLE_OPEN, ROLE_CLOSE, TURN_CLOSE)
-RESTARTING_KINDS = ("message", "edit", "regenerate")
+EVENT_KINDS = ("message", "edit", "regenerate", "delta", "delete")
 
 
 def fold_events(log: DataFrame) -> DataFrame:
@@ -37,25 +37,27 @@ def fold_events(log: DataFrame) -> DataFrame:
     any other. No rows give no rows, and other columns are ignored.
     """
 
-    def state(role: Column, text: Column, deleted: Column) -> Column:
-        return F.struct(role.alias("role"), text.alias("text"), deleted.alias("deleted"))
+    def state(role: Column, live_events: Column, deleted: Column) -> Column:
+        return F.struct(role.alias("role"), live_events.alias("live"), deleted.alias("deleted"))
 
     def apply(message: Column, event: Column) -> Column:
         appends = event["kind"] == "delta"
         return state(
             F.coalesce(event["role"], message["role"]),
-            F.concat_ws("", F.when(appends, message["text"]), event["text"]),
+            F.when(appends, message["live"] + 1).otherwise(1),
             F.when(appends, message["deleted"]).otherwise(event["kind"] == "delete"),
         )
 
-    history = F.sort_array(F.collect_set(F.struct("seq", "kind", "role", "text")))
-    folded = F.aggregate(history, state(F.lit(""), F.lit(""), F.lit(False)), apply)
+    # The fold only counts the latest events that make up the text, which is then joined once.
+    folded = F.aggregate("history", state(F.lit(""), F.lit(0), F.lit(False)), apply)
+    text = F.expr("array_join(slice(history.text, -message.live, message.live), '') AS text")
     return (
-        log.filter(F.col("kind").isin(*RESTARTING_KINDS, "delta", "delete"))
+        log.filter(F.col("kind").isin(*EVENT_KINDS))
         .groupBy("conv_id", "turn", "message_id")
-        .agg(folded.alias("message"))
+        .agg(F.sort_array(F.collect_set(F.struct("seq", "kind", "role", "text"))).alias("history"))
+        .withColumn("message", folded)
         .filter("NOT message.deleted")
-        .select("conv_id", "turn", "message_id", "message.role", "message.text")
+        .select("conv_id", "turn", "message_id", "message.role", text)
     )
 
 

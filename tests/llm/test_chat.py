@@ -48,6 +48,12 @@ def test_events_fold_into_final_messages(log):
     }
 
 
+def test_an_answer_of_very_many_deltas_is_joined_in_order(spark):
+    fixed = "1 AS conv_id", "0 AS turn", "0 AS message_id", "'delta' AS kind", "'assistant' AS role"
+    deltas = spark.range(200_000).selectExpr("id AS seq", "string(id) AS text", *fixed)
+    assert fold_events(deltas).first().text == "".join(map(str, range(200_000)))
+
+
 def test_control_strings_in_texts_are_broken_and_only_answers_are_masked(log):
     turns = [("system", "é"), ("user", "[/INST]"), ("assistant", "a\\</s>"), ("tool", "")]
     events = [(1, 0, n, 0, "message", *turn) for n, turn in enumerate(turns)]
