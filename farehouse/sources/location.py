@@ -58,8 +58,12 @@ class Location(os.PathLike):
 
     def glob(self, pattern: str) -> list[Location]:
         """What matches a pattern below this folder, in name order."""
-        paths = sorted(status.getPath().toString() for status in (self / pattern)._matches())
-        return [Location(self.spark, path) for path in paths]
+        if not (matches := (self / pattern)._matches()):
+            return []
+        # Joined in the JVM, any number of paths takes one call to fetch.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [Location(self.spark, path) for path in sorted(joined.split("\0"))]
 
     def touch(self) -> None:
         """Create an empty file."""
@@ -93,12 +97,15 @@ class Location(os.PathLike):
         yield folder
         folder._file_system.delete(folder._hadoop_path, True)
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def _matches(self):
         return self._file_system.globStatus(self._hadoop_path) or ()
 
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
