@@ -10,6 +10,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.operators.cleaning import rejected_rows
 from farehouse.operators.conform import with_types
 from farehouse.operators.rules import STANDARD_POLICY, Policy, in_month
 from farehouse.operators.zones import ZoneLookup
@@ -17,11 +18,7 @@ from farehouse.parallel import run_together
 from farehouse.plans.batch import Batch
 from farehouse.plans.gold import counted_trips, rebuild_gold
 from farehouse.plans.intake import admit, prepare
-from farehouse.plans.quarantine import (
-    remove_superseded_rejects,
-    replace_month_rejects,
-    replace_quarantine,
-)
+from farehouse.plans.quarantine import replace_delivery_rejects, replace_quarantine
 from farehouse.quality.layers import file_row_counts
 from farehouse.sources.lake import Lake
 from farehouse.sources.landing import Landing
@@ -138,15 +135,14 @@ def load_months(
         raise ValueError("each delivery must be for a different month")
     prepared = {month: prepare(lake, raw) for month, raw in deliveries.items()}
     types = lake.extra_columns.widened_by(*(dict(rows.dtypes) for rows in prepared.values()))
+    guarded = {month: policy.with_rule(in_month(month)) for month in deliveries}
 
     def load(month: date) -> Batch:
-        rows, guarded = with_types(prepared[month], types), policy.with_rule(in_month(month))
-        batch = admit(rows, zones, guarded, quarantine=partial(replace_month_rejects, lake, month))
+        batch = admit(with_types(prepared[month], types), zones, guarded[month])
         return _replace_months(lake, batch, month)
 
-    batches = run_together(lake.spark, *(partial(load, month) for month in deliveries))
-    remove_superseded_rejects(lake, deliveries)
-    return batches
+    replace_delivery_rejects(lake, {m: rejected_rows(prepared[m], guarded[m]) for m in deliveries})
+    return run_together(lake.spark, *(partial(load, month) for month in deliveries))
 
 
 def backfill_month(

@@ -1,12 +1,14 @@
 """Keep each rejected row in the quarantine once, whichever jobs see its delivery."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.conform import with_all_columns
+from farehouse.parallel import run_together
 from farehouse.schema import BATCH_ID, FIXED_TYPES, QUARANTINE_COLUMNS
 from farehouse.sources.lake import Lake
 from farehouse.sources.tables import PartitionedTable
@@ -26,15 +28,13 @@ def replace_quarantine(lake: Lake, rejects: DataFrame) -> None:
         lake.quarantine.put_partition(_LATEST_BATCH, rejects.limit(0))
 
 
-def replace_month_rejects(lake: Lake, month: date, rejects: DataFrame) -> None:
-    """Store the rejects of a month's whole delivery, in place of those of its last such load."""
-    lake.quarantine.put_partition(f"{_MONTH_BATCH}{month:%Y-%m}", rejects)
-
-
-def remove_superseded_rejects(lake: Lake, months: Collection[date]) -> None:
-    """After `replace_month_rejects`, take out what other jobs stored for those deliveries."""
-    others = [batch for batch in lake.quarantine.partitions() if not batch.startswith(_MONTH_BATCH)]
-    remove_delivery_rejects(lake, months, others)
+def replace_delivery_rejects(lake: Lake, by_month: Mapping[date, DataFrame]) -> None:
+    """Store the rejects of whole monthly deliveries, in place of what any job stored for them."""
+    table = lake.quarantine
+    batches = {f"{_MONTH_BATCH}{month:%Y-%m}": rejects for month, rejects in by_month.items()}
+    run_together(lake.spark, *(partial(table.put_partition, *batch) for batch in batches.items()))
+    others = [batch for batch in table.partitions() if not batch.startswith(_MONTH_BATCH)]
+    remove_delivery_rejects(lake, by_month, others)
 
 
 def remove_delivery_rejects(
@@ -82,9 +82,7 @@ def stream_rejects(lake: Lake, job: str) -> PartitionedTable:
 def stream_reject_writer(lake: Lake, job: str) -> Callable[[str, DataFrame], None]:
     """A function that stores a micro-batch's rejects in the job's `stream_rejects`."""
     table = stream_rejects(lake, job)
-    if table is lake.quarantine:
-        return lambda batch_id, rejects: add_rejects(lake, batch_id, rejects)
-    return table.put_partition
+    return partial(add_rejects, lake) if table is lake.quarantine else table.put_partition
 
 
 def _remove(lake: Lake, batches: Collection[str], mark: Marker) -> None:
