@@ -162,8 +162,10 @@ def plan_merge(lake: Lake, batch: Batch, on_match: OnMatch = OnMatch.REPLACE) ->
     if not stored:
         return MergePlan(batch, empty_frame(lake.spark, _MATCH_COLUMNS))
 
-    found = [_matches(lake, part, stored, on_match) for part in _overlaps(batch, stored)]
-    plan = MergePlan(batch, lake.save("silver/last_merge", union_all(found)), stored)
+    rezoned = batch.zones.with_pickup_borough(_matches(lake, batch, stored, on_match))
+    changes = f"{ACTION} = '{REPLACED}' AND (differs OR {BOROUGH} != stored_borough) AS changes"
+    matches = rezoned.selectExpr(*_MATCHED_BY, ACTION, changes)
+    plan = MergePlan(batch, lake.save("silver/last_merge", matches), stored)
     kinds = plan.matches.groupBy(MONTH, F.expr("string(pickup_date)"), ACTION, "changes")
     for month, day, action, changes, rows in kinds.count().collect():
         plan.replaced[month] += rows if action == REPLACED else 0
@@ -255,33 +257,36 @@ def _with_actions(lake: Lake, batch: Batch, matches: DataFrame) -> DataFrame:
 
 
 def _matches(lake: Lake, batch: Batch, by_date: Counter[str], on_match: OnMatch) -> DataFrame:
-    """The `_MATCH_COLUMNS` of each stored trip that the batch reports again.
+    """Each stored trip that the batch reports again: its action, and if the best report `differs`.
 
-    The smaller side is broadcast if it fits, and the other is then never shuffled.
+    Of each join, the smaller side is broadcast if it fits, and the other is then never shuffled.
     """
     columns = FIXED_TYPES | lake.extra_columns.widened_by(dict(batch.valid.dtypes))
     by_delivery = on_match is OnMatch.LATEST_DELIVERY
-    content = _fingerprint(columns | {BOROUGH: "string"}).alias("content")
+    content = _fingerprint(columns).alias("content")
     rank = standing(by_delivery, batch.tie_breakers_among(columns)).alias("standing")
-    candidates = lake.full_silver(batch.months).where(batch.touches_date())
-    reports = batch.zones.with_pickup_borough(batch.reports())
-    stored_rank = [rank] if by_delivery else []
-    stored = with_all_columns(candidates, columns).select(*_MATCHED_BY, content, *stored_rank)
-    sent = with_all_columns(reports, columns).select(*KEY_COLUMNS, content, rank)
-    stored_rows = sum(by_date[day.date] for day in batch.days)
-    if batch.valid_rows <= stored_rows:
-        sent = broadcast_if_small(sent, batch.valid_rows)
-    else:
-        stored = broadcast_if_small(stored, stored_rows)
-    wins = "sent.standing < stored.standing" if by_delivery else str(on_match is OnMatch.REPLACE)
-    best_report = "min(struct(sent.standing, sent.content != stored.content AS differs))"
+    trips = with_all_columns(lake.full_silver(batch.months), columns)
+    trips = trips.select(*_MATCHED_BY, BOROUGH, content, *([rank] if by_delivery else []))
+
+    def pairs(part: Batch) -> DataFrame:
+        stored = trips.where(part.touches_date())
+        sent = with_all_columns(part.reports(), columns).select(*KEY_COLUMNS, content, rank)
+        stored_rows = sum(by_date[day.date] for day in part.days)
+        if part.valid_rows <= stored_rows:
+            sent = broadcast_if_small(sent, part.valid_rows)
+        else:
+            stored = broadcast_if_small(stored, stored_rows)
+        wins = "sent.standing < stored.standing" if by_delivery else on_match is OnMatch.REPLACE
+        report = "struct(sent.standing, sent.content != stored.content AS differs)"
+        joined = stored.alias("stored").join(sent.alias("sent"), same_trip("stored", "sent"))
+        return joined.selectExpr("stored.*", f"{wins} AS wins", f"{report} AS report")
+
     return (
-        stored.alias("stored")
-        .join(sent.alias("sent"), same_trip("stored", "sent"))
-        .groupBy(*(f"stored.{name}" for name in _MATCHED_BY))
+        union_all(map(pairs, _overlaps(batch, by_date)))
+        .groupBy(*_MATCHED_BY, F.col(BOROUGH).alias("stored_borough"))
         .agg(
-            F.expr(f"if(bool_or({wins}), '{REPLACED}', '{KEPT}') AS {ACTION}"),
-            F.expr(f"bool_or({wins}) AND {best_report}.differs AS changes"),
+            F.expr(f"if(bool_or(wins), '{REPLACED}', '{KEPT}') AS {ACTION}"),
+            F.expr("min(report).differs AS differs"),
         )
     )
 
