@@ -72,12 +72,12 @@ class StarSchema:
         enforce_foreign_keys(keys, star.FACT_DATES, self.dim_datetime.read(), "date_id")
 
     def publish_fact(self, fact: DataFrame) -> DataFrame:
-        """Check the keys of `fact_trip` rows, then read them again to replace the table.
+        """Write `fact_trip` rows once, and let them replace the table if their keys are unique.
 
         The rows are not shuffled, so the table's files follow those that they come from.
         """
-        enforce_primary_key(fact, KEY)
-        self.fact_trip.replace(_by_month(fact), as_arranged)
+        with self.fact_trip.replacing_after_check(_by_month(fact)) as written:
+            enforce_primary_key(written, KEY)
         return self.fact_trip.read().drop(MONTH)
 
     def publish_zones(self, fact: DataFrame, zones: DataFrame) -> DataFrame:

@@ -65,6 +65,10 @@ class Location(os.PathLike):
         joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
         return [Location(self.spark, path) for path in sorted(joined.split("\0"))]
 
+    def make_folder(self) -> None:
+        """Create a folder, unless it is there."""
+        self._file_system.mkdirs(self._hadoop_path)
+
     def touch(self) -> None:
         """Create an empty file."""
         self._file_system.create(self._hadoop_path).close()

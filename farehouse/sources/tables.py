@@ -111,10 +111,15 @@ class StoredTable(ABC):
 
     def _complete(self, staged: Location) -> None:
         (staged / _OVERWRITTEN).touch()
-        kept = staged.glob(f"{_KEPT_FILES}/*/*.parquet")
-        move_files((file, self.location / file.parent.name / file.name) for file in kept)
+        self._move_in(staged / _KEPT_FILES)
         (staged / _PENDING).move_to(staged / _PUBLISHED)
 
+    def _move_in(self, partitioned: Location) -> None:
+        files = partitioned.glob("*/*.parquet")
+        for folder in {file.parent.name for file in files}:
+            (self.location / folder).make_folder()
+        move_files((file, self.location / file.parent.name / file.name) for file in files)
+
     def _stopped_rewrites(self) -> list[Location]:
         pending = (marker.parent for marker in self._staging.glob(f"*/{_PENDING}"))
         return [staged for staged in pending if staged.name not in self._own_rewrites]
@@ -227,6 +232,16 @@ class PartitionedTable(StoredTable):
         writer = self._writer((layout or self._layout)(rows))
         writer.option("partitionOverwriteMode", "static").save(mode="overwrite")
 
+    @contextmanager
+    def replacing_after_check(self, arranged: DataFrame) -> Iterator[DataFrame]:
+        """Write rows aside for a block to examine. If it passes, their files replace the table."""
+        self._require_settled()
+        with self._staging.temporary_child("load") as staged:
+            arranged.write.partitionBy(self.partition_by).parquet(staged.path)
+            yield self.spark.read.schema(arranged.schema).parquet(staged.path)
+            self.replace(arranged.limit(0), as_arranged)
+            self._move_in(staged)
+
     def replace_partitions(
         self, rows: DataFrame, layout: Layout | None = None, covering: Collection[str] = ()
     ) -> None:
