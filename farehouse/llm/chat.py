@@ -9,7 +9,8 @@ ordered by `turn`, then `message_id`. The events of a message take effect in the
     delete          withdraw it, until a later message, edit or regenerate
 
 A conversation is handled in sections of a fixed number of turns, so that none is too long for a
-task. Its text is its sections end to end, and most conversations have just one.
+task. Its text is its sections end to end, and most conversations have just one. One shuffle brings
+a section's events together, and folding and rendering both happen there.
 """
 
 import re
@@ -26,10 +27,16 @@ TURN_MARKS = {
 ROLE_OPEN, ROLE_CLOSE, TURN_CLOSE = "[ROLE]", "[/ROLE]", "[/TURN]"
 CONTROL_STRINGS = (*sum(TURN_MARKS.values(), ()), ROLE_OPEN, ROLE_CLOSE, TURN_CLOSE)
 EVENT_KINDS = ("message", "edit", "regenerate", "delta", "delete")
+SECTION_TURNS = 256
 
 
-def fold_events(log: DataFrame) -> DataFrame:
-    """The final `conv_id`, `turn`, `message_id`, `role` and `text` of each message.
+def section_number(section_turns: int = SECTION_TURNS) -> Column:
+    """The section that a row's `turn` belongs to."""
+    return F.floor(F.col("turn") / section_turns)
+
+
+def fold_events(log: DataFrame, section_turns: int = SECTION_TURNS) -> DataFrame:
+    """The final `conv_id`, `section`, `turn`, `message_id`, `role` and `text` of each message.
 
     An event that was delivered twice counts once. Events with a null `seq` come first, and ties go
     by kind, role and text. A null text is empty, a null role leaves the role as it was (at first
@@ -52,16 +59,14 @@ def fold_events(log: DataFrame) -> DataFrame:
     folded = F.aggregate("history", state(F.lit(""), F.lit(0), F.lit(False)), apply)
     text = F.expr("array_join(slice(history.text, -message.live, message.live), '') AS text")
     return (
-        log.filter(F.col("kind").isin(*EVENT_KINDS))
-        .groupBy("conv_id", "turn", "message_id")
-        .agg(F.sort_array(F.collect_set(F.struct("seq", "kind", "role", "text"))).alias("history"))
+        _histories(log, section_turns)
         .withColumn("message", folded)
         .filter("NOT message.deleted")
-        .select("conv_id", "turn", "message_id", "message.role", text)
+        .select("conv_id", "section", "place.turn", "place.message_id", "message.role", text)
     )
 
 
-def format_chats(log: DataFrame, section_turns: int = 256) -> DataFrame:
+def format_chats(log: DataFrame, section_turns: int = SECTION_TURNS) -> DataFrame:
     """`conv_id`, `section`, `formatted` and `loss_spans` for the messages of `fold_events`.
 
     The spans are the character ranges of the assistant's texts in `formatted`, without their marks.
@@ -73,13 +78,8 @@ def format_chats(log: DataFrame, section_turns: int = 256) -> DataFrame:
     for name, (before, after) in TURN_MARKS.items():
         opening = F.when(role == name, before).otherwise(opening)
         closing = F.when(role == name, after).otherwise(closing)
-    turns = fold_events(log).withColumns(
-        {
-            "section": F.floor(F.col("turn") / section_turns),
-            "opening": opening,
-            "text": escape(F.col("text")),
-            "closing": closing,
-        }
+    turns = fold_events(log, section_turns).withColumns(
+        {"opening": opening, "text": escape(F.col("text")), "closing": closing}
     )
 
     in_order = Window.partitionBy("conv_id", "section").orderBy(
@@ -130,3 +130,27 @@ def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
         return unescape(F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
 
     return F.array_join(F.transform(loss_spans, cut), "")
+
+
+def _histories(log: DataFrame, section_turns: int) -> DataFrame:
+    """Each message's `place` and sorted `history`. Repeated events are dropped before they move."""
+    place = F.struct("turn", "message_id").alias("place")
+    events, edges = F.col("events"), F.col("edges")
+
+    def is_edge(at: Column) -> Column:
+        return ~F.get(events, at - 1)["place"].eqNullSafe(F.get(events, at)["place"])
+
+    def message(number: Column) -> Column:
+        first, last = edges[number - 1], edges[number] - 1
+        history = F.transform(F.sequence(first, last), lambda at: events[at])
+        return F.struct(events[first]["place"].alias("place"), history.alias("history"))
+
+    distinct_events = F.collect_set(F.struct(place, "seq", "kind", "role", "text"))
+    messages = F.transform(F.sequence(F.lit(1), F.size(edges) - 1), message)
+    return (
+        log.filter(F.col("kind").isin(*EVENT_KINDS))
+        .groupBy("conv_id", section_number(section_turns).alias("section"))
+        .agg(F.sort_array(distinct_events).alias("events"))
+        .withColumn("edges", F.filter(F.sequence(F.lit(0), F.size(events)), is_edge))
+        .select("conv_id", "section", F.inline(messages))
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.llm import bpe
-from farehouse.llm.chat import format_chats, parse_turns, text_under_loss
+from farehouse.llm.chat import format_chats, parse_turns, section_number, text_under_loss
 from farehouse.llm.decontamination import decontaminate
 from farehouse.llm.language import identify_languages, train_language_model
 from farehouse.llm.near_dedup import near_duplicate_classes
@@ -24,7 +24,7 @@ from farehouse.llm.token_ids import vocabulary_file
 from farehouse.llm.toxicity import learn_insults, score_toxicity
 from farehouse.llm.warc import WebArchive
 from farehouse.schema import ddl
-from farehouse.sources.scratch import scratch_root
+from farehouse.sources.scratch import scratch_root, stash_for_join
 
 BYTE_RANKS_FILE = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
@@ -126,8 +126,21 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def chat_digests(log: DataFrame) -> DataFrame:
     """Format an event log, and read each conversation's turns and loss text back from the result.
 
-    A digest takes in one section after the other, so no conversation is ever held whole.
+    A conversation that ends in its first section is digested where it is rendered. Only sections
+    of longer ones move again, and a digest takes them in one by one, so none is ever held whole.
     """
+    beyond_first = log.filter(~section_number().eqNullSafe(0))
+    long_chats = stash_for_join(beyond_first.select("conv_id").distinct()).alias("long")
+    same_chat = F.expr("log.conv_id <=> long.conv_id")
+    short, long = (
+        _read_back(log.alias("log").join(long_chats, same_chat, how))
+        for how in ("left_anti", "left_semi")
+    )
+    return _digest_whole(short).unionByName(_digest_in_order(long))
+
+
+def _read_back(log: DataFrame) -> DataFrame:
+    """The turns and the loss text that each formatted section holds."""
     sections = format_chats(log).withColumns(
         {
             "turns": parse_turns(F.col("formatted")),
@@ -135,7 +148,7 @@ def chat_digests(log: DataFrame) -> DataFrame:
         }
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    parsed = sections.select(
+    return sections.select(
         "conv_id",
         "section",
         F.size("turns").alias("n_turns"),
@@ -143,6 +156,20 @@ def chat_digests(log: DataFrame) -> DataFrame:
         "loss",
         F.length("formatted").alias("formatted_chars"),
     )
+
+
+def _digest_whole(chats: DataFrame) -> DataFrame:
+    return chats.select(
+        "conv_id",
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        F.length("loss").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def _digest_in_order(sections: DataFrame) -> DataFrame:
     schema = arrow_schema(_CHAT_DIGEST_COLUMNS)
 
     def digest(batches):
@@ -151,7 +178,7 @@ def chat_digests(log: DataFrame) -> DataFrame:
         for some in batched(digests, 4096):
             yield pa.RecordBatch.from_pylist(list(some), schema)
 
-    in_order = parsed.repartition("conv_id").sortWithinPartitions(
+    in_order = sections.repartition("conv_id").sortWithinPartitions(
         "conv_id", F.asc_nulls_last("section")
     )
     return in_order.mapInArrow(digest, ddl(_CHAT_DIGEST_COLUMNS))

@@ -96,5 +96,22 @@ def test_a_long_conversation_is_cut_into_sections(log):
     assert [row.formatted.count("[INST]") for row in sections] == [4, 4, 2]
 
 
+def test_a_log_is_shuffled_once_and_thinned_before(log):
+    formatted = format_chats(log([(1, 0, 0, 0, "message", "user", "x")] * 2))
+    _, before_shuffle = formatted._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "partial_collect_set" in before_shuffle
+
+
+def test_digests_do_not_depend_on_where_sections_end(log):
+    starts = {1: 0, 2: 255, 3: -1, 4: 1000}
+    events = [
+        (conv_id, 0, start + n, 0, "message", role, "é </s>")
+        for conv_id, start in starts.items()
+        for n, role in enumerate(["user", "assistant", "assistant"])
+    ]
+    rows = chat_digests(log(events)).drop("conv_id").collect()
+    assert rows == [rows[0]] * len(starts)
+
+
 def test_no_rows_give_no_rows(log):
     assert chat_digests(log([])).collect() == []
