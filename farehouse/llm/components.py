@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.steps import settle
+from farehouse.llm.steps import per_key, settle
 from farehouse.sources.location import Location
 
 
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame, work: Location | None = None) -> Data
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("least"))
+    return per_key(edges, "node", F.min("parent").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -37,6 +37,7 @@ from farehouse.llm.steps import (
     arrow_schema,
     keyed,
     map_chunks,
+    per_key,
     record_batch,
     row_key,
     settle,
@@ -85,7 +86,9 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     with workspace(docs) as work:
         sketches = settle(_sketch(docs, likeness), work)
         nodes = _linked_nodes(docs, sketches, likeness, work)
-        classes = nodes.groupBy("component").agg(
+        classes = per_key(
+            nodes,
+            "component",
             F.nullif(F.min("first.doc"), F.lit(NULL_ID)).alias("class_id"),
             F.sum("copies").alias("class_size"),
         )
@@ -177,7 +180,7 @@ def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
 def _followers(nodes: DataFrame) -> DataFrame:
     """The banded join: every member of a bucket but its `leader`, the least node."""
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
+    leaders = per_key(members, "bucket", F.min("node").alias("leader"), F.count("*").alias("n"))
     return members.join(leaders.filter("n > 1").drop("n"), "bucket").filter("node != leader")
 
 
@@ -220,7 +223,7 @@ def _spans_components() -> Column:
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets with several components, and the `least_size` in their bucket."""
-    buckets = members.groupBy("bucket").agg(_spans_components(), F.min("size").alias("least_size"))
+    buckets = per_key(members, "bucket", _spans_components(), F.min("size").alias("least_size"))
     return members.join(buckets.filter("mixed"), "bucket").drop("mixed", "leader")
 
 
@@ -228,7 +231,7 @@ def _able_to_link(members: DataFrame, bags: DataFrame, likeness: Likeness) -> Da
     """The members that would be linked if all they share with other components were in one text."""
     texts = members.select("node", "component").distinct().join(bags, "node")
     shingles = texts.select("node", "component", F.explode("bag").alias("shingle"))
-    common = shingles.groupBy("shingle").agg(_spans_components()).filter("mixed")
+    common = per_key(shingles, "shingle", _spans_components()).filter("mixed")
     shared = shingles.join(common, "shingle", "left_semi").groupBy("node").count()
     at_best = likeness.reached(F.col("count"), F.col("size") + F.greatest("count", "least_size"))
     return members.join(shared, "node").filter(at_best).drop("count", "least_size")

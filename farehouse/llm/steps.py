@@ -137,6 +137,16 @@ def look_up(docs: DataFrame, facts: DataFrame) -> tuple[DataFrame, str]:
     return docs.join(facts.select(F.struct("*").alias(name)), matches, "left"), name
 
 
+def per_key(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
+    """Aggregate by a key, for a join back to the rows in which a hot key overloads no task.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and a
+    plain aggregate on the join key does not. Returning the key as a measure makes it move again.
+    """
+    group = spare_name(rows, "group")
+    return rows.groupBy(F.col(key).alias(group)).agg(F.min(key).alias(key), *measures).drop(group)
+
+
 def workspace(rows: DataFrame) -> AbstractContextManager[Location]:
     """A fresh shared folder for the steps of a job on these rows, removed once the job succeeds."""
     return scratch_root(rows.sparkSession).temporary_child("work")
