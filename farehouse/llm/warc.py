@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.llm.shared_files import FileWriter, open_for_reading
-from farehouse.llm.steps import CHUNK_BYTES, ROW_BYTES, arrow_schema, chunks
+from farehouse.llm.steps import CHUNK_BYTES, ROW_BYTES, arrow_schema, chunks, per_key
 from farehouse.llm.warc_records import (
     RESPONSE,
     REVISIT,
@@ -142,20 +142,20 @@ def coalesce_ranges(places: Iterable[dict], max_gap: int) -> Iterator[list[dict]
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add `refers_to` and `original_url` to the pages that repeat an earlier page's payload.
 
-    Equal payloads meet as hashes only, so even a payload that most pages have crowds no task.
+    Equal payloads meet as hashes only, in a join that Spark splits if most pages have one payload.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
     hashed = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     eligible = hashed.filter(f"page_id IS NOT NULL AND length(payload) >= {min_revisit_bytes:d}")
+    first = F.min(F.struct("page_id", "url")).alias("first")
     originals = (
-        eligible.groupBy("content")
-        .agg(F.min(F.struct("page_id", "url")).alias("first"), F.max("page_id").alias("last"))
+        per_key(eligible, "content", first, F.max("page_id").alias("last"))
         .filter("last > first.page_id")
         .selectExpr("content", "first.page_id AS refers_to", "first.url AS original_url")
     )
-    repeats = eligible.select("page_id", "content").join(originals, "content")
-    revisits = repeats.filter("page_id > refers_to").dropDuplicates(["page_id", "content"])
+    repeats = eligible.select("page_id", "content").distinct().join(originals, "content")
+    revisits = repeats.filter("page_id > refers_to")
     return hashed.join(revisits, ["page_id", "content"], "left").drop("content")
 
 
