@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
     """A local session whose time zone has daylight saving, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[4]")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "4")
