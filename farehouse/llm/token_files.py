@@ -53,7 +53,8 @@ def write_token_files(
 
     No special tokens are added, but `end_id` follows each document. For a tokenizer that splits at
     white space and drops it, `word_by_word` gives the same ids several times faster, by encoding
-    each distinct word once. A block's width fits `percentile` percent of its ids.
+    each distinct word once. A block's width fits `percentile` percent of its ids. No file gets much
+    more than twice `text_bytes_per_file`, beyond one document and its repeated rows.
 
     A null or empty text is the end id alone, and a long one is stored whole. Null ids come last,
     tied ids go by the CRC-32 of their text, and repeated rows are all stored. No rows give an empty
@@ -67,7 +68,8 @@ def write_token_files(
     def write_file(batches):
         encoder = _TextEncoder(Tokenizer.from_str(definition), word_by_word)
         file = None
-        for chunk in chunks(batches, "text"):
+        documents = (batch.filter(pc.equal(batch["ballast"], 0)) for batch in batches)
+        for chunk in chunks(documents, "text"):
             file = file or _TokenFileWriter(uri, percentile)
             ids, offsets = encoder.encode(chunk["text"])
             file.add(chunk["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1)
@@ -75,12 +77,7 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([file.close(TaskContext.get().partitionId())], schema)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cores = spark.sparkContext.defaultParallelism
-    n_files = max(math.ceil(text_bytes / text_bytes_per_file), cores)
-    order = F.asc_nulls_last("doc_id"), F.crc32("text")
-    ordered = texts.repartitionByRange(n_files, *order).sortWithinPartitions(*order, "text")
-    files = ordered.mapInArrow(write_file, ddl(_FILE_COLUMNS))
+    files = _in_even_ranges(texts, text_bytes_per_file).mapInArrow(write_file, ddl(_FILE_COLUMNS))
     start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
     files.withColumn("start", start).write.parquet((target / "manifest").path)
 
@@ -112,6 +109,26 @@ def read_token_files(
     return by_file.mapInArrow(read_files, ddl(columns))
 
 
+def _in_even_ranges(texts: DataFrame, bytes_per_range: int) -> DataFrame:
+    """Sort documents into ranges with at most about twice the average text and documents.
+
+    Spark cuts ranges by rows. A text therefore brings one empty row along for each average text
+    that it outweighs. Those have a `ballast` above 0, and at most double the number of rows.
+    """
+    size = F.zeroifnull(F.octet_length("text"))
+    total, mean = texts.agg(F.zeroifnull(F.sum(size)), F.ceil(F.avg(size))).first()
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    blanks = F.array_repeat(F.lit(""), (size / (mean or 1)).cast("int"))
+    weighted = texts.withColumn("checksum", F.crc32("text")).select(
+        "doc_id",
+        "checksum",
+        F.posexplode(F.concat(F.array("text"), blanks)).alias("ballast", "text"),
+    )
+    order = F.asc_nulls_last("doc_id"), "checksum"
+    ranges = weighted.repartitionByRange(max(math.ceil(total / bytes_per_range), cores), *order)
+    return ranges.sortWithinPartitions(*order, "text")
+
+
 class TokenFile:
     """Random access to one open file, as a training loop needs it."""
 

@@ -66,6 +66,16 @@ def test_any_range_is_read_through_the_block_index(corpus, tmp_path):
         TokenFile(pa.BufferReader(path.read_bytes()[:-3]))
 
 
+def test_long_texts_with_neighbouring_ids_are_spread_over_files(spark, corpus, tmp_path):
+    rows = [(n, prose(n, 1500 if n < 40 else 3)) for n in range(1000)]
+    tokenizer = vocabulary_file(WORD_TOKENIZER_FILE)
+    write_token_files(corpus(rows), tmp_path, tokenizer, 1, True, text_bytes_per_file=60_000)
+    sizes = [file.n_tokens for file in spark.read.parquet(str(tmp_path / "manifest")).collect()]
+    assert len(sizes) >= 8 and max(sizes) <= 2.5 * sum(sizes) / len(sizes)
+    stored = read_token_files(spark, tmp_path).select("doc_id", "start", "token_ids")
+    assert sorted(stored.collect()) == stream_of(rows)
+
+
 def test_files_of_a_failed_attempt_are_not_read(spark, corpus, tmp_path):
     (tmp_path / "tokens-000000-stray.pfor").write_bytes(b"made-up leftovers")
     write_token_files(corpus([]), tmp_path, vocabulary_file(WORD_TOKENIZER_FILE), 1)
