@@ -45,7 +45,7 @@ from farehouse.llm.steps import (
     whole_groups,
     workspace,
 )
-from farehouse.llm.texts import split_words
+from farehouse.llm.texts import split_words, word_hashes
 from farehouse.schema import ddl
 from farehouse.sources.location import Location
 
@@ -140,8 +140,7 @@ def _linked_nodes(
 def _sorted_shingles(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's shingles, ascending and with repeats, and their offsets."""
     words = split_words(pc.utf8_lower(texts))
-    vocabulary = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
+    hashes = word_hashes(words.vocabulary)
     spaced = np.zeros(len(words.ids) + n_words * len(texts), np.uint64)
     origins = words.offsets[:-1] + n_words * np.arange(len(texts))
     spaced[ranges(origins, words.counts)] = hashes[words.ids]

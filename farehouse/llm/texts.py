@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 from farehouse.llm.arrays import offsets_of, owners_of, ranges
 
@@ -53,6 +54,12 @@ def continues_character(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 == 0x80
 
 
+def word_hashes(vocabulary: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, which is the same in every process."""
+    words = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts: where each lies in `data`, and its number in `vocabulary`."""

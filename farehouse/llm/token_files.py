@@ -12,7 +12,7 @@ a file, little-endian 64-bit tables follow the `pfor` blocks:
 import math
 import os
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -24,19 +24,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from farehouse.llm.arrays import as_lists, offsets_of, run_offsets
+from farehouse.llm.arrays import offsets_of, run_offsets
 from farehouse.llm.pfor import BLOCK_VALUES, decode_blocks, encode_blocks
 from farehouse.llm.shared_files import FileWriter, open_for_reading
 from farehouse.llm.steps import arrow_schema, chunks, record_batch
-from farehouse.llm.texts import split_words
-from farehouse.llm.token_ids import WordMemory, id_column_type, to_id_column
+from farehouse.llm.text_encoder import TextEncoder
+from farehouse.llm.token_ids import id_column_type, to_id_column
 from farehouse.schema import ddl
 from farehouse.sources.location import Location
 
 _FILE_COLUMNS = {"part": "int", "file": "string", "n_docs": "bigint", "n_tokens": "bigint"}
 _MAGIC = b"TOKPFOR1"
 _FOOTER = "<qq8s"
-_WORDS_PER_CALL = 256
 _TOKENS_PER_READ = 1 << 20
 
 
@@ -66,7 +65,7 @@ def write_token_files(
     schema = arrow_schema(_FILE_COLUMNS)
 
     def write_file(batches):
-        encoder = _TextEncoder(Tokenizer.from_str(definition), word_by_word)
+        encoder = TextEncoder(Tokenizer.from_str(definition), word_by_word)
         file = None
         documents = (batch.filter(pc.equal(batch["ballast"], 0)) for batch in batches)
         for chunk in chunks(documents, "text"):
@@ -196,39 +195,3 @@ class _TokenFileWriter:
     def _write_blocks(self, ids: np.ndarray) -> None:
         data, offsets = encode_blocks(ids, self._percentile)
         self._block_starts.append(self._file.append(data.tobytes()) + offsets[:-1])
-
-
-class _TextEncoder:
-    """Runs a tokenizer over whole texts, or over each distinct word once."""
-
-    def __init__(self, tokenizer: Tokenizer, word_by_word: bool) -> None:
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._memory = WordMemory(self._encode_words) if word_by_word else None
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and their offsets."""
-        if self._memory:
-            words = split_words(texts)
-            return self._memory.encode(words.vocabulary, words.ids, words.offsets)
-        encodings = self._encodings(texts.fill_null("").to_pylist())
-        ids = [np.array(encoding.ids, np.int32) for encoding in encodings]
-        return np.concatenate(ids), offsets_of(list(map(len, ids)))
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Many words go into one call, and the tokens' positions tell where each word starts."""
-        strings = words.to_numpy(zero_copy_only=False)
-        word_starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
-        firsts = range(0, len(strings), _WORDS_PER_CALL)
-        lines = (" ".join(strings[first : first + _WORDS_PER_CALL]) for first in firsts)
-        ids, token_starts = [], []
-        for first, encoding in zip(firsts, self._encodings(lines), strict=True):
-            ids.append(np.array(encoding.ids, np.int32))
-            starts = np.array([start for start, _ in encoding.offsets], np.int64)
-            token_starts.append(word_starts[first] + starts)
-        by_word = np.searchsorted(np.concatenate(token_starts), word_starts)
-        return as_lists(np.concatenate(ids), by_word)
-
-    def _encodings(self, texts: Iterable[str]) -> Iterator:
-        return (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)

@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from farehouse.llm.arrays import as_lists, from_lists
-from farehouse.llm.texts import from_bytes, to_bytes
+from farehouse.llm.arrays import as_lists, from_lists, offsets_of, ranges
+from farehouse.llm.texts import from_bytes, to_bytes, word_hashes
 
 MAX_REMEMBERED_BYTES = 48 << 20
 _PACKED_ID = np.dtype("<u4")
@@ -44,7 +44,10 @@ def from_id_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordMemory:
-    """Encodes each distinct word of a task once. When full, it starts afresh."""
+    """Encodes each distinct word of a task once. When full, it starts afresh.
+
+    Words are found by their sorted hashes and then compared, so a collision only costs time.
+    """
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]) -> None:
         self.encode_words = encode_words
@@ -56,17 +59,32 @@ class WordMemory:
         """The token ids and offsets of texts that are given as numbers of distinct words."""
         if self.words.nbytes + self.tokens.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        found = pc.index_in(self.words, vocabulary).fill_null(-1).to_numpy()
-        place = np.full(len(vocabulary), -1)
-        place[found[found >= 0]] = np.flatnonzero(found >= 0)
-        if len(unknown := np.flatnonzero(place < 0)):
-            place[unknown] = len(self.words) + np.arange(len(unknown))
-            new_words = vocabulary.take(unknown)
+        places = self._places(vocabulary)
+        ids, by_word = from_lists(self.tokens.take(places))
+        lengths = np.diff(by_word).take(word_ids)
+        return ids.take(ranges(by_word.take(word_ids), lengths)), offsets_of(lengths)[offsets]
+
+    def _places(self, vocabulary: pa.Array) -> np.ndarray:
+        """Where each word is remembered, after encoding those that were not."""
+        hashes = word_hashes(vocabulary)
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        places = np.empty(len(vocabulary), np.int32)
+        places[order] = self._place_by_hash[slots]
+        differs = pc.not_equal(self.words.take(places), vocabulary)
+        is_new = differs.to_numpy(zero_copy_only=False)[order]
+        if len(new := order[is_new]):
+            places[new] = len(self.words) + np.arange(len(new))
+            self._hashes = np.insert(self._hashes, slots[is_new], hashes[new])
+            self._place_by_hash = np.insert(self._place_by_hash, slots[is_new], places[new])
+            new_words = vocabulary.take(new)
             self.words = pa.concat_arrays([self.words, new_words])
             self.tokens = pa.concat_arrays([self.tokens, self.encode_words(new_words)])
-        ids, by_word = from_lists(self.tokens.take(place).take(word_ids))
-        return ids, by_word[offsets]
+        return places
 
     def _forget(self) -> None:
-        self.words = pa.array([], pa.large_string())
-        self.tokens = pa.array([], pa.list_(pa.int32()))
+        """Keep only the empty word, under the greatest hash, so that every search finds a slot."""
+        self.words = pa.array([""], pa.large_string())
+        self.tokens = pa.array([[]], pa.list_(pa.int32()))
+        self._hashes = np.array([np.iinfo(np.uint64).max], np.uint64)
+        self._place_by_hash = np.zeros(1, np.int32)
