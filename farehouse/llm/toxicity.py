@@ -55,7 +55,8 @@ def learn_insults(
 
     A term must occur in `min_support` of the toxic examples, and the lower confidence bound of its
     precision must reach `min_precision`, and clearly exceed the share of toxic examples. At most
-    `max_examples` labels are used, chosen by a hash of their id, and `max_terms` terms returned.
+    `max_examples` labels are used, chosen by a hash of their id, and `max_terms` terms returned. A
+    stem must also be precise without any one of its words, so `pathetic` does not condemn `paths`.
 
     Rows with a null id, label or text teach nothing, an id with several labels is toxic if one says
     so, and repeated documents count each time. Without examples of both kinds nothing is learned.
@@ -76,7 +77,9 @@ def learn_insults(
         .orderBy(toxic.desc(), "term")
         .limit(max_terms)
     )
-    return dict(terms.select("term", toxic / (n + 1)).collect())
+    found = {row.term: (row.toxic, row.n) for row in terms.collect()}
+    unearned = _unearned_stems(found, min_precision)
+    return {term: hits / (uses + 1) for term, (hits, uses) in found.items() if term not in unearned}
 
 
 def score_toxicity(
@@ -109,6 +112,18 @@ def _wilson_lower_bound(hits: Column, trials: Column, z: float = 2.0) -> Column:
     return (hits + z * z / 2 - spread) / (trials + z * z)
 
 
+def _unearned_stems(counts: Mapping[str, tuple[int, int]], min_precision: float) -> set[str]:
+    """The stems that owe their precision to one longer term, by counts of toxic and all texts."""
+    unearned = set()
+    for term, (hits, uses) in counts.items():
+        stems = {f"{term[:n]}*" for n in STEM_LENGTHS if len(term.rstrip("*")) > n}
+        for stem in stems & counts.keys():
+            stem_hits, stem_uses = counts[stem]
+            if stem_hits - hits <= min_precision * (stem_uses - uses):
+                unearned.add(stem)
+    return unearned
+
+
 def _terms(words: Words) -> list[pa.Array]:
     """The vocabulary as the lexicon spells it, and then as stems of each length."""
     bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _MARKS_AROUND_WORDS)

@@ -51,6 +51,18 @@ def test_insults_are_learned_from_odd_labels(spark, corpus):
     assert learn_insults(docs, labels.limit(0)) == learn_insults(corpus([]), labels) == {}
 
 
+def test_a_stem_is_learned_only_from_several_of_its_words(spark, corpus):
+    rude = ["pathetic"] * 8 + ["nitwit", "nitwits", "nitwitted", "nitwittery"] * 2
+    rows = list(enumerate([*rude, *["a calm day"] * 60]))
+    labels = spark.range(len(rows)).selectExpr("id AS doc_id", f"int(id < {len(rude)}) AS toxic")
+    insults = learn_insults(corpus(rows), labels)
+    unseen = corpus([(1, "Your paths and pathways"), (2, "You nitwittish nitwitling")])
+    assert sorted(score_toxicity(unseen, insults).select("doc_id", "predicted").collect()) == [
+        (1, 0),
+        (2, 1),
+    ]
+
+
 def test_held_out_labels_are_predicted_and_never_learned(spark, data_root, tmp_path):
     folder = data_root / "sf0.1"
     labels = read_table(spark, str(folder), "labels")
