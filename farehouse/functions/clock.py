@@ -61,8 +61,10 @@ def in_months(name: str, months: Collection[str]) -> Column:
 
 
 def time_of_day(name: str) -> Column:
-    """A time column's clock reading as `HH:mm:ss`."""
-    return F.substring_index(F.col(name).cast("string"), " ", -1).substr(1, 8)
+    """A time column's clock reading as `HH:mm:ss`. Looking digits up spares printing the date."""
+    digits = ", ".join(f"'{number:02d}'" for number in range(60))
+    parts = (f"get(array({digits}), {unit}({name}))" for unit in ("hour", "minute", "second"))
+    return F.expr(" || ':' || ".join(parts))
 
 
 def day_name(day: Column | str) -> Column:

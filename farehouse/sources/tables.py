@@ -13,7 +13,7 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.conform import union_widened
@@ -21,6 +21,7 @@ from farehouse.operators.frames import empty_frame
 from farehouse.parallel import run_together
 from farehouse.schema import Columns, ddl
 from farehouse.sources.location import Location, move_files
+from farehouse.sources.writing import write_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -89,16 +90,16 @@ class StoredTable(ABC):
 
     @contextmanager
     def _safe_copy(
-        self, rows: DataFrame, kept: DataFrameWriter | None = None
+        self, rows: DataFrame, write_kept: Callable[[Location], None] | None = None
     ) -> Iterator[DataFrame]:
-        """Stage rows for a block that overwrites them, and `kept` files to move in after it."""
+        """Stage rows for a block that overwrites them, and kept files to move in after it."""
         self._require_settled()
         with self._staging.temporary_child("rewrite") as staged:
             # The copy is read at most once, which does not repay building dictionaries.
             copier = rows.write.option("parquet.enable.dictionary", False)
             writes = [partial(copier.parquet, (staged / _SAFE_COPY).path)]
-            if kept:
-                writes.append(partial(kept.parquet, (staged / _KEPT_FILES).path))
+            if write_kept:
+                writes.append(partial(write_kept, staged / _KEPT_FILES))
             run_together(self.spark, *writes)
             self._own_rewrites.add(staged.name)
             try:
@@ -229,15 +230,15 @@ class PartitionedTable(StoredTable):
     def replace(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Replace the whole table."""
         self._require_settled()
-        writer = self._writer((layout or self._layout)(rows))
-        writer.option("partitionOverwriteMode", "static").save(mode="overwrite")
+        arranged = (layout or self._layout)(rows)
+        self._write(arranged, self.location, mode="overwrite", partitionOverwriteMode="static")
 
     @contextmanager
     def replacing_after_check(self, arranged: DataFrame) -> Iterator[DataFrame]:
         """Write rows aside for a block to examine. If it passes, their files replace the table."""
         self._require_settled()
         with self._staging.temporary_child("load") as staged:
-            arranged.write.partitionBy(self.partition_by).parquet(staged.path)
+            self._write(arranged, staged)
             yield self.spark.read.schema(arranged.schema).parquet(staged.path)
             self.replace(arranged.limit(0), as_arranged)
             self._move_in(staged)
@@ -264,7 +265,7 @@ class PartitionedTable(StoredTable):
         `kept` are the other rows of those partitions. They are written once, aside, and their files
         are moved in. After a stop, `recover` leaves either all the old rows or all the new ones.
         """
-        with self._safe_copy(outgoing, kept.write.partitionBy(self.partition_by)):
+        with self._safe_copy(outgoing, partial(self._write, kept)):
             self.replace_partitions(incoming, as_arranged, covering=partitions)
 
     def append(self, rows: DataFrame, layout: Layout | None = None) -> None:
@@ -273,7 +274,7 @@ class PartitionedTable(StoredTable):
         # Under the default attempt number, Hadoop's committer would also publish the finished
         # tasks of an earlier append that was killed, and so store their rows twice.
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
-        self._writer((layout or self._layout)(rows)).options(**attempt).save(mode="append")
+        self._write((layout or self._layout)(rows), self.location, mode="append", **attempt)
 
     def put_partition(self, label: str, rows: DataFrame, layout: Layout | None = None) -> None:
         """Make one partition hold exactly these rows, even if there are none."""
@@ -302,8 +303,7 @@ class PartitionedTable(StoredTable):
         return rows.hint("rebalance", self.partition_by)
 
     def _overwrite(self, arranged: DataFrame) -> None:
-        self._writer(arranged).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        self._write(arranged, self.location, mode="overwrite", partitionOverwriteMode="dynamic")
 
-    def _writer(self, arranged: DataFrame) -> DataFrameWriter:
-        writer = arranged.write.format("parquet").option("path", self.location.path)
-        return writer.partitionBy(self.partition_by)
+    def _write(self, arranged: DataFrame, folder: Location, **options) -> None:
+        write_partitioned(arranged, folder, self.partition_by, **options)
