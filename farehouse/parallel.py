@@ -10,11 +10,13 @@ from pyspark.sql import SparkSession
 MAX_PARALLEL_STEPS = 4
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def run_together(
+    spark: SparkSession, *steps: Callable[[], Any], at_once: int = MAX_PARALLEL_STEPS
+) -> list[Any]:
     """The steps' results, in order. Their jobs keep the caller's job group and tags.
 
     A failure is raised only once every step has ended, so nothing is still writing by then.
     """
-    with ThreadPoolExecutor(MAX_PARALLEL_STEPS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

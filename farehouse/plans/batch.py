@@ -13,6 +13,7 @@ from farehouse.operators.cleaning import best_reports, deduplicate, without_trip
 from farehouse.operators.layout import FILE_NUMBER, rows_per_file, spread_over_files
 from farehouse.operators.zones import ZoneLookup
 from farehouse.schema import TIME_COLUMNS
+from farehouse.sources.tables import Layout
 
 # Copies of one report are thinned out early once they would fill this share of a file's task.
 _HOT_SHARE = 0.1
@@ -92,13 +93,14 @@ class Batch:
         hot, calm = (self.valid.where(side).drop(*TIME_COLUMNS) for side in (is_hot, ~is_hot))
         return calm.unionByName(best_reports(hot, **self._choice()))
 
-    def trips(self, unless_in: DataFrame | None = None) -> DataFrame:
+    def trips(self, unless_in: DataFrame | None = None, spread: Layout | None = None) -> DataFrame:
         """The Silver rows, except those whose key is in `unless_in`, in one task per file.
 
-        A single shuffle both brings each trip's reports together and lays out the files.
+        A single shuffle both brings each trip's reports together and lays out the files. For other
+        files than each month's size calls for, `spread` takes the place of `spread_over_files`.
         """
         reports = self.reports() if unless_in is None else without_trips(self.reports(), unless_in)
-        placed = spread_over_files(reports, self._files_by_month())
+        placed = spread(reports) if spread else spread_over_files(reports, self._files_by_month())
         distinct = deduplicate(placed, placed_by=[FILE_NUMBER], **self._choice())
         return self.zones.with_pickup_borough(distinct.drop(FILE_NUMBER))
 

@@ -1,6 +1,8 @@
 """Rewrite months that frequent appends have left in many small files."""
 
-from collections.abc import Collection
+import heapq
+import math
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,9 @@ from farehouse.schema import MONTH
 from farehouse.sources.lake import Lake
 from farehouse.sources.tables import PartitionedTable
 
+# Whole files are joined as long as no new file gets more than this many times the target size.
+_MAX_OVERSIZE = 2
+
 
 def compact_silver(lake: Lake, target_file_bytes: int | None = None) -> DataFrame:
     """Compact every Silver month, and return its files before and after."""
@@ -35,11 +40,40 @@ def compact_months(
         target_file_bytes = layout.target_file_bytes(trips.spark)
     if target_file_bytes <= 0:
         raise ValueError("the target file size must be positive")
-    needed = F.ceil(F.col("bytes") / target_file_bytes)
-    sizes = trips.file_sizes(months).select(MONTH, "files", needed).collect()
-    if targets := {month: needed for month, files, needed in sizes if files > needed}:
-        trips.rewrite(
-            trips.read_all_columns(targets),
-            finish=lambda rows: layout.spread_over_files(rows, targets).drop(layout.FILE_NUMBER),
-        )
-    return {month: files for month, files, _ in sizes}
+    stored: dict[str, dict[str, int]] = {}
+    for month, path, length in trips.files(months).collect():
+        stored.setdefault(month, {})[path] = length
+    parts = [
+        part
+        for month, sizes in stored.items()
+        for part in _new_parts(trips, month, sizes, target_file_bytes)
+    ]
+    if parts:
+        trips.repack(parts)
+    return {month: len(sizes) for month, sizes in stored.items()}
+
+
+def _new_parts(
+    trips: PartitionedTable, month: str, sizes: Mapping[str, int], target_file_bytes: int
+) -> list[DataFrame]:
+    """A month's rows in one task per new file, or nothing if it has few enough files.
+
+    Each task joins whole files. Only a month with a file that must be cut up is shuffled.
+    """
+    needed = math.ceil(sum(sizes.values()) / target_file_bytes)
+    if len(sizes) <= needed:
+        return []
+    rows, groups = trips.read_all_columns([month]), _even_groups(sizes, needed)
+    if any(size > _MAX_OVERSIZE * target_file_bytes for size, _ in groups):
+        return [layout.spread_over_files(rows, {month: needed}).drop(layout.FILE_NUMBER)]
+    return [trips.read_files(paths, dict(rows.dtypes)).coalesce(1) for _, paths in groups]
+
+
+def _even_groups(sizes: Mapping[str, int], count: int) -> list[tuple[int, list[str]]]:
+    """The bytes and paths of `count` groups. Each file, largest first, joins the lightest."""
+    groups = [(0, []) for _ in range(count)]
+    for path in sorted(sizes, key=sizes.get, reverse=True):
+        size, paths = heapq.heappop(groups)
+        paths.append(path)
+        heapq.heappush(groups, (size + sizes[path], paths))
+    return sorted(groups, reverse=True)

@@ -2,7 +2,8 @@
 
 Plain Parquet has no transactions, so a table expects one writer at a time, and a stopped job is
 repaired by running it again. That is enough when the rows can be rebuilt from elsewhere. Rows
-that derive from the table itself go through `rewrite` or `exchange`, which keep a copy meanwhile.
+that derive from the table itself go through `rewrite`, `exchange` or `repack`, which keep a copy
+meanwhile.
 """
 
 import logging
@@ -30,9 +31,11 @@ Layout = Callable[[DataFrame], DataFrame]
 
 _SAFE_COPY = "copy"
 _KEPT_FILES = "kept"
+_PACKED_FILES = "packed"
 _PENDING = "_PENDING"
 _OVERWRITTEN = "_OVERWRITTEN"
 _PUBLISHED = "_PUBLISHED"
+_PARALLEL_PACKS = 64
 _PLAIN_LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 
 
@@ -77,9 +80,12 @@ class StoredTable(ABC):
         for staged in self._stopped_rewrites():
             log.warning("recovering %s from %s", self.location, staged)
             if not (staged / _OVERWRITTEN).exists():
-                self._overwrite(self._layout(self.spark.read.parquet((staged / _SAFE_COPY).path)))
+                self._restore(staged)
             self._complete(staged)
 
+    def _restore(self, staged: Location) -> None:
+        self._overwrite(self._layout(self.spark.read.parquet((staged / _SAFE_COPY).path)))
+
     @abstractmethod
     def _layout(self, rows: DataFrame) -> DataFrame:
         """Arrange rows the way this table's files normally are."""
@@ -113,6 +119,7 @@ class StoredTable(ABC):
     def _complete(self, staged: Location) -> None:
         (staged / _OVERWRITTEN).touch()
         self._move_in(staged / _KEPT_FILES)
+        self._move_in(staged / _PACKED_FILES / "*")
         (staged / _PENDING).move_to(staged / _PUBLISHED)
 
     def _move_in(self, partitioned: Location) -> None:
@@ -217,15 +224,23 @@ class PartitionedTable(StoredTable):
         """The data files of one partition."""
         return (self._folder(partition) / "*.parquet").count()
 
+    def files(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The partition, `path` and `length` of each data file. No file is opened."""
+        columns = {self.partition_by: "string", "path": "string", "length": "bigint"}
+        if not (folders := self._select(partitions)):
+            return empty_frame(self.spark, columns)
+        options = {"pathGlobFilter": "*.parquet", "basePath": self.location.path}
+        files = self.spark.read.load(list(map(str, folders)), "binaryFile", **options)
+        return files.select(*columns)
+
     def file_sizes(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The `files` and `bytes` of some or all partitions. No file is opened."""
-        if folders := self._select(partitions):
-            options = {"pathGlobFilter": "*.parquet", "basePath": self.location.path}
-            files = self.spark.read.load(list(map(str, folders)), "binaryFile", **options)
-        else:
-            files = empty_frame(self.spark, {self.partition_by: "string", "length": "bigint"})
         sizes = F.count("*").alias("files"), F.sum("length").alias("bytes")
-        return files.groupBy(self.partition_by).agg(*sizes)
+        return self.files(partitions).groupBy(self.partition_by).agg(*sizes)
+
+    def read_files(self, paths: Collection[str], columns: Columns) -> DataFrame:
+        """Some columns of some of the table's `files`."""
+        return self._scan([Location(self.spark, path) for path in paths], columns)
 
     def replace(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Replace the whole table."""
@@ -268,6 +283,23 @@ class PartitionedTable(StoredTable):
         with self._safe_copy(outgoing, partial(self._write, kept)):
             self.replace_partitions(incoming, as_arranged, covering=partitions)
 
+    def repack(self, parts: Sequence[DataFrame]) -> None:
+        """Give partitions new files, from arranged parts that together hold all of their rows.
+
+        Each part is written once, aside. Only when all are complete are the partitions emptied and
+        the new files moved in, which `recover` finishes after a stop.
+        """
+        self._require_settled()
+        with self._staging.temporary_child("repack") as staged:
+            writes = (
+                partial(self._write, rows, staged / _PACKED_FILES / str(number))
+                for number, rows in enumerate(parts)
+            )
+            run_together(self.spark, *writes, at_once=_PARALLEL_PACKS)
+            (staged / _PENDING).touch()
+            self._restore(staged)
+            self._complete(staged)
+
     def append(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add rows in new files."""
         self._require_settled()
@@ -302,8 +334,18 @@ class PartitionedTable(StoredTable):
     def _layout(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", self.partition_by)
 
-    def _overwrite(self, arranged: DataFrame) -> None:
-        self._write(arranged, self.location, mode="overwrite", partitionOverwriteMode="dynamic")
+    def _restore(self, staged: Location) -> None:
+        if (staged / _SAFE_COPY).exists():
+            super()._restore(staged)
+        packed = (staged / _PACKED_FILES).glob("*/*/*.parquet")
+        for name in sorted({file.parent.name for file in packed}):
+            self._overwrite(empty_frame(self.spark, self.columns), self.location / name)
+
+    def _overwrite(self, arranged: DataFrame, whole: Location | None = None) -> None:
+        """Replace the partitions for which there are rows, or else one `whole` folder."""
+        scope = "static" if whole else "dynamic"
+        folder = whole or self.location
+        self._write(arranged, folder, mode="overwrite", partitionOverwriteMode=scope)
 
     def _write(self, arranged: DataFrame, folder: Location, **options) -> None:
         write_partitioned(arranged, folder, self.partition_by, **options)

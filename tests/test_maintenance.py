@@ -13,6 +13,7 @@ from farehouse.plans.replay import replay_quarantine
 from farehouse.plans.star import StarSchema
 from farehouse.plans.zones import ingest_zone_lines, restate_boroughs
 from farehouse.reports.star import fact_trip
+from farehouse.sources import tables
 from tests.builders import (
     ZONES,
     data_files,
@@ -23,6 +24,7 @@ from tests.builders import (
     values,
     zone_table,
 )
+from tests.executed import executed_plans
 
 ANY_PAYMENT = STANDARD_POLICY.amended("invalid_payment_type", "payment_type >= 0")
 
@@ -130,6 +132,38 @@ def test_a_stopped_compaction_can_be_rerun(fragmented):
     assert len(data_files(fragmented.silver)) == 2
 
 
+def test_compaction_writes_each_trip_once_and_shuffles_none(spark, fragmented):
+    with executed_plans(spark) as plans:
+        compact_silver(fragmented)
+    (write,) = [plan for plan in plans if "Scan parquet" in plan]
+    assert "Exchange" not in write
+
+
+def test_compaction_cuts_up_a_file_far_beyond_the_target(fragmented, frame, zones):
+    merge_batch(fragmented, frame(*trips(8000, "2024-01-20")), zones, "large")
+    rows, files = everything(fragmented), data_files(fragmented.silver, "2024-01")
+    target = sum(file.stat().st_size for file in files) // 4 + 1
+    compact_silver(fragmented, target_file_bytes=target)
+    sizes = [file.stat().st_size for file in data_files(fragmented.silver, "2024-01")]
+    assert len(sizes) == 4 and max(sizes) < 1.5 * target
+    assert everything(fragmented) == rows
+
+
+def test_a_compaction_stopped_with_some_files_moved_in_doubles_no_row(fragmented, monkeypatch):
+    def move_one(moves):
+        for file, target in moves:
+            file.move_to(target)
+            raise OSError("made-up failure")
+
+    rows, files = everything(fragmented), data_files(fragmented.silver, "2024-01")
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up failure"):
+        patched.setattr(tables, "move_files", move_one)
+        compact_silver(fragmented, sum(file.stat().st_size for file in files) // 3 + 1)
+    fragmented.recover()
+    assert everything(fragmented) == rows
+    assert len(data_files(fragmented.silver, "2024-01")) == 3
+
+
 def test_compacting_an_empty_lake_does_nothing(lake):
     assert compact_silver(lake).collect() == []
 
