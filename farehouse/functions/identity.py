@@ -48,6 +48,11 @@ def trip_bucket(buckets: Column | int) -> Column:
     return F.pmod(F.expr(f"hash({', '.join(_key_parts())})"), buckets)
 
 
+def trip_hash() -> Column:
+    """A 64-bit hash that all reports of a trip share. Different trips very rarely do."""
+    return F.expr(f"xxhash64({', '.join(_key_parts())})")
+
+
 def ride_fingerprint() -> Column:
     """A hash of the key without the total. Different rides very rarely share one."""
     return F.xxhash64(PICKUP, DROPOFF, *ID_COLUMNS)

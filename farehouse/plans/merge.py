@@ -6,7 +6,7 @@ month is written anew, once, only if one of its stored trips really changes.
 """
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from enum import Enum, auto
 from functools import partial
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import on_dates
-from farehouse.functions.identity import KEY_COLUMNS, same_trip, standing, trip_identity
+from farehouse.functions.identity import KEY_COLUMNS, same_trip, standing, trip_hash, trip_identity
 from farehouse.operators.cleaning import only_trips, without_trips
 from farehouse.operators.conform import with_all_columns
 from farehouse.operators.frames import (
@@ -80,11 +80,16 @@ class MergePlan:
     replaced: Counter[str] = field(default_factory=Counter)
     unchanged: Counter[str] = field(default_factory=Counter)
 
-    def matched_keys(self, changes: bool) -> DataFrame:
-        """The key columns of the matches that change or do not, for broadcast if they are few."""
-        rows = (self.changing if changes else self.unchanged).total()
-        trips = self.matches.where(F.col("changes") == changes).select(*KEY_COLUMNS)
-        return broadcast_if_small(trips, rows)
+    def changing_keys(self) -> DataFrame:
+        """The key columns of the matches that get other values."""
+        return self.matches.where("changes").select(*KEY_COLUMNS)
+
+    def unchanged_keys(self, months: Collection[str]) -> DataFrame | None:
+        """Those of some months' other matches, if there are any; for broadcast if they are few."""
+        if not (rows := sum(self.unchanged[month] for month in months)):
+            return None
+        trips = self.matches.where(~F.col("changes") & F.col(MONTH).isin(sorted(months)))
+        return broadcast_if_small(trips.select(*KEY_COLUMNS), rows)
 
 
 @dataclass(frozen=True)
@@ -183,13 +188,11 @@ def apply_merge(lake: Lake, plan: MergePlan) -> Merge:
     extended = set(plan.batch.months) - corrected
 
     def winners(months: set[str]) -> DataFrame:
-        has_losers = any(plan.unchanged[month] for month in months)
-        losers = plan.matched_keys(changes=False) if has_losers else None
-        return plan.batch.within(months).trips(losers)
+        return plan.batch.within(months).trips(plan.unchanged_keys(months))
 
     def correct() -> None:
         kept, outgoing = _split_stored(
-            lake.full_silver(corrected), plan.matched_keys(changes=True), plan.changing
+            lake.full_silver(corrected), plan.changing_keys(), plan.changing
         )
         lake.silver.exchange(corrected, kept, outgoing, winners(corrected))
 
@@ -223,15 +226,34 @@ def _split_stored(
     """The stored trips without and with some keys, of which `by_date` has the counts.
 
     The former keep their files' layout. Only if the keys are too many to broadcast are any of them
-    shuffled, and then only those of the keys' own dates.
+    shuffled: those that share a hash with a key or, failing that, those of the keys' own dates.
     """
-    at_stake = on_dates("pickup_date", by_date)
-    if fits_broadcast(keys, by_date.total()):
-        kept = without_trips(stored, keys)
-    else:
-        sifted = without_trips(stored.where(at_stake), keys).hint("rebalance", MONTH)
-        kept = stored.where(~at_stake).union(sifted)
-    return kept, only_trips(stored.where(at_stake), keys)
+    at_stake, rows = on_dates("pickup_date", by_date), by_date.total()
+    known = broadcast_if_small(keys, rows)
+    if fits_broadcast(keys, rows):
+        return without_trips(stored, known), only_trips(stored.where(at_stake), known)
+    suspects, spared = stored.where(at_stake), stored.where(~at_stake)
+    if _only_hashes_fit(keys, rows):
+        suspects, spared = _by_hash(suspects, keys), _by_hash(stored, keys, "left_anti")
+    sifted = without_trips(suspects, known).hint("rebalance", MONTH)
+    return spared.union(sifted), only_trips(suspects, known)
+
+
+def _only_hashes_fit(trips: DataFrame, rows: int) -> bool:
+    """Whether counted trips are too many to broadcast, but one hash for each is not."""
+    return not fits_broadcast(trips, rows) and fits_broadcast(trips.select(trip_hash()), rows)
+
+
+def _by_hash(rows: DataFrame, few: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Sift rows, without a shuffle, by whether one of a few trips has their key's hash."""
+    hashes = few.select(trip_hash().alias("_hash")).hint("broadcast")
+    return rows.join(hashes, trip_hash() == F.col("_hash"), how)
+
+
+def _join_sides(many: DataFrame, few: DataFrame, rows: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides of an inner join by key, prepared so that little of the larger is shuffled."""
+    suspects = _by_hash(many, few) if _only_hashes_fit(few, rows) else many
+    return suspects, broadcast_if_small(few, rows)
 
 
 def _overlaps(batch: Batch, stored: Counter[str]) -> list[Batch]:
@@ -260,6 +282,7 @@ def _matches(lake: Lake, batch: Batch, by_date: Counter[str], on_match: OnMatch)
     """Each stored trip that the batch reports again: its action, and if the best report `differs`.
 
     Of each join, the smaller side is broadcast if it fits, and the other is then never shuffled.
+    If only its hashes fit, they pick the rows of the other side that are shuffled and compared.
     """
     columns = FIXED_TYPES | lake.extra_columns.widened_by(dict(batch.valid.dtypes))
     by_delivery = on_match is OnMatch.LATEST_DELIVERY
@@ -273,9 +296,9 @@ def _matches(lake: Lake, batch: Batch, by_date: Counter[str], on_match: OnMatch)
         sent = with_all_columns(part.reports(), columns).select(*KEY_COLUMNS, content, rank)
         stored_rows = sum(by_date[day.date] for day in part.days)
         if part.valid_rows <= stored_rows:
-            sent = broadcast_if_small(sent, part.valid_rows)
+            stored, sent = _join_sides(stored, sent, part.valid_rows)
         else:
-            stored = broadcast_if_small(stored, stored_rows)
+            sent, stored = _join_sides(sent, stored, stored_rows)
         wins = "sent.standing < stored.standing" if by_delivery else on_match is OnMatch.REPLACE
         report = "struct(sent.standing, sent.content != stored.content AS differs)"
         joined = stored.alias("stored").join(sent.alias("sent"), same_trip("stored", "sent"))

@@ -5,12 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from farehouse.operators import frames
 from farehouse.operators.gates import GateError
 from farehouse.operators.rules import STANDARD_POLICY
 from farehouse.plans.gold import rebuild_gold, refresh_gold
 from farehouse.plans.ledger import Ledger
 from farehouse.plans.load import load_silver
-from farehouse.plans.merge import merge_batch, silver_with_actions
+from farehouse.plans.merge import apply_merge, merge_batch, plan_merge, silver_with_actions, take_in
 from farehouse.reports.marts import daily_metrics, tip_rates
 from farehouse.sources import tables
 from tests.builders import (
@@ -24,6 +25,7 @@ from tests.builders import (
     trips,
     values,
 )
+from tests.executed import executed_plans
 
 HISTORY = [
     trip("2024-01-15", fare_amount=1.0),
@@ -114,6 +116,35 @@ def test_trips_match_whichever_side_of_a_month_is_larger(stocked, frame, zones):
     ]
 
 
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_late_trips_too_many_to_broadcast_pick_their_matches_by_hash(
+    spark, lake, frame, zones, monkeypatch, hashes_collide
+):
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", 5 * frames.BROADCAST_VALUE_BYTES)
+    if hashes_collide:
+        monkeypatch.setattr("farehouse.plans.merge.trip_hash", lambda: F.xxhash64("VendorID"))
+    load_silver(lake, frame(*trips(20), trip(route=(None, 2), total_amount=0.0)), zones)
+    late = frame(
+        trip(fare_amount=1.0),
+        trip(route=(2, None), total_amount=-0.0, fare_amount=2.0),
+        trip("2024-01-15 09:00:00", fare_amount=3.0),
+        trips(2)[1],
+    )
+    batch = take_in(lake, late, zones, "late")
+    with executed_plans(spark) as plans:
+        plan = plan_merge(lake, batch)
+    assert any("BroadcastHashJoin LeftSemi" in each for each in plans)
+    merge = apply_merge(lake, plan)
+    assert (merge.inserted_rows, merge.replaced_rows) == (1, 3)
+    assert fares(lake) == [1.0, 2.0, 3.0] + [10.0] * 19
+
+
+def test_repeats_of_one_month_do_not_weigh_on_the_join_of_another(stocked, frame, zones):
+    plan = plan_merge(stocked, take_in(stocked, frame(*HISTORY), zones, "again"))
+    assert plan.unchanged_keys(["2024-01"]).count() == 1
+    assert plan.unchanged_keys(["2024-04"]) is None
+
+
 def test_a_column_is_added_without_opening_other_months(stocked, frame, zones):
     data_files(stocked.silver, "2024-01")[0].write_text("made unreadable for the test")
     merge_batch(stocked, frame(trip("2024-04-01")).withColumn("Seats", F.lit(4.5)), zones, "a")
