@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.operators.frames import broadcast_if_small
 from farehouse.operators.rules import STANDARD_POLICY, Rule
 
 
@@ -52,6 +53,19 @@ def enforce_primary_key(rows: DataFrame, key: str) -> None:
         raise GateError(f"primary_key({key})", offending_rows)
 
 
+def enforce_long_primary_key(rows: DataFrame, key: str) -> None:
+    """`enforce_primary_key`, shuffling 64-bit hashes instead of long keys.
+
+    Different hashes prove keys different. Only null keys and those that share a hash are compared.
+    """
+    keys = rows.select(key, F.xxhash64(key).alias("_hash"))
+    is_suspect = (F.count("*") > 1) | F.bool_or(F.isnull(key))
+    suspects = keys.groupBy("_hash").agg(is_suspect.alias("_suspect")).where("_suspect")
+    hashes = suspects.select("_hash")
+    if found := hashes.count():
+        enforce_primary_key(keys.join(broadcast_if_small(hashes, found), "_hash", "left_semi"), key)
+
+
 def enforce_foreign_keys(
     rows: DataFrame, columns: Sequence[str], target: DataFrame, key: str
 ) -> None:

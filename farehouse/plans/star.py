@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 
 from farehouse.functions.clock import month_label
 from farehouse.operators.frames import empty_frame, union_all
-from farehouse.operators.gates import enforce_foreign_keys, enforce_primary_key
+from farehouse.operators.gates import (
+    enforce_foreign_keys,
+    enforce_long_primary_key,
+    enforce_primary_key,
+)
 from farehouse.operators.zones import ZoneLookup
 from farehouse.parallel import run_together
 from farehouse.reports import star
@@ -21,7 +25,8 @@ class StarSchema:
 
     def __init__(self, lake: Lake) -> None:
         no_facts = star.fact_trip(empty_frame(lake.spark, SILVER_COLUMNS))
-        self.fact_trip = lake.partitioned("gold/fact_trip", dict(no_facts.dtypes))
+        # Most of a fact is its key's hex digits, which Zstandard halves and Snappy cannot shorten.
+        self.fact_trip = lake.partitioned("gold/fact_trip", dict(no_facts.dtypes), codec="zstd")
         self.dim_zone = lake.table("gold/dim_zone", ZONE_COLUMNS)
         self.dim_datetime = lake.table(
             "gold/dim_datetime", dict(star.dim_datetime(no_facts).dtypes)
@@ -48,7 +53,7 @@ class StarSchema:
         """
         _, keys = run_together(
             fact.sparkSession,
-            lambda: enforce_primary_key(fact, KEY),
+            lambda: enforce_long_primary_key(fact, KEY),
             lambda: stash(star.foreign_keys(fact)),
         )
 
@@ -77,7 +82,7 @@ class StarSchema:
         The rows are not shuffled, so the table's files follow those that they come from.
         """
         with self.fact_trip.replacing_after_check(_by_month(fact)) as written:
-            enforce_primary_key(written, KEY)
+            enforce_long_primary_key(written, KEY)
         return self.fact_trip.read().drop(MONTH)
 
     def publish_zones(self, fact: DataFrame, zones: DataFrame) -> DataFrame:

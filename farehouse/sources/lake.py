@@ -52,9 +52,11 @@ class Lake:
         """The unpartitioned table at a path relative to the root."""
         return Table(self.root / name, self._staging(name), columns, sorted_by)
 
-    def partitioned(self, name: str, columns: Columns, by: str = MONTH) -> PartitionedTable:
+    def partitioned(
+        self, name: str, columns: Columns, by: str = MONTH, codec: str | None = None
+    ) -> PartitionedTable:
         """The partitioned table at a path relative to the root."""
-        return PartitionedTable(self.root / name, self._staging(name), columns, by)
+        return PartitionedTable(self.root / name, self._staging(name), columns, by, codec)
 
     def save(self, name: str, rows: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
         """Replace an unpartitioned table with these rows and return them from storage."""

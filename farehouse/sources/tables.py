@@ -177,13 +177,20 @@ class PartitionedTable(StoredTable):
 
     Unless a write brings its own `layout`, it is rebalanced on that column: a small partition
     becomes one file, and adaptive execution splits a large one over as many as its size calls for.
+    Without a `codec`, files are compressed as the session says.
     """
 
     def __init__(
-        self, location: Location, staging: Location, columns: Columns, partition_by: str
+        self,
+        location: Location,
+        staging: Location,
+        columns: Columns,
+        partition_by: str,
+        codec: str | None = None,
     ) -> None:
         super().__init__(location, staging, {**columns, partition_by: "string"})
         self.partition_by = partition_by
+        self._codec = {"compression": codec} if codec else {}
 
     def exists(self) -> bool:
         """Whether any partition is stored."""
@@ -314,7 +321,8 @@ class PartitionedTable(StoredTable):
             raise ValueError(f"{label!r} must consist of letters, digits, '_', '.' and '-'")
         self._require_settled()
         arranged = (layout or self._layout)(rows.withColumn(self.partition_by, F.lit(label)))
-        arranged.drop(self.partition_by).write.parquet(self._folder(label).path, mode="overwrite")
+        writer = arranged.drop(self.partition_by).write.options(**self._codec)
+        writer.parquet(self._folder(label).path, mode="overwrite")
 
     def _folder(self, label: str) -> Location:
         return self.location / f"{self.partition_by}={label}"
@@ -348,4 +356,4 @@ class PartitionedTable(StoredTable):
         self._write(arranged, folder, mode="overwrite", partitionOverwriteMode=scope)
 
     def _write(self, arranged: DataFrame, folder: Location, **options) -> None:
-        write_partitioned(arranged, folder, self.partition_by, **options)
+        write_partitioned(arranged, folder, self.partition_by, **self._codec, **options)

@@ -1,6 +1,8 @@
 """Quarantine replay, zone editions, compaction and the star schema."""
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from farehouse.operators.cleaning import clean_trips
 from farehouse.operators.gates import GateError
@@ -179,6 +181,26 @@ def test_a_star_table_with_bad_keys_is_not_published(lake, frame, zones):
     assert (star.fact_trip.read().count(), star.dim_zone.read().count()) == (2, len(ZONES))
 
 
+def test_the_fact_is_stored_densely_and_its_keys_are_not_shuffled(spark, lake, frame, zones):
+    load_silver(lake, frame(*trips(3)), zones)
+    star = StarSchema(lake)
+    with executed_plans(spark) as plans:
+        star.publish_fact(fact_trip(lake.silver.read()))
+    assert plans and not any("hashpartitioning(surrogate_key" in plan for plan in plans)
+    (file,) = data_files(star.fact_trip)
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_fact_keys_may_share_a_hash_but_may_not_repeat_or_be_null(lake, frame, monkeypatch):
+    star, fact = StarSchema(lake), fact_trip(clean_trips(frame(*trips(3))))
+    with pytest.raises(GateError, match="with 1 violation"):
+        star.publish_fact(fact.limit(1).withColumn("surrogate_key", F.lit(None).cast("string")))
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    assert star.publish_fact(fact).count() == 3
+    with pytest.raises(GateError, match="with 2 violation"):
+        star.publish_fact(fact.union(fact.limit(1)))
+
+
 def test_a_star_refresh_keeps_other_months_and_all_that_they_refer_to(lake, frame, zones):
     star = StarSchema(lake)
     star.publish(fact_trip(clean_trips(frame(trip("2024-01-31", route=(1, 777))))), zones.zones)
