@@ -18,6 +18,7 @@ from farehouse.operators.frames import empty_frame, side_by_side, small_frame
 from farehouse.schema import TRIP_COLUMNS, ddl
 from farehouse.sources.footers import files_by_layout
 from farehouse.sources.location import Location, move_files
+from farehouse.sources.writing import write_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -116,7 +117,7 @@ class Landing:
         """
         with self.location.temporary_child("_incoming") as incoming:
             by_month = trips.withColumn("delivery", F.trunc("file_month", "month"))
-            by_month.write.partitionBy("delivery").parquet(incoming.path)
+            write_partitioned(by_month, incoming, "delivery")
             move_files(
                 (file, self.location / f"{source}_{_month_of(file.parent)}_{file.name}")
                 for file in incoming.glob("delivery=*/*.parquet")

@@ -45,6 +45,15 @@ def test_a_limit_of_open_files_that_the_session_has_is_kept(spark, table):
         spark.conf.unset(OPEN_FILES_SETTING)
 
 
+def test_deliveries_are_laid_out_without_sorting_their_rows(spark, landing, frame):
+    mixed = frame(trip(), trip("2024-02-01"), trip()).coalesce(1)
+    with executed_plans(spark) as plans:
+        landing.receive(mixed, source="yellow")
+    assert plans and not any("Sort" in plan for plan in plans)
+    counts = values(landing.manifest(), "delivery", "row_count", "file_count")
+    assert counts == [("2024-01", 2, 1), ("2024-02", 1, 1)]
+
+
 def test_the_time_of_day_is_padded_and_ignores_fractions_and_daylight_saving(frame):
     times = ("2024-01-01", "2024-03-10 02:05:09", datetime(2024, 1, 1, 23, 59, 59, 999_999))
     rows = frame(*map(trip, times), trip(tpep_pickup_datetime=None))
