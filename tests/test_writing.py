@@ -9,6 +9,8 @@ from farehouse.functions.clock import time_of_day
 from farehouse.schema import PICKUP
 from farehouse.sources.tables import as_arranged
 from farehouse.sources.writing import OPEN_FILES, OPEN_FILES_SETTING
+from farehouse.streaming import monitor
+from farehouse.streaming.feed import TripFeed
 from tests.builders import data_files, trip, values
 from tests.executed import executed_plans
 
@@ -54,6 +56,17 @@ def test_deliveries_are_laid_out_without_sorting_their_rows(spark, landing, fram
     assert counts == [("2024-01", 2, 1), ("2024-02", 1, 1)]
 
 
+def test_a_feed_is_received_and_monitored_without_a_sort(spark, lake, landing, frame):
+    feed = TripFeed(landing)
+    with executed_plans(spark) as plans:
+        landing.receive(frame(trip(), trip("2024-02-01", fare_amount=0.0)), source="yellow")
+        for job in (monitor.route_rejects, monitor.count_outcomes):
+            job(feed, lake).awaitTermination()
+    assert plans and not any("Sort" in plan for plan in plans)
+    counts = values(monitor.outcome_counts(lake), "outcome", "row_count")
+    assert counts == [("accepted", 1), ("invalid_fare", 1)]
+
+
 def test_the_time_of_day_is_padded_and_ignores_fractions_and_daylight_saving(frame):
     times = ("2024-01-01", "2024-03-10 02:05:09", datetime(2024, 1, 1, 23, 59, 59, 999_999))
     rows = frame(*map(trip, times), trip(tpep_pickup_datetime=None))
