@@ -18,7 +18,7 @@ from farehouse.operators.frames import empty_frame, side_by_side, small_frame
 from farehouse.schema import TRIP_COLUMNS, ddl
 from farehouse.sources.footers import files_by_layout
 from farehouse.sources.location import Location, move_files
-from farehouse.sources.writing import write_partitioned
+from farehouse.sources.writing import rebalanced_if_crowded, write_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -113,11 +113,12 @@ class Landing:
     def receive(self, trips: DataFrame, source: str) -> None:
         """Put rows into the folder as files named `<source>_<file month>_<part>.parquet`.
 
-        They are written out of sight and then moved in, so no reader meets half a file.
+        They are written out of sight and then moved in, so no reader meets half a file. Only a
+        backlog with many months in one task is shuffled.
         """
         with self.location.temporary_child("_incoming") as incoming:
             by_month = trips.withColumn("delivery", F.trunc("file_month", "month"))
-            write_partitioned(by_month, incoming, "delivery")
+            write_partitioned(rebalanced_if_crowded(by_month, "delivery"), incoming, "delivery")
             move_files(
                 (file, self.location / f"{source}_{_month_of(file.parent)}_{file.name}")
                 for file in incoming.glob("delivery=*/*.parquet")

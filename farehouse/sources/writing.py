@@ -6,11 +6,12 @@ from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.sources.location import Location
 
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
-# A task that meets more partitions than this sorts the rest of its rows, spilling if it must.
+# A task that meets this many partitions sorts the rest of its rows, spilling if it must.
 OPEN_FILES = 16
 
 _lock = Lock()
@@ -29,6 +30,22 @@ def write_partitioned(
         rows.write.options(**options).parquet(folder.path, mode=mode, partitionBy=by)
 
 
+def rebalanced_if_crowded(rows: DataFrame, by: str) -> DataFrame:
+    """The rows as they lie, unless a task has too many values of `by` to keep a file open for each.
+
+    That task would sort its whole share of the input. Once rebalanced, a task has few values, or
+    about the advisory partition size to sort. Finding out takes a scan of the one column.
+    """
+    open_files = int(rows.sparkSession.conf.get(OPEN_FILES_SETTING, str(OPEN_FILES)))
+    files = rows.select(F.spark_partition_id().alias("_task"), by).distinct()
+    crowded = files.groupBy("_task").count().where(F.col("count") >= open_files)
+    # A session that allows one open file at most has every task sort, wherever the rows lie.
+    if open_files <= 1 or crowded.isEmpty():
+        return rows
+    # Spark cannot split what one task sends to one partition, so few values may share a partition.
+    return rows.hint("rebalance", rows.select(by).distinct().count(), by)
+
+
 @contextmanager
 def _keeping_files_open(spark: SparkSession) -> Iterator[None]:
     """Spark has only a session setting for this. It holds until the session's last write ends.

@@ -1,5 +1,6 @@
 """Partitioned writes stream their rows into files instead of sorting them in memory."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -11,7 +12,7 @@ from farehouse.sources.tables import as_arranged
 from farehouse.sources.writing import OPEN_FILES, OPEN_FILES_SETTING
 from farehouse.streaming import monitor
 from farehouse.streaming.feed import TripFeed
-from tests.builders import data_files, trip, values
+from tests.builders import data_files, trip, trips, values
 from tests.executed import executed_plans
 
 
@@ -20,6 +21,21 @@ def table(lake):
     return lake.partitioned("numbers", {"id": "bigint"}, by="kind")
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Lets a few hundred rows fill several tasks, without the help of more shuffle partitions."""
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 def numbers(spark, kinds):
     return spark.range(100, numPartitions=1).withColumn("kind", F.expr(f"string(id % {kinds})"))
 
@@ -56,6 +72,29 @@ def test_deliveries_are_laid_out_without_sorting_their_rows(spark, landing, fram
     assert counts == [("2024-01", 2, 1), ("2024-02", 1, 1)]
 
 
+@pytest.mark.parametrize("months", [OPEN_FILES, 2 * OPEN_FILES])
+def test_a_long_backlog_leaves_no_task_more_months_than_it_can_stream(
+    landing, frame, small_tasks, months
+):
+    labels = [f"{2024 + month // 12}-{1 + month % 12:02d}" for month in range(months)]
+    backlog = frame(*(row for label in labels for row in trips(50, f"{label}-15"))).coalesce(1)
+    landing.receive(backlog, source="yellow")
+    names = values(landing.files(), "file_name")
+    files_per_task = Counter(name.partition("_part-")[2][:5] for name in names)
+    assert max(files_per_task.values()) < OPEN_FILES
+    assert values(landing.manifest(), "delivery", "row_count") == [(label, 50) for label in labels]
+
+
+def test_many_months_that_lie_in_separate_tasks_are_not_shuffled(spark, landing):
+    month = F.expr(f"add_months(DATE '2024-01-01', int(id % {2 * OPEN_FILES}))")
+    rows = spark.range(4 * OPEN_FILES, numPartitions=8).withColumn("file_month", month)
+    with executed_plans(spark) as plans:
+        landing.receive(rows, source="yellow")
+    (write,) = [plan for plan in plans if "WriteFiles" in plan]
+    assert "Exchange" not in write
+    assert values(landing.manifest(), "row_count") == [2] * (2 * OPEN_FILES)
+
+
 def test_a_feed_is_received_and_monitored_without_a_sort(spark, lake, landing, frame):
     feed = TripFeed(landing)
     with executed_plans(spark) as plans:
